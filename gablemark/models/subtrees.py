@@ -1,0 +1,105 @@
+"""The work of one task of ``deep_forest``: finishing every tree inside one cell of bounded size."""
+
+import zlib
+
+import numpy as np
+import pandas as pd
+
+# Trees are grown together in bundles of about this many points, which fit the processor's cache.
+BUNDLE_POINTS = 60_000
+
+
+def cell_errors(cell: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFrame:
+    """The summed squared error of the cell's held-out rows under each forest setting."""
+    fold, path, trunk_means = cell.iloc[0][["fold", "cell", "trunk_means"]]
+    bins = np.stack(cell["bins"]).astype(np.int64)
+    order = np.lexsort(bins.T)
+    cell, bins = cell.iloc[order], bins[order]
+    train, test = (cell["n_train"] > 0).to_numpy(), (cell["n_test"] > 0).to_numpy()
+    counts = cell["n_train"].to_numpy()[train]
+    prices = cell["train_total"].to_numpy()[train] / counts
+
+    stops = [(np.inf if depth is None else depth - len(path), rows) for _, depth, rows in grid]
+    distinct_stops = sorted(set(stops))
+    random = np.random.default_rng([seed, fold, zlib.crc32(path.encode())])
+    n_trees, bundle = max(trees for trees, _, _ in grid), BUNDLE_POINTS // len(counts) + 1
+    sums = np.zeros((len(grid), test.sum()))
+    for first in range(0, n_trees, bundle):
+        draws = random.poisson(counts, (min(bundle, n_trees - first), len(counts)))
+        draws[~draws.any(axis=1)] = counts
+        leaves = _grow(bins[train], prices, counts, draws, bins[test], distinct_stops)
+        for choice, (trees, _, _) in enumerate(grid):
+            grown = leaves[distinct_stops.index(stops[choice])]
+            sums[choice] += grown[: max(trees - first, 0)].sum(axis=0)
+
+    held_out = cell[test]
+    n_rows, errors = held_out["n_test"], []
+    for (trees, depth, _), total in zip(grid, sums, strict=True):
+        ends_in_trunk = depth is not None and depth < len(path)
+        miss = held_out["test_total"] / n_rows - (trunk_means[depth] if ends_in_trunk else total / trees)
+        errors.append((n_rows * (miss**2 + held_out["test_variance"])).sum())
+    return pd.DataFrame(
+        {"fold": fold, "choice": range(len(grid)), "n_rows": n_rows.sum(), "error": errors}
+    )
+
+
+def _grow(bins, prices, counts, draws, test_bins, stops) -> np.ndarray:
+    """Grow one tree per row of bootstrap ``draws``, level by level, taking the test points along.
+
+    Returns their predictions by stop, tree and point. A stop is a depth and a smallest node size.
+    """
+    node, point = np.nonzero(draws)
+    weight = draws[node, point].astype(float)
+    n_test = len(test_bins)
+    visit = np.arange(len(draws) * n_test)
+    test_node = visit // max(n_test, 1)
+    parent_rows = np.full(len(visit), np.inf)
+    predictions = np.zeros((len(stops), len(visit)))
+    columns = {index: np.ascontiguousarray(c) for index, c in enumerate(bins.T) if np.ptp(c)}
+
+    depth = 0
+    while len(visit):
+        node_weight = np.bincount(node, weight)
+        mean = np.bincount(node, weight * prices[point]) / node_weight
+        node_rows = np.bincount(node, np.minimum(weight, counts[point]))
+        for reached, (max_depth, min_split_rows) in zip(predictions, stops, strict=True):
+            allowed = (parent_rows >= min_split_rows) & (depth <= max_depth)
+            reached[visit[allowed]] = mean[test_node[allowed]]
+
+        excess = weight * (prices[point] - mean[node])
+        feature, threshold = _best_splits(columns, node, point, weight, excess, node_weight)
+        # A node that no test point has reached cannot affect any prediction.
+        grows = (feature >= 0) & (np.bincount(test_node, minlength=len(mean)) > 0)
+        left_child = 2 * (np.cumsum(grows) - 1)
+        stays, test_stays = grows[node], grows[test_node]
+        node, point, weight = node[stays], point[stays], weight[stays]
+        visit, test_node = visit[test_stays], test_node[test_stays]
+        parent_rows = node_rows[test_node]
+        node = left_child[node] + (bins[point, feature[node]] > threshold[node])
+        test_value = test_bins[visit % n_test, feature[test_node]]
+        test_node = left_child[test_node] + (test_value > threshold[test_node])
+        depth += 1
+    return predictions.reshape(len(stops), len(draws), n_test)
+
+
+def _best_splits(columns, node, point, weight, excess, node_weight):
+    """Each node's feature and threshold that remove most squared error; feature -1 if none does."""
+    n_nodes = len(node_weight)
+    best, feature, threshold = np.full(n_nodes, 1e-9), np.full(n_nodes, -1), np.zeros(n_nodes)
+    weight_before = np.cumsum(node_weight) - node_weight
+    # Node, bin and position share one integer, as sorting those is far quicker than an argsort.
+    slots = node << 48 | np.arange(len(node))
+    for index, column in columns.items():
+        ordered = np.sort(slots | column[point] << 32)
+        order, key = ordered & 0xFFFFFFFF, ordered >> 32
+        change = key[:-1] ^ key[1:]
+        cuts = np.flatnonzero((change > 0) & (change <= 0xFFFF))
+        owner = key[cuts] >> 16
+        left = np.cumsum(weight[order])[cuts] - weight_before[owner]
+        gain = np.cumsum(excess[order])[cuts] ** 2 / (left * (node_weight[owner] - left))
+        np.maximum.at(best, owner, gain)
+        wins = gain == best[owner]
+        cuts, owner = cuts[wins], owner[wins]
+        feature[owner] = index
+        threshold[owner] = ((key[cuts] & 0xFFFF) + (key[cuts + 1] & 0xFFFF)) / 2
+    return feature, threshold

@@ -1,0 +1,125 @@
+"""Random forests and boosted trees with Spark ML, on rows laid out for their many passes."""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gablemark.models.design import DesignEncoder, FeatureDeriver, NotEnoughRows, design_columns
+from gablemark.operators.lookups import measure
+from gablemark.settings import HOME_FEATURES, SEED, Boosting, FeatureSpec, Forest
+from gablemark.sources.workspace import checkpointed
+
+FEATURES, WEIGHT = "_features", "_weight"
+
+# A pass of boosting does little per row, and a pass of a forest serves all trees, so it takes
+# far more rows to make a boosting task worth scheduling.
+_FEWEST_TASK_ROWS = {Boosting: 25_000, Forest: 4_000}
+_MOST_TASK_ROWS = {Boosting: 2_000_000, Forest: 250_000}
+
+
+def fit_trees(
+    rows: DataFrame,
+    settings: Forest | Boosting,
+    key: str,
+    spec: FeatureSpec = HOME_FEATURES,
+    seed: int = SEED,
+) -> PipelineModel:
+    """Fit scaling, encoding and a tree ensemble on usable rows, as one model that takes raw rows.
+
+    The same rows give the same model, whatever their order and partitioning.
+    """
+    if isinstance(settings, Boosting) and settings.subsample == 1:
+        # Under squared error, homes with equal features act as one weighted row at their mean
+        # price. The passes then grow with the number of floor plans, not of sales.
+        identity = spec.inputs
+        points = rows.groupBy(*identity).agg(
+            F.avg(spec.target).alias(spec.target), F.count("*").alias(WEIGHT)
+        )
+    else:
+        identity = [key]
+        points = rows.select(key, *spec.inputs, spec.target, F.lit(1).alias(WEIGHT))
+    points = measure(points)
+    if not points.n_rows:
+        raise NotEnoughRows("There are no usable rows to fit trees on")
+
+    encoder = DesignEncoder(spec).fit(rows)
+    assembler = VectorAssembler(
+        inputCols=design_columns(spec), outputCol=FEATURES, handleInvalid="keep"
+    )
+    # Neighbouring rows of a sorted partition reach the same nodes, which halves a forest's time.
+    laid_out = points.frame.repartition(
+        _task_count(rows, points.n_rows, settings), *identity
+    ).sortWithinPartitions(*spec.categories, *spec.numeric, *identity)
+    design = assembler.transform(encoder.transform(laid_out)).select(FEATURES, spec.target, WEIGHT)
+    ensemble = _estimator(settings, spec, seed).fit(checkpointed(design))
+    return PipelineModel([FeatureDeriver(spec), encoder, assembler, ensemble])
+
+
+def _task_count(rows: DataFrame, n_rows: int, settings: Forest | Boosting) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS[type(settings)]))
+    return max(worthwhile, math.ceil(n_rows / _MOST_TASK_ROWS[type(settings)]))
+
+
+def _estimator(
+    settings: Forest | Boosting, spec: FeatureSpec, seed: int
+) -> RandomForestRegressor | GBTRegressor:
+    shared = {
+        "featuresCol": FEATURES,
+        "labelCol": spec.target,
+        "weightCol": WEIGHT,
+        "maxDepth": settings.max_depth,
+        "maxBins": settings.bins,
+        "seed": seed,
+    }
+    if isinstance(settings, Forest):
+        return RandomForestRegressor(
+            numTrees=settings.n_trees,
+            featureSubsetStrategy="all",
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxMemoryInMB=64,
+            **shared,
+        )
+    # Spark fits each tree to twice the residual, so its step is half the learning rate.
+    return GBTRegressor(
+        maxIter=settings.n_trees,
+        stepSize=settings.learning_rate / 2,
+        subsamplingRate=settings.subsample,
+        **shared,
+    )
+
+
+def errors_by_tree_count(boosted: PipelineModel, rows: DataFrame) -> list[float]:
+    """The mean squared error on usable rows after the first, second, ... tree, from one pass."""
+    *preparation, ensemble = boosted.stages
+    design = PipelineModel(preparation).transform(rows).withColumn(WEIGHT, F.lit(1))
+    return list(ensemble.evaluateEachIteration(design, "squared"))
+
+
+def feature_importances(model: PipelineModel, training_rows: DataFrame) -> dict[str, float] | None:
+    """Each term's share of the squared error that the splits remove; ``None`` without trees."""
+    spec, ensemble = model.stages[0].spec, model.stages[-1]
+    if isinstance(ensemble, RandomForestRegressionModel):
+        removed = ensemble.featureImportances.toArray()
+    elif isinstance(ensemble, GBTRegressionModel):
+        # The ensemble's own figure ignores that only its first tree is applied in full. Here each
+        # tree counts by the error that it really removes.
+        start = training_rows.agg(F.var_pop(spec.target)).first()[0]
+        gains = -np.diff([start, *errors_by_tree_count(model, training_rows)])
+        shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
+        removed = gains.clip(0) @ shares
+    else:
+        return None
+    return dict(zip(spec.terms, (removed / (removed.sum() or 1.0)).tolist(), strict=True))
