@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from gablemark.functions.logic import first_match
+from gablemark.functions.sql import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -28,12 +29,17 @@ class Bands:
         if any(low >= high for low, high in pairwise(self.edges)):
             raise ValueError("Band edges must increase")
 
-    def label(self, value: Column) -> Column:
-        """The label of the value's band; null outside all bands, and for null and NaN."""
-        return first_match(
-            (value <= edge if self.upper_inclusive else value < edge, label)
+    def label_sql(self, name: str) -> str:
+        up_to = "<=" if self.upper_inclusive else "<"
+        cases = (
+            f"when {quoted(name)} {up_to} {literal(edge)} then {literal(label)}"
             for edge, label in zip(self.edges, [None, *self.labels], strict=True)
         )
+        return f"case {' '.join(cases)} end"
+
+    def label(self, name: str) -> Column:
+        """The label of the column's band; null outside all bands, and for null and NaN."""
+        return F.expr(self.label_sql(name))
 
 
 # The edges and labels by which homes are grouped: square feet, years of age and dollars.

@@ -10,17 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gablemark.functions.sql import literal, quoted
 
-def lottery_number(columns: Sequence[str], seed: int, purpose: str) -> Column:
+
+def lottery_sql(columns: Sequence[str], seed: int, purpose: str) -> str:
     """A uniform 64-bit number. Draws for different purposes are independent of each other.
 
     For a single integer column, different values always get different numbers.
     """
-    return F.xxhash64(F.lit(purpose), F.lit(seed), *columns)
+    return f"xxhash64({literal(purpose)}, {seed}, {', '.join(map(quoted, columns))})"
 
 
 def uniform_draw(columns: Sequence[str], seed: int, purpose: str) -> Column:
     """A uniform number in [0, 1), equal for rows that agree in the columns, nulls included."""
     steps = 2**53
-    number = F.xxhash64(lottery_number(columns, seed, purpose), *map(F.isnull, columns))
+    number = F.xxhash64(F.expr(lottery_sql(columns, seed, purpose)), *map(F.isnull, columns))
     return F.pmod(number, F.lit(steps)) / steps

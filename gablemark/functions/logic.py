@@ -12,13 +12,19 @@ from pyspark.sql import functions as F
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return reduce(operator.and_, list(conditions) or [F.lit(True)])
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions is true; never null."""
+    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The sorted array of those names whose condition is true."""
-    names = [F.when(conditions[name], name) for name in sorted(conditions)]
-    return F.array_compact(F.array(*names)).cast("array<string>")
+    # Unlike array_compact, array_remove runs in generated code.
+    names = [F.coalesce(F.when(conditions[name], name), F.lit("")) for name in sorted(conditions)]
+    return F.array_remove(F.array(F.lit(""), *names), "")
 
 
 def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
@@ -29,6 +35,10 @@ def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
     return chain
 
 
-def quoted(name: str) -> str:
-    """A column name made safe to look up, whatever dots or spaces it holds."""
-    return "`" + name.replace("`", "``") + "`"
+def computed_once(costly: Column) -> Column:
+    """The same value as a generator of one row, for use at the top of a ``select``.
+
+    The optimizer copies a column's expression into every later filter on it, which repeats the
+    work and can swell the generated code beyond what the JVM compiles. It stops at a generator.
+    """
+    return F.explode(F.array(costly))

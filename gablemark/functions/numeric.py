@@ -1,23 +1,32 @@
-"""Expressions for numbers that may be null, NaN or infinite."""
+"""Expressions for numeric columns that may hold null, NaN or an infinity."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gablemark.functions.sql import quoted
+
+
+def is_finite_sql(name: str) -> str:
+    # Spark orders NaN above infinity, so this one comparison rules out both.
+    return f"abs(double({quoted(name)})) < double('inf')"
+
+
+def finite_sql(name: str) -> str:
+    return f"if({is_finite_sql(name)}, {quoted(name)}, null)"
+
 
-def is_finite(number: Column) -> Column:
+def is_finite(name: str) -> Column:
     """True for an ordinary number, false for NaN and the infinities, null for null."""
-    return F.abs(number.cast("double")) < math.inf
+    return F.expr(is_finite_sql(name))
 
 
-def finite(number: Column) -> Column:
+def finite(name: str) -> Column:
     """The number itself, or null in place of NaN and the infinities."""
-    return F.when(is_finite(number), number)
+    return F.expr(finite_sql(name))
 
 
-def nan_to_null(number: Column) -> Column:
+def nan_to_null(name: str) -> Column:
     """A floating-point number with null in place of NaN; infinities stay."""
-    return F.when(~F.isnan(number), number)
+    return F.expr(f"nanvl({quoted(name)}, null)")

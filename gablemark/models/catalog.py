@@ -12,14 +12,17 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gablemark.models.design import term_values, usable_rows
+from gablemark.functions.sql import literal, quoted
+from gablemark.models.design import term_formulas, usable_rows
 from gablemark.models.linear import LinearFit
 from gablemark.models.price_model import PriceModel
 from gablemark.operators.errors import accuracy, with_errors
 from gablemark.operators.ranking import flag_lowest
+from gablemark.session import small_table
 from gablemark.settings import HOME_FEATURES, FeatureSpec
 
-_MODELS_PER_PASS = 32
+_MODELS_PER_PASS = 1000
+_FIGURES = "model_id bigint, n_rows bigint, rmse double, mae double, r2 double"
 
 
 class EmptyCatalog(LookupError):
@@ -36,29 +39,31 @@ def newest_model(catalog: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> tuple
     if entry is None:
         raise EmptyCatalog("There is no saved model to score with")
     fit = LinearFit.from_weights(spec, entry.intercept, _weights(entry, spec))
-    return entry.model_id, PriceModel(entry.model_name, fit.pipeline(spec))
+    return entry.model_id, PriceModel(entry.model_name, spec, fit.pipeline(spec))
 
 
 def backtest(catalog: DataFrame, sales: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
     """Every model's ``n_rows``, ``rmse``, ``mae`` and ``r2`` on the usable sales, and ``is_best``.
 
-    The weights are compiled into the scan, so dozens of models share one pass and need no join.
+    The weights go into the scan as a constant, so up to a thousand models share a pass over the
+    sales without a join.
     """
-    terms = [value.alias(f"x{index}") for index, value in enumerate(term_values(spec).values())]
-    sales = usable_rows(sales, spec).select(F.col(spec.target).alias("actual"), *terms)
+    terms = [f"{value} as x{index}" for index, value in enumerate(term_formulas(spec).values())]
+    sales = usable_rows(sales, spec).selectExpr(f"{quoted(spec.target)} as actual", *terms)
+    weights = [f"w{index}" for index in range(len(terms))]
+    formula = " + ".join(["intercept", *(f"x{index} * {w}" for index, w in enumerate(weights))])
 
-    def formula(entry: Row) -> str:
-        weights = _weights(entry, spec)
-        products = (f"x{index} * double('{weight!r}')" for index, weight in enumerate(weights))
-        return " + ".join([f"double('{entry.intercept!r}')", *products])
+    def constant(entry: Row) -> str:
+        numbers = map(literal, [entry.intercept, *_weights(entry, spec)])
+        return f"({entry.model_id}L, {', '.join(numbers)})"
 
     def measured(entries: tuple[Row, ...]) -> DataFrame:
-        cells = ", ".join(f"{entry.model_id}L, {formula(entry)}" for entry in entries)
-        stacked = f"stack({len(entries)}, {cells}) as (model_id, predicted)"
-        return accuracy(with_errors(sales.selectExpr("actual", stacked)), ["model_id"])
+        models = f"inline(array({', '.join(map(constant, entries))}))"
+        per_model = sales.selectExpr("*", f"{models} as (model_id, intercept, {', '.join(weights)})")
+        errors = with_errors(per_model.withColumn("predicted", F.expr(formula)), check_prices=False)
+        return accuracy(errors, ["model_id"])
 
-    nothing = sales.limit(0).selectExpr("0L as model_id", "actual", "actual as predicted")
-    passes = map(measured, batched(catalog.toLocalIterator(), _MODELS_PER_PASS))
-    figures = reduce(DataFrame.unionByName, passes, accuracy(with_errors(nothing), ["model_id"]))
+    passes = [measured(entries) for entries in batched(catalog.toLocalIterator(), _MODELS_PER_PASS)]
+    figures = reduce(DataFrame.unionByName, passes, small_table(catalog.sparkSession, [], _FIGURES))
     report = catalog.select("model_id", "model_name").join(figures, "model_id", "left")
     return flag_lowest(report.fillna(0, ["n_rows"]), "rmse", "model_id")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.models import subtrees
-from gablemark.models.design import term_values
+from gablemark.models.design import term_formulas
 from gablemark.operators.column_quantiles import column_quantiles
 from gablemark.operators.lookups import attach, measure
 from gablemark.settings import DEFAULTS, Settings
@@ -71,11 +71,11 @@ def deep_forest_errors(
 def _pooled_points(rows: DataFrame, settings: Settings) -> DataFrame:
     """One row per fold and combination of bins, with the prices outside and inside that fold."""
     spec = settings.features
-    terms = {f"x{index}": value for index, value in enumerate(term_values(spec).values())}
+    terms = {f"x{index}": value for index, value in enumerate(term_formulas(spec).values())}
     price = F.col(spec.target).cast("double")
-    values = rows.select("fold", price.alias("y"), *(v.alias(n) for n, v in terms.items()))
+    values = rows.select("fold", price.alias("y"), *(F.expr(v).alias(n) for n, v in terms.items()))
     fractions = [step / (BINS - 1) for step in range(1, BINS)]
-    edges = column_quantiles(values, {n: values[n] for n in terms}, fractions, tolerance=1.0)
+    edges = column_quantiles(values, {n: n for n in terms}, fractions, tolerance=1.0)
     binner = Bucketizer(
         inputCols=list(terms),
         outputCols=[f"bin_{name}" for name in terms],

@@ -1,18 +1,18 @@
-"""From table rows to model inputs: derive features, tell which rows are usable, scale and encode."""
+"""From table rows to model inputs: deriving features, choosing rows, scaling and encoding."""
 
 from __future__ import annotations
 
-from dataclasses import asdict
+from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import all_of, names_where
-from gablemark.functions.numeric import finite, is_finite
-from gablemark.operators.features import SOURCE_COLUMNS, add_features
+from gablemark.functions.logic import names_where
+from gablemark.functions.numeric import finite_sql, is_finite, is_finite_sql
+from gablemark.functions.sql import is_one_of, literal, quoted, with_formulas
+from gablemark.operators.features import FORMULAS, SOURCE_COLUMNS, add_features, feature_stage
 from gablemark.settings import HOME_FEATURES, FeatureSpec
 
 
@@ -35,17 +35,22 @@ def _require_columns(rows: DataFrame, names: list[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(absent)}")
 
 
-def _conditions(spec: FeatureSpec) -> dict[str, Column]:
+def derivation_stage(spec: FeatureSpec) -> SQLTransformer:
+    """The first stage of every saved pipeline, which lets plain Spark ML apply it to raw rows."""
+    return feature_stage(name for name in spec.derived if name in FORMULAS)
+
+
+def _conditions(spec: FeatureSpec) -> dict[str, str]:
     """What a scorable row fulfils, under the name that its failure is reported by."""
-    conditions = {f"missing:{name}": is_finite(F.col(name)) for name in spec.numeric}
+    conditions = {f"missing:{name}": is_finite_sql(name) for name in spec.numeric}
     for name, levels in spec.categories.items():
-        conditions[f"unknown:{name}"] = F.col(name).isin(*levels)
+        conditions[f"unknown:{name}"] = is_one_of(name, levels)
     return conditions
 
 
 def is_scorable(spec: FeatureSpec = HOME_FEATURES) -> Column:
     """True if every number is finite and every category known, otherwise false or null."""
-    return all_of(_conditions(spec).values())
+    return F.expr(" and ".join(_conditions(spec).values()))
 
 
 def scorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
@@ -54,79 +59,59 @@ def scorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFra
 
 def unscorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
     """The rows that a model cannot price, as they came, with their ``reasons``."""
-    failed = {reason: ~met.eqNullSafe(True) for reason, met in _conditions(spec).items()}
+    failed = {reason: F.expr(f"({met}) is not true") for reason, met in _conditions(spec).items()}
     rejected = with_model_inputs(rows, spec).where(~is_scorable(spec).eqNullSafe(True))
-    return rejected.select(*rows.columns, names_where(failed).alias("reasons"))
+    return rejected.select(*map(quoted, rows.columns)).withColumn("reasons", names_where(failed))
 
 
 def usable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
     """The rows that a model can learn from: scorable ones with a finite target."""
-    return scorable_rows(rows, spec).where(is_finite(F.col(spec.target)))
+    return scorable_rows(rows, spec).where(is_finite(spec.target))
 
 
-def term_values(spec: FeatureSpec = HOME_FEATURES) -> dict[str, Column]:
+def term_formulas(spec: FeatureSpec = HOME_FEATURES) -> dict[str, str]:
     """The unscaled value of each term: the numbers as doubles, then the 0/1 flags."""
-    values = {name: F.col(name).cast("double") for name in spec.numeric}
+    formulas = {name: f"double({quoted(name)})" for name in spec.numeric}
     for flag, (name, level) in spec.flags.items():
-        values[flag] = (F.col(name) == level).cast("int")
-    return values
-
+        formulas[flag] = f"int({quoted(name)} = {literal(level)})"
+    return formulas
 
-def design_columns(spec: FeatureSpec = HOME_FEATURES) -> list[str]:
-    """The names of the encoded columns, in the order of ``spec.terms``."""
-    return [*(f"z_{name}" for name in spec.numeric), *(flag.lower() for flag in spec.flags)]
 
+@dataclass(frozen=True)
+class Encoder:
+    """Standardizes a model's numbers and turns its categories into 0/1 flags.
 
-class SpecStage(Params, DefaultParamsReadable, DefaultParamsWritable):
-    """A saveable pipeline stage that knows its feature specification."""
-
-    features = Param(Params._dummy(), "features", "the fields of the feature specification")
+    ``StandardScaler`` would use the sample deviation and accept no nulls. Here a null stays null,
+    a constant number is encoded as 0, and one that had no values to learn from as null.
+    """
 
-    def __init__(self, spec: FeatureSpec = HOME_FEATURES, **params):
-        super().__init__()
-        self._set(features=asdict(spec), **params)
+    spec: FeatureSpec
+    centers: Mapping[str, float | None]
+    scales: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> Encoder:
+        """Learn each number's mean and population deviation from its finite values."""
+        values = rows.selectExpr(*(f"{finite_sql(n)} as {quoted(n)}" for n in spec.numeric))
+        figures = values.selectExpr(
+            *(
+                f"if(min({x}) < max({x}), array(avg({x}), stddev_pop({x})), array(min({x}), 1))"
+                for x in map(quoted, spec.numeric)
+            )
+        ).first()
+        learned = list(zip(spec.numeric, figures, strict=True))
+        centers = {name: center for name, (center, _) in learned}
+        return cls(spec, centers, {name: scale for name, (_, scale) in learned})
 
     @property
-    def spec(self) -> FeatureSpec:
-        return FeatureSpec(**self.getOrDefault(self.features))
-
-
-class FeatureDeriver(SpecStage, Transformer):
-    """``with_model_inputs`` as a pipeline stage."""
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        return with_model_inputs(dataset, self.spec)
-
-
-class DesignEncoderModel(SpecStage, Model):
-    """Adds the ``design_columns``: standardized numbers and 0/1 flags. A null stays null."""
-
-    centers = Param(Params._dummy(), "centers", "mean per number", TypeConverters.toListFloat)
-    scales = Param(Params._dummy(), "scales", "deviation per number", TypeConverters.toListFloat)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        spec = self.spec
-        values = term_values(spec)
-        centers, scales = self.getOrDefault(self.centers), self.getOrDefault(self.scales)
-        for name, center, scale in zip(spec.numeric, centers, scales, strict=True):
-            values[name] = finite((values[name] - center) / scale)
-        return dataset.withColumns(dict(zip(design_columns(spec), values.values(), strict=True)))
-
-
-class DesignEncoder(SpecStage, Estimator):
-    """Learns each number's mean and population deviation from its non-null values.
-
-    ``StandardScaler`` would use the sample deviation and accept no nulls. A constant number is
-    encoded as 0, and one without any values as null.
-    """
-
-    def _fit(self, dataset: DataFrame) -> DesignEncoderModel:
-        centers, scales = [], []
-        for name in self.spec.numeric:
-            value = finite(F.col(name))
-            varies = F.min(value) < F.max(value)
-            centers.append(F.when(varies, F.avg(value)).otherwise(F.min(value)))
-            scales.append(F.when(varies, F.stddev_pop(value)).otherwise(1.0))
-        centers, scales = dataset.agg(F.array(*centers), F.array(*scales)).first()
-        centers = [float("nan") if center is None else center for center in centers]
-        return DesignEncoderModel(self.spec, centers=centers, scales=scales)
+    def formulas(self) -> dict[str, str]:
+        """The encoded columns, ``z_<number>`` and then the flags, in the order of the terms."""
+        terms = term_formulas(self.spec)
+        scaled = {
+            f"z_{name}": f"({finite_sql(name)} - {literal(center)}) / {literal(self.scales[name])}"
+            for name, center in self.centers.items()
+        }
+        return scaled | {flag.lower(): terms[flag] for flag in self.spec.flags}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return with_formulas(rows, self.formulas)

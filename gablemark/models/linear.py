@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml import Model, PipelineModel
-from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.models.design import FeatureDeriver, NotEnoughRows, SpecStage, term_values
+from gablemark.functions.sql import formula_stage, literal, quoted
+from gablemark.models.design import NotEnoughRows, derivation_stage, term_formulas
 from gablemark.models.moments import Moments, moments_by_part, total
 from gablemark.settings import HOME_FEATURES, FeatureSpec
 
@@ -20,27 +20,6 @@ _CONSTANT = 1e-7
 _REDUNDANT = 1e-11
 
 
-class LinearModel(SpecStage, Model):
-    """Adds ``prediction``: the intercept plus each standardized term times its coefficient.
-
-    It is one SQL expression, so scoring stays inside generated code.
-    """
-
-    intercept = Param(Params._dummy(), "intercept", "constant term", TypeConverters.toFloat)
-    coefficients = Param(Params._dummy(), "coefficients", "per term", TypeConverters.toListFloat)
-    centers = Param(Params._dummy(), "centers", "per term", TypeConverters.toListFloat)
-    scales = Param(Params._dummy(), "scales", "per term", TypeConverters.toListFloat)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        prediction = F.lit(self.getOrDefault(self.intercept))
-        figures = map(self.getOrDefault, (self.coefficients, self.centers, self.scales))
-        values = term_values(self.spec).values()
-        for value, coefficient, center, scale in zip(values, *figures, strict=True):
-            standardized = value if (center, scale) == (0, 1) else (value - center) / scale
-            prediction += standardized * coefficient
-        return dataset.withColumn("prediction", prediction)
-
-
 @dataclass(frozen=True, eq=False)
 class LinearFit:
     """A solved linear model. Coefficients apply to ``(value - center) / scale``."""
@@ -73,27 +52,25 @@ class LinearFit:
         return [*zip(self.terms, *figures, strict=True), ("intercept", self.intercept, 0.0, 1.0)]
 
     def pipeline(self, spec: FeatureSpec = HOME_FEATURES) -> PipelineModel:
-        """The fit as a Spark ML model that takes raw rows."""
-        if list(self.terms) != spec.terms:
-            raise ValueError("The fit has other terms than the feature specification")
-        regressor = LinearModel(
-            spec,
-            intercept=self.intercept,
-            coefficients=self.coefficients,
-            centers=self.centers,
-            scales=self.scales,
-        )
-        return PipelineModel([FeatureDeriver(spec), regressor])
+        """The fit as a Spark ML model. It is one formula, so scoring stays in generated code."""
+        values, summands = term_formulas(spec), [literal(self.intercept)]
+        for term, coefficient, center, scale in self.table()[:-1]:
+            value = values[term]
+            if (center, scale) != (0, 1):
+                value = f"({value} - {literal(center)})"
+            summands.append(f"{value} * {literal(coefficient / scale)}")
+        regressor = formula_stage({"prediction": " + ".join(summands)})
+        return PipelineModel([derivation_stage(spec), regressor])
 
 
 def fold_moments(
     rows: DataFrame,
     fold: Column,
     spec: FeatureSpec = HOME_FEATURES,
-    extra_terms: Mapping[str, Column] | None = None,
+    extra_terms: Mapping[str, str] | None = None,
 ) -> dict[int, Moments]:
     """The moments of the terms and the target over each fold of usable rows, in fold order."""
-    columns = {**term_values(spec), **(extra_terms or {}), spec.target: F.col(spec.target)}
+    columns = {**term_formulas(spec), **(extra_terms or {}), spec.target: quoted(spec.target)}
     return dict(sorted(moments_by_part(rows, columns, fold).items()))
 
 

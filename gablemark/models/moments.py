@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.sql import literal
+
 
 @dataclass(frozen=True, eq=False)
 class Moments:
@@ -56,31 +59,31 @@ def total(parts: Iterable[Moments]) -> Moments:
     return reduce(Moments.__add__, parts)
 
 
-def moments_by_part(
-    rows: DataFrame, columns: Mapping[str, Column], part: Column
-) -> dict[Any, Moments]:
-    """The moments of complete columns for each of a handful of parts, such as folds."""
-    names = list(columns)
+def moments_by_part(rows: DataFrame, formulas: Mapping[str, str], part: Column) -> dict[Any, Moments]:
+    """The moments of complete ``name: SQL expression`` columns for each of a few parts."""
+    names = list(formulas)
+    values = rows.select(part.alias("part"), *map(F.expr, formulas.values()))
     slots = [f"x{index}" for index in range(len(names))]
-    values = rows.select(part, *(column.cast("double") for column in columns.values()))
     values = values.toDF("part", *slots)
 
     # Summing distances from one real row avoids the cancellation that large means would cause.
     origin = values.select(*slots).first()
     if origin is None:
         return {}
-    distances = values.withColumns({slot: values[slot] - origin[slot] for slot in slots})
-    upper = np.triu_indices(len(names))
-    sums = ", ".join(f"sum({slot})" for slot in slots)
-    products = ", ".join(f"sum({slots[i]} * {slots[j]})" for i, j in zip(*upper, strict=True))
-    summed = distances.groupBy("part").agg(
-        F.count("*"), F.expr(f"array({sums}) as sums"), F.expr(f"array({products}) as products")
+    origin = np.array(origin, dtype=float)
+    # One group per row of the matrix keeps the generated code small enough to be compiled.
+    products = (
+        values.selectExpr("part", *(f"{x} - {literal(origin[i])} as {x}" for i, x in enumerate(slots)))
+        .selectExpr("*", f"posexplode(array({', '.join(slots)})) as (place, x)")
+        .groupBy("part", "place")
+        .agg(F.count("*"), F.sum("x"), *(F.expr(f"sum(x * {slot})") for slot in slots))
     )
 
     found = {}
-    for key, n_rows, first, second in summed.collect():
-        offset, square = np.array(first) / n_rows, np.zeros((len(names), len(names)))
-        square[upper] = square.T[upper] = second
-        scatter = square - n_rows * np.outer(offset, offset)
-        found[key] = Moments(names, n_rows, np.array(origin) + offset, scatter)
+    for key, matrix_rows in groupby(sorted(products.collect()), key=lambda row: row.part):
+        _, _, counts, sums, *square = zip(*matrix_rows, strict=True)
+        n_rows = counts[0]
+        offset = np.array(sums) / n_rows
+        scatter = np.array(square) - n_rows * np.outer(offset, offset)
+        found[key] = Moments(names, n_rows, origin + offset, scatter)
     return found

@@ -6,14 +6,14 @@ import json
 import logging
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import quoted
+from gablemark.functions.logic import computed_once
 from gablemark.models.design import is_scorable, with_model_inputs
 from gablemark.models.linear import fit_linear
 from gablemark.models.trees import feature_importances, fit_trees
@@ -29,9 +29,13 @@ _SAVED_NAME = re.compile(r"(?P<name>[^_].*)_(?P<stamp>\d{8}_\d{6})")
 
 @dataclass(frozen=True)
 class PriceModel:
-    """``held_out`` has the keys of the rows that were kept from the model for testing."""
+    """``pipeline`` holds only Spark's own stages, the first of which derives the features.
+
+    ``held_out`` has the keys of the rows that were kept from the model for testing.
+    """
 
     name: str
+    spec: FeatureSpec
     pipeline: PipelineModel
     importances: Mapping[str, float] | None = None
     held_out: DataFrame | None = None
@@ -42,24 +46,20 @@ class PriceModel:
         spec, training = settings.features, settings.training
         regressor = training.candidates[name]
         if isinstance(regressor, Linear):
-            return cls(name, fit_linear(rows, spec, regressor.alpha).pipeline(spec))
-        return cls(name, fit_trees(rows, regressor, training.key, spec, training.seed))
-
-    @property
-    def spec(self) -> FeatureSpec:
-        return self.pipeline.stages[0].spec
+            return cls(name, spec, fit_linear(rows, spec, regressor.alpha).pipeline(spec))
+        return cls(name, spec, fit_trees(rows, regressor, training.key, spec, training.seed))
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """All rows with their features and a prediction, which is null for unscorable ones."""
         rows = with_model_inputs(rows, self.spec).drop(output)
-        inputs = rows.select(F.struct(*map(quoted, rows.columns)).alias("_row"), *self.spec.inputs)
-        prediction = F.when(is_scorable(self.spec), F.col("prediction"))
-        return self.pipeline.transform(inputs).select("_row.*", prediction.alias(output))
+        inputs = rows.select(F.struct("*").alias("_row"), *self.spec.inputs)
+        prediction = F.when(is_scorable(self.spec), F.col("prediction")).alias(output)
+        predicted = PipelineModel(self.pipeline.stages[1:]).transform(inputs)
+        return predicted.select("_row.*", prediction).withColumn(output, computed_once(F.col(output)))
 
     def explained(self, training_rows: DataFrame) -> PriceModel:
         """The same model with its feature importances, if it is of a kind that has any."""
-        importances = feature_importances(self.pipeline, training_rows)
-        return PriceModel(self.name, self.pipeline, importances, self.held_out)
+        return replace(self, importances=feature_importances(self.pipeline, training_rows, self.spec))
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         ranked = sorted((self.importances or {}).items(), key=lambda item: (-item[1], item[0]))
@@ -78,7 +78,7 @@ class PriceModel:
         path = f"{model_dir}/{_folder_name(self.name)}_{moment:{STAMP_FORMAT}}"
         with storage.committed_folder(spark, path) as draft:
             self.pipeline.write().save(f"{draft}/pipeline")
-            card = {"name": self.name, "importances": self.importances}
+            card = {"name": self.name, "features": asdict(self.spec), "importances": self.importances}
             storage.write_text(spark, f"{draft}/card.json", json.dumps(card, indent=2))
             if self.held_out is not None:
                 self.held_out.write.parquet(f"{draft}/held_out")
@@ -96,7 +96,8 @@ class PriceModel:
         card = json.loads(storage.read_text(spark, f"{path}/card.json"))
         keys = f"{path}/held_out"
         held_out = spark.read.parquet(keys) if storage.exists(spark, keys) else None
-        return cls(card["name"], PipelineModel.load(f"{path}/pipeline"), card["importances"], held_out)
+        spec, pipeline = FeatureSpec(**card["features"]), PipelineModel.load(f"{path}/pipeline")
+        return cls(card["name"], spec, pipeline, card["importances"], held_out)
 
 
 def _folder_name(model_name: str) -> str:

@@ -87,12 +87,11 @@ def with_price_range(
     """
     tail = round((1 - coverage) / 2, 12)
     offsets = group_quantiles(
-        prediction_errors(model, sales), [segment], "residual", {"low": tail, "high": 1 - tail}
+        prediction_errors(model, sales), [segment], "residual", {"_from": tail, "_to": 1 - tail}
     )
-    offsets = offsets.select(segment, F.col("low").alias("_low"), F.col("high").alias("_high"))
     price = F.col("predicted_price")
     return (
         attach(priced, offsets, [segment], "left")
-        .withColumns({"price_low": price + F.col("_low"), "price_high": price + F.col("_high")})
-        .drop("_low", "_high")
+        .withColumns({"price_low": price + F.col("_from"), "price_high": price + F.col("_to")})
+        .drop("n_values", "_from", "_to")
     )

@@ -16,7 +16,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.models.design import DesignEncoder, FeatureDeriver, NotEnoughRows, design_columns
+from gablemark.functions.sql import formula_stage
+from gablemark.models.design import Encoder, NotEnoughRows, derivation_stage
 from gablemark.operators.lookups import measure
 from gablemark.settings import HOME_FEATURES, SEED, Boosting, FeatureSpec, Forest
 from gablemark.sources.workspace import checkpointed
@@ -54,17 +55,16 @@ def fit_trees(
     if not points.n_rows:
         raise NotEnoughRows("There are no usable rows to fit trees on")
 
-    encoder = DesignEncoder(spec).fit(rows)
-    assembler = VectorAssembler(
-        inputCols=design_columns(spec), outputCol=FEATURES, handleInvalid="keep"
-    )
+    encoded = Encoder.fit(rows, spec).formulas
+    encoder = formula_stage(encoded)
+    assembler = VectorAssembler(inputCols=list(encoded), outputCol=FEATURES, handleInvalid="keep")
     # Neighbouring rows of a sorted partition reach the same nodes, which halves a forest's time.
     laid_out = points.frame.repartition(
         _task_count(rows, points.n_rows, settings), *identity
     ).sortWithinPartitions(*spec.categories, *spec.numeric, *identity)
     design = assembler.transform(encoder.transform(laid_out)).select(FEATURES, spec.target, WEIGHT)
     ensemble = _estimator(settings, spec, seed).fit(checkpointed(design))
-    return PipelineModel([FeatureDeriver(spec), encoder, assembler, ensemble])
+    return PipelineModel([derivation_stage(spec), encoder, assembler, ensemble])
 
 
 def _task_count(rows: DataFrame, n_rows: int, settings: Forest | Boosting) -> int:
@@ -103,14 +103,16 @@ def _estimator(
 
 def errors_by_tree_count(boosted: PipelineModel, rows: DataFrame) -> list[float]:
     """The mean squared error on usable rows after the first, second, ... tree, from one pass."""
-    *preparation, ensemble = boosted.stages
+    _, *preparation, ensemble = boosted.stages
     design = PipelineModel(preparation).transform(rows).withColumn(WEIGHT, F.lit(1))
     return list(ensemble.evaluateEachIteration(design, "squared"))
 
 
-def feature_importances(model: PipelineModel, training_rows: DataFrame) -> dict[str, float] | None:
+def feature_importances(
+    model: PipelineModel, training_rows: DataFrame, spec: FeatureSpec = HOME_FEATURES
+) -> dict[str, float] | None:
     """Each term's share of the squared error that the splits remove; ``None`` without trees."""
-    spec, ensemble = model.stages[0].spec, model.stages[-1]
+    ensemble = model.stages[-1]
     if isinstance(ensemble, RandomForestRegressionModel):
         removed = ensemble.featureImportances.toArray()
     elif isinstance(ensemble, GBTRegressionModel):

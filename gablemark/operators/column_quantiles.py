@@ -12,10 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import first_match
+from gablemark.functions.sql import literal
 from gablemark.operators.quantiles import first_slice
 
 # About 19,000 slices per power of ten that a column spans, whatever its number of rows.
@@ -32,91 +32,122 @@ class _Slice(NamedTuple):
 
 class OrderStatistics(NamedTuple):
     n_values: int
+    n_nulls: int
     at_rank: dict[int, float]
 
 
 def column_quantiles(
     rows: DataFrame,
-    columns: Mapping[str, Column],
+    formulas: Mapping[str, str],
     fractions: Sequence[float],
     tolerance: float = 0.0,
+    nulls_as_median: bool = False,
 ) -> dict[str, list[float | None]]:
-    """The linearly interpolated quantiles of each expression's non-null, finite values.
+    """The linearly interpolated quantiles of each ``name: SQL expression``, which must be finite.
 
     They are exact unless a ``tolerance`` lets ranks be off by that share of the values, which
-    usually saves all passes but the first. A column without values gives ``None``.
+    usually saves all passes but the first. Nulls are ignored, or count as if they had been filled
+    with the median. A column without values gives ``None``.
     """
 
-    def ranks(n: int) -> list[int]:
-        return [side((n - 1) * p) for p in fractions for side in (math.floor, math.ceil)]
+    def ranks(n: int, n_nulls: int) -> list[int]:
+        n_filled = n_nulls if nulls_as_median else 0
+        wanted = [rank for fraction in fractions for rank in _neighbours(n + n_filled, fraction)]
+        if n_filled:
+            wanted += [*(rank - n_filled for rank in wanted), *_neighbours(n, 0.5)]
+        return [rank for rank in wanted if 0 <= rank < n]
 
-    def quantile(found: OrderStatistics, fraction: float) -> float | None:
-        if not found.n_values:
-            return None
-        place = (found.n_values - 1) * fraction
-        below, above = found.at_rank[math.floor(place)], found.at_rank[math.ceil(place)]
-        return below + (above - below) * (place % 1)
+    def quantiles(found: OrderStatistics) -> list[float | None]:
+        n, at_rank = found.n_values, found.at_rank
+        if not n:
+            return [None] * len(fractions)
+        if not (nulls_as_median and found.n_nulls):
+            return [_interpolate(at_rank.get, n, fraction) for fraction in fractions]
+        median = _interpolate(at_rank.get, n, 0.5)
+
+        def filled(rank: int) -> float:
+            """Values below the median keep their rank; those above move up by the nulls."""
+            moved = at_rank.get(rank - found.n_nulls, -math.inf)
+            return min(at_rank.get(rank, math.inf), max(median, moved))
+
+        return [_interpolate(filled, n + found.n_nulls, fraction) for fraction in fractions]
+
+    doubles = {name: f"double({formula})" for name, formula in formulas.items()}
+    found = column_order_statistics(rows, doubles, ranks, tolerance)
+    return {name: quantiles(statistics) for name, statistics in found.items()}
 
-    doubles = {name: column.cast("double") for name, column in columns.items()}
-    return {
-        name: [quantile(found, fraction) for fraction in fractions]
-        for name, found in column_order_statistics(rows, doubles, ranks, tolerance).items()
-    }
+
+def _neighbours(n: int, fraction: float) -> tuple[int, int]:
+    return math.floor((n - 1) * fraction), math.ceil((n - 1) * fraction)
+
+
+def _interpolate(value_at: Callable[[int], float], n: int, fraction: float) -> float:
+    below, above = map(value_at, _neighbours(n, fraction))
+    return below + (above - below) * ((n - 1) * fraction % 1)
 
 
 def column_order_statistics(
     rows: DataFrame,
-    columns: Mapping[str, Column],
-    ranks: Callable[[int], Sequence[int]],
+    formulas: Mapping[str, str],
+    ranks: Callable[[int, int], Sequence[int]],
     tolerance: float = 0.0,
 ) -> dict[str, OrderStatistics]:
-    """Each expression's count ``n`` and its values at the places ``ranks(n)``, counted from 0."""
-    value, position = F.col("col"), F.col("pos")
-    values = rows.select(F.posexplode(F.array(*columns.values()))).where(value.isNotNull())
+    """Each expression's values at the places ``ranks(n_values, n_nulls)``, counted from 0."""
+    values = rows.selectExpr(f"posexplode(array({', '.join(formulas.values())})) as (pos, value)")
 
-    sizes = [0] * len(columns)
+    counts = [(0, 0)] * len(formulas)
     holders: dict[tuple[int, int], _Slice] = {}
-    first = _count_slices(values, F.lit(0), first_slice(value, FIRST_RESOLUTION))
-    for (index, _), slices in first.items():
-        sizes[index] = int(slices["size"].sum())
-        holders |= {(index, rank): _slice_at(slices, rank) for rank in ranks(sizes[index])}
+    first = _count_slices(values, "0", first_slice("value", FIRST_RESOLUTION))
+    for (index, _), with_nulls in first.items():
+        slices = with_nulls.dropna()
+        n_values = int(slices["size"].sum())
+        counts[index] = n_values, int(with_nulls["size"].sum()) - n_values
+        if n_values:
+            holders |= {(index, rank): _slice_at(slices, rank) for rank in ranks(*counts[index])}
 
     while too_wide := {
         (index, held)
         for (index, _), held in holders.items()
-        if held.low < held.high and held.size > tolerance * sizes[index]
+        if held.low < held.high and held.size > tolerance * counts[index][0]
     }:
-        cut = [((position == i) & value.between(held.low, held.high), held) for i, held in too_wide]
-        start = first_match((inside, held.start) for inside, held in cut)
-        share = first_match(
-            (inside, (value - held.low) / (held.high - held.low)) for inside, held in cut
-        )
-        candidates = values.where(start.isNotNull())
-        finer = _count_slices(candidates, start, F.floor(share * PIECES_PER_SLICE))
+        finer = _cut(values, sorted(too_wide))
         for (index, rank), held in holders.items():
             if (index, held) in too_wide:
                 holders[index, rank] = _slice_at(finer[index, held.start], rank)
 
     return {
         name: OrderStatistics(
-            sizes[index], {rank: held.low for (i, rank), held in holders.items() if i == index}
+            *counts[index], {rank: held.low for (i, rank), held in holders.items() if i == index}
         )
-        for index, name in enumerate(columns)
+        for index, name in enumerate(formulas)
     }
 
 
-def _count_slices(
-    values: DataFrame, start: Column, slice_no: Column
+def _cut(
+    values: DataFrame, slices: Sequence[tuple[int, _Slice]]
 ) -> dict[tuple[int, int], pd.DataFrame]:
+    """Count the values inside the given slices of column positions in equal pieces."""
+    starts, shares = "", ""
+    for index, held in slices:
+        low, high = literal(held.low), literal(held.high)
+        inside = f" when pos = {index} and value >= {low} and value <= {high} then "
+        starts += f"{inside}{held.start}"
+        shares += f"{inside}(value - {low}) / {literal(held.high - held.low)}"
+    start, piece = f"case{starts} end", f"floor(case{shares} end * {PIECES_PER_SLICE})"
+    return _count_slices(values.where(f"{start} is not null"), start, piece)
+
+
+def _count_slices(values: DataFrame, start: str, slice_no: str) -> dict[tuple[int, int], pd.DataFrame]:
     """The sorted slices of each column position and stretch of ranks beginning at ``start``."""
-    counts = values.groupBy("pos", start.alias("start"), slice_no.alias("slice_no")).agg(
-        F.min("col").alias("low"), F.max("col").alias("high"), F.count("*").alias("size")
+    counts = values.groupBy("pos", F.expr(f"{start} as start"), F.expr(f"{slice_no} as slice")).agg(
+        F.expr("min(value) as low"), F.expr("max(value) as high"), F.expr("count(*) as size")
     )
-    return dict(iter(counts.toArrow().to_pandas().sort_values("low").groupby(["pos", "start"])))
+    slices = counts.drop("slice").toArrow().to_pandas(integer_object_nulls=True)
+    return dict(iter(slices.sort_values("low").groupby(["pos", "start"])))
 
 
 def _slice_at(slices: pd.DataFrame, rank: int) -> _Slice:
     ends = (slices["start"] + slices["size"].cumsum()).to_numpy()
     place = ends.searchsorted(rank, side="right")
-    low, high, size = (slices[name].iloc[place].item() for name in ("low", "high", "size"))
-    return _Slice(low, high, size, int(ends[place]) - size)
+    held = next(slices.iloc[place : place + 1].itertuples())
+    return _Slice(held.low, held.high, held.size, int(ends[place]) - held.size)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import quoted
+from gablemark.functions.sql import quoted
 
 _DIGEST_BYTES = 64
 

@@ -13,45 +13,45 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.bands import PRICE_RANGES, Bands
 from gablemark.functions.numeric import is_finite
+from gablemark.functions.sql import literal, with_formulas
 from gablemark.operators.lookups import attach, join_on
 from gablemark.operators.profiling import histogram
 from gablemark.operators.ranking import sample_per_group, top_per_group
 from gablemark.settings import REVIEW_LIMIT
 
 
-def with_errors(predictions: DataFrame) -> DataFrame:
-    """Keep the rows with both prices, and add ``residual``, ``abs_error`` and ``pct_error``.
+def with_errors(predictions: DataFrame, check_prices: bool = True) -> DataFrame:
+    """Add ``residual``, ``abs_error`` and ``pct_error`` to the rows whose prices are both finite.
 
-    A positive residual means that the model predicted too little.
+    A positive residual means that the model predicted too little. ``check_prices=False`` skips the
+    filter for rows that are known to be complete.
     """
-    actual, predicted = F.col("actual"), F.col("predicted")
-    residual = actual - predicted
-    return predictions.where(is_finite(actual) & is_finite(predicted)).withColumns(
-        {
-            "residual": residual,
-            "abs_error": F.abs(residual),
-            "pct_error": F.try_divide(F.abs(residual), actual) * 100,
-        }
-    )
+    if check_prices:
+        predictions = predictions.where(is_finite("actual") & is_finite("predicted"))
+    errors = {
+        "residual": "actual - predicted",
+        "abs_error": "abs(actual - predicted)",
+        "pct_error": "try_divide(abs(actual - predicted), actual) * 100",
+    }
+    return with_formulas(predictions, errors)
 
 
 def error_figures(*names: str, review_limit: float = REVIEW_LIMIT) -> list[Column]:
     """Aggregates over error rows by name, so that every report means the same by each."""
-    actual = F.col("actual")
-    mse = F.avg(F.col("residual") * F.col("residual"))
+    mse = "avg(residual * residual)"
     figures = {
-        "n_rows": F.count("*"),
-        "mean_residual": F.avg("residual"),
-        "mae": F.avg("abs_error"),
-        "mean_abs_error": F.avg("abs_error"),
-        "max_abs_error": F.max("abs_error"),
-        "mean_pct_error": F.avg("pct_error"),
+        "n_rows": "count(*)",
+        "mean_residual": "avg(residual)",
+        "mae": "avg(abs_error)",
+        "mean_abs_error": "avg(abs_error)",
+        "max_abs_error": "max(abs_error)",
+        "mean_pct_error": "avg(pct_error)",
         "mse": mse,
-        "rmse": F.sqrt(mse),
-        "r2": F.when(F.min(actual) < F.max(actual), 1 - F.try_divide(mse, F.var_pop(actual))),
-        "n_review": F.count_if(F.col("abs_error") > review_limit),
+        "rmse": f"sqrt({mse})",
+        "r2": f"if(min(actual) < max(actual), 1 - try_divide({mse}, var_pop(actual)), null)",
+        "n_review": f"count_if(abs_error > {literal(review_limit)})",
     }
-    return [figures[name].alias(name) for name in names]
+    return [F.expr(f"{figures[name]} as {name}") for name in names]
 
 
 def accuracy(errors: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -102,7 +102,7 @@ def errors_by_band(errors: DataFrame, keys: Sequence[str], bands: Bands = PRICE_
     """Error sizes per ``price_range`` of the actual price, to one decimal."""
     sizes = ("mean_abs_error", "max_abs_error", "mean_pct_error")
     return (
-        errors.withColumn("price_range", bands.label(F.col("actual")))
+        errors.withColumn("price_range", bands.label("actual"))
         .where(F.isnotnull("price_range"))
         .groupBy(*keys, "price_range")
         .agg(*error_figures("n_rows", *sizes))
@@ -116,7 +116,7 @@ def errors_by_segment(errors: DataFrame, category: str, bands: Bands = PRICE_RAN
         {
             "all": F.lit("all"),
             category: F.col(category).cast("string"),
-            "price_range": bands.label(F.col("actual")),
+            "price_range": bands.label("actual"),
         }
     ).unpivot(
         ["residual", "abs_error", "pct_error"],

@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import DataFrame
 
 from gablemark.functions.bands import AGE_CATEGORIES, SIZE_CATEGORIES
-from gablemark.functions.numeric import finite
+from gablemark.functions.numeric import finite_sql
+from gablemark.functions.sql import formula_stage, with_formulas
 
 SOURCE_COLUMNS = ("square_feet", "bedrooms", "bathrooms", "age")
 
 # Homes up to this many years old sell at a premium.
 NEW_UP_TO_AGE = 10
 
+_SIZE, _BEDROOMS, _BATHROOMS, _AGE = map(finite_sql, SOURCE_COLUMNS)
+
+# A missing input or a zero divisor gives null, except that a home of unknown age is not new.
+FORMULAS = {
+    "sqft_per_room": f"try_divide({_SIZE}, double({_BEDROOMS}) + {_BATHROOMS})",
+    "total_rooms": f"double({_BEDROOMS}) + {_BATHROOMS}",
+    "bed_bath_ratio": f"try_divide({_BEDROOMS}, {_BATHROOMS})",
+    "is_new": f"if({_AGE} <= {NEW_UP_TO_AGE}, 1, 0)",
+    "size_category": SIZE_CATEGORIES.label_sql("square_feet"),
+    "age_category": AGE_CATEGORIES.label_sql("age"),
+}
+
 
-def price_per_sqft() -> Column:
+def add_price_per_sqft(homes: DataFrame) -> DataFrame:
     """For analysis only: it is made from the price, so no model may learn from it."""
-    return F.try_divide(finite(F.col("price")), finite(F.col("square_feet")))
+    return with_formulas(homes, {"price_per_sqft": f"try_divide({finite_sql('price')}, {_SIZE})"})
 
 
 def add_features(homes: DataFrame) -> DataFrame:
-    """Add room, newness and category features, and the price per square foot if there is a price.
-
-    A missing input or a zero divisor gives null, except that a home of unknown age is not new.
-    """
-    size, bedrooms, bathrooms, age = (finite(F.col(name)) for name in SOURCE_COLUMNS)
-    rooms = bedrooms + bathrooms.cast("double")
-    features = {"price_per_sqft": price_per_sqft()} if "price" in homes.columns else {}
-    features |= {
-        "sqft_per_room": F.try_divide(size, rooms),
-        "total_rooms": rooms,
-        "bed_bath_ratio": F.try_divide(bedrooms, bathrooms),
-        "is_new": F.when(age <= NEW_UP_TO_AGE, 1).otherwise(0),
-        "size_category": SIZE_CATEGORIES.label(F.col("square_feet")),
-        "age_category": AGE_CATEGORIES.label(F.col("age")),
-    }
-    return homes.withColumns(features)
+    """Add all features, and the price per square foot if there is a price."""
+    return with_formulas(add_price_per_sqft(homes) if "price" in homes.columns else homes, FORMULAS)
+
+
+def feature_stage(names: Iterable[str] = FORMULAS) -> SQLTransformer:
+    """A Spark ML stage that adds the named features."""
+    return formula_stage({name: FORMULAS[name] for name in names})

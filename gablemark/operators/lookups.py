@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import all_of, quoted
+from gablemark.functions.sql import quoted
 from gablemark.sources.workspace import checkpointed
 
 BROADCAST_SETTING = "spark.gablemark.broadcast.maxBytes"
@@ -34,18 +34,19 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
-    def select(self, *columns: Column | str) -> Measured:
-        """A projection that is no wider than the table, so that the measured size still holds."""
-        return replace(self, frame=self.frame.select(*columns))
+    def derive(self, change: Callable[[DataFrame], DataFrame]) -> Measured:
+        """Change the table without adding rows or notable width, so that its size still holds."""
+        return replace(self, frame=change(self.frame))
 
 
 def measure(table: DataFrame, **figures: Column) -> Measured:
     """Checkpoint a table, and take its size and the given aggregates in the same pass."""
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for name, sql_type in table.dtypes:
-        if sql_type.startswith(("string", "binary", "array", "map", "struct")):
-            row_bytes += F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0))
-    wanted = {"_n_rows": F.count(F.lit(1)), "_n_bytes": F.sum(row_bytes), **figures}
+    widths = [f"{8 * (len(table.columns) + 1)}L"] + [
+        f"coalesce(octet_length(string({quoted(name)})), 0)"
+        for name, sql_type in table.dtypes
+        if any(unbounded in sql_type for unbounded in ("string", "binary", "array", "map", "struct"))
+    ]
+    wanted = {"_n_rows": F.count("*"), "_n_bytes": F.sum(F.expr(" + ".join(widths))), **figures}
     observation = Observation()
     frame = checkpointed(table.observe(observation, *(c.alias(n) for n, c in wanted.items())))
     taken = dict(observation.get)
@@ -57,7 +58,7 @@ def join_on(
 ) -> DataFrame:
     """An equi-join in which null is a key like any other, as it is in ``groupBy``."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = all_of(F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items())
+    condition = F.expr(" and ".join(f"{quoted(a)} <=> {quoted(b)}" for a, b in twins.items()))
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 

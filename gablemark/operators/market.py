@@ -10,33 +10,29 @@ from pyspark.sql import functions as F
 from gablemark.functions.bands import AGE_CATEGORIES, SIZE_CATEGORIES
 from gablemark.functions.logic import all_of
 from gablemark.functions.numeric import is_finite
-from gablemark.operators.features import price_per_sqft
+from gablemark.operators.features import add_price_per_sqft
 from gablemark.operators.lookups import attach
 from gablemark.operators.profiling import group_medians, with_premium
 from gablemark.operators.quantiles import group_quantiles
 from gablemark.operators.ranking import sample_per_group
 from gablemark.session import concurrently
 
+_PRICES = ("price", "price_per_sqft")
+
 
 def priced_sales(sales: DataFrame, *known: str) -> DataFrame:
     """The sales with a finite price and a value in each of the ``known`` columns."""
-    return sales.where(is_finite(F.col("price")) & all_of(map(F.isnotnull, known)))
+    return sales.where(is_finite("price") & all_of(map(F.isnotnull, known)))
 
 
 def sales_by_area(sales: DataFrame, *known: str) -> DataFrame:
     """Those ``priced_sales`` whose size is neither null nor 0, with their ``price_per_sqft``."""
-    sized = priced_sales(sales, *known).where(F.col("square_feet") != 0)
-    return sized.withColumn("price_per_sqft", price_per_sqft())
-
-
-def _price_medians(sized: DataFrame, *keys: str) -> DataFrame:
-    medians = {"median_price": F.col("price"), "median_price_per_sqft": F.col("price_per_sqft")}
-    return group_medians(sized, keys, medians)
+    return add_price_per_sqft(priced_sales(sales, *known).where("square_feet <> 0"))
 
 
 def segment_premiums(sales: DataFrame, segment: str) -> DataFrame:
     """Each segment's median prices, and its premium per square foot over the cheapest segment."""
-    medians = _price_medians(sales_by_area(sales, segment), segment)
+    medians = group_medians(sales_by_area(sales, segment), [segment], _PRICES)
     return with_premium(medians, "median_price_per_sqft")
 
 
@@ -47,13 +43,13 @@ def district_indexes(sales: DataFrame, districts: DataFrame) -> DataFrame:
     by_district, by_market = concurrently(
         sales.sparkSession,
         [
-            partial(_price_medians, sized, "district_id"),
+            partial(group_medians, sized, ["district_id"], _PRICES),
             partial(group_quantiles, sized, ["location"], "price_per_sqft", {"market_median": 0.5}),
         ],
     )
     return (
         by_district.join(districts, "district_id")
-        .join(by_market, "location")
+        .join(by_market.frame, "location")
         .select(
             *districts.columns,
             *by_district.drop("district_id").columns,
@@ -75,12 +71,12 @@ def size_age_grid(sales: DataFrame, segment: str) -> DataFrame:
     """Count, mean and median price by segment, size category and age category."""
     other = F.lit("Other")
     categories = {
-        "size_category": F.coalesce(SIZE_CATEGORIES.label(F.col("square_feet")), other),
-        "age_category": F.coalesce(AGE_CATEGORIES.label(F.col("age")), other),
+        "size_category": F.coalesce(SIZE_CATEGORIES.label("square_feet"), other),
+        "age_category": F.coalesce(AGE_CATEGORIES.label("age"), other),
     }
     cells, keys = priced_sales(sales, segment).withColumns(categories), [segment, *categories]
     means = cells.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("price").alias("mean_price"))
-    medians = group_quantiles(cells, keys, "price", {"median_price": 0.5}).drop("n_values")
+    medians = group_quantiles(cells, keys, "price", {"median_price": 0.5}).frame.drop("n_values")
     return means.join(medians, keys)
 
 

@@ -4,26 +4,51 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.bands import Bands
-from gablemark.functions.numeric import finite
+from gablemark.functions.numeric import finite, finite_sql
+from gablemark.functions.sql import literal, quoted
+from gablemark.operators.column_quantiles import column_quantiles
 from gablemark.operators.lookups import attach, join_on, measure
 from gablemark.operators.quantiles import QUARTILES, group_quantiles, sketched_quantiles
 from gablemark.operators.ranking import with_rank
+from gablemark.session import concurrently
 
 # A box chart's whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
 
 
+def finite_doubles(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """The keys, and the columns as doubles with null for NaN and the infinities."""
+    doubles = (f"double({finite_sql(name)}) as {quoted(name)}" for name in columns)
+    return rows.selectExpr(*map(quoted, keys), *doubles)
+
+
 def column_values(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """Stack numeric columns as ``column_name`` and ``value``, so that each is a group like any.
+    """Stack ``finite_doubles`` as ``column_name`` and ``value``, so that each column is a group."""
+    doubles = finite_doubles(rows, columns, keys)
+    return doubles.unpivot(list(keys), list(map(quoted, columns)), "column_name", "value")
+
 
-    NaN and the infinities become null.
+def describe_columns(rows: DataFrame, columns: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    """One row per column with the figures of ``describe``.
+
+    A ``tolerance`` lets the quartiles miss their rank by that share of the values.
     """
-    doubles = rows.select(*keys, *(finite(rows[name]).cast("double").alias(name) for name in columns))
-    return doubles.unpivot(list(keys), list(columns), "column_name", "value")
+    values = finite_doubles(rows, columns)
+    names = {name: quoted(name) for name in columns}
+    quartiles = column_quantiles(values, names, list(QUARTILES.values()), tolerance)
+    figures = []
+    for name, value in names.items():
+        q1, median, q3 = (f"double({literal(quartile)})" for quartile in quartiles[name])
+        figures.append(
+            f"""struct({literal(name)} as column_name, count({value}) as n_values,
+                avg({value}) as mean, stddev_samp({value}) as std, min({value}) as min_value,
+                {q1} as q1, {median} as median, {q3} as q3, max({value}) as max_value)"""
+        )
+    return values.selectExpr(f"inline(array({', '.join(figures)}))")
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = True) -> DataFrame:
@@ -39,7 +64,7 @@ def describe(rows: DataFrame, keys: Sequence[str], value: str, exact: bool = Tru
         F.max(value).alias("max_value"),
     ]
     if exact:
-        quartiles = group_quantiles(rows, keys, value, QUARTILES).drop("n_values")
+        quartiles = group_quantiles(rows, keys, value, QUARTILES).frame.drop("n_values")
         summary = join_on(rows.groupBy(*keys).agg(*figures), quartiles, keys, "left")
     else:
         summary = rows.groupBy(*keys).agg(*figures, *sketched_quantiles(value, QUARTILES))
@@ -50,7 +75,7 @@ def frequencies(rows: DataFrame, column: str) -> DataFrame:
     """Each non-null value with its ``n_rows``, ``share`` and ``rank_no``, commonest first."""
     counts = rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("n_rows"))
     counted = measure(counts, total=F.sum("n_rows"))
-    return with_rank(counted.frame, [F.desc("n_rows"), column]).select(
+    return with_rank(counted, [F.desc("n_rows"), column]).frame.select(
         column,
         "n_rows",
         (F.col("n_rows") / F.lit(counted.figures["total"])).alias("share"),
@@ -92,9 +117,15 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
 
 def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFrame:
     """The histogram of each column, with its ``mean`` and ``median`` as markers."""
-    values, keys = column_values(rows, columns), ["column_name"]
-    medians = group_quantiles(values, keys, "value", {"median": 0.5}).drop("n_values")
-    return histogram(values, keys, "value", bins).join(medians, keys)
+    counts, medians = concurrently(
+        rows.sparkSession,
+        [
+            lambda: histogram(column_values(rows, columns), ["column_name"], "value", bins),
+            lambda: column_quantiles(rows, {name: finite_sql(name) for name in columns}, [0.5]),
+        ],
+    )
+    entries = ", ".join(f"{literal(name)}, {literal(it)}" for name, (it,) in medians.items())
+    return counts.withColumn("median", F.expr(f"double(map({entries})[column_name])"))
 
 
 def _with_fences(
@@ -141,19 +172,18 @@ def fliers(rows: DataFrame, keys: Sequence[str], value: str, margin: float = 1e-
     return listed.where(F.isnotnull("side"))
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
-    """The exact median of each ``name: expression`` per group, all from the same passes.
+def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The exact ``median_<column>`` of each column per group, all from the same passes.
 
     ``n_rows`` is the greatest number of values that any of them has in the group.
     """
-    named = rows.select(*keys, *(column.alias(name) for name, column in measures.items()))
-    values = column_values(named, list(measures), keys)
+    values = column_values(rows, columns, keys)
     medians = group_quantiles(values, [*keys, "column_name"], "value", {"median": 0.5})
-    return medians.groupBy(*keys).agg(
+    return medians.frame.groupBy(*keys).agg(
         F.max("n_values").alias("n_rows"),
         *(
-            F.max(F.when(F.col("column_name") == name, F.col("median"))).alias(name)
-            for name in measures
+            F.expr(f"max(if(column_name = {literal(name)}, median, null))").alias(f"median_{name}")
+            for name in columns
         ),
     )
 
@@ -168,6 +198,6 @@ def with_premium(groups: DataFrame, figure: str) -> DataFrame:
 def band_means(rows: DataFrame, column: str, bands: Bands, value: str) -> DataFrame:
     """``n_rows`` and ``mean_<value>`` for each ``<column>_band`` that has rows with a value."""
     band = f"{column}_band"
-    banded = rows.select(bands.label(rows[column]).alias(band), finite(rows[value]).alias(value))
+    banded = rows.select(bands.label(column).alias(band), finite(value).alias(value))
     means = F.count("*").alias("n_rows"), F.avg(value).alias(f"mean_{value}")
     return banded.dropna().groupBy(band).agg(*means)

@@ -9,42 +9,43 @@ counts are shuffled, and a value that fills a third of the table is no more work
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.logic import first_match
-from gablemark.operators.lookups import attach, measure
+from gablemark.functions.sql import literal, quoted
+from gablemark.operators.lookups import Measured, attach, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # Sketches miss the wanted rank by at most one part in this many.
 SKETCH_ACCURACY = 5000
 
-FIRST_RESOLUTION = 1024
-PIECES_PER_SLICE = 4096
-SORTABLE_ROWS = 250_000
+FIRST_RESOLUTION = 64
+PIECES_PER_SLICE = 16_384
+SORTABLE_ROWS = 100_000
 
 
-def first_slice(value: Column, resolution: int) -> Column:
+def first_slice(name: str, resolution: int) -> str:
     """An order-preserving slice number; a slice spans about one part in ``resolution``."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * resolution)
+    return f"floor(signum({name}) * ln(1 + abs(double({name}))) * {resolution})"
 
 
 def group_quantiles(
     rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
+) -> Measured:
     """Per group: ``n_values`` and a linearly interpolated quantile for each ``name: fraction``.
 
     Nulls are ignored and a group without values has no row. The values must be finite.
     """
-    places = {name: (F.col("n_values") - 1) * fraction for name, fraction in fractions.items()}
     ranks, quantiles = {}, []
-    for name, place in places.items():
-        ranks[f"_{name}_below"], ranks[f"_{name}_above"] = F.floor(place), F.ceil(place)
-        below, above = F.col(f"_{name}_below"), F.col(f"_{name}_above")
-        quantiles.append((below + (above - below) * (place % 1)).alias(name))
-    return group_order_statistics(rows, keys, value, ranks).select(*keys, "n_values", *quantiles)
+    for index, (name, fraction) in enumerate(fractions.items()):
+        place, below, above = f"(n_values - 1) * {literal(fraction)}", f"_a{index}", f"_b{index}"
+        ranks |= {below: f"floor({place})", above: f"ceil({place})"}
+        quantiles.append(F.expr(f"{below} + ({above} - {below}) * ({place} % 1) as {quoted(name)}"))
+    found = group_order_statistics(rows, keys, value, ranks)
+    return found.derive(lambda groups: groups.select(*keys, "n_values", *quantiles))
 
 
 def sketched_quantiles(value: str, fractions: Mapping[str, float]) -> list[Column]:
@@ -54,52 +55,50 @@ def sketched_quantiles(value: str, fractions: Mapping[str, float]) -> list[Colum
 
 
 def group_order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Column]
-) -> DataFrame:
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+) -> Measured:
     """Per group: ``n_values`` and, for each ``name: rank``, the value at that place in sort order.
 
-    Ranks count from 0 and are expressions in ``n_values``. One outside the group gives null.
+    Ranks count from 0 and are SQL expressions in ``n_values``. One outside the group gives null.
     """
-    number = F.col("_value")
-    values = rows.select(*keys, F.col(value).alias("_value")).where(number.isNotNull())
-    slices = _count_slices(values, keys, first_slice(number, FIRST_RESOLUTION)).withColumns(
+    values = rows.select(*keys, rows[value].alias("_value")).where("_value is not null")
+    slices = _count_slices(values, keys, first_slice("_value", FIRST_RESOLUTION)).withColumns(
         {"n_values": F.sum("_size").over(Window.partitionBy(*keys)), "_start": F.lit(0)}
     )
-    found = _slices_at_ranks(slices, keys, ranks)
+    open_sizes = ", ".join(f"if({r}._low < {r}._high, {r}._size, 0)" for r in ranks)
+    holders = " ".join(f"when _value between {r}._low and {r}._high then {r}" for r in ranks)
 
-    open_sizes = [F.expr(f"if({name}._low < {name}._high, {name}._size, 0)") for name in ranks]
-    holder = first_match(
-        (F.expr(f"_value between {name}._low and {name}._high"), F.col(name)) for name in ranks
-    )
-    while True:
-        known = measure(found, widest=F.max(F.greatest(F.lit(0), *open_sizes)))
-        found, widest = known.frame, known.figures["widest"]
-        if not widest:
-            break
+    def located(pieces: DataFrame) -> Measured:
+        widest = F.expr(f"coalesce(max(greatest(0, {open_sizes})), 0)")
+        return measure(_slices_at_ranks(pieces, keys, ranks), widest=widest)
+
+    def cut(held: Measured, piece: str) -> DataFrame:
         inside = (
-            attach(values, known, keys)
-            .withColumn("_holder", holder)
-            .where(F.col("_holder").isNotNull())
+            attach(values, held, keys)
+            .withColumn("_holder", F.expr(f"case {holders} end"))
+            .where("_holder is not null")
             .select(*keys, "n_values", "_value", "_holder.*")
         )
-        last_pass = widest <= SORTABLE_ROWS
-        piece = F.expr(f"floor(try_divide(_value - _low, _high - _low) * {PIECES_PER_SLICE})")
-        finer = _count_slices(inside, [*keys, "n_values", "_start"], number if last_pass else piece)
-        found = _slices_at_ranks(finer.repartition(*keys), keys, ranks)
-        if last_pass:
-            break
-    return found.select(*keys, "n_values", *(F.col(f"{name}._low").alias(name) for name in ranks))
-
-
-def _count_slices(values: DataFrame, keys: Sequence[str], slice_no: Column) -> DataFrame:
-    return values.groupBy(*keys, slice_no.alias("_slice")).agg(
-        F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_size")
+        return _count_slices(inside, [*keys, "n_values", "_start"], piece).repartition(*keys)
+
+    found = located(slices)
+    while found.figures["widest"] > SORTABLE_ROWS:
+        piece = f"floor(try_divide(_value - _low, _high - _low) * {PIECES_PER_SLICE})"
+        found = located(cut(found, piece))
+    frame = found.frame
+    if found.figures["widest"]:
+        frame = _slices_at_ranks(cut(found, "_value"), keys, ranks)
+    at_ranks = (F.expr(f"{name}._low as {name}") for name in ranks)
+    return replace(found, frame=frame.select(*keys, "n_values", *at_ranks))
+
+
+def _count_slices(values: DataFrame, keys: Sequence[str], slice_no: str) -> DataFrame:
+    return values.groupBy(*keys, F.expr(f"{slice_no} as _slice")).agg(
+        F.expr("min(_value) as _low"), F.expr("max(_value) as _high"), F.expr("count(*) as _size")
     )
 
 
-def _slices_at_ranks(
-    slices: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
-) -> DataFrame:
+def _slices_at_ranks(slices: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
     """One row per group with the slice that holds each rank.
 
     ``_start`` comes in as the first rank of the slice that was cut, and goes out as each piece's.
@@ -109,12 +108,14 @@ def _slices_at_ranks(
         .orderBy("_low")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    start, size = F.col("_start"), F.col("_size")
-    last, described = start + size - 1, F.struct("_low", "_high", "_size", "_start")
-    holds = {name: rank.between(start, last) for name, rank in ranks.items()}
+    holds = {name: f"{rank} >= _start and {rank} < _start + _size" for name, rank in ranks.items()}
+    holders = (
+        F.expr(f"max(if({held}, struct(_low, _high, _size, _start), null)) as {name}")
+        for name, held in holds.items()
+    )
     return (
-        slices.withColumn("_start", start + through - size)
-        .where(F.greatest(F.lit(False), *holds.values()))
+        slices.withColumn("_start", F.expr("_start - _size") + through)
+        .where(" or ".join(holds.values()))
         .groupBy(*keys, "n_values")
-        .agg(*(F.max(F.when(held, described)).alias(name) for name, held in holds.items()))
+        .agg(*holders)
     )

@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.hashing import lottery_number
-from gablemark.operators.lookups import attach, measure
+from gablemark.functions.hashing import lottery_sql
+from gablemark.operators.lookups import Measured, attach, measure
 from gablemark.settings import SEED
+from gablemark.sources.workspace import checkpointed
 
 _HEATS = 256
 
-# monotonically_increasing_id() puts the partition number above this many bits of row number.
-_ROW_NUMBER_BITS = 33
-
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
@@ -38,23 +36,32 @@ def sample_per_group(
     rows: DataFrame, keys: Sequence[str], row_key: str, size: int, seed: int = SEED
 ) -> DataFrame:
     """A uniform, repeatable sample of ``size`` rows per group, or all of a smaller group."""
-    order = [lottery_number([row_key], seed, "sample"), row_key]
+    order = [F.expr(lottery_sql([row_key], seed, "sample")), row_key]
     return top_per_group(rows, keys, order, size).drop("rank_no")
 
 
-def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 1 in ``rank_no``, by a distributed sort. ``order`` must not tie."""
-    slot = F.col("_slot")
-    ordered = measure(
-        rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()), last=F.max(slot)
-    )
-    if (ordered.figures["last"] or 0) >> _ROW_NUMBER_BITS == 0:
-        return ordered.frame.withColumn("rank_no", slot + 1).drop("_slot")
-    parts = ordered.frame.withColumn("_part", F.shiftright(slot, _ROW_NUMBER_BITS))
-    rows_through = F.sum(F.count("*")).over(Window.orderBy("_part"))
-    shifts = parts.groupBy("_part").agg((rows_through - F.max(slot)).alias("_shift"))
-    ranked = attach(parts, shifts, ["_part"]).withColumn("rank_no", slot + F.col("_shift"))
-    return ranked.drop("_slot", "_part", "_shift")
+def with_rank(table: Measured, order: Sequence[Column | str]) -> Measured:
+    """Number all rows from 1 in ``rank_no``. ``order`` must not tie.
+
+    A table too large for one task is sorted in ranges, and each range learns where it starts.
+    """
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        slot = F.col("_slot")
+        ordered = checkpointed(
+            rows.orderBy(*order).withColumns(
+                {"_slot": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}
+            )
+        )
+        rows_through = F.sum(F.count("*")).over(Window.orderBy("_range"))
+        shifts = ordered.groupBy("_range").agg((rows_through - F.max(slot)).alias("_shift"))
+        ranked = attach(ordered, shifts, ["_range"]).withColumn("rank_no", slot + F.col("_shift"))
+        return ranked.drop("_slot", "_range", "_shift")
+
+    return table.derive(at_once if table.fits_broadcast else in_ranges)
 
 
 def flag_lowest(rows: DataFrame, score: str, key: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
-from gablemark.functions.logic import names_where, quoted
-from gablemark.functions.numeric import nan_to_null
+from gablemark.functions.logic import any_of, names_where
+from gablemark.functions.sql import literal, quoted
 from gablemark.operators.missing import floating_columns
 from gablemark.session import small_table
 from gablemark.settings import ColumnRule, Rules
@@ -94,7 +94,7 @@ def check_structure(schema: StructType, rules: Rules) -> Iterator[Finding]:
 def _check_values(rows: DataFrame, rules: Rules) -> Iterator[Finding]:
     tests = {("nulls", name): _is_missing(rows, name) for name in rows.columns}
     tests |= _offences(rows, rules)
-    n_rows, *counts = rows.agg(F.count("*"), *map(F.count_if, tests.values())).first()
+    n_rows, *counts = rows.selectExpr("count(*)", *map("count_if({})".format, tests.values())).first()
     for (rule, name), n in zip(tests, counts, strict=True):
         if not n or (rule == "nulls" and n / n_rows <= rules.max_null_share):
             continue
@@ -110,27 +110,28 @@ def _check_values(rows: DataFrame, rules: Rules) -> Iterator[Finding]:
         yield Finding(rule, name, f"{name}: {n} of {n_rows} rows have {problem}")
 
 
-def _is_missing(rows: DataFrame, name: str) -> Column:
-    column = F.col(quoted(name))
-    return F.isnull(column) | F.isnan(column) if name in floating_columns(rows) else column.isNull()
+def _is_missing(rows: DataFrame, name: str) -> str:
+    is_nan = f" or isnan({quoted(name)})" if name in floating_columns(rows) else ""
+    return f"{quoted(name)} is null{is_nan}"
 
 
-def _number(name: str) -> Column:
-    return nan_to_null(F.col(quoted(name)).try_cast("double"))
+def _number(name: str) -> str:
+    return f"nanvl(try_cast({quoted(name)} as double), null)"
 
 
-def _not_allowed(rule: ColumnRule) -> Column:
-    return ~F.col(quoted(rule.name)).cast("string").isin([str(value) for value in rule.allowed])
+def _not_allowed(rule: ColumnRule) -> str:
+    allowed = ", ".join(literal(str(value)) for value in rule.allowed)
+    return f"string({quoted(rule.name)}) not in ({allowed})"
 
 
-def _offences(rows: DataFrame, rules: Rules) -> dict[tuple[str, str], Column]:
-    """For each ``(rule, column)`` that a single row can break, the test for it."""
+def _offences(rows: DataFrame, rules: Rules) -> dict[tuple[str, str], str]:
+    """For each ``(rule, column)`` that a single row can break, the SQL test for it."""
     tests = {}
     for rule in rules.columns:
         if rule.name in rows.columns and rule.limits:
-            number = _number(rule.name)
-            tests["below", rule.name] = number < rule.limits[0]
-            tests["above", rule.name] = number > rule.limits[1]
+            lower, upper = map(literal, rule.limits)
+            tests["below", rule.name] = f"{_number(rule.name)} < {lower}"
+            tests["above", rule.name] = f"{_number(rule.name)} > {upper}"
         if rule.name in rows.columns and rule.allowed:
             tests["domain", rule.name] = _not_allowed(rule)
     return tests
@@ -138,13 +139,13 @@ def _offences(rows: DataFrame, rules: Rules) -> dict[tuple[str, str], Column]:
 
 def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``reasons``, the sorted ``rule:column`` strings that a row breaks; empty if it is good."""
-    tests = {":".join(broken): test for broken, test in _offences(rows, rules).items()}
+    tests = {":".join(broken): F.expr(test) for broken, test in _offences(rows, rules).items()}
     return rows.withColumn("reasons", names_where(tests))
 
 
 def separate_bad_rows(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The good rows unchanged, and the bad rows with their ``reasons``."""
-    is_bad = F.greatest(F.lit(False), F.lit(False), *_offences(rows, rules).values())
+    is_bad = any_of(map(F.expr, _offences(rows, rules).values()))
     return rows.where(~is_bad), with_reasons(rows.where(is_bad), rules)
 
 
@@ -153,33 +154,28 @@ def group_verdicts(rows: DataFrame, keys: Sequence[str], rules: Rules) -> DataFr
 
     Returns the keys, ``n_rows``, ``errors`` as sorted ``rule:column`` strings, and ``is_valid``.
     """
-    n_rows = F.count("*")
-    broken = {":".join(name): F.bool_or(test) for name, test in _offences(rows, rules).items()}
+    broken = {":".join(name): f"bool_or({test})" for name, test in _offences(rows, rules).items()}
     for name in rules.names:
         if name in rows.columns:
-            share = F.count_if(_is_missing(rows, name)) / n_rows
-            broken[f"nulls:{name}"] = share > rules.max_null_share
+            share = f"count_if({_is_missing(rows, name)}) / count(*)"
+            broken[f"nulls:{name}"] = f"{share} > {literal(rules.max_null_share)}"
         else:
-            broken[f"missing:{name}"] = F.lit(True)
-    verdicts = rows.groupBy(*keys).agg(n_rows.alias("n_rows"), names_where(broken).alias("errors"))
+            broken[f"missing:{name}"] = "true"
+    errors = names_where({name: F.expr(test) for name, test in broken.items()})
+    verdicts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), errors.alias("errors"))
     return verdicts.withColumn("is_valid", F.size("errors") == 0)
 
 
 def null_shares(rows: DataFrame, limit: float) -> DataFrame:
     """One row per column with its missing values; it fails only strictly above the limit."""
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(_is_missing(rows, name)).alias("n_null"),
-        )
+    counts = ", ".join(
+        f"struct({literal(name)} as column_name, count(*) as n_rows, "
+        f"count_if({_is_missing(rows, name)}) as n_null)"
         for name in rows.columns
-    ]
+    )
     share = F.try_divide("n_null", "n_rows")
-    return (
-        rows.agg(F.array(*counts).alias("counts"))
-        .select(F.inline("counts"))
-        .withColumns({"null_share": share, "passed": F.coalesce(share <= limit, F.lit(True))})
+    return rows.selectExpr(f"inline(array({counts}))").withColumns(
+        {"null_share": share, "passed": F.coalesce(share <= limit, F.lit(True))}
     )
 
 
@@ -188,20 +184,16 @@ def range_report(rows: DataFrame, rules: Rules) -> DataFrame:
     figures = []
     for rule in rules.columns:
         if rule.limits and rule.name in rows.columns:
-            number, (lower, upper) = _number(rule.name), map(float, rule.limits)
+            number, (lower, upper) = _number(rule.name), map(literal, map(float, rule.limits))
             figures.append(
-                F.struct(
-                    F.lit(rule.name).alias("column_name"),
-                    F.lit(lower).alias("lower_limit"),
-                    F.lit(upper).alias("upper_limit"),
-                    F.min(number).alias("min_value"),
-                    F.max(number).alias("max_value"),
-                    F.count_if(number < lower).alias("n_below"),
-                    F.count_if(number > upper).alias("n_above"),
-                )
+                f"""struct({literal(rule.name)} as column_name,
+                    {lower} as lower_limit, {upper} as upper_limit,
+                    min({number}) as min_value, max({number}) as max_value,
+                    count_if({number} < {lower}) as n_below,
+                    count_if({number} > {upper}) as n_above)"""
             )
-    report = rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
-    return report.withColumn("passed", F.col("n_below") + F.col("n_above") == 0)
+    report = rows.selectExpr(f"inline(array({', '.join(figures)}))")
+    return report.withColumn("passed", F.expr("n_below + n_above = 0"))
 
 
 def invalid_values(rows: DataFrame, rule: ColumnRule) -> DataFrame:

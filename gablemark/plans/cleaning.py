@@ -8,14 +8,11 @@ from gablemark.operators import missing
 from gablemark.operators.cleaning import STEP_SCHEMA, Cleaner, clean
 from gablemark.operators.outliers import remove_outliers
 from gablemark.session import concurrently, small_table
-from gablemark.settings import HOME_COLUMNS, HOME_FEATURES, HOME_NUMBERS
+from gablemark.settings import HOME_COLUMNS, HOME_FEATURES, HOME_NUMBERS, RANK_TOLERANCE
 from gablemark.sources.files import write_table
 from gablemark.sources.tables import load_table
 from gablemark.sources.workspace import run_folder
 
-# Approximate cleaning may miss a quantile's rank by this share of the rows.
-RANK_TOLERANCE = 0.001
-
 
 def _homes(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "homes").select("home_id", *HOME_COLUMNS)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.jobs.prepare import prepare
-from gablemark.models.design import DesignEncoder, design_columns, scorable_rows, unscorable_rows
+from gablemark.models.design import Encoder, scorable_rows, unscorable_rows
 from gablemark.operators import correlation, splits
 from gablemark.operators.cleaning import Cleaner
 from gablemark.operators.features import add_features
@@ -34,10 +34,9 @@ def engineer_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric model features of sales at mean 0 and variance 1."""
-    numbers_only = FeatureSpec(categories={})
     homes = add_features(load_table(spark, data_dir, "homes"))
-    encoded = DesignEncoder(numbers_only).fit(homes).transform(homes)
-    return encoded.select("home_id", *design_columns(numbers_only))
+    encoder = Encoder.fit(homes, FeatureSpec(categories={}))
+    return encoder.transform(homes).select("home_id", *encoder.formulas)
 
 
 def listing_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +49,12 @@ def listing_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder, n_rejected = concurrently(
         spark,
         [
-            lambda: DesignEncoder().fit(scorable_rows(homes)),
+            lambda: Encoder.fit(scorable_rows(homes)),
             lambda: write_table(unscorable_rows(listings), rejects_path).count(),
         ],
     )
     log.info("Rejected %d listing rows; see %s", n_rejected, rejects_path)
-    return encoder.transform(scorable_rows(listings)).select("revision_id", *design_columns())
+    return encoder.transform(scorable_rows(listings)).select("revision_id", *encoder.formulas)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

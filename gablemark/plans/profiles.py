@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.jobs import reports
 from gablemark.operators import correlation, profiling
-from gablemark.operators.features import price_per_sqft
-from gablemark.settings import HOME_NUMBERS
+from gablemark.operators.features import add_price_per_sqft
+from gablemark.settings import HOME_NUMBERS, RANK_TOLERANCE
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import output_root
 
@@ -29,10 +29,9 @@ def numeric_summary_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A single-pass summary of the numeric columns of sales, with estimated quartiles."""
-    homes = load_table(spark, data_dir, "homes").withColumn("price_per_sqft", price_per_sqft())
-    values = profiling.column_values(homes, [*HOME_NUMBERS, "price_per_sqft"])
-    return profiling.describe(values, ["column_name"], "value", exact=False)
+    """A summary of the numeric columns of sales, with quartiles estimated in a single pass."""
+    homes = add_price_per_sqft(load_table(spark, data_dir, "homes"))
+    return profiling.describe_columns(homes, [*HOME_NUMBERS, "price_per_sqft"], RANK_TOLERANCE)
 
 
 def location_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

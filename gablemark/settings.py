@@ -14,6 +14,9 @@ LOCATIONS = ("Downtown", "Suburbs", "Rural")
 # A price further than this many dollars from its estimate is sent to manual review.
 REVIEW_LIMIT = 40_000
 
+# An approximate quantile may miss its rank by this share of the values.
+RANK_TOLERANCE = 0.0005
+
 SQL_TYPES = {"int": "bigint", "float": "double", "str": "string"}
 
 

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gablemark.functions.logic import quoted
+from gablemark.functions.sql import quoted
 from gablemark.session import concurrently
 from gablemark.settings import Rules
 from gablemark.sources import storage

@@ -84,7 +84,7 @@ def price_changes(model: PriceModel, revisions: DataFrame) -> DataFrame:
         *LISTING_KEY,
         *REVISION_ORDER,
         "location",
-        finite(F.col("price")).alias("price"),
+        finite("price").alias("price"),
         "predicted_price",
         F.col("withdrawn").alias("removed"),
     )

@@ -57,7 +57,7 @@ def refit_ridge(
     def store_batch(batch: DataFrame, number: int) -> None:
         if new := row_moments(batch, spec):
             fit = solve(history.add(number, new), spec, alpha)
-            PriceModel("Ridge", fit.pipeline(spec)).save(spark, f"{output_dir}/models")
+            PriceModel("Ridge", spec, fit.pipeline(spec)).save(spark, f"{output_dir}/models")
 
     def coefficients() -> DataFrame:
         moments = history.latest()
