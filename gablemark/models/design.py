@@ -61,7 +61,8 @@ def unscorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataF
     """The rows that a model cannot price, as they came, with their ``reasons``."""
     failed = {reason: F.expr(f"({met}) is not true") for reason, met in _conditions(spec).items()}
     rejected = with_model_inputs(rows, spec).where(~is_scorable(spec).eqNullSafe(True))
-    return rejected.select(*map(quoted, rows.columns)).withColumn("reasons", names_where(failed))
+    given = (quoted(name) for name in rows.columns if name != "reasons")
+    return rejected.select(*given, names_where(failed).alias("reasons"))
 
 
 def usable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
