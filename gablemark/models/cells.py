@@ -1,0 +1,122 @@
+"""Sales pooled into cells of look-alike homes: all that a tree needs to know about its rows.
+
+A tree compares each number with a few thresholds, so it cannot tell apart the rows that lie between
+the same ones. Under squared error, such rows act like one weighted row at their mean price. Two
+passes over the sales find the thresholds and pool the rows. The hundreds of passes in which trees
+grow, for every fold and setting, read only the cells, whose number levels off as the sales grow.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gablemark.functions.sql import formula_stage
+from gablemark.models.design import NotEnoughRows, term_formulas
+from gablemark.operators.column_quantiles import column_order_statistics
+from gablemark.operators.lookups import measure
+from gablemark.settings import FeatureSpec
+
+# A threshold may miss its intended rank by this share of the rows.
+_THRESHOLD_TOLERANCE = 0.01
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Spark ML stages that add ``columns``: for each term, its bin number or its 0/1 flag."""
+
+    spec: FeatureSpec
+    n_bins: int
+    stages: Sequence[Transformer]
+    columns: Sequence[str]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, spec: FeatureSpec, n_bins: int) -> Binning:
+        """Cut each number of the usable rows at its quantiles, whatever the order of the rows.
+
+        Bins hold fewer rows towards both ends, where values lie further apart.
+        """
+        terms = term_formulas(spec)
+        fractions = [math.sin(math.pi / 2 * step / n_bins) ** 2 for step in range(1, n_bins)]
+        found = column_order_statistics(
+            rows,
+            {name: terms[name] for name in spec.numeric},
+            fractions,
+            ["floor(n_values * mark)"],
+            _THRESHOLD_TOLERANCE,
+        )
+        if not found:
+            raise NotEnoughRows("There are no usable rows to fit trees on")
+
+        thresholds = (sorted(set(found[name].at_rank.values())) for name in spec.numeric)
+        buckets = [f"_bucket_{index}" for index in range(len(spec.numeric))]
+        bucketizer = Bucketizer(
+            inputCols=spec.numeric,
+            outputCols=buckets,
+            splitsArray=[[-math.inf, *inner, math.inf] for inner in thresholds],
+            handleInvalid="keep",
+        )
+        # Recomputing a bucket drops the metadata by which trees would take it for a category.
+        values = [*(f"{bucket} + 0" for bucket in buckets), *(terms[flag] for flag in spec.flags)]
+        formulas = {f"_term_{index}": value for index, value in enumerate(values)}
+        return cls(spec, n_bins, [bucketizer, formula_stage(formulas)], list(formulas))
+
+    def pool(self, rows: DataFrame, fold: Column | None = None) -> Cells:
+        """Pool usable rows by their bins, keeping the rows of different folds apart."""
+        binned = PipelineModel(self.stages).transform(
+            rows.select(
+                (F.lit(1) if fold is None else fold).alias("fold"),
+                F.col(self.spec.target).cast("double").alias("_target"),
+                *self.spec.inputs,
+            )
+        )
+        pooled = binned.groupBy("fold", *self.columns).agg(
+            F.count("*").alias("weight"),
+            F.avg("_target").alias("mean"),
+            F.var_pop("_target").alias("variance"),
+        )
+        table = measure(pooled, n_rows=F.sum("weight"), folds=F.collect_set("fold"))
+        n_rows, folds = table.figures["n_rows"] or 0, sorted(table.figures["folds"])
+        return Cells(self, table.frame, folds, table.n_rows, n_rows)
+
+
+@dataclass(frozen=True)
+class Cells:
+    """``table`` has a row per ``fold`` and cell: its bins, ``weight``, ``mean`` and ``variance``.
+
+    ``n_cells`` and ``n_rows`` are counted when the rows are pooled. After folds have been left out,
+    they are upper bounds.
+    """
+
+    binning: Binning
+    table: DataFrame
+    folds: Sequence[int]
+    n_cells: int
+    n_rows: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, spec: FeatureSpec, n_bins: int, fold: Column | None = None
+    ) -> Cells:
+        """Pool usable rows by their own bins. All folds share these, as no price goes into them."""
+        return Binning.fit(rows, spec, n_bins).pool(rows, fold)
+
+    def only(self, fold: int) -> Cells:
+        return self._of_folds([fold])
+
+    def without(self, fold: int) -> Cells:
+        return self._of_folds([other for other in self.folds if other != fold])
+
+    def _of_folds(self, folds: list[int]) -> Cells:
+        return replace(self, table=self.table.where(F.col("fold").isin(folds)), folds=folds)
+
+
+def row_mean(formula: str) -> Column:
+    """The aggregate mean of a SQL expression over cells, in which each counts as its rows do."""
+    return F.expr(f"sum(weight * ({formula})) / sum(weight)")

@@ -3,10 +3,9 @@
 A fully grown forest has more nodes than it has rows, and Spark ML keeps all nodes in one process.
 To compare settings, only the errors are needed, so these forests are never brought together:
 
-1. Features are binned, and rows that then look alike are pooled into weighted points.
-2. The top of the trees is split by DataFrame aggregates until each cell fits a task. All trees of
-   a fold share this trunk; on that many rows, bootstrap samples would choose nearly the same splits.
-3. Each cell grows its part of every tree on bootstrap samples, and predicts its held-out points.
+1. The top of the trees is split by DataFrame aggregates until each branch fits a task. All trees of
+   a fold share this trunk; on that many rows, bootstrap samples choose nearly the same splits.
+2. Each branch grows its part of every tree on bootstrap samples, and predicts its held-out cells.
 
 Fewer trees, less depth and a larger split size only cut the largest forest short, so a single
 forest per fold answers for the whole grid.
@@ -15,23 +14,25 @@ forest per fold answers for the whole grid.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.models import subtrees
-from gablemark.models.design import term_formulas
-from gablemark.operators.column_quantiles import column_quantiles
+from gablemark.models.cells import Cells
 from gablemark.operators.lookups import attach, measure
-from gablemark.settings import DEFAULTS, Settings
+from gablemark.settings import SEED
 from gablemark.sources.workspace import checkpointed
 
-BINS = 256
-CELL_POINTS = 8192
+BINS = 128
+
+# A branch with more cells than this is split further before any task receives it.
+BRANCH_CELLS = 8192
+
+_BRANCH = ["fold", "branch"]
 
 # Tasks get the helper's code with their closure, so executors need not have the library.
 cloudpickle.register_pickle_by_value(subtrees)
@@ -45,82 +46,67 @@ class DeepForest(NamedTuple):
     min_split_rows: int = 2
 
 
-def deep_forest_errors(
-    rows: DataFrame, grid: Sequence[DeepForest], settings: Settings = DEFAULTS
+def fold_errors(
+    cells: Cells, grid: Sequence[DeepForest], seed: int = SEED
 ) -> dict[DeepForest, list[float]]:
     """Per setting, each fold's mean squared error under the forest of the other folds."""
-    training = settings.training
-    points = _pooled_points(rows, settings)
+    points, n_branches = checkpointed(_points_per_fold(cells)), len(cells.folds)
     while (splits := measure(_trunk_splits(points))).n_rows:
-        points = checkpointed(_descend(attach(points, splits, ["fold", "cell"], "left")))
+        points = checkpointed(_descend(attach(points, splits, _BRANCH, "left")))
+        n_branches += splits.n_rows
+
+    choices = [tuple(choice) for choice in grid]
+
+    def finish(branch: pd.DataFrame) -> pd.DataFrame:
+        return subtrees.branch_errors(branch, choices, seed)
 
-    grow = partial(subtrees.cell_errors, grid=[tuple(choice) for choice in grid], seed=training.seed)
-    n_cells = points.select("fold", "cell").distinct().count()
     errors = (
-        points.repartition(n_cells, "fold", "cell")
-        .groupBy("fold", "cell")
-        .applyInPandas(lambda cell: grow(cell), "fold int, choice int, n_rows long, error double")
+        points.repartition(2 * n_branches, *_BRANCH)
+        .groupBy(*_BRANCH)
+        .applyInPandas(finish, "fold int, choice int, n_rows long, error double")
         .groupBy("choice", "fold")
         .agg((F.sum("error") / F.sum("n_rows")).alias("mse"))
     )
     found = {(choice, fold): mse for choice, fold, mse in errors.collect()}
-    folds = range(1, training.folds + 1)
-    return {choice: [found[index, fold] for fold in folds] for index, choice in enumerate(grid)}
-
-
-def _pooled_points(rows: DataFrame, settings: Settings) -> DataFrame:
-    """One row per fold and combination of bins, with the prices outside and inside that fold."""
-    spec = settings.features
-    terms = {f"x{index}": value for index, value in enumerate(term_formulas(spec).values())}
-    price = F.col(spec.target).cast("double")
-    values = rows.select("fold", price.alias("y"), *(F.expr(v).alias(n) for n, v in terms.items()))
-    fractions = [step / (BINS - 1) for step in range(1, BINS)]
-    edges = column_quantiles(values, {n: n for n in terms}, fractions, tolerance=1.0)
-    binner = Bucketizer(
-        inputCols=list(terms),
-        outputCols=[f"bin_{name}" for name in terms],
-        splitsArray=[[-float("inf"), *sorted(set(edges[n])), float("inf")] for n in terms],
-    )
-    bins = F.array(*binner.getOutputCols()).cast("array<smallint>").alias("bins")
-    pooled = (
-        binner.transform(values)
-        .groupBy(bins, F.col("fold").alias("source"))
-        .agg(F.count("*").alias("n"), F.sum("y").alias("total"), F.var_pop("y").alias("variance"))
-    )
+    return {
+        choice: [found[index, fold] for fold in cells.folds] for index, choice in enumerate(grid)
+    }
 
-    inside = F.col("source") == F.col("fold")
 
-    def summed(name: str, held_out: bool):
-        return F.sum(F.when(inside == held_out, F.col(name)).otherwise(0))
+def _points_per_fold(cells: Cells) -> DataFrame:
+    """Every cell once per fold, with its prices outside and inside that fold, at the tree's root."""
 
-    every_fold = F.explode(F.sequence(F.lit(1), F.lit(settings.training.folds)))
-    return checkpointed(
-        pooled.withColumn("fold", every_fold)
-        .groupBy("fold", "bins")
+    def summed(formula: str, held_out: bool) -> Column:
+        return F.expr(f"sum(if((source = fold) = {held_out}, {formula}, 0))")
+
+    return (
+        cells.table.withColumnRenamed("fold", "source")
+        .withColumn("fold", F.explode(F.lit(list(cells.folds))))
+        .groupBy("fold", F.array(*cells.binning.columns).cast("array<smallint>").alias("bins"))
         .agg(
-            summed("n", False).alias("n_train"),
-            summed("total", False).alias("train_total"),
-            summed("n", True).alias("n_test"),
-            summed("total", True).alias("test_total"),
-            summed("variance", True).alias("test_variance"),
-            F.lit("").alias("cell"),
+            summed("weight", held_out=False).alias("n_train"),
+            summed("weight * mean", held_out=False).alias("train_total"),
+            summed("weight", held_out=True).alias("n_test"),
+            summed("mean", held_out=True).alias("test_mean"),
+            summed("variance", held_out=True).alias("test_variance"),
+            F.lit("").alias("branch"),
             F.array().cast("array<double>").alias("trunk_means"),
         )
     )
 
 
 def _trunk_splits(points: DataFrame) -> DataFrame:
-    """The best split of each cell that is still too large for a task."""
+    """The best split of each branch that is still too large for a task."""
     counts = (
         points.select("*", F.posexplode("bins").alias("feature", "bin"))
-        .groupBy("fold", "cell", "feature", "bin")
+        .groupBy(*_BRANCH, "feature", "bin")
         .agg(
             F.count("*").alias("points"),
             F.sum("n_train").alias("n"),
             F.sum("train_total").alias("total"),
         )
     )
-    whole = Window.partitionBy("fold", "cell", "feature")
+    whole = Window.partitionBy(*_BRANCH, "feature")
     left = whole.orderBy("bin")
     n, total = F.sum("n").over(whole), F.sum("total").over(whole)
     n_left, total_left = F.sum("n").over(left), F.sum("total").over(left)
@@ -129,18 +115,18 @@ def _trunk_splits(points: DataFrame) -> DataFrame:
         {"gain": gain, "mean": F.try_divide(total, n), "size": F.sum("points").over(whole)}
     )
     return (
-        candidates.where((F.col("size") > CELL_POINTS) & F.isnotnull("gain"))
-        .groupBy("fold", "cell")
+        candidates.where((F.col("size") > BRANCH_CELLS) & F.isnotnull("gain"))
+        .groupBy(*_BRANCH)
         .agg(F.max(F.struct("gain", "feature", "bin", "mean")).alias("split"))
     )
 
 
 def _descend(points: DataFrame) -> DataFrame:
-    """Move the points of the cells that were split to the left or right child."""
+    """Move the points of the branches that were split to the left or right child."""
     goes_right = F.get("bins", F.col("split.feature")) > F.col("split.bin")
     turn = F.when(goes_right, "R").when(~goes_right, "L").otherwise("")
     trunk_means = F.when(F.isnull("split"), F.col("trunk_means")).otherwise(
         F.array_append("trunk_means", F.col("split.mean"))
     )
-    moved = points.withColumns({"cell": F.concat("cell", turn), "trunk_means": trunk_means})
+    moved = points.withColumns({"branch": F.concat("branch", turn), "trunk_means": trunk_means})
     return moved.drop("split")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sized
 from dataclasses import dataclass
 
 from pyspark.ml.feature import SQLTransformer
@@ -20,6 +20,12 @@ class NotEnoughRows(ValueError):
     """There are too few usable rows to fit or to cross-validate a model."""
 
 
+def require_folds(filled: Sized, wanted: int) -> None:
+    """Raise ``NotEnoughRows`` unless every one of the wanted folds has rows."""
+    if len(filled) < wanted:
+        raise NotEnoughRows(f"The usable rows cannot fill {wanted} folds")
+
+
 def with_model_inputs(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
     """Derive the features unless all are there already. Refuse rows that lack needed columns."""
     derive = not set(spec.derived) <= set(rows.columns)

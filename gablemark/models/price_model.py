@@ -6,7 +6,7 @@ import json
 import logging
 import re
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.ml import PipelineModel
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.logic import computed_once
+from gablemark.models.cells import Cells
 from gablemark.models.design import is_scorable, with_model_inputs
 from gablemark.models.linear import fit_linear
-from gablemark.models.trees import feature_importances, fit_trees
+from gablemark.models.trees import TreeFit, fit_trees
 from gablemark.session import small_table
 from gablemark.settings import DEFAULTS, FeatureSpec, Linear, Settings
 from gablemark.sources import storage
@@ -47,21 +48,25 @@ class PriceModel:
         regressor = training.candidates[name]
         if isinstance(regressor, Linear):
             return cls(name, spec, fit_linear(rows, spec, regressor.alpha).pipeline(spec))
-        return cls(name, spec, fit_trees(rows, regressor, training.key, spec, training.seed))
+        cells = Cells.of(rows, spec, regressor.bins)
+        return cls.of_trees(name, fit_trees(cells, regressor, training.seed))
+
+    @classmethod
+    def of_trees(cls, name: str, fit: TreeFit) -> PriceModel:
+        return cls(name, fit.cells.binning.spec, fit.pipeline(), fit.importances())
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """All rows with their features and a prediction, which is null for unscorable ones."""
         rows = with_model_inputs(rows, self.spec).drop(output)
         inputs = rows.select(F.struct("*").alias("_row"), *self.spec.inputs)
-        prediction = F.when(is_scorable(self.spec), F.col("prediction")).alias(output)
+        prediction = F.when(is_scorable(self.spec), F.col("prediction"))
         predicted = PipelineModel(self.pipeline.stages[1:]).transform(inputs)
-        return predicted.select("_row.*", prediction).withColumn(output, computed_once(F.col(output)))
-
-    def explained(self, training_rows: DataFrame) -> PriceModel:
-        """The same model with its feature importances, if it is of a kind that has any."""
-        return replace(self, importances=feature_importances(self.pipeline, training_rows, self.spec))
+        return predicted.select("_row.*", prediction.alias(output)).withColumn(
+            output, computed_once(F.col(output))
+        )
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
+        """The terms by descending importance; no rows for a linear model."""
         ranked = sorted((self.importances or {}).items(), key=lambda item: (-item[1], item[0]))
         rows = [(*item, rank) for rank, item in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, rank_no int")
@@ -76,9 +81,9 @@ class PriceModel:
             newest = datetime.strptime(stamp, STAMP_FORMAT).replace(tzinfo=UTC)
             moment = max(moment, newest + timedelta(seconds=1))
         path = f"{model_dir}/{_folder_name(self.name)}_{moment:{STAMP_FORMAT}}"
+        card = {"name": self.name, "features": asdict(self.spec), "importances": self.importances}
         with storage.committed_folder(spark, path) as draft:
             self.pipeline.write().save(f"{draft}/pipeline")
-            card = {"name": self.name, "features": asdict(self.spec), "importances": self.importances}
             storage.write_text(spark, f"{draft}/card.json", json.dumps(card, indent=2))
             if self.held_out is not None:
                 self.held_out.write.parquet(f"{draft}/held_out")

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import math
 import statistics
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gablemark.models.design import NotEnoughRows, usable_rows
-from gablemark.models.linear import fold_moments, held_out_errors
+from gablemark.models.cells import Cells
+from gablemark.models.design import require_folds, usable_rows
+from gablemark.models.linear import fold_moments, held_out_errors, solve
+from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
-from gablemark.operators.errors import accuracy, error_figures, with_errors
-from gablemark.operators.lookups import measure
+from gablemark.models.trees import fit_trees
+from gablemark.operators.errors import accuracy, with_errors
 from gablemark.operators.splits import TEST, TRAIN, shuffled_folds, stratified_split
 from gablemark.session import concurrently
 from gablemark.settings import DEFAULTS, Linear, Settings
+from gablemark.sources.files import spread
 
 METRICS_SCHEMA = (
     "model string, cv_rmse_mean double, cv_rmse_std double, train_rmse double, test_rmse double, "
@@ -28,6 +31,8 @@ METRICS_SCHEMA = (
 
 
 class Metrics(NamedTuple):
+    """How one candidate did in cross-validation, and after its fit on all training rows."""
+
     model: str
     cv_rmse_mean: float
     cv_rmse_std: float
@@ -37,16 +42,22 @@ class Metrics(NamedTuple):
     test_r2: float | None
     n_train: int
     n_test: int
-    is_best: bool = False
+    is_best: bool
+
+
+class _Trial(NamedTuple):
+    model: PriceModel
+    fold_errors: Sequence[float]
+    train_mse: float
+    n_train: int
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """Usable rows with their ``split``, stored once so that every model sees the same ones."""
+    """Usable rows with their ``split``, which follows from each row's key and needs no storing."""
 
     rows: DataFrame
-    n_train: int
-    n_test: int
+    key: str
 
     @classmethod
     def draw(cls, rows: DataFrame, settings: Settings = DEFAULTS) -> Holdout:
@@ -60,9 +71,7 @@ class Holdout:
             training.test_share,
             training.seed,
         )
-        stored = measure(split, n_test=F.count_if(F.col("split") == TEST))
-        n_test = stored.figures["n_test"]
-        return cls(stored.frame, stored.n_rows - n_test, n_test)
+        return cls(spread(split, training.key), training.key)
 
     @property
     def train(self) -> DataFrame:
@@ -72,6 +81,10 @@ class Holdout:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("split") == TEST)
 
+    def recorded_in(self, model: PriceModel) -> PriceModel:
+        """The model with the keys of the test rows, so that it can be evaluated on them later."""
+        return replace(model, held_out=self.test.select(self.key))
+
 
 def cv_rmse(fold_errors: Sequence[float]) -> float:
     """The root of the unweighted mean of the folds' mean squared errors."""
@@ -95,52 +108,72 @@ def compare_models(
     """Cross-validate and refit every candidate; return the winner and everyone's metrics.
 
     The lowest cross-validated error wins, the earlier candidate on ties. Test rows take no part in
-    any fit or in the choice. The fits are independent and run side by side.
+    any fit or in the choice. The training rows are summed up once for all linear models and once
+    for all trees, so further candidates and folds cost no further pass over them.
     """
-    spec, training = settings.features, settings.training
-    if holdout.n_train < training.folds:
-        raise NotEnoughRows(f"{holdout.n_train} training rows cannot fill {training.folds} folds")
-    train = holdout.train
+    spec, training, train = settings.features, settings.training, holdout.train
     fold = shuffled_folds(train, training.key, training.folds, training.seed)
-
-    def fold_error(name: str, held_out: int) -> float:
-        model = PriceModel.fit(name, train.where(fold != held_out), settings)
-        errors = prediction_errors(model, train.where(fold == held_out))
-        return errors.agg(*error_figures("mse")).first().mse
-
-    def refit(name: str) -> tuple[PriceModel, tuple[float, ...]]:
-        model = PriceModel.fit(name, train, settings)
-        scores = accuracy(prediction_errors(model, holdout.rows), ["split"]).collect()
-        on = {row.split: row for row in scores}
-        return model, (on[TRAIN].rmse, on[TEST].rmse, on[TEST].mae, on[TEST].r2)
-
-    folds = range(1, training.folds + 1)
-    work = {}
-    for name, regressor in reversed(training.candidates.items()):
-        work[name, "refit"] = partial(refit, name)
-        if not isinstance(regressor, Linear):
-            work |= {(name, number): partial(fold_error, name, number) for number in folds}
-    work["moments"] = partial(fold_moments, train, fold, spec)
-    results = concurrently(train.sparkSession, work.values(), training.parallel_fits)
-    done = dict(zip(work, results, strict=True))
-
-    metrics = []
-    for name, regressor in training.candidates.items():
-        if isinstance(regressor, Linear):
-            errors = held_out_errors(done["moments"], spec, regressor.alpha)
-        else:
-            errors = [done[name, number] for number in folds]
-        _, scores = done[name, "refit"]
-        sizes = holdout.n_train, holdout.n_test
-        metrics.append(Metrics(name, cv_rmse(errors), cv_spread(errors), *scores, *sizes))
-
-    best = min(metrics, key=lambda row: row.cv_rmse_mean)
-    winner, _ = done[best.model, "refit"]
-    return documented(winner, holdout, training.key), [
-        row._replace(is_best=row is best) for row in metrics
+    moments = cache(lambda: fold_moments(train, fold, spec))
+    cells = cache(lambda n_bins: Cells.of(train, spec, n_bins, fold))
+    trials = [
+        _try_linear(name, moments(), settings)
+        if isinstance(regressor, Linear)
+        else _try_trees(name, cells(regressor.bins), settings)
+        for name, regressor in training.candidates.items()
     ]
 
-
-def documented(model: PriceModel, holdout: Holdout, key: str) -> PriceModel:
-    """The model with what a later evaluation needs: its importances and its test rows' keys."""
-    return replace(model.explained(holdout.train), held_out=holdout.test.select(key))
+    best = min(trials, key=lambda trial: cv_rmse(trial.fold_errors))
+    on_test = _accuracies([trial.model for trial in trials], holdout.test, spec.target)
+    metrics = [
+        Metrics(
+            model=trial.model.name,
+            cv_rmse_mean=cv_rmse(trial.fold_errors),
+            cv_rmse_std=cv_spread(trial.fold_errors),
+            train_rmse=math.sqrt(trial.train_mse),
+            test_rmse=tested.rmse,
+            test_mae=tested.mae,
+            test_r2=tested.r2,
+            n_train=trial.n_train,
+            n_test=tested.n_rows,
+            is_best=trial is best,
+        )
+        for trial, tested in zip(trials, on_test, strict=True)
+    ]
+    return holdout.recorded_in(best.model), metrics
+
+
+def _try_linear(name: str, folds: Mapping[int, Moments], settings: Settings) -> _Trial:
+    require_folds(folds, settings.training.folds)
+    spec, alpha = settings.features, settings.training.candidates[name].alpha
+    whole = total(folds.values())
+    fit = solve(whole, spec, alpha)
+    model = PriceModel(name, spec, fit.pipeline(spec))
+    return _Trial(model, held_out_errors(folds, spec, alpha), fit.mse(whole), whole.n_rows)
+
+
+def _try_trees(name: str, cells: Cells, settings: Settings) -> _Trial:
+    training = settings.training
+    require_folds(cells.folds, training.folds)
+    grow = partial(fit_trees, settings=training.candidates[name], seed=training.seed)
+
+    def fold_error(fold: int) -> float:
+        return grow(cells.without(fold)).mse(cells.only(fold))
+
+    fit, *errors = concurrently(
+        cells.table.sparkSession,
+        [partial(grow, cells), *(partial(fold_error, fold) for fold in cells.folds)],
+        training.parallel_fits,
+    )
+    return _Trial(PriceModel.of_trees(name, fit), errors, fit.mse(cells), cells.n_rows)
+
+
+def _accuracies(models: Sequence[PriceModel], rows: DataFrame, target: str) -> list[Row]:
+    """Each model's ``accuracy``, from a single pass over the rows."""
+    outputs = [f"_predicted_{index}" for index in range(len(models))]
+    for model, output in zip(models, outputs, strict=True):
+        rows = model.predict(rows, output)
+    stacked = rows.select(
+        F.col(target).cast("double").alias("actual"),
+        F.posexplode(F.array(*outputs)).alias("place", "predicted"),
+    )
+    return sorted(accuracy(with_errors(stacked), ["place"]).collect())

@@ -1,4 +1,4 @@
-"""The work of one task of ``deep_forest``: finishing every tree inside one cell of bounded size."""
+"""The work of one task of ``deep_forest``: finishing every tree in one branch of bounded size."""
 
 import zlib
 
@@ -9,15 +9,15 @@ import pandas as pd
 BUNDLE_POINTS = 60_000
 
 
-def cell_errors(cell: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFrame:
-    """The summed squared error of the cell's held-out rows under each forest setting."""
-    fold, path, trunk_means = cell.iloc[0][["fold", "cell", "trunk_means"]]
-    bins = np.stack(cell["bins"]).astype(np.int64)
+def branch_errors(points: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFrame:
+    """The summed squared error of the branch's held-out rows under each forest setting."""
+    fold, path, trunk_means = points.iloc[0][["fold", "branch", "trunk_means"]]
+    bins = np.stack(points["bins"]).astype(np.int64)
     order = np.lexsort(bins.T)
-    cell, bins = cell.iloc[order], bins[order]
-    train, test = (cell["n_train"] > 0).to_numpy(), (cell["n_test"] > 0).to_numpy()
-    counts = cell["n_train"].to_numpy()[train]
-    prices = cell["train_total"].to_numpy()[train] / counts
+    points, bins = points.iloc[order], bins[order]
+    train, test = (points["n_train"] > 0).to_numpy(), (points["n_test"] > 0).to_numpy()
+    counts = points["n_train"].to_numpy()[train]
+    prices = points["train_total"].to_numpy()[train] / counts
 
     stops = [(np.inf if depth is None else depth - len(path), rows) for _, depth, rows in grid]
     distinct_stops = sorted(set(stops))
@@ -32,11 +32,11 @@ def cell_errors(cell: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFram
             grown = leaves[distinct_stops.index(stops[choice])]
             sums[choice] += grown[: max(trees - first, 0)].sum(axis=0)
 
-    held_out = cell[test]
+    held_out = points[test]
     n_rows, errors = held_out["n_test"], []
     for (trees, depth, _), total in zip(grid, sums, strict=True):
         ends_in_trunk = depth is not None and depth < len(path)
-        miss = held_out["test_total"] / n_rows - (trunk_means[depth] if ends_in_trunk else total / trees)
+        miss = held_out["test_mean"] - (trunk_means[depth] if ends_in_trunk else total / trees)
         errors.append((n_rows * (miss**2 + held_out["test_variance"])).sum())
     return pd.DataFrame(
         {"fold": fold, "choice": range(len(grid)), "n_rows": n_rows.sum(), "error": errors}

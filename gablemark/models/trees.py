@@ -1,8 +1,9 @@
-"""Random forests and boosted trees with Spark ML, on rows laid out for their many passes."""
+"""Random forests and boosted trees with Spark ML, grown on pooled cells."""
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -16,112 +17,114 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import formula_stage
-from gablemark.models.design import Encoder, NotEnoughRows, derivation_stage
-from gablemark.operators.lookups import measure
-from gablemark.settings import HOME_FEATURES, SEED, Boosting, FeatureSpec, Forest
+from gablemark.functions.sql import literal
+from gablemark.models.cells import Binning, Cells, row_mean
+from gablemark.models.design import derivation_stage
+from gablemark.settings import SEED, Boosting, Forest
 from gablemark.sources.workspace import checkpointed
 
-FEATURES, WEIGHT = "_features", "_weight"
-
-# A pass of boosting does little per row, and a pass of a forest serves all trees, so it takes
-# far more rows to make a boosting task worth scheduling.
-_FEWEST_TASK_ROWS = {Boosting: 25_000, Forest: 4_000}
-_MOST_TASK_ROWS = {Boosting: 2_000_000, Forest: 250_000}
-
-
-def fit_trees(
-    rows: DataFrame,
-    settings: Forest | Boosting,
-    key: str,
-    spec: FeatureSpec = HOME_FEATURES,
-    seed: int = SEED,
-) -> PipelineModel:
-    """Fit scaling, encoding and a tree ensemble on usable rows, as one model that takes raw rows.
-
-    The same rows give the same model, whatever their order and partitioning.
-    """
-    if isinstance(settings, Boosting) and settings.subsample == 1:
-        # Under squared error, homes with equal features act as one weighted row at their mean
-        # price. The passes then grow with the number of floor plans, not of sales.
-        identity = spec.inputs
-        points = rows.groupBy(*identity).agg(
-            F.avg(spec.target).alias(spec.target), F.count("*").alias(WEIGHT)
-        )
-    else:
-        identity = [key]
-        points = rows.select(key, *spec.inputs, spec.target, F.lit(1).alias(WEIGHT))
-    points = measure(points)
-    if not points.n_rows:
-        raise NotEnoughRows("There are no usable rows to fit trees on")
-
-    encoded = Encoder.fit(rows, spec).formulas
-    encoder = formula_stage(encoded)
-    assembler = VectorAssembler(inputCols=list(encoded), outputCol=FEATURES, handleInvalid="keep")
-    # Neighbouring rows of a sorted partition reach the same nodes, which halves a forest's time.
-    laid_out = points.frame.repartition(
-        _task_count(rows, points.n_rows, settings), *identity
-    ).sortWithinPartitions(*spec.categories, *spec.numeric, *identity)
-    design = assembler.transform(encoder.transform(laid_out)).select(FEATURES, spec.target, WEIGHT)
-    ensemble = _estimator(settings, spec, seed).fit(checkpointed(design))
-    return PipelineModel([derivation_stage(spec), encoder, assembler, ensemble])
-
-
-def _task_count(rows: DataFrame, n_rows: int, settings: Forest | Boosting) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _FEWEST_TASK_ROWS[type(settings)]))
-    return max(worthwhile, math.ceil(n_rows / _MOST_TASK_ROWS[type(settings)]))
+FEATURES = "_features"
+
+# Every task adds a fixed cost to each pass, so tasks grow with the root of the cells: one for up to
+# this many. A forest's pass serves all its trees, and so does far more for each cell.
+_CELLS_OF_ONE_TASK = {Boosting: 25_000, Forest: 2_000}
+
+# Where trees sample their input, no drawn point stands for more than one in this many rows.
+_FEWEST_LOTS = 2048
+
+
+@dataclass(frozen=True)
+class TreeFit:
+    """A grown ensemble with the cells that it has learned from."""
+
+    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    cells: Cells
+
+    def pipeline(self) -> PipelineModel:
+        """The fit as a Spark ML model that takes raw rows."""
+        binning = self.cells.binning
+        preparation = [derivation_stage(binning.spec), *binning.stages, _assembler(binning)]
+        return PipelineModel([*preparation, self.ensemble])
+
+    def mse(self, cells: Cells) -> float:
+        """The mean squared error on the rows behind cells of the same binning."""
+        predicted = self.ensemble.transform(_assembler(cells.binning).transform(cells.table))
+        return predicted.agg(row_mean("variance + pow(mean - prediction, 2)")).first()[0]
+
+    def errors_by_tree_count(self, cells: Cells) -> list[float]:
+        """The ``mse`` of a boosted model after its first, second, ... tree."""
+        points = _assembler(cells.binning).transform(cells.table)
+        within_cells = cells.table.agg(row_mean("variance")).first()[0]
+        of_means = self.ensemble.evaluateEachIteration(points, "squared")
+        return [within_cells + error for error in of_means]
+
+    def importances(self) -> dict[str, float]:
+        """Each term's share of the squared error that the splits remove; all 0 without splits."""
+        if isinstance(self.ensemble, RandomForestRegressionModel):
+            removed = self.ensemble.featureImportances.toArray()
+        else:
+            # The ensemble's own figure ignores that only its first tree is applied in full. Here
+            # each tree counts by the error that it really removes.
+            table = self.cells.table
+            center = literal(table.agg(row_mean("mean")).first()[0])
+            start = table.agg(row_mean(f"variance + pow(mean - {center}, 2)")).first()[0]
+            gains = -np.diff([start, *self.errors_by_tree_count(self.cells)])
+            shares = np.array([tree.featureImportances.toArray() for tree in self.ensemble.trees])
+            removed = gains.clip(0) @ shares
+        terms = self.cells.binning.spec.terms
+        return dict(zip(terms, (removed / (removed.sum() or 1.0)).tolist(), strict=True))
+
+
+def fit_trees(cells: Cells, settings: Forest | Boosting, seed: int = SEED) -> TreeFit:
+    """Grow an ensemble. The same rows give the same trees, however they were partitioned."""
+    binning = cells.binning
+    n_tasks = math.ceil(math.sqrt(cells.n_cells / _CELLS_OF_ONE_TASK[type(settings)]))
+    points = (
+        cells.table.repartition(n_tasks, *binning.columns)
+        .groupBy(*binning.columns)
+        .agg(row_mean("mean").alias("mean"), F.sum("weight").alias("weight"))
+        # Neighbours in this order reach the same nodes, which halves a forest's time.
+        .sortWithinPartitions(*binning.columns[len(binning.spec.numeric) :], *binning.columns)
+    )
+    if isinstance(settings, Forest) or settings.subsample < 1:
+        points = _in_lots(points, math.ceil(cells.n_rows / _FEWEST_LOTS))
+    design = checkpointed(_assembler(binning).transform(points).select(FEATURES, "mean", "weight"))
+    return TreeFit(_estimator(settings, binning.n_bins, seed).fit(design), cells)
+
+
+def _in_lots(points: DataFrame, lot_rows: int) -> DataFrame:
+    """Split heavy points, so that a sample never takes or leaves a popular floor plan whole."""
+    n_lots = F.ceil(F.col("weight") / lot_rows).cast("int")
+    return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / n_lots, n_lots)))
+
+
+def _assembler(binning: Binning) -> VectorAssembler:
+    return VectorAssembler(inputCols=binning.columns, outputCol=FEATURES, handleInvalid="keep")
 
 
 def _estimator(
-    settings: Forest | Boosting, spec: FeatureSpec, seed: int
+    settings: Forest | Boosting, n_bins: int, seed: int
 ) -> RandomForestRegressor | GBTRegressor:
     shared = {
         "featuresCol": FEATURES,
-        "labelCol": spec.target,
-        "weightCol": WEIGHT,
+        "labelCol": "mean",
+        "weightCol": "weight",
         "maxDepth": settings.max_depth,
-        "maxBins": settings.bins,
+        "maxBins": n_bins,
         "seed": seed,
     }
     if isinstance(settings, Forest):
         return RandomForestRegressor(
             numTrees=settings.n_trees,
             featureSubsetStrategy="all",
-            minInstancesPerNode=settings.min_leaf_rows,
+            minInstancesPerNode=settings.min_leaf_cells,
             maxMemoryInMB=64,
             **shared,
         )
-    # Spark fits each tree to twice the residual, so its step is half the learning rate.
+    # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
     return GBTRegressor(
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate / 2,
         subsamplingRate=settings.subsample,
         **shared,
     )
-
-
-def errors_by_tree_count(boosted: PipelineModel, rows: DataFrame) -> list[float]:
-    """The mean squared error on usable rows after the first, second, ... tree, from one pass."""
-    _, *preparation, ensemble = boosted.stages
-    design = PipelineModel(preparation).transform(rows).withColumn(WEIGHT, F.lit(1))
-    return list(ensemble.evaluateEachIteration(design, "squared"))
-
-
-def feature_importances(
-    model: PipelineModel, training_rows: DataFrame, spec: FeatureSpec = HOME_FEATURES
-) -> dict[str, float] | None:
-    """Each term's share of the squared error that the splits remove; ``None`` without trees."""
-    ensemble = model.stages[-1]
-    if isinstance(ensemble, RandomForestRegressionModel):
-        removed = ensemble.featureImportances.toArray()
-    elif isinstance(ensemble, GBTRegressionModel):
-        # The ensemble's own figure ignores that only its first tree is applied in full. Here each
-        # tree counts by the error that it really removes.
-        start = training_rows.agg(F.var_pop(spec.target)).first()[0]
-        gains = -np.diff([start, *errors_by_tree_count(model, training_rows)])
-        shares = np.array([tree.featureImportances.toArray() for tree in ensemble.trees])
-        removed = gains.clip(0) @ shares
-    else:
-        return None
-    return dict(zip(spec.terms, (removed / (removed.sum() or 1.0)).tolist(), strict=True))

@@ -1,18 +1,17 @@
-"""Quantiles of whole columns as plain numbers, for fill values, fences and fold boundaries.
+"""Quantiles of whole columns as plain numbers, for fill values, fences, bins and fold boundaries.
 
-All columns are counted in one pass, in slices of the number line. Only those counts are fetched.
-A column of rounded amounts is settled right away, since each slice holds a single value; for the
-others, further passes cut only the slices in which the wanted ranks lie.
+All columns are counted in one pass, in slices of the number line, and only the few slices in which
+the wanted ranks lie are fetched. A column of rounded amounts is settled right away, since each of
+its slices holds a single value; for the others, further passes cut those few slices finer.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gablemark.functions.sql import literal
@@ -23,14 +22,9 @@ FIRST_RESOLUTION = 8192
 PIECES_PER_SLICE = 32_768
 
 
-class _Slice(NamedTuple):
-    low: float
-    high: float
-    size: int
-    start: int
-
-
 class OrderStatistics(NamedTuple):
+    """A column's values at some places of its sort order, which count from 0."""
+
     n_values: int
     n_nulls: int
     at_rank: dict[int, float]
@@ -49,105 +43,109 @@ def column_quantiles(
     usually saves all passes but the first. Nulls are ignored, or count as if they had been filled
     with the median. A column without values gives ``None``.
     """
+    places, marks = ["(n_values - 1) * mark"], set(map(float, fractions))
+    if nulls_as_median:
+        places.append("(n_values + n_nulls - 1) * mark")
+        marks.add(0.5)
+    ranks = [f"{rounding}({place})" for place in places for rounding in ("floor", "ceil")]
+    ranks += [f"{rank} - n_nulls" for rank in ranks[2:]]
 
-    def ranks(n: int, n_nulls: int) -> list[int]:
-        n_filled = n_nulls if nulls_as_median else 0
-        wanted = [rank for fraction in fractions for rank in _neighbours(n + n_filled, fraction)]
-        if n_filled:
-            wanted += [*(rank - n_filled for rank in wanted), *_neighbours(n, 0.5)]
-        return [rank for rank in wanted if 0 <= rank < n]
-
-    def quantiles(found: OrderStatistics) -> list[float | None]:
-        n, at_rank = found.n_values, found.at_rank
-        if not n:
-            return [None] * len(fractions)
-        if not (nulls_as_median and found.n_nulls):
-            return [_interpolate(at_rank.get, n, fraction) for fraction in fractions]
-        median = _interpolate(at_rank.get, n, 0.5)
-
-        def filled(rank: int) -> float:
-            """Values below the median keep their rank; those above move up by the nulls."""
-            moved = at_rank.get(rank - found.n_nulls, -math.inf)
-            return min(at_rank.get(rank, math.inf), max(median, moved))
+    doubles = {name: f"double({formula})" for name, formula in formulas.items()}
+    found = column_order_statistics(rows, doubles, sorted(marks), ranks, tolerance)
+    quantiles = {name: [None] * len(fractions) for name in formulas}
+    for name, column in found.items():
+        if nulls_as_median:
+            value_at, n = _filled_with_median(column), column.n_values + column.n_nulls
+        else:
+            value_at, n = column.at_rank.get, column.n_values
+        quantiles[name] = [_interpolate(value_at, n, fraction) for fraction in fractions]
+    return quantiles
 
-        return [_interpolate(filled, n + found.n_nulls, fraction) for fraction in fractions]
 
-    doubles = {name: f"double({formula})" for name, formula in formulas.items()}
-    found = column_order_statistics(rows, doubles, ranks, tolerance)
-    return {name: quantiles(statistics) for name, statistics in found.items()}
+def _interpolate(value_at: Callable[[int], float], n: int, fraction: float) -> float:
+    place = (n - 1) * fraction
+    below, above = value_at(math.floor(place)), value_at(math.ceil(place))
+    return below + (above - below) * (place % 1)
 
 
-def _neighbours(n: int, fraction: float) -> tuple[int, int]:
-    return math.floor((n - 1) * fraction), math.ceil((n - 1) * fraction)
+def _filled_with_median(column: OrderStatistics) -> Callable[[int], float]:
+    """The value at a rank after filling: those below the median stay, those above move up."""
+    median = _interpolate(column.at_rank.get, column.n_values, 0.5)
 
+    def value_at(rank: int) -> float:
+        moved = column.at_rank.get(rank - column.n_nulls, -math.inf)
+        return min(column.at_rank.get(rank, math.inf), max(median, moved))
 
-def _interpolate(value_at: Callable[[int], float], n: int, fraction: float) -> float:
-    below, above = map(value_at, _neighbours(n, fraction))
-    return below + (above - below) * ((n - 1) * fraction % 1)
+    return value_at
 
 
 def column_order_statistics(
     rows: DataFrame,
     formulas: Mapping[str, str],
-    ranks: Callable[[int, int], Sequence[int]],
+    marks: Iterable[float],
+    ranks: Sequence[str],
     tolerance: float = 0.0,
 ) -> dict[str, OrderStatistics]:
-    """Each expression's values at the places ``ranks(n_values, n_nulls)``, counted from 0."""
-    values = rows.selectExpr(f"posexplode(array({', '.join(formulas.values())})) as (pos, value)")
+    """The values at the given ranks of each ``name: SQL expression`` that has any values.
 
-    counts = [(0, 0)] * len(formulas)
-    holders: dict[tuple[int, int], _Slice] = {}
-    first = _count_slices(values, "0", first_slice("value", FIRST_RESOLUTION))
-    for (index, _), with_nulls in first.items():
-        slices = with_nulls.dropna()
-        n_values = int(slices["size"].sum())
-        counts[index] = n_values, int(with_nulls["size"].sum()) - n_values
-        if n_values:
-            holders |= {(index, rank): _slice_at(slices, rank) for rank in ranks(*counts[index])}
+    A rank is a SQL expression in ``n_values``, ``n_nulls`` and ``mark``; it is taken once for each
+    of the ``marks``, and left out if it lies outside the column.
+    """
+    values = rows.selectExpr(f"posexplode(array({', '.join(formulas.values())})) as (pos, value)")
+    first = _locate(values, "0", first_slice("value", FIRST_RESOLUTION), marks, ranks)
 
+    holders = dict(first)
     while too_wide := {
-        (index, held)
-        for (index, _), held in holders.items()
-        if held.low < held.high and held.size > tolerance * counts[index][0]
+        place: held
+        for place, held in holders.items()
+        if held.low < held.high and held.size > tolerance * first[place].n_values
     }:
-        finer = _cut(values, sorted(too_wide))
-        for (index, rank), held in holders.items():
-            if (index, held) in too_wide:
-                holders[index, rank] = _slice_at(finer[index, held.start], rank)
-
-    return {
-        name: OrderStatistics(
-            *counts[index], {rank: held.low for (i, rank), held in holders.items() if i == index}
-        )
-        for index, name in enumerate(formulas)
-    }
-
-
-def _cut(
-    values: DataFrame, slices: Sequence[tuple[int, _Slice]]
-) -> dict[tuple[int, int], pd.DataFrame]:
-    """Count the values inside the given slices of column positions in equal pieces."""
-    starts, shares = "", ""
-    for index, held in slices:
-        low, high = literal(held.low), literal(held.high)
-        inside = f" when pos = {index} and value >= {low} and value <= {high} then "
-        starts += f"{inside}{held.start}"
-        shares += f"{inside}(value - {low}) / {literal(held.high - held.low)}"
-    start, piece = f"case{starts} end", f"floor(case{shares} end * {PIECES_PER_SLICE})"
-    return _count_slices(values.where(f"{start} is not null"), start, piece)
+        finer = _cut(values, list(too_wide.values()))
+        holders |= {place: finer[place] for place in too_wide}
 
-
-def _count_slices(values: DataFrame, start: str, slice_no: str) -> dict[tuple[int, int], pd.DataFrame]:
-    """The sorted slices of each column position and stretch of ranks beginning at ``start``."""
-    counts = values.groupBy("pos", F.expr(f"{start} as start"), F.expr(f"{slice_no} as slice")).agg(
-        F.expr("min(value) as low"), F.expr("max(value) as high"), F.expr("count(*) as size")
-    )
-    slices = counts.drop("slice").toArrow().to_pandas(integer_object_nulls=True)
-    return dict(iter(slices.sort_values("low").groupby(["pos", "start"])))
+    names, found = list(formulas), {}
+    for (pos, rank), counted in first.items():
+        empty = OrderStatistics(counted.n_values, counted.n_nulls, {})
+        found.setdefault(names[pos], empty).at_rank[rank] = holders[pos, rank].low
+    return found
 
 
-def _slice_at(slices: pd.DataFrame, rank: int) -> _Slice:
-    ends = (slices["start"] + slices["size"].cumsum()).to_numpy()
-    place = ends.searchsorted(rank, side="right")
-    held = next(slices.iloc[place : place + 1].itertuples())
-    return _Slice(held.low, held.high, held.size, int(ends[place]) - held.size)
+def _cut(values: DataFrame, holders: Sequence[Row]) -> dict[tuple[int, int], Row]:
+    """Cut the slices that hold some ranks into equal pieces, and locate the ranks among those."""
+    starts, shares = "", ""
+    for pos, start, low, high in sorted({(it.pos, it.start, it.low, it.high) for it in holders}):
+        inside = f" when pos = {pos} and value >= {literal(low)} and value <= {literal(high)} then "
+        starts += f"{inside}{start}"
+        shares += f"{inside}(value - {literal(low)}) / {literal(high - low)}"
+    start, piece = f"case{starts} end", f"floor(case{shares} end * {PIECES_PER_SLICE})"
+    ranks = sorted({held.rank for held in holders})
+    return _locate(values.where(f"{start} is not null"), start, piece, ranks, ["mark"])
+
+
+def _locate(
+    values: DataFrame, start: str, slice_no: str, marks: Iterable[float], ranks: Sequence[str]
+) -> dict[tuple[int, int], Row]:
+    """The slice that holds each column position's ranks. ``start`` is where a stretch begins."""
+    slices = values.groupBy("pos", F.expr(f"{start} as start"), F.expr(slice_no)).agg(
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.count("value").alias("size"),
+        F.count("*").alias("n_rows"),
+    )
+    stretch = Window.partitionBy("pos", "start").orderBy("low")
+    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_values = F.sum("size").over(whole)
+    placed = slices.withColumns(
+        {
+            "start": F.col("start") + F.sum("size").over(so_far) - F.col("size"),
+            "n_values": n_values,
+            "n_nulls": F.sum("n_rows").over(whole) - n_values,
+        }
+    )
+    holders = (
+        placed.selectExpr("*", f"explode(array({', '.join(map(literal, marks))})) as mark")
+        .selectExpr("*", f"explode(array({', '.join(ranks)})) as rank")
+        .where("rank >= start and rank < start + size")
+    )
+    return {(held.pos, held.rank): held for held in holders.collect()}

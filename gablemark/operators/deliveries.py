@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from gablemark.functions import csv_cells
 from gablemark.functions.logic import all_of, first_match, names_where
-from gablemark.operators.lookups import attach, measure, spread
+from gablemark.operators.lookups import attach, measure
 from gablemark.settings import Rules
+from gablemark.sources.files import spread
 
 HEADER_LINE = 1
 

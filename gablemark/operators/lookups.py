@@ -94,12 +94,3 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     )
     joined = join_on(salted.drop("_n_salts"), copies.drop("_n_salts"), [*keys, _SALT], how)
     return joined.drop(_SALT)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input ahead of costly per-row work.
-
-    An input that already has a partition per core, as any large one does, is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)

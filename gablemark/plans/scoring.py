@@ -11,10 +11,10 @@ from gablemark.jobs.train import train_model
 from gablemark.models import scoring
 from gablemark.models.catalog import backtest, newest_model
 from gablemark.operators.listings import REVISION_ORDER, biggest_discounts, current_listings
-from gablemark.operators.lookups import spread
 from gablemark.operators.validation import separate_bad_rows
 from gablemark.plans.results import Outcome, model_query
 from gablemark.settings import HOME_COLUMNS, HOME_RULES
+from gablemark.sources.files import spread
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import run_folder
 

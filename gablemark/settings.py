@@ -115,11 +115,14 @@ class Linear:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. The depth limit bounds the model's size however many rows it learns from."""
+    """A random forest. The depth limit bounds its size however many rows it learns from.
+
+    Trees see each number in ``bins`` ranges; homes that agree in all of them form a cell.
+    """
 
     n_trees: int = 200
     max_depth: int = 8
-    min_leaf_rows: int = 5
+    min_leaf_cells: int = 5
     bins: int = 64
 
 
@@ -131,7 +134,7 @@ class Boosting:
     learning_rate: float = 0.1
     max_depth: int = 3
     subsample: float = 1.0
-    bins: int = 128
+    bins: int = 64
 
 
 Regressor = Linear | Forest | Boosting

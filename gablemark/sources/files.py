@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +16,9 @@ from gablemark.sources import storage
 
 FORMATS = ("parquet", "orc", "json", "csv")
 
+_ROW_GROUP_BYTES = 128 * 2**20
+_SMALLEST_TASK_BYTES = 64 * 2**10
+
 _CSV = {"header": "true", "escape": '"'}
 _READ_OPTIONS = {"csv": {**_CSV, "nullValue": "NA"}}
 _WRITE_OPTIONS = {
@@ -59,6 +63,23 @@ def read_declared(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input ahead of costly per-row work.
+
+    A file smaller than a row group is read by one task. An input with enough files or bytes to
+    keep the cores busy, as any large one has, is not shuffled.
+    """
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores / 2:
+        return rows
+    n_bytes = sum(storage.size_in_bytes(spark, unquote(address)) for address in files)
+    n_tasks = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
+    if n_tasks <= max(len(files), 2 * n_bytes / _ROW_GROUP_BYTES):
+        return rows
+    return rows.repartition(n_tasks, *keys)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table, creating its folder, and return it as read back from there.
 
