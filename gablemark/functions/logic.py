@@ -1,38 +1,39 @@
-"""Combining many conditions into one expression."""
+"""Combining many conditions, each given as SQL, into one expression."""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gablemark.functions.sql import literal, quoted
 
-def all_of(conditions: Iterable[Column]) -> Column:
+
+def all_of_sql(conditions: Iterable[str]) -> str:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, list(conditions) or [F.lit(True)])
+    return " and ".join(f"({condition})" for condition in conditions) or "true"
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether any of the conditions is true; never null."""
-    return F.coalesce(reduce(operator.or_, conditions, F.lit(False)), F.lit(False))
+def all_known_sql(names: Iterable[str]) -> str:
+    return all_of_sql(f"{quoted(name)} is not null" for name in names)
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The sorted array of those names whose condition is true."""
+def first_match_sql(cases: Iterable[tuple[str, str | float]]) -> str:
+    """The constant of the first case whose condition is true, otherwise null."""
+    branches = "".join(f" when {condition} then {literal(value)}" for condition, value in cases)
+    return f"case{branches} end" if branches else "null"
+
+
+def names_where_sql(conditions: Mapping[str, str]) -> str:
     # Unlike array_compact, array_remove runs in generated code.
-    names = [F.coalesce(F.when(conditions[name], name), F.lit("")) for name in sorted(conditions)]
-    return F.array_remove(F.array(F.lit(""), *names), "")
+    names = "".join(f", if({conditions[name]}, {literal(name)}, '')" for name in sorted(conditions))
+    return f"array_remove(array(''{names}), '')"
 
 
-def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
-    """The value of the first case whose condition is true, otherwise null."""
-    chain = F.when(F.lit(False), None)
-    for condition, value in cases:
-        chain = chain.when(condition, value)
-    return chain
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The sorted array of those names whose condition is true."""
+    return F.expr(names_where_sql(conditions))
 
 
 def computed_once(costly: Column) -> Column:

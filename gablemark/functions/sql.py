@@ -1,6 +1,6 @@
 """Names and values as SQL text.
 
-Long formulas are written as SQL: Spark parses one in a single call, and a saved model can hold it.
+Long formulas are written as SQL: Spark parses one in a single call instead of hundreds.
 """
 
 from __future__ import annotations
@@ -8,7 +8,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,10 @@ def literal(value: str | float | None) -> str:
     return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
 
 
+def array_of(values: Iterable[str | float | None]) -> str:
+    return f"array({', '.join(map(literal, values))})"
+
+
 def is_one_of(name: str, values: Iterable[str | float]) -> str:
     return f"{quoted(name)} in ({', '.join(map(literal, values))})"
 
@@ -34,9 +37,3 @@ def is_one_of(name: str, values: Iterable[str | float]) -> str:
 def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace a column for each ``name: SQL expression``."""
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
-
-
-def formula_stage(formulas: Mapping[str, str]) -> SQLTransformer:
-    """A Spark ML stage that adds a column for each ``name: SQL expression``."""
-    added = "".join(f", {formula} as {quoted(name)}" for name, formula in formulas.items())
-    return SQLTransformer(statement=f"select *{added} from __THIS__")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.operators.deliveries import Deliveries
-from gablemark.operators.lookups import Measured, attach, measure
+from gablemark.operators.file_checks import file_verdicts
+from gablemark.operators.lookups import Measured, measure
 from gablemark.operators.validation import separate_bad_rows
 from gablemark.session import concurrently
 from gablemark.settings import HOME_RULES, Rules
@@ -20,14 +21,19 @@ from gablemark.sources.stored_tables import BatchTable
 log = logging.getLogger(__name__)
 
 
+def read_deliveries(spark: SparkSession, input_path: str) -> Deliveries:
+    """The files in a stored table of lines, or those that a path like ``inbox/*.csv`` matches."""
+    return Deliveries.of(read_file_lines(spark, input_path))
+
+
 def validate_files(spark: SparkSession, input_path: str, rules: Rules = HOME_RULES) -> DataFrame:
     """Judge every delivered file, listing all its errors and warning about extra columns."""
-    return _judge(read_file_lines(spark, input_path), rules).frame
+    return _judge(read_deliveries(spark, input_path), rules).frame
 
 
-def _judge(lines: DataFrame, rules: Rules) -> Measured:
+def _judge(deliveries: Deliveries, rules: Rules) -> Measured:
     verdicts = measure(
-        Deliveries(lines).verdicts(rules),
+        file_verdicts(deliveries, rules),
         invalid=F.count_if(~F.col("is_valid")),
         with_extras=F.count_if(F.size("extra_columns") > 0),
         example=F.max(F.get("extra_columns", 0)),
@@ -48,28 +54,25 @@ def ingest_files(
     came. A run first records its verdicts in ``files`` and then loads whatever is recorded but not
     yet loaded. So a rerun finishes a stopped run's work and judges only files that are new.
     """
-    lines = read_file_lines(spark, input_path)
+    deliveries = read_deliveries(spark, input_path)
     files, sales, rejected_files, rejected_lines = (
         BatchTable(spark, f"{output_dir}/{name}")
         for name in ("files", "sales", "rejected_files", "rejected_lines")
     )
 
-    def lines_of(verdicts: DataFrame, how: str = "left_semi") -> DataFrame:
-        return attach(lines, verdicts.select("file_id"), ["file_id"], how)
-
     is_first_run = not files.numbers()
-    new = _judge(lines if is_first_run else lines_of(files.read(), "left_anti"), rules)
+    new = _judge(deliveries if is_first_run else deliveries.without(files.read()), rules)
     if new.n_rows or is_first_run:
         files.append(files.next_number(), new.frame)
 
     def admitted_rows(verdicts: DataFrame) -> DataFrame:
-        admitted = Deliveries(lines_of(verdicts.where("is_valid")))
+        admitted = deliveries.only(verdicts.where("is_valid"))
         return admitted.typed_rows(_kinds(rules)).drop("bad_columns")
 
     outputs = {
         sales: admitted_rows,
         rejected_files: lambda verdicts: verdicts.where("not is_valid").drop("is_valid"),
-        rejected_lines: lambda verdicts: lines_of(verdicts.where("not is_valid")),
+        rejected_lines: lambda verdicts: deliveries.only(verdicts.where("not is_valid")).lines,
     }
 
     def catch_up(table: BatchTable) -> None:
@@ -84,7 +87,7 @@ def load_rows(
     spark: SparkSession, input_path: str, quarantine_path: str, rules: Rules = HOME_RULES
 ) -> DataFrame:
     """The typed rows of all files, valid or not. Unreadable lines are written to the quarantine."""
-    deliveries = Deliveries(read_file_lines(spark, input_path))
+    deliveries = read_deliveries(spark, input_path)
     write_table(deliveries.skipped_lines(), quarantine_path)
     return deliveries.typed_rows(_kinds(rules))
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gablemark.jobs.ingest import read_deliveries
 from gablemark.jobs.previews import preview
 from gablemark.models.design import unscorable_rows
 from gablemark.models.price_model import PriceModel
 from gablemark.models.scoring import price_scorable
-from gablemark.operators.deliveries import Deliveries
+from gablemark.operators.file_checks import files_lacking
 from gablemark.settings import HOME_RULES, Rules
-from gablemark.sources.file_lines import read_file_lines
 from gablemark.sources.files import read_declared, write_tables
 from gablemark.sources.workspace import checkpointed
 
@@ -55,14 +55,14 @@ def score_files(
     ``quarantine`` hold the lines that cannot be read and those that cannot be priced.
     """
     spec = model.spec
-    deliveries = Deliveries(read_file_lines(spark, input_path))
+    deliveries = read_deliveries(spark, input_path)
     kinds = dict.fromkeys(spec.base, "float") | dict.fromkeys(spec.categories, "str")
     rows = checkpointed(deliveries.typed_rows(kinds, complete_files_only=True))
     scored = price_scorable(model, rows.drop("bad_columns"))
     tables = {
         "scored.csv": lambda: scored,
         "quarantine": lambda: unscorable_rows(rows, spec),
-        "refused_files": lambda: deliveries.files_lacking(spec.required),
+        "refused_files": lambda: files_lacking(deliveries, spec.required),
         "unreadable_lines": deliveries.skipped_lines,
     }
     return write_tables(spark, output_dir, tables)["scored.csv"]

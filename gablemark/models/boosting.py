@@ -1,0 +1,89 @@
+"""Boosting on cells of a checked number: one task for each setting and fold.
+
+Boosting is sequential. Spark ML spends a job on every level of every tree, 600 for the standard
+model, and on few cells these cost many times as much as the arithmetic. Here a single job fits
+all trials side by side. ``trees.grow`` turns to Spark ML when there are too many cells for that.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gablemark.models import boosting_steps
+from gablemark.models.cells import Binning, Cells
+from gablemark.models.trials import Grown, Trial
+from gablemark.sources import storage
+
+# Applying a tree takes one bit of a machine word for each of its leaves.
+MAX_DEPTH = 6
+
+_TREE_SCHEMA = (
+    "trial bigint, number bigint, features array<bigint>, thresholds array<bigint>, "
+    "leaves array<double>, gains array<double>, train_mse double, test_mse double"
+)
+
+# Tasks get the helper's code with their closure, so executors need not have the library.
+cloudpickle.register_pickle_by_value(boosting_steps)
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedTrees:
+    """One row per tree in each array. A price is the sum of the leaves that a home reaches."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def predict(self, binned: DataFrame, binning: Binning, output: str) -> DataFrame:
+        shape, leaves = (len(binning.columns), binning.n_bins), self.leaves
+        reachable = boosting_steps.reachable_leaves(self.features, self.thresholds, *shape)
+
+        @F.arrow_udf("double")
+        def boosted_price(*columns: pa.Array) -> pa.Array:
+            bins = [column.to_numpy() for column in columns]
+            return pa.array(boosting_steps.predict(reachable, leaves, bins))
+
+        return binned.withColumn(output, boosted_price(*binning.columns))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        arrays = {name: array.tolist() for name, array in vars(self).items()}
+        storage.write_text(spark, f"{folder}/trees.json", json.dumps(arrays))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
+        arrays = json.loads(storage.read_text(spark, f"{folder}/trees.json"))
+        return cls(**{name: np.array(values) for name, values in arrays.items()})
+
+
+def boost(cells: Cells, trials: Sequence[Trial], seed: int) -> list[Grown]:
+    """Fit all trials. The same rows give the same trees, however they were partitioned."""
+    columns, settings = cells.binning.columns, [asdict(trial.settings) for trial in trials]
+
+    def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in columns])
+        sums = {name: table[name].to_numpy() for name in table.column_names}
+        trial, bins = int(sums["trial"][0]), np.array([sums[name] for name in columns])
+        trees = boosting_steps.add_trees(bins, sums, settings[trial], seed)
+        yield pa.RecordBatch.from_pylist(
+            [{"trial": trial, "number": number, **tree} for number, tree in enumerate(trees)]
+        )
+
+    copies = cells.holding_out(*(trial.held_out for trial in trials))
+    trees = copies.repartitionById(len(trials), "trial").mapInArrow(fit_one, _TREE_SCHEMA)
+    return [
+        Grown(
+            BoostedTrees(*(np.stack(fit[name]) for name in ("features", "thresholds", "leaves"))),
+            fit["train_mse"].tolist(),
+            fit["test_mse"].tolist(),
+            np.stack(fit["gains"]).sum(axis=0),
+        )
+        for _, fit in trees.toArrow().to_pandas().sort_values("number").groupby("trial")
+    ]

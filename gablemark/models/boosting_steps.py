@@ -1,0 +1,134 @@
+"""The arithmetic that ``boosting`` has its tasks do: adding trees, and applying finished ones.
+
+A tree is complete and stored level by level. Node ``i`` sends a cell on to node ``2i + 2`` if its
+bin of ``features[i]`` lies above ``thresholds[i]``, and otherwise to ``2i + 1``.
+"""
+
+from collections.abc import Iterator, Mapping
+
+import numpy as np
+
+# Features are summed up together as long as they take no more joint values than this.
+_JOINT_VALUES = 256
+
+# Gains within this relative distance are a tie, which the earlier feature wins.
+_TIE = 1e-9
+
+
+class _Candidates:
+    """All ways to split the cells. The first sends all of them left, so it stands for none."""
+
+    def __init__(self, bins: np.ndarray):
+        self._bundles, splits = [], []
+        for codes, members in self._bundle(bins):
+            cuts = [(feature, cut) for feature in members for cut in np.unique(bins[feature])[:-1]]
+            if not splits:
+                cuts.insert(0, (0, np.iinfo(bins.dtype).max))
+            feature, cut = np.array(cuts, dtype=int).reshape(-1, 2).T
+            examples = bins[:, np.unique(codes, return_index=True)[1]]
+            self._bundles.append((codes, 1.0 * (examples[feature].T <= cut)))
+            splits += cuts
+        self.features, self.thresholds = np.array(splits, dtype=int).T
+
+    @staticmethod
+    def _bundle(bins: np.ndarray) -> list[tuple[np.ndarray, list[int]]]:
+        """Related features, such as those made of room counts, share one code per cell."""
+        bundles = []
+        for feature, column in enumerate(bins):
+            for place, (codes, members) in enumerate(bundles):
+                values, joint = np.unique(codes << 16 | column, return_inverse=True)
+                if len(values) <= _JOINT_VALUES:
+                    bundles[place] = joint, [*members, feature]
+                    break
+            else:
+                bundles.append((np.unique(column, return_inverse=True)[1], [feature]))
+        return bundles
+
+    def left_sums(self, node: np.ndarray, n_nodes: int, *amounts: np.ndarray) -> np.ndarray:
+        """By amount, node and split: the amount's sum over the node's cells that go left."""
+        parts = []
+        for codes, goes_left in self._bundles:
+            slot, shape = node * len(goes_left) + codes, (len(amounts), n_nodes, len(goes_left))
+            sums = [np.bincount(slot, amount, n_nodes * len(goes_left)) for amount in amounts]
+            parts.append(np.reshape(sums, shape) @ goes_left)
+        return np.concatenate(parts, axis=2)
+
+
+def add_trees(
+    bins: np.ndarray, sums: Mapping[str, np.ndarray], settings: Mapping[str, float], seed: int
+) -> Iterator[dict]:
+    """Yield tree after tree, each with its splits' gains and the mean squared errors after it."""
+    rows, (train_mean, train_mse) = 1.0 * sums["train_rows"], _scorer(sums, "train")
+    _, test_mse = _scorer(sums, "test")
+    candidates, random = _Candidates(bins), np.random.default_rng(seed)
+    rounding = 1e-20 * sums["train_squares"].sum()
+    start = sums["train_total"].sum() / rows.sum()
+    predicted = np.full(len(rows), start)
+
+    for number in range(settings["n_trees"]):
+        seen = rows
+        if settings["subsample"] < 1:
+            seen = 1.0 * random.binomial(sums["train_rows"], settings["subsample"])
+        excess = seen * (train_mean - predicted)
+        splits, gains, leaf = _grow(candidates, bins, seen, excess, settings["max_depth"], rounding)
+        leaf_rows, leaf_excess = (np.bincount(leaf, it, len(splits) + 1) for it in (seen, excess))
+        steps = settings["learning_rate"] * leaf_excess / leaf_rows.clip(1)
+        predicted += steps[leaf]
+        yield {
+            "features": candidates.features[splits],
+            "thresholds": candidates.thresholds[splits],
+            "leaves": steps if number else start + steps,
+            "gains": np.bincount(candidates.features[splits], gains, len(bins)),
+            "train_mse": train_mse(predicted),
+            "test_mse": test_mse(predicted),
+        }
+
+
+def _scorer(sums: Mapping[str, np.ndarray], part: str):
+    """Each cell's mean price in one part, and a function from predictions to that part's error."""
+    rows, total, squares = (1.0 * sums[f"{part}_{name}"] for name in ("rows", "total", "squares"))
+    mean, n_rows = total / rows.clip(1), max(rows.sum(), 1)
+    within_cells = (squares - total * mean).clip(0).sum()
+    return mean, lambda predicted: (within_cells + rows @ (mean - predicted) ** 2) / n_rows
+
+
+def _grow(candidates: _Candidates, bins, rows, excess, depth: int, least_gain: float):
+    """The split that removes most squared error at each node, its gain, and each cell's leaf."""
+    n_cells, splits, gains = len(rows), [], []
+    cell, node = np.arange(n_cells), np.zeros(n_cells, dtype=int)
+    for level in range(depth):
+        n_left, left = candidates.left_sums(node, 2**level, rows, excess)
+        n_all, whole = n_left[:, :1], left[:, :1]
+        sizes = n_left * (n_all - n_left) * n_all
+        gain = (left * n_all - whole * n_left) ** 2 / np.where(sizes > 0, sizes, np.inf)
+        gain[gain <= least_gain] = 0
+        best = gain.max(axis=1)
+        split = (gain >= best[:, None] * (1 - _TIE)).argmax(axis=1)
+        compared = bins.take((candidates.features[split] * n_cells)[node] + cell)
+        node = 2 * node + (compared > candidates.thresholds[split][node])
+        splits.extend(split)
+        gains.extend(best)
+    return splits, gains, node
+
+
+def reachable_leaves(features, thresholds, n_features: int, n_bins: int) -> np.ndarray:
+    """By feature, bin and tree: one bit for each leaf that this bin does not rule out."""
+    n_trees, n_leaves = len(features), features.shape[1] + 1
+    bits = np.min_scalar_type(2**n_leaves - 1).type
+    reachable = np.full((n_features, n_bins, n_trees), bits(2**n_leaves - 1))
+    for node in range(n_leaves - 1):
+        level = (node + 1).bit_length() - 1
+        half = n_leaves >> (level + 1)
+        left = (2**half - 1) << (node + 1 - 2**level) * 2 * half
+        goes_right = np.arange(n_bins) > thresholds[:, node, None]
+        ruled_out = np.where(goes_right, bits(left), bits(left << half))
+        reachable[features[:, node], :, np.arange(n_trees)] &= ~ruled_out
+    return reachable
+
+
+def predict(reachable: np.ndarray, leaves: np.ndarray, bins: list[np.ndarray]) -> np.ndarray:
+    """Sum up, for each row, the one leaf of every tree that none of its bins rules out."""
+    remaining = reachable[0][bins[0]]
+    for by_bin, column in zip(reachable[1:], bins[1:], strict=True):
+        remaining &= by_bin[column]
+    return sum(map(np.take, leaves, np.bitwise_count(remaining - 1).T))

@@ -39,7 +39,7 @@ def newest_model(catalog: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> tuple
     if entry is None:
         raise EmptyCatalog("There is no saved model to score with")
     fit = LinearFit.from_weights(spec, entry.intercept, _weights(entry, spec))
-    return entry.model_id, PriceModel(entry.model_name, spec, fit.pipeline(spec))
+    return entry.model_id, PriceModel(entry.model_name, fit)
 
 
 def backtest(catalog: DataFrame, sales: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:

@@ -9,32 +9,35 @@ grow, for every fold and setting, read only the cells, whose number levels off a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import formula_stage
+from gablemark.functions.sql import quoted, with_formulas
 from gablemark.models.design import NotEnoughRows, term_formulas
 from gablemark.operators.column_quantiles import column_order_statistics
 from gablemark.operators.lookups import measure
 from gablemark.settings import FeatureSpec
 
+# Folds count from 1, so holding this one out leaves all rows to train on.
+NO_FOLD = 0
+
 # A threshold may miss its intended rank by this share of the rows.
 _THRESHOLD_TOLERANCE = 0.01
 
+# What is summed up over the rows of a cell, fold by fold.
+_SUMMANDS = {"rows": "1", "total": "_target", "squares": "_target * _target"}
+
 
 @dataclass(frozen=True)
 class Binning:
-    """Spark ML stages that add ``columns``: for each term, its bin number or its 0/1 flag."""
+    """For each number of a model, the ascending thresholds at which a new bin begins."""
 
     spec: FeatureSpec
-    n_bins: int
-    stages: Sequence[Transformer]
-    columns: Sequence[str]
+    thresholds: Sequence[Sequence[float]]
 
     @classmethod
     def fit(cls, rows: DataFrame, spec: FeatureSpec, n_bins: int) -> Binning:
@@ -53,70 +56,91 @@ class Binning:
         )
         if not found:
             raise NotEnoughRows("There are no usable rows to fit trees on")
-
-        thresholds = (sorted(set(found[name].at_rank.values())) for name in spec.numeric)
-        buckets = [f"_bucket_{index}" for index in range(len(spec.numeric))]
+        # Adding 0.0 turns -0.0 into 0.0, which Bucketizer would tell apart.
+        cuts = ({value + 0.0 for value in found[name].at_rank.values()} for name in spec.numeric)
+        return cls(spec, list(map(sorted, cuts)))
+
+    @property
+    def n_bins(self) -> int:
+        """The most bins that any term has."""
+        return max(map(len, self.thresholds)) + 1
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_bin_{index}" for index in range(len(self.spec.terms))]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``columns``: each term's bin number or 0/1 flag. A missing value counts as 0."""
+        values = [f"_value_{index}" for index in range(len(self.spec.numeric))]
+        buckets = [f"_bucket_{index}" for index in range(len(values))]
+        known = [f"coalesce(nanvl({term}, 0), 0) + 0" for term in term_formulas(self.spec).values()]
         bucketizer = Bucketizer(
-            inputCols=spec.numeric,
+            inputCols=values,
             outputCols=buckets,
-            splitsArray=[[-math.inf, *inner, math.inf] for inner in thresholds],
-            handleInvalid="keep",
+            splitsArray=[[-math.inf, *inner, math.inf] for inner in self.thresholds],
         )
-        # Recomputing a bucket drops the metadata by which trees would take it for a category.
-        values = [*(f"{bucket} + 0" for bucket in buckets), *(terms[flag] for flag in spec.flags)]
-        formulas = {f"_term_{index}": value for index, value in enumerate(values)}
-        return cls(spec, n_bins, [bucketizer, formula_stage(formulas)], list(formulas))
-
-    def pool(self, rows: DataFrame, fold: Column | None = None) -> Cells:
-        """Pool usable rows by their bins, keeping the rows of different folds apart."""
-        binned = PipelineModel(self.stages).transform(
-            rows.select(
-                (F.lit(1) if fold is None else fold).alias("fold"),
-                F.col(self.spec.target).cast("double").alias("_target"),
-                *self.spec.inputs,
-            )
+        bucketed = bucketizer.transform(with_formulas(rows, dict(zip(values, known, strict=False))))
+        bins = (f"smallint({source})" for source in [*buckets, *known[len(values) :]])
+        binned = with_formulas(bucketed, dict(zip(self.columns, bins, strict=True)))
+        return binned.drop(*values, *buckets)
+
+    def pool(self, rows: DataFrame, fold: Column | None = None, n_folds: int = 1) -> Cells:
+        """Pool usable rows by their bins, keeping the sums of the folds 1 to ``n_folds`` apart."""
+        folds = range(1, n_folds + 1)
+        labelled = rows.select(
+            (F.lit(1) if fold is None else fold).alias("_fold"),
+            F.expr(f"double({quoted(self.spec.target)}) as _target"),
+            *map(quoted, self.spec.inputs),
         )
-        pooled = binned.groupBy("fold", *self.columns).agg(
-            F.count("*").alias("weight"),
-            F.avg("_target").alias("mean"),
-            F.var_pop("_target").alias("variance"),
+        sums = (
+            F.expr(f"sum(if(_fold = {number}, {summand}, 0)) as {name}_{number}")
+            for number in folds
+            for name, summand in _SUMMANDS.items()
         )
-        table = measure(pooled, n_rows=F.sum("weight"), folds=F.collect_set("fold"))
-        n_rows, folds = table.figures["n_rows"] or 0, sorted(table.figures["folds"])
-        return Cells(self, table.frame, folds, table.n_rows, n_rows)
+        table = measure(
+            self.transform(labelled).groupBy(*self.columns).agg(*sums),
+            **{f"rows_{number}": F.sum(f"rows_{number}") for number in folds},
+        )
+        sizes = {number: table.figures[f"rows_{number}"] for number in folds}
+        return Cells(self, table.frame, table.n_rows, {k: n for k, n in sizes.items() if n})
 
 
 @dataclass(frozen=True)
 class Cells:
-    """``table`` has a row per ``fold`` and cell: its bins, ``weight``, ``mean`` and ``variance``.
-
-    ``n_cells`` and ``n_rows`` are counted when the rows are pooled. After folds have been left out,
-    they are upper bounds.
-    """
+    """``table`` has one row per cell; ``folds`` gives the size of each fold that has rows."""
 
     binning: Binning
     table: DataFrame
-    folds: Sequence[int]
     n_cells: int
-    n_rows: int
+    folds: Mapping[int, int]
 
     @classmethod
     def of(
-        cls, rows: DataFrame, spec: FeatureSpec, n_bins: int, fold: Column | None = None
+        cls,
+        rows: DataFrame,
+        spec: FeatureSpec,
+        n_bins: int,
+        fold: Column | None = None,
+        n_folds: int = 1,
     ) -> Cells:
         """Pool usable rows by their own bins. All folds share these, as no price goes into them."""
-        return Binning.fit(rows, spec, n_bins).pool(rows, fold)
+        return Binning.fit(rows, spec, n_bins).pool(rows, fold, n_folds)
 
-    def only(self, fold: int) -> Cells:
-        return self._of_folds([fold])
+    @property
+    def n_rows(self) -> int:
+        return sum(self.folds.values())
 
-    def without(self, fold: int) -> Cells:
-        return self._of_folds([other for other in self.folds if other != fold])
+    def holding_out(self, *held_out: int) -> DataFrame:
+        """One copy of the cells for each given fold, numbered from 0 in ``trial``.
 
-    def _of_folds(self, folds: list[int]) -> Cells:
-        return replace(self, table=self.table.where(F.col("fold").isin(folds)), folds=folds)
-
-
-def row_mean(formula: str) -> Column:
-    """The aggregate mean of a SQL expression over cells, in which each counts as its rows do."""
-    return F.expr(f"sum(weight * ({formula})) / sum(weight)")
+        Beside the bins, ``test_rows``, ``test_total`` and ``test_squares`` count and sum up the
+        prices in that fold, and the three ``train_`` columns those in all others.
+        """
+        sums = (
+            " + ".join(f"if(held_out {side} {fold}, {name}_{fold}, 0)" for fold in self.folds)
+            + f" as {part}_{name}"
+            for part, side in (("train", "<>"), ("test", "="))
+            for name in _SUMMANDS
+        )
+        copies = self.table.select("*", F.posexplode(F.lit([*held_out])).alias("trial", "held_out"))
+        return copies.selectExpr("trial", *self.binning.columns, *sums)

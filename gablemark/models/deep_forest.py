@@ -75,23 +75,16 @@ def fold_errors(
 
 def _points_per_fold(cells: Cells) -> DataFrame:
     """Every cell once per fold, with its prices outside and inside that fold, at the tree's root."""
-
-    def summed(formula: str, held_out: bool) -> Column:
-        return F.expr(f"sum(if((source = fold) = {held_out}, {formula}, 0))")
-
-    return (
-        cells.table.withColumnRenamed("fold", "source")
-        .withColumn("fold", F.explode(F.lit(list(cells.folds))))
-        .groupBy("fold", F.array(*cells.binning.columns).cast("array<smallint>").alias("bins"))
-        .agg(
-            summed("weight", held_out=False).alias("n_train"),
-            summed("weight * mean", held_out=False).alias("train_total"),
-            summed("weight", held_out=True).alias("n_test"),
-            summed("mean", held_out=True).alias("test_mean"),
-            summed("variance", held_out=True).alias("test_variance"),
-            F.lit("").alias("branch"),
-            F.array().cast("array<double>").alias("trunk_means"),
-        )
+    return cells.holding_out(*cells.folds).selectExpr(
+        "trial + 1 as fold",
+        f"array({', '.join(cells.binning.columns)}) as bins",
+        "train_rows as n_train",
+        "train_total",
+        "test_rows as n_test",
+        "try_divide(test_total, test_rows) as test_mean",
+        "greatest(try_divide(test_squares, test_rows) - pow(test_mean, 2), 0) as test_variance",
+        "'' as branch",
+        "cast(array() as array<double>) as trunk_means",
     )
 
 

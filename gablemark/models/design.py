@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sized
 from dataclasses import dataclass
 
-from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.logic import names_where
 from gablemark.functions.numeric import finite_sql, is_finite, is_finite_sql
 from gablemark.functions.sql import is_one_of, literal, quoted, with_formulas
-from gablemark.operators.features import FORMULAS, SOURCE_COLUMNS, add_features, feature_stage
+from gablemark.operators.features import SOURCE_COLUMNS, add_features
 from gablemark.settings import HOME_FEATURES, FeatureSpec
 
 
@@ -41,11 +40,6 @@ def _require_columns(rows: DataFrame, names: list[str]) -> None:
         raise ValueError(f"The input lacks required columns: {', '.join(absent)}")
 
 
-def derivation_stage(spec: FeatureSpec) -> SQLTransformer:
-    """The first stage of every saved pipeline, which lets plain Spark ML apply it to raw rows."""
-    return feature_stage(name for name in spec.derived if name in FORMULAS)
-
-
 def _conditions(spec: FeatureSpec) -> dict[str, str]:
     """What a scorable row fulfils, under the name that its failure is reported by."""
     conditions = {f"missing:{name}": is_finite_sql(name) for name in spec.numeric}
@@ -65,7 +59,7 @@ def scorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFra
 
 def unscorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
     """The rows that a model cannot price, as they came, with their ``reasons``."""
-    failed = {reason: F.expr(f"({met}) is not true") for reason, met in _conditions(spec).items()}
+    failed = {reason: f"({met}) is not true" for reason, met in _conditions(spec).items()}
     rejected = with_model_inputs(rows, spec).where(~is_scorable(spec).eqNullSafe(True))
     given = (quoted(name) for name in rows.columns if name != "reasons")
     return rejected.select(*given, names_where(failed).alias("reasons"))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import formula_stage, literal, quoted
-from gablemark.models.design import NotEnoughRows, derivation_stage, term_formulas
+from gablemark.functions.sql import literal, quoted, with_formulas
+from gablemark.models.design import NotEnoughRows, term_formulas
 from gablemark.models.moments import Moments, moments_by_part, total
 from gablemark.settings import HOME_FEATURES, FeatureSpec
 
@@ -24,8 +24,8 @@ _REDUNDANT = 1e-11
 class LinearFit:
     """A solved linear model. Coefficients apply to ``(value - center) / scale``."""
 
+    spec: FeatureSpec
     terms: Sequence[str]
-    target: str
     intercept: float
     coefficients: np.ndarray
     centers: np.ndarray
@@ -36,11 +36,11 @@ class LinearFit:
         """A model whose weights apply to the unscaled terms."""
         size = len(spec.terms)
         weights = np.array(weights, dtype=float)
-        return cls(spec.terms, spec.target, intercept, weights, np.zeros(size), np.ones(size))
+        return cls(spec, spec.terms, intercept, weights, np.zeros(size), np.ones(size))
 
     def mse(self, moments: Moments) -> float:
         """The mean squared error on the rows that the moments describe."""
-        moments = moments.select([*self.terms, self.target])
+        moments = moments.select([*self.terms, self.spec.target])
         weights = self.coefficients / self.scales
         bias = moments.mean[-1] - self.intercept - (moments.mean[:-1] - self.centers) @ weights
         residual = np.append(-weights, 1.0)
@@ -51,16 +51,25 @@ class LinearFit:
         figures = self.coefficients.tolist(), self.centers.tolist(), self.scales.tolist()
         return [*zip(self.terms, *figures, strict=True), ("intercept", self.intercept, 0.0, 1.0)]
 
-    def pipeline(self, spec: FeatureSpec = HOME_FEATURES) -> PipelineModel:
-        """The fit as a Spark ML model. It is one formula, so scoring stays in generated code."""
-        values, summands = term_formulas(spec), [literal(self.intercept)]
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the prediction. It is one formula, so scoring stays in generated code."""
+        values, summands = term_formulas(self.spec), [literal(self.intercept)]
         for term, coefficient, center, scale in self.table()[:-1]:
-            value = values[term]
-            if (center, scale) != (0, 1):
-                value = f"({value} - {literal(center)})"
+            value = f"({values[term]} - {literal(center)})" if center else values[term]
             summands.append(f"{value} * {literal(coefficient / scale)}")
-        regressor = formula_stage({"prediction": " + ".join(summands)})
-        return PipelineModel([derivation_stage(spec), regressor])
+        return with_formulas(rows, {output: " + ".join(summands)})
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Return the whole fit as plain values for ``load``; it needs no files of its own."""
+        return {"coefficient_center_scale": {term: figures for term, *figures in self.table()}}
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, spec: FeatureSpec, plain: Mapping[str, Any]
+    ) -> LinearFit:
+        table = dict(plain["coefficient_center_scale"])
+        intercept, _, _ = table.pop("intercept")
+        return cls(spec, list(table), intercept, *np.array(list(table.values())).T)
 
 
 def fold_moments(
@@ -74,9 +83,11 @@ def fold_moments(
     return dict(sorted(moments_by_part(rows, columns, fold).items()))
 
 
-def row_moments(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> Moments | None:
-    """The moments of all usable rows, if there are any."""
-    return fold_moments(rows, F.lit(1), spec).get(1)
+def row_moments(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> Moments:
+    """The moments of all usable rows. Raises ``NotEnoughRows`` if there are none."""
+    if found := fold_moments(rows, F.lit(1), spec):
+        return found[1]
+    raise NotEnoughRows("There are no usable rows to fit a linear model on")
 
 
 def solve(
@@ -107,15 +118,12 @@ def solve(
     pulls = directions.T @ (moments.scatter[:-1, -1] * factors)
     coefficients = directions @ (pulls / (strengths + alpha))
     intercept = moments.mean[-1] - (means - centers) / scales @ coefficients
-    return LinearFit(terms, spec.target, float(intercept), coefficients, centers, scales)
+    return LinearFit(spec, terms, float(intercept), coefficients, centers, scales)
 
 
 def fit_linear(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES, alpha: float = 0.0) -> LinearFit:
     """Fit least squares, or ridge if ``alpha`` is positive, on usable rows."""
-    moments = row_moments(rows, spec)
-    if moments is None:
-        raise NotEnoughRows("There are no usable rows to fit a linear model on")
-    return solve(moments, spec, alpha)
+    return solve(row_moments(rows, spec), spec, alpha)
 
 
 def held_out_errors(

@@ -1,0 +1,164 @@
+"""Random forests and boosted trees by Spark ML, grown on any number of cells."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from gablemark.functions.sql import literal
+from gablemark.models.cells import Binning, Cells
+from gablemark.models.trials import Grown, Trial
+from gablemark.session import concurrently
+from gablemark.settings import Boosting, Forest, Training
+from gablemark.sources import storage
+from gablemark.sources.workspace import checkpointed
+
+_FEATURES = "_features"
+_FOLDERS = {RandomForestRegressionModel: "forest", GBTRegressionModel: "boosted"}
+
+# Every task sends the statistics of all open nodes on each pass, so tasks grow with the root of
+# the cells: one for up to this many. A forest's pass serves all its trees, and so does far more.
+_CELLS_OF_ONE_TASK = {Boosting: 10_000, Forest: 1_600}
+
+# Where trees sample their input, no drawn point stands for more than one in this many rows.
+_FEWEST_LOTS = 2048
+
+
+@dataclass(frozen=True)
+class MlEnsemble:
+    """A Spark ML model over a vector of bins."""
+
+    model: RandomForestRegressionModel | GBTRegressionModel
+
+    def predict(self, binned: DataFrame, binning: Binning, output: str) -> DataFrame:
+        predicted = self.model.transform(_with_vector(binned, binning)).drop(_FEATURES)
+        return predicted.withColumnRenamed(self.model.getPredictionCol(), output)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.model.write().session(spark).save(f"{folder}/{_FOLDERS[type(self.model)]}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MlEnsemble:
+        present = storage.children(spark, folder)
+        kind = next(kind for kind, name in _FOLDERS.items() if name in present)
+        return cls(kind.load(f"{folder}/{_FOLDERS[kind]}"))
+
+
+def grow_with_spark_ml(cells: Cells, trials: Sequence[Trial], training: Training) -> list[Grown]:
+    """Fit all trials. The same rows give the same trees, however they were partitioned."""
+    at_once = min(len(trials), training.parallel_fits)
+    fits = []
+    for trial in trials:
+        load = cells.n_cells / _CELLS_OF_ONE_TASK[type(trial.settings)] / at_once
+        fits.append(partial(_grow, cells, trial, math.ceil(math.sqrt(load)), training.seed))
+    return concurrently(cells.table.sparkSession, fits, at_once)
+
+
+def _grow(cells: Cells, trial: Trial, n_tasks: int, seed: int) -> Grown:
+    binning, settings = cells.binning, trial.settings
+    flags = binning.columns[len(binning.spec.numeric) :]
+    # Neighbours in this order reach the same nodes, which halves a forest's time.
+    ordered = (
+        cells.holding_out(trial.held_out)
+        .repartition(n_tasks, *binning.columns)
+        .sortWithinPartitions(*flags, *binning.columns)
+    )
+    table = checkpointed(_with_vector(ordered, binning))
+    train, test = _points(table, "train"), _points(table, "test")
+
+    samples = isinstance(settings, Forest) or settings.subsample < 1
+    lots = _in_lots(train, math.ceil(cells.n_rows / _FEWEST_LOTS)) if samples else train
+    model = _estimator(settings, binning.n_bins, seed).fit(lots)
+    if isinstance(settings, Forest):
+        train_mse, test_mse = _mean_squared_errors(model.transform(table), "_price", "_price")
+        return Grown(MlEnsemble(model), [train_mse], [test_mse], model.featureImportances.toArray())
+
+    # Spark measures how far the cells' means are missed; the scatter within cells comes on top.
+    means = (f"try_divide({part}_total, {part}_rows)" for part in ("train", "test"))
+    train_errors, test_errors = (
+        [] if scatter is None else _errors_by_tree(model, points, scatter)
+        for points, scatter in zip((train, test), _mean_squared_errors(table, *means), strict=True)
+    )
+    return Grown(MlEnsemble(model), train_errors, test_errors, _gains(model, table, train_errors))
+
+
+def _with_vector(binned: DataFrame, binning: Binning) -> DataFrame:
+    return VectorAssembler(inputCols=binning.columns, outputCol=_FEATURES).transform(binned)
+
+
+def _points(table: DataFrame, part: str) -> DataFrame:
+    """The cells that have rows in one part, with the number and the mean price of those rows."""
+    return table.where(f"{part}_rows > 0").selectExpr(
+        _FEATURES, f"{part}_rows as weight", f"{part}_total / {part}_rows as mean"
+    )
+
+
+def _in_lots(points: DataFrame, lot_rows: int) -> DataFrame:
+    """Split heavy points, so that a sample never takes or leaves a popular floor plan whole."""
+    n_lots = F.ceil(F.col("weight") / lot_rows).cast("int")
+    return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / n_lots, n_lots)))
+
+
+def _mean_squared_errors(table: DataFrame, train_price: str, test_price: str) -> Row:
+    """The error of each part's rows at a price given in SQL; null for a part without rows."""
+    errors = (
+        f"try_divide(sum(greatest({part}_squares - {price} * (2 * {part}_total - {price} * "
+        f"{part}_rows), 0)), sum({part}_rows))"
+        for part, price in (("train", train_price), ("test", test_price))
+    )
+    return table.selectExpr(*errors).first()
+
+
+def _errors_by_tree(model: GBTRegressionModel, points: DataFrame, scatter: float) -> list[float]:
+    return [scatter + error for error in model.evaluateEachIteration(points, "squared")]
+
+
+def _gains(model: GBTRegressionModel, table: DataFrame, errors: list[float]) -> np.ndarray:
+    # The model's own importances ignore that only its first tree is applied in full. Here each
+    # tree counts by the error that it really removes.
+    mean = literal(table.selectExpr("sum(train_total) / sum(train_rows)").first()[0])
+    start, _ = _mean_squared_errors(table, mean, mean)
+    shares = np.array([tree.featureImportances.toArray() for tree in model.trees])
+    return (-np.diff([start, *errors])).clip(0) @ shares
+
+
+def _estimator(
+    settings: Forest | Boosting, n_bins: int, seed: int
+) -> RandomForestRegressor | GBTRegressor:
+    shared = {
+        "featuresCol": _FEATURES,
+        "labelCol": "mean",
+        "weightCol": "weight",
+        "predictionCol": "_price",
+        "maxDepth": settings.max_depth,
+        "maxBins": n_bins,
+        "seed": seed,
+    }
+    if isinstance(settings, Forest):
+        return RandomForestRegressor(
+            numTrees=settings.n_trees,
+            featureSubsetStrategy="all",
+            minInstancesPerNode=settings.min_leaf_cells,
+            maxMemoryInMB=64,
+            **shared,
+        )
+    # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
+    return GBTRegressor(
+        maxIter=settings.n_trees,
+        stepSize=settings.learning_rate / 2,
+        subsamplingRate=settings.subsample,
+        **shared,
+    )

@@ -7,17 +7,21 @@ date from new rows alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import batched
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import literal
+from gablemark.operators.centering import centered
+
+# Spark generates fast code only for aggregates of up to a hundred fields.
+_SUMS_PER_GROUP = 90
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,31 +63,40 @@ def total(parts: Iterable[Moments]) -> Moments:
     return reduce(Moments.__add__, parts)
 
 
-def moments_by_part(rows: DataFrame, formulas: Mapping[str, str], part: Column) -> dict[Any, Moments]:
+def moments_by_part(
+    rows: DataFrame, formulas: Mapping[str, str], part: Column
+) -> dict[Any, Moments]:
     """The moments of complete ``name: SQL expression`` columns for each of a few parts."""
-    names = list(formulas)
-    values = rows.select(part.alias("part"), *map(F.expr, formulas.values()))
-    slots = [f"x{index}" for index in range(len(names))]
-    values = values.toDF("part", *slots)
-
-    # Summing distances from one real row avoids the cancellation that large means would cause.
-    origin = values.select(*slots).first()
-    if origin is None:
-        return {}
-    origin = np.array(origin, dtype=float)
-    # One group per row of the matrix keeps the generated code small enough to be compiled.
-    products = (
-        values.selectExpr("part", *(f"{x} - {literal(origin[i])} as {x}" for i, x in enumerate(slots)))
-        .selectExpr("*", f"posexplode(array({', '.join(slots)})) as (place, x)")
-        .groupBy("part", "place")
-        .agg(F.count("*"), F.sum("x"), *(F.expr(f"sum(x * {slot})") for slot in slots))
-    )
+    names, size = list(formulas), len(formulas)
+    slots = [f"x{index}" for index in range(size)]
+    values = rows.select(part, *map(F.expr, formulas.values())).toDF("part", *slots)
+    values, origin = centered(values, slots)
+    upper = np.triu_indices(size)
+    products = (f"x{row} * x{column}" for row, column in zip(*upper, strict=True))
 
     found = {}
-    for key, matrix_rows in groupby(sorted(products.collect()), key=lambda row: row.part):
-        _, _, counts, sums, *square = zip(*matrix_rows, strict=True)
-        n_rows = counts[0]
-        offset = np.array(sums) / n_rows
-        scatter = np.array(square) - n_rows * np.outer(offset, offset)
+    for key, (n_rows, sums) in _sums_by_part(values, [*slots, *products]).items():
+        offset, squares = sums[:size] / n_rows, np.empty((size, size))
+        squares[upper] = squares.T[upper] = sums[size:]
+        scatter = squares - n_rows * np.outer(offset, offset)
         found[key] = Moments(names, n_rows, origin + offset, scatter)
     return found
+
+
+def _sums_by_part(values: DataFrame, summands: Sequence[str]) -> dict[Any, tuple[int, np.ndarray]]:
+    """Each part's row count and sums. Very many sums are dealt out among a few groups per part."""
+    n_hands = math.ceil(len(summands) / _SUMS_PER_GROUP)
+    sums = (
+        f"sum(case hand {' '.join(f'when {hand} then {it}' for hand, it in enumerate(deal))} end)"
+        for deal in batched(summands, n_hands)
+    )
+    dealt = (
+        values.selectExpr("*", f"explode(sequence(0, {n_hands - 1})) as hand")
+        .groupBy("part", "hand")
+        .agg(F.count("*"), F.expr(f"array({', '.join(sums)}) as sums"))
+    )
+    found = {}
+    for key, hand, n_rows, figures in dealt.collect():
+        _, totals = found.setdefault(key, (n_rows, np.empty(len(summands))))
+        totals[hand::n_hands] = figures[: len(totals[hand::n_hands])]
+    return found

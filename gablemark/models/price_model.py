@@ -5,18 +5,15 @@ from __future__ import annotations
 import json
 import logging
 import re
-from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.logic import computed_once
-from gablemark.models.cells import Cells
 from gablemark.models.design import is_scorable, with_model_inputs
-from gablemark.models.linear import fit_linear
+from gablemark.models.linear import LinearFit, fit_linear
 from gablemark.models.trees import TreeFit, fit_trees
 from gablemark.session import small_table
 from gablemark.settings import DEFAULTS, FeatureSpec, Linear, Settings
@@ -26,48 +23,46 @@ from gablemark.sources.workspace import STAMP_FORMAT
 log = logging.getLogger(__name__)
 
 _SAVED_NAME = re.compile(r"(?P<name>[^_].*)_(?P<stamp>\d{8}_\d{6})")
+_FITS = {kind.__name__: kind for kind in (LinearFit, TreeFit)}
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """``pipeline`` holds only Spark's own stages, the first of which derives the features.
+    """Feature derivation, encoding and a regressor as one unit that prices raw rows.
 
     ``held_out`` has the keys of the rows that were kept from the model for testing.
     """
 
     name: str
-    spec: FeatureSpec
-    pipeline: PipelineModel
-    importances: Mapping[str, float] | None = None
+    regressor: LinearFit | TreeFit
     held_out: DataFrame | None = None
 
     @classmethod
     def fit(cls, name: str, rows: DataFrame, settings: Settings = DEFAULTS) -> PriceModel:
         """Fit the candidate of that name on usable rows."""
-        spec, training = settings.features, settings.training
-        regressor = training.candidates[name]
-        if isinstance(regressor, Linear):
-            return cls(name, spec, fit_linear(rows, spec, regressor.alpha).pipeline(spec))
-        cells = Cells.of(rows, spec, regressor.bins)
-        return cls.of_trees(name, fit_trees(cells, regressor, training.seed))
+        spec, candidate = settings.features, settings.training.candidates[name]
+        if isinstance(candidate, Linear):
+            return cls(name, fit_linear(rows, spec, candidate.alpha))
+        return cls(name, fit_trees(rows, spec, candidate, settings.training))
 
-    @classmethod
-    def of_trees(cls, name: str, fit: TreeFit) -> PriceModel:
-        return cls(name, fit.cells.binning.spec, fit.pipeline(), fit.importances())
+    @property
+    def spec(self) -> FeatureSpec:
+        return self.regressor.spec
+
+    @property
+    def importances(self) -> dict[str, float]:
+        """Each term's share of the squared error that the splits remove; none without trees."""
+        return dict(self.regressor.importances) if isinstance(self.regressor, TreeFit) else {}
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """All rows with their features and a prediction, which is null for unscorable ones."""
-        rows = with_model_inputs(rows, self.spec).drop(output)
-        inputs = rows.select(F.struct("*").alias("_row"), *self.spec.inputs)
-        prediction = F.when(is_scorable(self.spec), F.col("prediction"))
-        predicted = PipelineModel(self.pipeline.stages[1:]).transform(inputs)
-        return predicted.select("_row.*", prediction.alias(output)).withColumn(
-            output, computed_once(F.col(output))
-        )
+        predicted = self.regressor.predict(with_model_inputs(rows, self.spec).drop(output), output)
+        if_scorable = F.when(is_scorable(self.spec), F.col(output))
+        return predicted.withColumn(output, computed_once(if_scorable))
 
     def importance_table(self, spark: SparkSession) -> DataFrame:
         """The terms by descending importance; no rows for a linear model."""
-        ranked = sorted((self.importances or {}).items(), key=lambda item: (-item[1], item[0]))
+        ranked = sorted(self.importances.items(), key=lambda item: (-item[1], item[0]))
         rows = [(*item, rank) for rank, item in enumerate(ranked, 1)]
         return small_table(spark, rows, "feature string, importance double, rank_no int")
 
@@ -81,9 +76,13 @@ class PriceModel:
             newest = datetime.strptime(stamp, STAMP_FORMAT).replace(tzinfo=UTC)
             moment = max(moment, newest + timedelta(seconds=1))
         path = f"{model_dir}/{_folder_name(self.name)}_{moment:{STAMP_FORMAT}}"
-        card = {"name": self.name, "features": asdict(self.spec), "importances": self.importances}
         with storage.committed_folder(spark, path) as draft:
-            self.pipeline.write().save(f"{draft}/pipeline")
+            card = {
+                "name": self.name,
+                "features": asdict(self.spec),
+                "kind": type(self.regressor).__name__,
+                "fit": self.regressor.save(spark, draft),
+            }
             storage.write_text(spark, f"{draft}/card.json", json.dumps(card, indent=2))
             if self.held_out is not None:
                 self.held_out.write.parquet(f"{draft}/held_out")
@@ -99,10 +98,10 @@ class PriceModel:
                 raise FileNotFoundError(f"Model not found: {path}")
             path = f"{path}/{saved[-1][1]}"
         card = json.loads(storage.read_text(spark, f"{path}/card.json"))
+        fit = _FITS[card["kind"]].load(spark, path, FeatureSpec(**card["features"]), card["fit"])
         keys = f"{path}/held_out"
         held_out = spark.read.parquet(keys) if storage.exists(spark, keys) else None
-        spec, pipeline = FeatureSpec(**card["features"]), PipelineModel.load(f"{path}/pipeline")
-        return cls(card["name"], spec, pipeline, card["importances"], held_out)
+        return cls(card["name"], fit, held_out)
 
 
 def _folder_name(model_name: str) -> str:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.json_objects import number_fields, object_fields
-from gablemark.functions.logic import names_where
+from gablemark.functions.logic import computed_once, names_where_sql
+from gablemark.functions.numeric import is_finite
+from gablemark.functions.sql import quoted
 from gablemark.models.design import scorable_rows, unscorable_rows
 from gablemark.models.price_model import PriceModel
 from gablemark.models.selection import prediction_errors
@@ -52,30 +54,36 @@ def answer_requests(model: PriceModel, requests: DataFrame, key: str, payload: s
     wrong kind or that the home cannot be scored. Everything else is ``ok``.
     """
     spec, text = model.spec, F.col(payload)
-    parsed = requests.select(
-        key,
-        object_fields(text, spec.required).alias("_given"),
-        number_fields(text, spec.base).alias("_numbers"),
-    )
-    given = F.col("_given")
-    absent = {name: given.isNotNull() & given[name].isNull() for name in spec.required}
-    homes = parsed.select(
-        key,
-        given.isNull().alias("_malformed"),
-        names_where(absent).alias("missing_fields"),
-        "_numbers.*",
-        *(given[name].alias(name) for name in spec.categories),
-    )
-    status = (
-        F.when(F.col("_malformed"), "malformed")
-        .when(F.size("missing_fields") > 0, "missing")
-        .when(F.isnull("predicted"), "invalid")
-        .otherwise("ok")
-    )
-    price = F.when(~F.col("_malformed"), F.col("predicted"))
-    return model.predict(homes).select(
-        key, status.alias("status"), "missing_fields", price.alias("predicted_price")
+    absent = {
+        name: f"_given is not null and _given.{quoted(name)} is null" for name in spec.required
+    }
+    homes = (
+        requests.withColumn("_given", computed_once(object_fields(text, spec.required)))
+        .withColumn("_numbers", computed_once(number_fields(text, spec.base)))
+        .selectExpr(
+            quoted(key),
+            "_given is null as _malformed",
+            f"{names_where_sql(absent)} as missing_fields",
+            "_numbers.*",
+            *(f"_given.{quoted(name)}" for name in spec.categories),
+        )
     )
+    status = """case
+        when _malformed then 'malformed'
+        when size(missing_fields) > 0 then 'missing'
+        when predicted is null then 'invalid'
+        else 'ok' end as status"""
+    price = "if(_malformed, null, predicted) as predicted_price"
+    return model.predict(homes).selectExpr(quoted(key), status, "missing_fields", price)
+
+
+def with_price_verdict(ranged: DataFrame) -> DataFrame:
+    """Add ``verdict``: whether a finite ``price`` is ``low``, ``fair`` or ``high`` for its range."""
+    verdict = """case
+        when price < price_low then 'low'
+        when price <= price_high then 'fair'
+        when price > price_high then 'high' end"""
+    return ranged.withColumn("verdict", F.when(is_finite("price"), F.expr(verdict)))
 
 
 def with_price_range(

@@ -6,21 +6,21 @@ import math
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gablemark.models.cells import Cells
+from gablemark.models.cells import NO_FOLD, Cells
 from gablemark.models.design import require_folds, usable_rows
 from gablemark.models.linear import fold_moments, held_out_errors, solve
 from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
-from gablemark.models.trees import fit_trees
+from gablemark.models.trees import TreeFit, grow
+from gablemark.models.trials import Trial
 from gablemark.operators.errors import accuracy, with_errors
 from gablemark.operators.splits import TEST, TRAIN, shuffled_folds, stratified_split
-from gablemark.session import concurrently
 from gablemark.settings import DEFAULTS, Linear, Settings
 from gablemark.sources.files import spread
 
@@ -45,7 +45,7 @@ class Metrics(NamedTuple):
     is_best: bool
 
 
-class _Trial(NamedTuple):
+class _Contender(NamedTuple):
     model: PriceModel
     fold_errors: Sequence[float]
     train_mse: float
@@ -114,57 +114,51 @@ def compare_models(
     spec, training, train = settings.features, settings.training, holdout.train
     fold = shuffled_folds(train, training.key, training.folds, training.seed)
     moments = cache(lambda: fold_moments(train, fold, spec))
-    cells = cache(lambda n_bins: Cells.of(train, spec, n_bins, fold))
-    trials = [
+    cells = cache(lambda n_bins: Cells.of(train, spec, n_bins, fold, training.folds))
+    contenders = [
         _try_linear(name, moments(), settings)
         if isinstance(regressor, Linear)
         else _try_trees(name, cells(regressor.bins), settings)
         for name, regressor in training.candidates.items()
     ]
 
-    best = min(trials, key=lambda trial: cv_rmse(trial.fold_errors))
-    on_test = _accuracies([trial.model for trial in trials], holdout.test, spec.target)
+    best = min(contenders, key=lambda contender: cv_rmse(contender.fold_errors))
+    on_test = _accuracies([contender.model for contender in contenders], holdout.test, spec.target)
     metrics = [
         Metrics(
-            model=trial.model.name,
-            cv_rmse_mean=cv_rmse(trial.fold_errors),
-            cv_rmse_std=cv_spread(trial.fold_errors),
-            train_rmse=math.sqrt(trial.train_mse),
+            model=contender.model.name,
+            cv_rmse_mean=cv_rmse(contender.fold_errors),
+            cv_rmse_std=cv_spread(contender.fold_errors),
+            train_rmse=math.sqrt(contender.train_mse),
             test_rmse=tested.rmse,
             test_mae=tested.mae,
             test_r2=tested.r2,
-            n_train=trial.n_train,
+            n_train=contender.n_train,
             n_test=tested.n_rows,
-            is_best=trial is best,
+            is_best=contender is best,
         )
-        for trial, tested in zip(trials, on_test, strict=True)
+        for contender, tested in zip(contenders, on_test, strict=True)
     ]
     return holdout.recorded_in(best.model), metrics
 
 
-def _try_linear(name: str, folds: Mapping[int, Moments], settings: Settings) -> _Trial:
+def _try_linear(name: str, folds: Mapping[int, Moments], settings: Settings) -> _Contender:
     require_folds(folds, settings.training.folds)
     spec, alpha = settings.features, settings.training.candidates[name].alpha
     whole = total(folds.values())
     fit = solve(whole, spec, alpha)
-    model = PriceModel(name, spec, fit.pipeline(spec))
-    return _Trial(model, held_out_errors(folds, spec, alpha), fit.mse(whole), whole.n_rows)
+    errors = held_out_errors(folds, spec, alpha)
+    return _Contender(PriceModel(name, fit), errors, fit.mse(whole), whole.n_rows)
 
 
-def _try_trees(name: str, cells: Cells, settings: Settings) -> _Trial:
+def _try_trees(name: str, cells: Cells, settings: Settings) -> _Contender:
     training = settings.training
     require_folds(cells.folds, training.folds)
-    grow = partial(fit_trees, settings=training.candidates[name], seed=training.seed)
-
-    def fold_error(fold: int) -> float:
-        return grow(cells.without(fold)).mse(cells.only(fold))
-
-    fit, *errors = concurrently(
-        cells.table.sparkSession,
-        [partial(grow, cells), *(partial(fold_error, fold) for fold in cells.folds)],
-        training.parallel_fits,
-    )
-    return _Trial(PriceModel.of_trees(name, fit), errors, fit.mse(cells), cells.n_rows)
+    trials = [Trial(training.candidates[name], fold) for fold in (NO_FOLD, *cells.folds)]
+    whole, *folds = grow(cells, trials, training)
+    model = PriceModel(name, TreeFit.of(cells.binning, whole))
+    errors = [grown.test_errors[-1] for grown in folds]
+    return _Contender(model, errors, whole.train_errors[-1], cells.n_rows)
 
 
 def _accuracies(models: Sequence[PriceModel], rows: DataFrame, target: str) -> list[Row]:

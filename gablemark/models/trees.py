@@ -1,130 +1,74 @@
-"""Random forests and boosted trees with Spark ML, grown on pooled cells."""
+"""Random forests and boosted trees, grown on pooled cells."""
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.functions.sql import literal
-from gablemark.models.cells import Binning, Cells, row_mean
-from gablemark.models.design import derivation_stage
-from gablemark.settings import SEED, Boosting, Forest
-from gablemark.sources.workspace import checkpointed
+from gablemark.models import boosting
+from gablemark.models.cells import Binning, Cells
+from gablemark.models.ml_ensembles import MlEnsemble, grow_with_spark_ml
+from gablemark.models.trials import Ensemble, Grown, Trial
+from gablemark.settings import Boosting, FeatureSpec, Forest, Training
 
-FEATURES = "_features"
+_ENSEMBLES = {kind.__name__: kind for kind in (boosting.BoostedTrees, MlEnsemble)}
 
-# Every task adds a fixed cost to each pass, so tasks grow with the root of the cells: one for up to
-# this many. A forest's pass serves all its trees, and so does far more for each cell.
-_CELLS_OF_ONE_TASK = {Boosting: 25_000, Forest: 2_000}
 
-# Where trees sample their input, no drawn point stands for more than one in this many rows.
-_FEWEST_LOTS = 2048
+def grow(cells: Cells, trials: Sequence[Trial], training: Training) -> list[Grown]:
+    """Grow an ensemble for each trial: with Spark ML, unless it is boosting on few enough cells."""
+    all_shallow_boosting = all(
+        isinstance(settings, Boosting) and settings.max_depth <= boosting.MAX_DEPTH
+        for settings, _ in trials
+    )
+    if all_shallow_boosting and cells.n_cells <= training.max_task_cells:
+        return boosting.boost(cells, trials, training.seed)
+    return grow_with_spark_ml(cells, trials, training)
 
 
 @dataclass(frozen=True)
 class TreeFit:
-    """A grown ensemble with the cells that it has learned from."""
-
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
-    cells: Cells
-
-    def pipeline(self) -> PipelineModel:
-        """The fit as a Spark ML model that takes raw rows."""
-        binning = self.cells.binning
-        preparation = [derivation_stage(binning.spec), *binning.stages, _assembler(binning)]
-        return PipelineModel([*preparation, self.ensemble])
-
-    def mse(self, cells: Cells) -> float:
-        """The mean squared error on the rows behind cells of the same binning."""
-        predicted = self.ensemble.transform(_assembler(cells.binning).transform(cells.table))
-        return predicted.agg(row_mean("variance + pow(mean - prediction, 2)")).first()[0]
-
-    def errors_by_tree_count(self, cells: Cells) -> list[float]:
-        """The ``mse`` of a boosted model after its first, second, ... tree."""
-        points = _assembler(cells.binning).transform(cells.table)
-        within_cells = cells.table.agg(row_mean("variance")).first()[0]
-        of_means = self.ensemble.evaluateEachIteration(points, "squared")
-        return [within_cells + error for error in of_means]
-
-    def importances(self) -> dict[str, float]:
-        """Each term's share of the squared error that the splits remove; all 0 without splits."""
-        if isinstance(self.ensemble, RandomForestRegressionModel):
-            removed = self.ensemble.featureImportances.toArray()
-        else:
-            # The ensemble's own figure ignores that only its first tree is applied in full. Here
-            # each tree counts by the error that it really removes.
-            table = self.cells.table
-            center = literal(table.agg(row_mean("mean")).first()[0])
-            start = table.agg(row_mean(f"variance + pow(mean - {center}, 2)")).first()[0]
-            gains = -np.diff([start, *self.errors_by_tree_count(self.cells)])
-            shares = np.array([tree.featureImportances.toArray() for tree in self.ensemble.trees])
-            removed = gains.clip(0) @ shares
-        terms = self.cells.binning.spec.terms
-        return dict(zip(terms, (removed / (removed.sum() or 1.0)).tolist(), strict=True))
-
-
-def fit_trees(cells: Cells, settings: Forest | Boosting, seed: int = SEED) -> TreeFit:
-    """Grow an ensemble. The same rows give the same trees, however they were partitioned."""
-    binning = cells.binning
-    n_tasks = math.ceil(math.sqrt(cells.n_cells / _CELLS_OF_ONE_TASK[type(settings)]))
-    points = (
-        cells.table.repartition(n_tasks, *binning.columns)
-        .groupBy(*binning.columns)
-        .agg(row_mean("mean").alias("mean"), F.sum("weight").alias("weight"))
-        # Neighbours in this order reach the same nodes, which halves a forest's time.
-        .sortWithinPartitions(*binning.columns[len(binning.spec.numeric) :], *binning.columns)
-    )
-    if isinstance(settings, Forest) or settings.subsample < 1:
-        points = _in_lots(points, math.ceil(cells.n_rows / _FEWEST_LOTS))
-    design = checkpointed(_assembler(binning).transform(points).select(FEATURES, "mean", "weight"))
-    return TreeFit(_estimator(settings, binning.n_bins, seed).fit(design), cells)
-
-
-def _in_lots(points: DataFrame, lot_rows: int) -> DataFrame:
-    """Split heavy points, so that a sample never takes or leaves a popular floor plan whole."""
-    n_lots = F.ceil(F.col("weight") / lot_rows).cast("int")
-    return points.withColumn("weight", F.explode(F.array_repeat(F.col("weight") / n_lots, n_lots)))
-
-
-def _assembler(binning: Binning) -> VectorAssembler:
-    return VectorAssembler(inputCols=binning.columns, outputCol=FEATURES, handleInvalid="keep")
-
-
-def _estimator(
-    settings: Forest | Boosting, n_bins: int, seed: int
-) -> RandomForestRegressor | GBTRegressor:
-    shared = {
-        "featuresCol": FEATURES,
-        "labelCol": "mean",
-        "weightCol": "weight",
-        "maxDepth": settings.max_depth,
-        "maxBins": n_bins,
-        "seed": seed,
-    }
-    if isinstance(settings, Forest):
-        return RandomForestRegressor(
-            numTrees=settings.n_trees,
-            featureSubsetStrategy="all",
-            minInstancesPerNode=settings.min_leaf_cells,
-            maxMemoryInMB=64,
-            **shared,
-        )
-    # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
-    return GBTRegressor(
-        maxIter=settings.n_trees,
-        stepSize=settings.learning_rate / 2,
-        subsamplingRate=settings.subsample,
-        **shared,
-    )
+    """An ensemble with the bins that it sees. ``importances`` are all 0 if nothing was split."""
+
+    binning: Binning
+    ensemble: Ensemble
+    importances: Mapping[str, float]
+
+    @classmethod
+    def of(cls, binning: Binning, grown: Grown) -> TreeFit:
+        shares = (grown.gains / (grown.gains.sum() or 1.0)).tolist()
+        return cls(binning, grown.ensemble, dict(zip(binning.spec.terms, shares, strict=True)))
+
+    @property
+    def spec(self) -> FeatureSpec:
+        return self.binning.spec
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        binned = self.binning.transform(rows)
+        return self.ensemble.predict(binned, self.binning, output).drop(*self.binning.columns)
+
+    def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
+        """Store the trees in the folder, and return the rest as plain values for ``load``."""
+        self.ensemble.save(spark, folder)
+        return {
+            "ensemble": type(self.ensemble).__name__,
+            "importances": self.importances,
+            "thresholds": self.binning.thresholds,
+        }
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, spec: FeatureSpec, plain: Mapping[str, Any]
+    ) -> TreeFit:
+        ensemble = _ENSEMBLES[plain["ensemble"]].load(spark, folder)
+        return cls(Binning(spec, plain["thresholds"]), ensemble, plain["importances"])
+
+
+def fit_trees(
+    rows: DataFrame, spec: FeatureSpec, settings: Forest | Boosting, training: Training
+) -> TreeFit:
+    """Fit one ensemble on usable rows."""
+    cells = Cells.of(rows, spec, settings.bins)
+    return TreeFit.of(cells.binning, *grow(cells, [Trial(settings)], training))

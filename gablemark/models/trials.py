@@ -1,0 +1,40 @@
+"""What is asked of the growers of tree ensembles, and what they give back."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from gablemark.models.cells import NO_FOLD, Binning
+from gablemark.settings import Boosting, Forest
+
+
+class Trial(NamedTuple):
+    """An ensemble to grow on all folds but the one held out."""
+
+    settings: Forest | Boosting
+    held_out: int = NO_FOLD
+
+
+class Ensemble(Protocol):
+    def predict(self, binned: DataFrame, binning: Binning, output: str) -> DataFrame:
+        """Add the column ``output`` to rows that have the binning's columns."""
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the trees inside the folder, where the class's ``load`` finds them."""
+
+
+class Grown(NamedTuple):
+    """The outcome of a trial.
+
+    The errors are mean squared ones, after each tree in boosting and after the last in a forest.
+    ``gains`` is proportional to the squared error that the splits on each term remove.
+    """
+
+    ensemble: Ensemble
+    train_errors: Sequence[float]
+    test_errors: Sequence[float]
+    gains: np.ndarray

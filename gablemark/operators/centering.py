@@ -1,0 +1,28 @@
+"""Moving columns close to zero, so that plain sums of their products keep their precision."""
+
+from __future__ import annotations
+
+import statistics
+
+from pyspark.sql import DataFrame
+
+from gablemark.functions.sql import literal, quoted, with_formulas
+
+_ROWS_FOR_ORIGIN = 101
+
+
+def centered(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, list[float]]:
+    """The rows with a typical value subtracted from each column, and those values.
+
+    Co-moments are the same around any origin, so a glance at the first rows is enough to pick one.
+    """
+    glance = rows.select(*map(quoted, columns)).take(_ROWS_FOR_ORIGIN)
+    origin = [
+        statistics.median_low([row[place] for row in glance if row[place] is not None] or [0.0])
+        for place in range(len(columns))
+    ]
+    distances = {
+        name: f"{quoted(name)} - {literal(float(typical))}"
+        for name, typical in zip(columns, origin, strict=True)
+    }
+    return with_formulas(rows, distances), origin

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import literal
+from gablemark.functions.sql import array_of, literal
 from gablemark.operators.quantiles import first_slice
 
 # About 19,000 slices per power of ten that a column spans, whatever its number of rows.
@@ -144,7 +144,7 @@ def _locate(
         }
     )
     holders = (
-        placed.selectExpr("*", f"explode(array({', '.join(map(literal, marks))})) as mark")
+        placed.selectExpr("*", f"explode({array_of(marks)}) as mark")
         .selectExpr("*", f"explode(array({', '.join(ranks)})) as rank")
         .where("rank >= start and rank < start + size")
     )

@@ -1,4 +1,4 @@
-"""Checking and loading many CSV files at once, each by its own header.
+"""Reading many CSV files at once, each by its own header.
 
 The input is a table of lines: ``file_id``, ``line_no`` from 1, and ``line_text``. Headers are
 joined to the lines, never the other way round, so one huge file spreads over the cluster like a
@@ -8,71 +8,78 @@ absent cells of a shorter line are null.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions import csv_cells
-from gablemark.functions.logic import all_of, first_match, names_where
-from gablemark.operators.lookups import attach, measure
-from gablemark.settings import Rules
+from gablemark.functions.logic import all_of_sql, computed_once, names_where_sql
+from gablemark.functions.sql import literal, quoted
+from gablemark.operators.lookups import Measured, attach, measure
 from gablemark.sources.files import spread
 
 HEADER_LINE = 1
 
+_LINE_KEY = ("file_id", "line_no")
 
-def _header_names(line: Column) -> Column:
+
+def header_names_sql(line: str) -> str:
     """The names in a header line; none if it is absent or unreadable."""
-    names = F.transform(csv_cells.raw_cells(line), csv_cells.unquote)
-    return F.coalesce(names, F.array().cast("array<string>"))
-
-
-def header_report(lines: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Per file, each expected or delivered column: ``status``, ``column_no`` and ``passed``."""
-    header_text = F.max(F.when(F.col("line_no") == HEADER_LINE, F.col("line_text")))
-    columns = (
-        lines.groupBy("file_id")
-        .agg(_header_names(header_text).alias("names"))
-        .withColumn("column_name", F.explode(F.array_union("names", F.lit(list(expected)))))
-    )
-    place = F.array_position("names", F.col("column_name"))
-    status = (
-        F.when(place == 0, "missing")
-        .when(F.col("column_name").isin(*expected), "present")
-        .otherwise("extra")
-    )
-    return columns.select(
-        "file_id",
-        "column_name",
-        status.alias("status"),
-        F.nullifzero(place).cast("int").alias("column_no"),
-        (place > 0).alias("passed"),
-    )
+    names = f"transform({csv_cells.raw_cells(line)}, cell -> {csv_cells.unquote('cell')})"
+    return f"coalesce({names}, array())"
+
+
+def place_sql(name: str) -> str:
+    """Where the first of the header's ``names`` that equals this one stands, from 0; else -1."""
+    return f"int(array_position(names, {name})) - 1"
 
 
+@dataclass(frozen=True)
 class Deliveries:
-    """The lines of delivered files, each with its cells and the names in its file's header."""
-
-    def __init__(self, lines: DataFrame):
-        lines = lines.select("file_id", "line_no", "line_text")
-        self._lines = lines
-        self._headers = measure(
-            lines.where(F.col("line_no") == HEADER_LINE).select(
-                "file_id", _header_names(F.col("line_text")).alias("names")
+    """The lines of delivered files, and the ``names`` in each file's header."""
+
+    lines: DataFrame
+    headers: Measured
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> Deliveries:
+        first_lines = lines.where(f"line_no = {HEADER_LINE}")
+        headers = first_lines.selectExpr("file_id", f"{header_names_sql('line_text')} as names")
+        return cls(lines, measure(headers))
+
+    def only(self, files: DataFrame) -> Deliveries:
+        """The deliveries that are listed, once each, in the table's ``file_id``."""
+        return self._matched(files, "left_semi")
+
+    def without(self, files: DataFrame) -> Deliveries:
+        return self._matched(files, "left_anti")
+
+    def _matched(self, files: DataFrame, how: str) -> Deliveries:
+        return replace(self, lines=attach(self.lines, files.select("file_id"), ["file_id"], how))
+
+    def with_names(self, files: DataFrame) -> DataFrame:
+        """Add the header's ``names`` to a table that has one row per file."""
+        named = files.join(self.headers.hinted, "file_id", "left")
+        return named.withColumn("names", F.expr("coalesce(names, array())"))
+
+    def split(self, *header_figures: str) -> DataFrame:
+        """The lines with raw ``cells``, the header's ``width``, and ``is_row`` unless skipped.
+
+        Further figures, given in SQL, are taken from the ``names`` once per file.
+        """
+        headers = self.headers.derive(
+            lambda named: named.selectExpr("file_id", "array_size(names) as width", *header_figures)
+        )
+        lines = spread(self.lines.select(*_LINE_KEY, "line_text"), *_LINE_KEY)
+        return (
+            attach(lines, headers, ["file_id"], "left")
+            .withColumn("cells", computed_once(F.expr(csv_cells.raw_cells("line_text"))))
+            .selectExpr(
+                "*", f"line_no > {HEADER_LINE} and (array_size(cells) <= width) is true as is_row"
             )
         )
-        # Exploding the cells as an array of one keeps later filters from splitting the line anew.
-        cells = F.explode(F.array(csv_cells.raw_cells(F.col("line_text"))))
-        self._split = attach(spread(lines, "file_id", "line_no"), self._headers, ["file_id"], "left")
-        self._split = self._split.withColumn("cells", cells)
-        fits_header = F.array_size("cells") <= F.array_size("names")
-        self._is_row = (F.col("line_no") > HEADER_LINE) & F.coalesce(fits_header, F.lit(False))
-
-    @staticmethod
-    def _text(name: Column | str) -> Column:
-        """The text under the first header of that name."""
-        return csv_cells.cell_text(F.get("cells", F.array_position("names", name).cast("int") - 1))
 
     def typed_rows(self, kinds: Mapping[str, str], complete_files_only: bool = False) -> DataFrame:
         """The readable data lines with the given ``name: kind`` columns, found by header name.
@@ -80,113 +87,27 @@ class Deliveries:
         A cell that is not of its kind becomes null and is named in ``bad_columns``. A column that a
         file lacks is null, unless ``complete_files_only`` leaves such files out.
         """
-        rows = self._split.where(self._is_row)
+        places, texts, values, is_bad = [], [], [], {}
+        for index, (name, kind) in enumerate(kinds.items()):
+            places.append(f"{place_sql(literal(name))} as _place_{index}")
+            texts.append(f"{csv_cells.cell_text(f'get(cells, _place_{index})')} as _text_{index}")
+            values.append(f"{csv_cells.typed_value(f'_text_{index}', kind)} as {quoted(name)}")
+            is_bad[name] = f"{quoted(name)} is null and _text_{index} is not null"
+
+        rows = self.split(*places).where("is_row")
         if complete_files_only:
-            rows = rows.where(all_of(F.array_contains("names", name) for name in kinds))
-        texts = rows.select(
-            "file_id", "line_no", *(self._text(name).alias(name) for name in kinds)
-        )
-        typed = texts.select(
-            "file_id",
-            "line_no",
-            *(csv_cells.typed_value(F.col(name), kind).alias(name) for name, kind in kinds.items()),
-            F.struct(*kinds).alias("_texts"),
+            rows = rows.where(all_of_sql(f"_place_{index} >= 0" for index in range(len(kinds))))
+        return (
+            rows.selectExpr(*_LINE_KEY, *texts)
+            .selectExpr("*", *values)
+            .selectExpr(*_LINE_KEY, *map(quoted, kinds), f"{names_where_sql(is_bad)} bad_columns")
         )
-        bad = {name: F.isnull(name) & F.col("_texts")[name].isNotNull() for name in kinds}
-        return typed.withColumn("bad_columns", names_where(bad)).drop("_texts")
 
     def skipped_lines(self) -> DataFrame:
         """The non-empty data lines that cannot be read, each with its ``reason``."""
-        reason = (
-            F.when(F.coalesce(F.array_size("names"), F.lit(0)) == 0, "no readable header")
-            .when(F.isnull("cells"), "wrongly quoted")
-            .otherwise("surplus cells")
-        )
-        skipped = (F.col("line_no") > HEADER_LINE) & (F.col("line_text") != "") & ~self._is_row
-        return self._split.where(skipped).select(
-            "file_id", "line_no", "line_text", reason.alias("reason")
-        )
-
-    def files_lacking(self, required: Sequence[str]) -> DataFrame:
-        """The files without all required columns, each with its sorted ``missing_columns``."""
-        files = self._lines.select("file_id").distinct()
-        names = F.coalesce("names", F.array().cast("array<string>"))
-        missing = F.array_except(F.lit(sorted(required)), names).alias("missing_columns")
-        lacking = attach(files, self._headers, ["file_id"], "left").select("file_id", missing)
-        return lacking.where(F.size("missing_columns") > 0)
-
-    def column_types(self, rules: Rules) -> DataFrame:
-        """The type that all cells of each declared and delivered column have in common."""
-        declared, found = F.col("declared_type"), F.col("found_type")
-        passed = found.isin(declared, "empty") | ((found == "int") & (declared == "float"))
-        return (
-            self._column_profiles(rules)
-            .where(F.col("delivered") & declared.isNotNull())
-            .select("file_id", "column_name", declared, found, passed.alias("passed"))
-        )
-
-    def verdicts(self, rules: Rules) -> DataFrame:
-        """Per file: ``n_rows``, all ``errors``, ``is_valid``, and its ``extra_columns``."""
-        name, declared, found = map(F.col, ("column_name", "declared_type", "found_type"))
-        limited = [(name == rule.name, rule.limits) for rule in rules.columns if rule.limits]
-        broken = names_where(
-            {
-                "missing": ~F.col("delivered"),
-                "type": declared.isin("int", "float") & ~found.isin(declared, "int", "empty"),
-                "nulls": F.col("delivered") & (F.col("null_share") > rules.max_null_share),
-                "below": F.col("lowest") < first_match((it, low) for it, (low, _) in limited),
-                "above": F.col("highest") > first_match((it, high) for it, (_, high) in limited),
-                "domain": F.col("outside_domain"),
-            }
-        )
-        errors = F.transform(broken, lambda rule: F.concat(rule, F.lit(":"), name))
-        all_errors = F.sort_array(F.flatten(F.collect_list("errors")))
-        return (
-            self._column_profiles(rules)
-            .withColumn("errors", errors)
-            .groupBy("file_id")
-            .agg(
-                F.max("n_rows").alias("n_rows"),
-                all_errors.alias("errors"),
-                (F.size(all_errors) == 0).alias("is_valid"),
-                F.sort_array(F.collect_list(F.when(declared.isNull(), name))).alias("extra_columns"),
-            )
-        )
-
-    def _column_profiles(self, rules: Rules) -> DataFrame:
-        """What the cells hold, per file and declared or delivered column.
-
-        Headers and skipped lines take part without counting, so files without rows appear too.
-        """
-        declared_names = F.lit(rules.names)
-        name, text = F.col("column_name"), F.col("text")
-        cells = (
-            self._split.withColumn("is_row", self._is_row)
-            .withColumn(
-                "column_name",
-                F.explode(F.coalesce(F.array_union("names", declared_names), declared_names)),
-            )
-            .withColumn("text", F.when(F.col("is_row"), self._text(name)))
-            .withColumn("number", csv_cells.typed_value(text, "float"))
-        )
-        n_rows, n_values = F.count_if("is_row"), F.count(text)
-        found_type = (
-            F.when(n_values == 0, "empty")
-            .when(F.count("number") < n_values, "str")
-            .when(F.bool_or(text.contains(".")), "float")
-            .otherwise("int")
-        )
-        outside_domain = first_match(
-            (name == rule.name, ~text.isin(*rule.allowed)) for rule in rules.columns if rule.allowed
-        )
-        declared_type = first_match((name == rule.name, rule.kind) for rule in rules.columns)
-        return cells.groupBy("file_id", "column_name").agg(
-            declared_type.alias("declared_type"),
-            (F.count_if(F.array_contains("names", name)) > 0).alias("delivered"),
-            n_rows.alias("n_rows"),
-            F.try_divide(n_rows - n_values, n_rows).alias("null_share"),
-            found_type.alias("found_type"),
-            F.min("number").alias("lowest"),
-            F.max("number").alias("highest"),
-            F.bool_or(outside_domain.cast("boolean")).alias("outside_domain"),
-        )
+        reason = """case
+            when coalesce(width, 0) = 0 then 'no readable header'
+            when cells is null then 'wrongly quoted'
+            else 'surplus cells' end as reason"""
+        skipped = self.split().where(f"line_no > {HEADER_LINE} and line_text <> '' and not is_row")
+        return skipped.selectExpr(*_LINE_KEY, "line_text", reason)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.bands import PRICE_RANGES, Bands
 from gablemark.functions.numeric import is_finite
 from gablemark.functions.sql import literal, with_formulas
-from gablemark.operators.lookups import attach, join_on
+from gablemark.operators.lookups import attach
 from gablemark.operators.profiling import histogram
 from gablemark.operators.ranking import sample_per_group, top_per_group
 from gablemark.settings import REVIEW_LIMIT
@@ -139,12 +139,12 @@ def scatter_points(
     errors: DataFrame, keys: Sequence[str], row_key: str, size: int = 500
 ) -> DataFrame:
     """A sample of each group to plot, with the ends of its perfect-prediction line over all rows."""
-    line = errors.groupBy(*keys).agg(
-        F.min(F.least("actual", "predicted")).alias("line_min"),
-        F.max(F.greatest("actual", "predicted")).alias("line_max"),
-    )
+    line = [
+        F.expr("min(least(actual, predicted)) as line_min"),
+        F.expr("max(greatest(actual, predicted)) as line_max"),
+    ]
     points = errors.select(row_key, *keys, "actual", "predicted", "residual", "abs_error")
-    return join_on(sample_per_group(points, keys, row_key, size), line, keys)
+    return sample_per_group(points, keys, row_key, size, line).drop("n_eligible")
 
 
 def adjust_by_past_bias(errors: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

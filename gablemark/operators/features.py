@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gablemark.functions.bands import AGE_CATEGORIES, SIZE_CATEGORIES
 from gablemark.functions.numeric import finite_sql
-from gablemark.functions.sql import formula_stage, with_formulas
+from gablemark.functions.sql import with_formulas
 
 SOURCE_COLUMNS = ("square_feet", "bedrooms", "bathrooms", "age")
 
@@ -40,5 +40,6 @@ def add_features(homes: DataFrame) -> DataFrame:
 
 
 def feature_stage(names: Iterable[str] = FORMULAS) -> SQLTransformer:
-    """A Spark ML stage that adds the named features."""
-    return formula_stage({name: FORMULAS[name] for name in names})
+    """The named features as a stage for one's own Spark ML ``Pipeline``."""
+    added = "".join(f", {FORMULAS[name]} as {name}" for name in names)
+    return SQLTransformer(statement=f"select *{added} from __THIS__")

@@ -34,6 +34,11 @@ class Measured:
         limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
+    @property
+    def hinted(self) -> DataFrame:
+        """The table for a join without hot keys: marked for broadcast if it is small enough."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def derive(self, change: Callable[[DataFrame], DataFrame]) -> Measured:
         """Change the table without adding rows or notable width, so that its size still holds."""
         return replace(self, frame=change(self.frame))

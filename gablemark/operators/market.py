@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.bands import AGE_CATEGORIES, SIZE_CATEGORIES
-from gablemark.functions.logic import all_of
+from gablemark.functions.logic import all_known_sql
 from gablemark.functions.numeric import is_finite
-from gablemark.operators.features import add_price_per_sqft
+from gablemark.operators.features import add_features, add_price_per_sqft
 from gablemark.operators.lookups import attach
 from gablemark.operators.profiling import group_medians, with_premium
 from gablemark.operators.quantiles import group_quantiles
@@ -22,7 +22,7 @@ _PRICES = ("price", "price_per_sqft")
 
 def priced_sales(sales: DataFrame, *known: str) -> DataFrame:
     """The sales with a finite price and a value in each of the ``known`` columns."""
-    return sales.where(is_finite("price") & all_of(map(F.isnotnull, known)))
+    return sales.where(is_finite("price") & F.expr(all_known_sql(known)))
 
 
 def sales_by_area(sales: DataFrame, *known: str) -> DataFrame:
@@ -82,7 +82,24 @@ def size_age_grid(sales: DataFrame, segment: str) -> DataFrame:
 
 def size_price_points(sales: DataFrame, segment: str, key: str, size: int = 500) -> DataFrame:
     """A sample of each segment's sales to plot, with ``n_eligible``, the number drawn from."""
-    points = priced_sales(sales, segment, "square_feet").select(key, segment, "square_feet", "price")
-    eligible = points.groupBy(segment).agg(F.count("*").alias("n_eligible"))
-    sample = sample_per_group(points, [segment], key, size)
-    return sample.join(eligible, segment).select(*points.columns, "n_eligible")
+    points = priced_sales(sales.select(key, segment, "square_feet", "price"), segment, "square_feet")
+    return sample_per_group(points, [segment], key, size)
+
+
+def new_home_premiums(sales: DataFrame, segment: str) -> DataFrame:
+    """Per segment, by how many percent new homes top older ones in median price per square foot.
+
+    Homes of unknown age are left out; the premium is null where either kind is lacking.
+    """
+    aged = add_features(sales_by_area(sales, segment).where(is_finite("age")))
+    medians = group_quantiles(aged, [segment, "is_new"], "price_per_sqft", {"median": 0.5})
+    return (
+        medians.frame.groupBy(segment)
+        .agg(
+            F.expr("sum(n_values * is_new) as n_new"),
+            F.expr("sum(n_values * (1 - is_new)) as n_older"),
+            F.expr("max(median) filter (where is_new = 1) as new_median"),
+            F.expr("max(median) filter (where is_new = 0) as older_median"),
+        )
+        .selectExpr("*", "(try_divide(new_median, older_median) - 1) * 100 as premium_pct")
+    )

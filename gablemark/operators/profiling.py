@@ -14,7 +14,6 @@ from gablemark.operators.column_quantiles import column_quantiles
 from gablemark.operators.lookups import attach, join_on, measure
 from gablemark.operators.quantiles import QUARTILES, group_quantiles, sketched_quantiles
 from gablemark.operators.ranking import with_rank
-from gablemark.session import concurrently
 
 # A box chart's whiskers reach at most this many interquartile ranges beyond the box.
 WHISKER_REACH = 1.5
@@ -88,44 +87,54 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
 
     Empty bins are included. A group of equal values is widened by a half on either side.
     """
-    values = rows.select(*keys, value).where(F.isnotnull(value))
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
+    values = rows.select(*keys, rows[value].alias("_value")).where("_value is not null")
+    margin = "if(min(_value) = max(_value), 0.5d, 0)"
     extents = values.groupBy(*keys).agg(
-        (F.min(value) - margin).alias("_low"),
-        (F.max(value) + margin).alias("_high"),
-        F.avg(value).alias("mean"),
-    )
-    low, span, bin_no = F.col("_low"), F.col("_high") - F.col("_low"), F.col("bin_no")
-    falls_in = F.least(F.floor(F.try_divide(bins * (F.col(value) - low), span)), F.lit(bins - 1))
-    return (
-        attach(values, extents, keys)
-        .groupBy(*extents.columns, falls_in.cast("int").alias("bin_no"))
-        .count()
-        .groupBy(*extents.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct(bin_no, "count"))).alias("_counts"))
-        .withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .select(
-            *keys,
-            bin_no,
-            (low + bin_no * span / bins).alias("bin_low"),
-            (low + (bin_no + 1) * span / bins).alias("bin_high"),
-            F.coalesce(F.try_element_at("_counts", bin_no), F.lit(0)).alias("n_values"),
-            "mean",
-        )
+        F.expr(f"min(_value) - {margin} as _low"), F.expr(f"max(_value) + {margin} as _high")
     )
+    return _count_bins(attach(values, extents, keys), keys, bins)
 
 
 def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFrame:
-    """The histogram of each column, with its ``mean`` and ``median`` as markers."""
-    counts, medians = concurrently(
-        rows.sparkSession,
-        [
-            lambda: histogram(column_values(rows, columns), ["column_name"], "value", bins),
-            lambda: column_quantiles(rows, {name: finite_sql(name) for name in columns}, [0.5]),
-        ],
+    """The ``histogram`` of each column that has values, with its ``median`` as a further marker."""
+    values = {name: f"double({finite_sql(name)})" for name in columns}
+    constants = []
+    for name, (low, median, high) in column_quantiles(rows, values, (0, 0.5, 1)).items():
+        if median is not None and low == high:
+            low, high = low - 0.5, high + 0.5
+        figures = (f"double({literal(figure)})" for figure in (low, high, median))
+        constants.append((literal(name), *figures))
+    name, low, high, median = (f"array({', '.join(it)})[_pos]" for it in zip(*constants, strict=True))
+    placed = (
+        rows.selectExpr(f"posexplode(array({', '.join(values.values())})) as (_pos, _value)")
+        .where("_value is not null")
+        .selectExpr("*", f"{low} as _low", f"{high} as _high")
+    )
+    return _count_bins(placed, ["_pos"], bins).selectExpr(
+        f"{name} as column_name", "* except (_pos)", f"{median} as median"
+    )
+
+
+def _count_bins(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Count each ``_value`` in its bin between its group's ``_low`` and ``_high``."""
+    falls_in = f"int(least(floor(try_divide({bins} * (_value - _low), _high - _low)), {bins - 1}))"
+    extent = F.expr("min(_low) as _low"), F.expr("max(_high) as _high")
+    counts = F.expr("map_from_entries(collect_list(struct(bin_no, _size))) as _counts")
+    return (
+        values.groupBy(*keys, F.expr(f"{falls_in} as bin_no"))
+        .agg(*extent, F.expr("count(*) as _size"), F.expr("sum(_value) as _total"))
+        .groupBy(*keys)
+        .agg(*extent, counts, F.expr("sum(_total) / sum(_size) as mean"))
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) as bin_no")
+        .selectExpr(
+            *map(quoted, keys),
+            "bin_no",
+            f"_low + bin_no * (_high - _low) / {bins} as bin_low",
+            f"_low + (bin_no + 1) * (_high - _low) / {bins} as bin_high",
+            "coalesce(try_element_at(_counts, bin_no), 0) as n_values",
+            "mean",
+        )
     )
-    entries = ", ".join(f"{literal(name)}, {literal(it)}" for name, (it,) in medians.items())
-    return counts.withColumn("median", F.expr(f"double(map({entries})[column_name])"))
 
 
 def _with_fences(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.hashing import lottery_sql
+from gablemark.functions.hashing import uniform_draw
 from gablemark.operators.lookups import Measured, attach, measure
 from gablemark.settings import SEED
 from gablemark.sources.workspace import checkpointed
@@ -23,21 +23,36 @@ def top_per_group(
     Each task keeps its own best ``k`` before any shuffle. These compete in heats, and only the
     winners of the heats meet, so even a million tasks cannot flood the one that ranks a group.
     """
-
-    def leaders(entrants: DataFrame, *within: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-        return entrants.withColumn("rank_no", place).where(F.col("rank_no") <= k)
-
     heats = rows.withColumn("_heat", F.spark_partition_id() % _HEATS)
-    return leaders(leaders(heats, *keys, "_heat").drop("_heat", "rank_no"), *keys)
+    finalists = _leaders(heats, [*keys, "_heat"], order, k).drop("_heat", "rank_no")
+    return _leaders(finalists, keys, order, k)
 
 
 def sample_per_group(
-    rows: DataFrame, keys: Sequence[str], row_key: str, size: int, seed: int = SEED
+    rows: DataFrame,
+    keys: Sequence[str],
+    row_key: str,
+    size: int,
+    figures: Sequence[Column] = (),
+    seed: int = SEED,
+) -> DataFrame:
+    """A uniform, repeatable sample of ``size`` rows per group, or all of a smaller group.
+
+    Adds the group's size as ``n_eligible``, and any further ``figures`` aggregated over all of it.
+    The lowest draws win. Only those low enough to stand a chance are sorted, about twice as many
+    as needed; the odds that this leaves too few are below one in 10**40.
+    """
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_eligible"), *figures)
+    draw = uniform_draw([row_key], seed, "sample")
+    hopefuls = attach(rows, groups, keys).where(draw * F.col("n_eligible") < 2 * size + 100)
+    return _leaders(hopefuls, keys, [draw, row_key], size).drop("rank_no")
+
+
+def _leaders(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:
-    """A uniform, repeatable sample of ``size`` rows per group, or all of a smaller group."""
-    order = [F.expr(lottery_sql([row_key], seed, "sample")), row_key]
-    return top_per_group(rows, keys, order, size).drop("rank_no")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank_no", place).where(f"rank_no <= {k}")
 
 
 def with_rank(table: Measured, order: Sequence[Column | str]) -> Measured:

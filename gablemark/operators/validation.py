@@ -7,7 +7,7 @@ rule instead of stopping at the first. NaN counts as missing; infinities are ord
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
-from gablemark.functions.logic import any_of, names_where
+from gablemark.functions.logic import all_of_sql, names_where
 from gablemark.functions.sql import literal, quoted
 from gablemark.operators.missing import floating_columns
 from gablemark.session import small_table
@@ -45,7 +45,11 @@ class ValidationError(ValueError):
 
 @dataclass(frozen=True)
 class ValidationReport:
+    """All findings, with the table's size and the number of values missing in each column."""
+
     findings: Sequence[Finding]
+    n_rows: int
+    n_missing: Mapping[str, int]
 
     @property
     def errors(self) -> list[Finding]:
@@ -69,10 +73,14 @@ def validate_table(rows: DataFrame, rules: Rules) -> ValidationReport:
 
     An undeclared column is only a warning, but it too must keep to the null limit.
     """
-    findings = [*check_structure(rows.schema, rules), *_check_values(rows, rules)]
+    tests = {("nulls", name): _is_missing(rows, name) for name in rows.columns}
+    tests |= _offences(rows, rules)
+    n_rows, *found = rows.selectExpr("count(*)", *map("count_if({})".format, tests.values())).first()
+    counts = dict(zip(tests, found, strict=True))
+    findings = [*check_structure(rows.schema, rules), *_value_findings(rows, rules, n_rows, counts)]
     for finding in findings:
         log.log(logging.ERROR if finding.severity == ERROR else logging.WARNING, finding.message)
-    return ValidationReport(findings)
+    return ValidationReport(findings, n_rows, {it: counts["nulls", it] for it in rows.columns})
 
 
 def check_structure(schema: StructType, rules: Rules) -> Iterator[Finding]:
@@ -91,11 +99,10 @@ def check_structure(schema: StructType, rules: Rules) -> Iterator[Finding]:
             yield Finding("extra", name, f"Column {name} is not declared", WARNING)
 
 
-def _check_values(rows: DataFrame, rules: Rules) -> Iterator[Finding]:
-    tests = {("nulls", name): _is_missing(rows, name) for name in rows.columns}
-    tests |= _offences(rows, rules)
-    n_rows, *counts = rows.selectExpr("count(*)", *map("count_if({})".format, tests.values())).first()
-    for (rule, name), n in zip(tests, counts, strict=True):
+def _value_findings(
+    rows: DataFrame, rules: Rules, n_rows: int, counts: Mapping[tuple[str, str], int]
+) -> Iterator[Finding]:
+    for (rule, name), n in counts.items():
         if not n or (rule == "nulls" and n / n_rows <= rules.max_null_share):
             continue
         if rule == "nulls":
@@ -139,14 +146,14 @@ def _offences(rows: DataFrame, rules: Rules) -> dict[tuple[str, str], str]:
 
 def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``reasons``, the sorted ``rule:column`` strings that a row breaks; empty if it is good."""
-    tests = {":".join(broken): F.expr(test) for broken, test in _offences(rows, rules).items()}
+    tests = {":".join(broken): test for broken, test in _offences(rows, rules).items()}
     return rows.withColumn("reasons", names_where(tests))
 
 
 def separate_bad_rows(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """The good rows unchanged, and the bad rows with their ``reasons``."""
-    is_bad = any_of(map(F.expr, _offences(rows, rules).values()))
-    return rows.where(~is_bad), with_reasons(rows.where(is_bad), rules)
+    is_good = all_of_sql(f"({test}) is not true" for test in _offences(rows, rules).values())
+    return rows.where(is_good), with_reasons(rows.where(f"not ({is_good})"), rules)
 
 
 def group_verdicts(rows: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
@@ -161,8 +168,8 @@ def group_verdicts(rows: DataFrame, keys: Sequence[str], rules: Rules) -> DataFr
             broken[f"nulls:{name}"] = f"{share} > {literal(rules.max_null_share)}"
         else:
             broken[f"missing:{name}"] = "true"
-    errors = names_where({name: F.expr(test) for name, test in broken.items()})
-    verdicts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), errors.alias("errors"))
+    errors = names_where(broken).alias("errors")
+    verdicts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), errors)
     return verdicts.withColumn("is_valid", F.size("errors") == 0)
 
 

@@ -3,3 +3,38 @@
 A query that writes something does so in a fresh run folder and logs where. Beside each module,
 ``*_sql.py`` states the same results in DuckDB SQL, which the tests hold the queries to.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "deliveries",
+    "quality",
+    "cleaning",
+    "features",
+    "profiles",
+    "markets",
+    "training",
+    "tuning",
+    "scoring",
+    "valuations",
+    "streams",
+)
+
+
+def named_queries() -> dict[str, Query]:
+    """Every public function of the topic modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.jobs import ingest
-from gablemark.operators.deliveries import Deliveries, header_report
+from gablemark.operators.deliveries import Deliveries
+from gablemark.operators.file_checks import column_types, header_report
 from gablemark.settings import HOME_COLUMNS, HOME_RULES
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import run_folder
@@ -36,4 +37,4 @@ def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each file's columns really have, against the declared one."""
-    return Deliveries(load_table(spark, data_dir, LINES)).column_types(HOME_RULES)
+    return column_types(Deliveries.of(load_table(spark, data_dir, LINES)), HOME_RULES)

@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.functions.bands import AGE_BANDS
+from gablemark.models.design import usable_rows
+from gablemark.models.explanations import price_index
+from gablemark.models.price_model import PriceModel
+from gablemark.models.selection import prediction_errors
 from gablemark.operators import market, profiling
 from gablemark.operators.correlation import fit_lines
+from gablemark.plans.results import Outcome, model_query
 from gablemark.sources.tables import load_table
 
 
@@ -73,3 +78,18 @@ def approx_district_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def size_age_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale counts and prices by location, size category and age category."""
     return market.size_age_grid(load_table(spark, data_dir, "homes"), "location")
+
+
+def new_home_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more per square foot new homes fetch than older ones in each location."""
+    return market.new_home_premiums(load_table(spark, data_dir, "homes"), "location")
+
+
+@model_query(
+    "location string, month_start date, n_rows bigint, mean_price double, price_index double"
+)
+def monthly_price_index(spark: SparkSession, data_dir: str) -> Outcome:
+    """Each location's monthly price level, free of changes in the kind of homes sold."""
+    sales = usable_rows(load_table(spark, data_dir, "homes"))
+    errors = prediction_errors(PriceModel.fit("LinearRegression", sales), sales)
+    return price_index(errors, ["location"], "sold_at")

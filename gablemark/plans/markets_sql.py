@@ -62,3 +62,10 @@ SIZE_AGE_PRICE_GRID = f"""
         coalesce({AGE_CATEGORY}, 'Other') as age_category, count(*) as n_rows,
         avg(price) as mean_price, median(price) as median_price
     from {_PRICED_HOMES} where location is not null group by all"""
+
+NEW_HOME_PREMIUM = f"""
+    select location, count(*) filter (age <= 10) as n_new, count(*) filter (age > 10) as n_older,
+        median(price_per_sqft) filter (age <= 10) as new_median,
+        median(price_per_sqft) filter (age > 10) as older_median,
+        (new_median / nullif(older_median, 0) - 1) * 100 as premium_pct
+    from {SIZED_HOMES} where location is not null and isfinite(age) group by location"""

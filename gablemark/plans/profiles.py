@@ -29,7 +29,7 @@ def numeric_summary_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of the numeric columns of sales, with quartiles estimated in a single pass."""
+    """A summary of the numeric columns of sales, with estimates in place of exact quartiles."""
     homes = add_price_per_sqft(load_table(spark, data_dir, "homes"))
     return profiling.describe_columns(homes, [*HOME_NUMBERS, "price_per_sqft"], RANK_TOLERANCE)
 

@@ -12,11 +12,11 @@ from pyspark.sql.types import StructType
 from gablemark.models.catalog import EmptyCatalog
 from gablemark.models.design import NotEnoughRows
 from gablemark.operators.validation import ValidationError
+from gablemark.plans import Query
 from gablemark.session import small_table
 
 log = logging.getLogger(__name__)
 
-Query = Callable[[SparkSession, str], DataFrame]
 Outcome = DataFrame | Iterable[Sequence]
 
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gablemark.functions.numeric import is_finite
 from gablemark.jobs.prepare import build_processed_table
 from gablemark.jobs.score import score_files, score_table, write_scores
 from gablemark.jobs.train import train_model
 from gablemark.models import scoring
 from gablemark.models.catalog import backtest, newest_model
+from gablemark.models.design import usable_rows
+from gablemark.models.explanations import with_value_factors
+from gablemark.models.linear import row_moments, solve
 from gablemark.operators.listings import REVISION_ORDER, biggest_discounts, current_listings
 from gablemark.operators.validation import separate_bad_rows
 from gablemark.plans.results import Outcome, model_query
-from gablemark.settings import HOME_COLUMNS, HOME_RULES
+from gablemark.settings import CANDIDATES, HOME_COLUMNS, HOME_RULES
 from gablemark.sources.files import spread
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import run_folder
@@ -73,6 +77,11 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(*(load_table(spark, data_dir, name) for name in ("saved_models", "homes")))
 
 
+def _on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("listing_id", *REVISION_ORDER, "withdrawn", *HOME_COLUMNS)
+    return current_listings(load_table(spark, data_dir, "listings").select(*columns))
+
+
 @model_query(
     "listing_id bigint, revision_id bigint, location string, price double, "
     "predicted_price double, discount double, rank_no int"
@@ -80,10 +89,7 @@ def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def undervalued_listings(spark: SparkSession, data_dir: str) -> Outcome:
     """Per location, the 100 valid current listings that ask furthest below their predicted price."""
     _, model = newest_model(load_table(spark, data_dir, "saved_models"))
-    revisions = load_table(spark, data_dir, "listings").select(
-        "listing_id", *REVISION_ORDER, "withdrawn", *HOME_COLUMNS
-    )
-    valid, _ = separate_bad_rows(current_listings(revisions), HOME_RULES)
+    valid, _ = separate_bad_rows(_on_market(spark, data_dir), HOME_RULES)
     return biggest_discounts(scoring.price_all(model, valid.dropna(subset="price")), "location")
 
 
@@ -98,3 +104,27 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> Outcome:
     priced = scoring.price_scorable(model, listings)
     revisions = priced.select("revision_id", "location", "predicted_price").distinct()
     return scoring.with_price_range(model, revisions, homes, "location")
+
+
+@model_query(
+    "listing_id bigint, revision_id bigint, location string, price double, "
+    "predicted_price double, price_low double, price_high double, verdict string"
+)
+def asking_price_verdicts(spark: SparkSession, data_dir: str) -> Outcome:
+    """For buyers: whether each current listing asks a low, fair or high price for what it is."""
+    _, model = newest_model(load_table(spark, data_dir, "saved_models"))
+    priced = scoring.price_scorable(model, _on_market(spark, data_dir).where(is_finite("price")))
+    sales = load_table(spark, data_dir, "homes")
+    return scoring.with_price_verdict(scoring.with_price_range(model, priced, sales, "location"))
+
+
+@model_query(
+    "listing_id bigint, revision_id bigint, typical_price double, size_value double, "
+    "rooms_value double, age_value double, location_value double, predicted_price double"
+)
+def listing_value_factors(spark: SparkSession, data_dir: str) -> Outcome:
+    """For sellers: what size, rooms, age and location add to each current listing's price."""
+    sales = row_moments(usable_rows(load_table(spark, data_dir, "homes")))
+    fit = solve(sales, alpha=CANDIDATES["Ridge"].alpha)
+    explained = with_value_factors(_on_market(spark, data_dir), fit, sales)
+    return fit.predict(explained, "predicted_price")

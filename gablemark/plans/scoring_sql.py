@@ -50,11 +50,19 @@ UNDERVALUED_LISTINGS = f"""
     from {priced(CURRENT_LISTINGS)} where discount > 0 and {_IN_RANGE}
     qualify rank_no <= 100"""
 
+_OFFSETS = f"""(
+    select location, quantile_cont(price - predicted_price, 0.05) as low,
+        quantile_cont(price - predicted_price, 0.95) as high
+    from {priced(finite("homes"))} group by all)"""
+_RANGE = "predicted_price, predicted_price + low as price_low, predicted_price + high as price_high"
+
 PREDICTION_INTERVALS = f"""
-    with offsets as (
-        select location, quantile_cont(price - predicted_price, 0.05) as low,
-            quantile_cont(price - predicted_price, 0.95) as high
-        from {priced(finite("homes"))} group by all)
-    select distinct revision_id, location, predicted_price, predicted_price + low as price_low,
-        predicted_price + high as price_high
-    from {priced(finite("listings"))} left join offsets using (location) where scorable"""
+    select distinct revision_id, location, {_RANGE}
+    from {priced(finite("listings"))} left join {_OFFSETS} using (location) where scorable"""
+
+ASKING_PRICE_VERDICTS = f"""
+    select listing_id, revision_id, location, price, {_RANGE},
+        case when price between price_low and price_high then 'fair'
+            when price < price_low then 'low' when price > price_high then 'high' end as verdict
+    from {priced(CURRENT_LISTINGS)} left join {_OFFSETS} using (location)
+    where scorable and price is not null"""

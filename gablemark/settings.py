@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from pathlib import Path
 
 SEED = 42
@@ -151,14 +151,19 @@ CANDIDATES = {
 
 @dataclass(frozen=True)
 class Training:
-    """How rows are split and which models compete. ``key`` must identify a row."""
+    """How rows are split and which models compete. ``key`` must identify a row.
+
+    A boosted model is fitted by one task if the rows pool into at most ``max_task_cells`` cells, of
+    some 70 bytes each. Other ensembles are fitted by Spark ML, ``parallel_fits`` at a time.
+    """
 
     key: str = "home_id"
     stratify_by: str = "location"
     test_share: float = 0.2
     folds: int = 5
     seed: int = SEED
-    parallel_fits: int = 12
+    max_task_cells: int = 1_000_000
+    parallel_fits: int = 6
     candidates: Mapping[str, Regressor] = field(default_factory=CANDIDATES.copy)
 
 
@@ -173,16 +178,20 @@ class Settings:
     @classmethod
     def from_dict(cls, given: Mapping) -> Settings:
         """Build settings from nested plain values; whatever is left out keeps its default."""
-        if unknown := sorted(set(given) - {"rules", "features", "training"}):
-            raise ValueError(f"Unknown settings sections: {', '.join(unknown)}")
         rules, training = dict(given.get("rules", {})), dict(given.get("training", {}))
         if "columns" in rules:
-            rules["columns"] = [ColumnRule(name, **rule) for name, rule in rules["columns"].items()]
+            named = ({"name": name, **rule} for name, rule in rules["columns"].items())
+            rules["columns"] = [_build(ColumnRule, rule) for rule in named]
         if "candidates" in training:
             training["candidates"] = {
                 name: _regressor(**options) for name, options in training["candidates"].items()
             }
-        return cls(Rules(**rules), FeatureSpec(**given.get("features", {})), Training(**training))
+        sections = {
+            "rules": _build(Rules, rules),
+            "features": _build(FeatureSpec, given.get("features", {})),
+            "training": _build(Training, training),
+        }
+        return _build(cls, {**given, **sections})
 
     @classmethod
     def load(cls, path: str) -> Settings:
@@ -191,10 +200,17 @@ class Settings:
         return cls.from_dict(json.loads(text) if path.endswith(".json") else tomllib.loads(text))
 
 
-def _regressor(kind: str, **options) -> Regressor:
+def _build(kind: type, options: Mapping):
+    known = [option.name for option in fields(kind)]
+    if unknown := sorted(set(options) - set(known)):
+        raise ValueError(f"Unknown settings {', '.join(unknown)}; choose from {', '.join(known)}")
+    return kind(**options)
+
+
+def _regressor(kind: str | None = None, **options) -> Regressor:
     if kind not in REGRESSOR_KINDS:
         raise ValueError(f"Unknown model kind {kind!r}; choose from {', '.join(REGRESSOR_KINDS)}")
-    return REGRESSOR_KINDS[kind](**options)
+    return _build(REGRESSOR_KINDS[kind], options)
 
 
 DEFAULTS = Settings()

@@ -14,7 +14,8 @@ from gablemark.session import concurrently
 from gablemark.settings import Rules
 from gablemark.sources import storage
 
-FORMATS = ("parquet", "orc", "json", "csv")
+COLUMNAR_FORMATS = ("parquet", "orc")
+FORMATS = (*COLUMNAR_FORMATS, "json", "csv")
 
 _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_TASK_BYTES = 64 * 2**10

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models.design import usable_rows
+from gablemark.models.design import NotEnoughRows, usable_rows
 from gablemark.models.linear import row_moments, solve
 from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
@@ -55,9 +56,9 @@ def refit_ridge(
     history = MomentHistory(spark, f"{output_dir}/moments")
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        if new := row_moments(batch, spec):
-            fit = solve(history.add(number, new), spec, alpha)
-            PriceModel("Ridge", spec, fit.pipeline(spec)).save(spark, f"{output_dir}/models")
+        with suppress(NotEnoughRows):
+            fit = solve(history.add(number, row_moments(batch, spec)), spec, alpha)
+            PriceModel("Ridge", fit).save(spark, f"{output_dir}/models")
 
     def coefficients() -> DataFrame:
         moments = history.latest()
