@@ -4,8 +4,11 @@ import os
 
 import pytest
 
+from gablemark.models.design import usable_rows
+from gablemark.models.price_model import PriceModel
 from gablemark.operators.lookups import BROADCAST_SETTING
-from gablemark.session import build_session
+from gablemark.session import build_session, small_table
+from gablemark.sources.tables import load_table
 from tests import awkward_tables
 
 
@@ -39,6 +42,30 @@ def awkward_dir(tmp_path_factory):
     return awkward_tables.write_tables(folder, **awkward_tables.build())
 
 
+@pytest.fixture(scope="session")
+def plain_dir(tmp_path_factory):
+    """Sales that keep all rules, and awkward listings to price."""
+    sales = awkward_tables.homes(600, awkward_tables.plain_home)
+    folder = tmp_path_factory.mktemp("plain")
+    return awkward_tables.write_tables(folder, homes=sales, listings=awkward_tables.listings())
+
+
+@pytest.fixture(scope="session")
+def plain_sales(spark, plain_dir):
+    return usable_rows(load_table(spark, plain_dir, "homes"))
+
+
+@pytest.fixture(scope="session")
+def ridge_model(plain_sales):
+    return PriceModel.fit("Ridge", plain_sales)
+
+
+@pytest.fixture
+def table(spark):
+    """Build a DataFrame from a schema and tuples."""
+    return lambda schema, rows: small_table(spark, rows, schema)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """No rows in any table but the saved models."""

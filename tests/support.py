@@ -1,6 +1,8 @@
 """Comparing results, and plain single-machine versions of the model inputs."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,6 +51,16 @@ def assert_matches_sql(result, sql, data_dir):
         assert_same_rows(result.collect(), expected.fetchall())
 
 
+def values(rows, name):
+    return [row[name] for row in rows.collect()]
+
+
+def physical_plan(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def read_frame(data_dir, table):
     """A table in pandas, with the infinities as missing values."""
     return pd.read_parquet(f"{data_dir}/{table}.parquet").replace([np.inf, -np.inf], np.nan)
