@@ -11,8 +11,7 @@ from gablemark.models.price_model import PriceModel
 from gablemark.models.scoring import price_scorable
 from gablemark.operators.file_checks import files_lacking
 from gablemark.settings import HOME_RULES, Rules
-from gablemark.sources.files import read_declared, write_tables
-from gablemark.sources.workspace import checkpointed
+from gablemark.sources.files import read_declared, staged, write_tables
 
 
 def write_scores(
@@ -57,7 +56,7 @@ def score_files(
     spec = model.spec
     deliveries = read_deliveries(spark, input_path)
     kinds = dict.fromkeys(spec.base, "float") | dict.fromkeys(spec.categories, "str")
-    rows = checkpointed(deliveries.typed_rows(kinds, complete_files_only=True))
+    rows = staged(deliveries.typed_rows(kinds, complete_files_only=True))
     scored = price_scorable(model, rows.drop("bad_columns"))
     tables = {
         "scored.csv": lambda: scored,

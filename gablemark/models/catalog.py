@@ -59,8 +59,8 @@ def backtest(catalog: DataFrame, sales: DataFrame, spec: FeatureSpec = HOME_FEAT
 
     def measured(entries: tuple[Row, ...]) -> DataFrame:
         models = f"inline(array({', '.join(map(constant, entries))}))"
-        per_model = sales.selectExpr("*", f"{models} as (model_id, intercept, {', '.join(weights)})")
-        errors = with_errors(per_model.withColumn("predicted", F.expr(formula)), check_prices=False)
+        scored = sales.selectExpr("*", f"{models} as (model_id, intercept, {', '.join(weights)})")
+        errors = with_errors(scored.withColumn("predicted", F.expr(formula)), check_prices=False)
         return accuracy(errors, ["model_id"])
 
     passes = [measured(entries) for entries in batched(catalog.toLocalIterator(), _MODELS_PER_PASS)]

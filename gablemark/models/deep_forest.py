@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.models import subtrees
@@ -74,7 +74,7 @@ def fold_errors(
 
 
 def _points_per_fold(cells: Cells) -> DataFrame:
-    """Every cell once per fold, with its prices outside and inside that fold, at the tree's root."""
+    """Every cell once per fold, with its prices outside and inside that fold, at the root."""
     return cells.holding_out(*cells.folds).selectExpr(
         "trial + 1 as fold",
         f"array({', '.join(cells.binning.columns)}) as bins",

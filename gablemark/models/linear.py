@@ -32,7 +32,9 @@ class LinearFit:
     scales: np.ndarray
 
     @classmethod
-    def from_weights(cls, spec: FeatureSpec, intercept: float, weights: Sequence[float]) -> LinearFit:
+    def from_weights(
+        cls, spec: FeatureSpec, intercept: float, weights: Sequence[float]
+    ) -> LinearFit:
         """A model whose weights apply to the unscaled terms."""
         size = len(spec.terms)
         weights = np.array(weights, dtype=float)

@@ -78,7 +78,7 @@ def answer_requests(model: PriceModel, requests: DataFrame, key: str, payload: s
 
 
 def with_price_verdict(ranged: DataFrame) -> DataFrame:
-    """Add ``verdict``: whether a finite ``price`` is ``low``, ``fair`` or ``high`` for its range."""
+    """Add ``verdict``: a finite ``price`` is ``low``, ``fair`` or ``high`` for its range."""
     verdict = """case
         when price < price_low then 'low'
         when price <= price_high then 'fair'

@@ -6,7 +6,7 @@ import math
 import statistics
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -71,7 +71,7 @@ class Holdout:
             training.test_share,
             training.seed,
         )
-        return cls(spread(split, training.key), training.key)
+        return cls(spread(split, training.key, reused=True), training.key)
 
     @property
     def train(self) -> DataFrame:
@@ -111,17 +111,21 @@ def compare_models(
     any fit or in the choice. The training rows are summed up once for all linear models and once
     for all trees, so further candidates and folds cost no further pass over them.
     """
-    spec, training, train = settings.features, settings.training, holdout.train
+    spec, training = settings.features, settings.training
+    spark, train = holdout.rows.sparkSession, holdout.train
     fold = shuffled_folds(train, training.key, training.folds, training.seed)
-    moments = cache(lambda: fold_moments(train, fold, spec))
-    cells = cache(lambda n_bins: Cells.of(train, spec, n_bins, fold, training.folds))
-    contenders = [
-        _try_linear(name, moments(), settings)
-        if isinstance(regressor, Linear)
-        else _try_trees(name, cells(regressor.bins), settings)
-        for name, regressor in training.candidates.items()
-    ]
-
+    bin_counts = {it.bins for it in training.candidates.values() if not isinstance(it, Linear)}
+    pooling = (partial(Cells.of, train, spec, n, fold, training.folds) for n in bin_counts)
+    moments, *pooled = concurrently(spark, [partial(fold_moments, train, fold, spec), *pooling])
+    cells = dict(zip(bin_counts, pooled, strict=True))
+
+    def attempt(name: str) -> _Contender:
+        candidate = training.candidates[name]
+        if isinstance(candidate, Linear):
+            return _try_linear(name, moments, settings)
+        return _try_trees(name, cells[candidate.bins], settings)
+
+    contenders = concurrently(spark, [partial(attempt, name) for name in training.candidates])
     best = min(contenders, key=lambda contender: cv_rmse(contender.fold_errors))
     on_test = _accuracies([contender.model for contender in contenders], holdout.test, spec.target)
     metrics = [

@@ -1,7 +1,7 @@
 """Reading many CSV files at once, each by its own header.
 
 The input is a table of lines: ``file_id``, ``line_no`` from 1, and ``line_text``. Headers are
-joined to the lines, never the other way round, so one huge file spreads over the cluster like a
+joined to the lines, and no file is gathered, so one huge file spreads over the cluster like a
 million small ones. A line is skipped if it is empty, wrongly quoted or longer than its header; the
 absent cells of a shorter line are null.
 """

@@ -98,7 +98,9 @@ def review_list(errors: DataFrame, limit: float = REVIEW_LIMIT) -> DataFrame:
     return errors.where(F.col("abs_error") > limit).withColumn("direction", direction)
 
 
-def errors_by_band(errors: DataFrame, keys: Sequence[str], bands: Bands = PRICE_RANGES) -> DataFrame:
+def errors_by_band(
+    errors: DataFrame, keys: Sequence[str], bands: Bands = PRICE_RANGES
+) -> DataFrame:
     """Error sizes per ``price_range`` of the actual price, to one decimal."""
     sizes = ("mean_abs_error", "max_abs_error", "mean_pct_error")
     return (
@@ -138,7 +140,7 @@ def error_histograms(errors: DataFrame, keys: Sequence[str], bins: int = 30) ->
 def scatter_points(
     errors: DataFrame, keys: Sequence[str], row_key: str, size: int = 500
 ) -> DataFrame:
-    """A sample of each group to plot, with the ends of its perfect-prediction line over all rows."""
+    """A sample of each group to plot, with the ends of the whole group's perfect-fit line."""
     line = [
         F.expr("min(least(actual, predicted)) as line_min"),
         F.expr("max(greatest(actual, predicted)) as line_max"),

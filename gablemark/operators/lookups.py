@@ -49,7 +49,7 @@ def measure(table: DataFrame, **figures: Column) -> Measured:
     widths = [f"{8 * (len(table.columns) + 1)}L"] + [
         f"coalesce(octet_length(string({quoted(name)})), 0)"
         for name, sql_type in table.dtypes
-        if any(unbounded in sql_type for unbounded in ("string", "binary", "array", "map", "struct"))
+        if any(kind in sql_type for kind in ("string", "binary", "array", "map", "struct"))
     ]
     wanted = {"_n_rows": F.count("*"), "_n_bytes": F.sum(F.expr(" + ".join(widths))), **figures}
     observation = Observation()

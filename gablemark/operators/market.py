@@ -75,15 +75,15 @@ def size_age_grid(sales: DataFrame, segment: str) -> DataFrame:
         "age_category": F.coalesce(AGE_CATEGORIES.label("age"), other),
     }
     cells, keys = priced_sales(sales, segment).withColumns(categories), [segment, *categories]
-    means = cells.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.avg("price").alias("mean_price"))
+    means = cells.groupBy(*keys).agg(F.expr("count(*) n_rows"), F.expr("avg(price) mean_price"))
     medians = group_quantiles(cells, keys, "price", {"median_price": 0.5}).frame.drop("n_values")
     return means.join(medians, keys)
 
 
 def size_price_points(sales: DataFrame, segment: str, key: str, size: int = 500) -> DataFrame:
     """A sample of each segment's sales to plot, with ``n_eligible``, the number drawn from."""
-    points = priced_sales(sales.select(key, segment, "square_feet", "price"), segment, "square_feet")
-    return sample_per_group(points, [segment], key, size)
+    points = sales.select(key, segment, "square_feet", "price")
+    return sample_per_group(priced_sales(points, segment, "square_feet"), [segment], key, size)
 
 
 def new_home_premiums(sales: DataFrame, segment: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gablemark.functions.bands import Bands
 from gablemark.functions.numeric import finite, finite_sql
-from gablemark.functions.sql import literal, quoted
+from gablemark.functions.sql import array_of, literal, quoted
 from gablemark.operators.column_quantiles import column_quantiles
 from gablemark.operators.lookups import attach, join_on, measure
 from gablemark.operators.quantiles import QUARTILES, group_quantiles, sketched_quantiles
@@ -88,33 +88,30 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
     Empty bins are included. A group of equal values is widened by a half on either side.
     """
     values = rows.select(*keys, rows[value].alias("_value")).where("_value is not null")
-    margin = "if(min(_value) = max(_value), 0.5d, 0)"
-    extents = values.groupBy(*keys).agg(
-        F.expr(f"min(_value) - {margin} as _low"), F.expr(f"max(_value) + {margin} as _high")
-    )
+    extents = values.groupBy(*keys).agg(*_extent("min(_value)", "max(_value)"))
     return _count_bins(attach(values, extents, keys), keys, bins)
 
 
 def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFrame:
     """The ``histogram`` of each column that has values, with its ``median`` as a further marker."""
     values = {name: f"double({finite_sql(name)})" for name in columns}
-    constants = []
-    for name, (low, median, high) in column_quantiles(rows, values, (0, 0.5, 1)).items():
-        if median is not None and low == high:
-            low, high = low - 0.5, high + 0.5
-        figures = (f"double({literal(figure)})" for figure in (low, high, median))
-        constants.append((literal(name), *figures))
-    name, low, high, median = (f"array({', '.join(it)})[_pos]" for it in zip(*constants, strict=True))
+    lows, medians, highs = zip(*column_quantiles(rows, values, (0, 0.5, 1)).values(), strict=True)
+    low, median, high = (f"double({array_of(it)}[_pos])" for it in (lows, medians, highs))
     placed = (
         rows.selectExpr(f"posexplode(array({', '.join(values.values())})) as (_pos, _value)")
         .where("_value is not null")
-        .selectExpr("*", f"{low} as _low", f"{high} as _high")
+        .select("*", *_extent(low, high))
     )
     return _count_bins(placed, ["_pos"], bins).selectExpr(
-        f"{name} as column_name", "* except (_pos)", f"{median} as median"
+        f"{array_of(columns)}[_pos] as column_name", "* except (_pos)", f"{median} as median"
     )
 
 
+def _extent(least: str, most: str) -> list[Column]:
+    margin = f"if({least} = {most}, 0.5d, 0)"
+    return [F.expr(f"{least} - {margin} as _low"), F.expr(f"{most} + {margin} as _high")]
+
+
 def _count_bins(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Count each ``_value`` in its bin between its group's ``_low`` and ``_high``."""
     falls_in = f"int(least(floor(try_divide({bins} * (_value - _low), _high - _low)), {bins - 1}))"

@@ -62,7 +62,8 @@ def with_rank(table: Measured, order: Sequence[Column | str]) -> Measured:
     """
 
     def at_once(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("rank_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        place = F.row_number().over(Window.orderBy(*order))
+        return rows.withColumn("rank_no", place.cast("bigint"))
 
     def in_ranges(rows: DataFrame) -> DataFrame:
         slot = F.col("_slot")

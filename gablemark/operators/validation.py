@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
@@ -75,7 +75,8 @@ def validate_table(rows: DataFrame, rules: Rules) -> ValidationReport:
     """
     tests = {("nulls", name): _is_missing(rows, name) for name in rows.columns}
     tests |= _offences(rows, rules)
-    n_rows, *found = rows.selectExpr("count(*)", *map("count_if({})".format, tests.values())).first()
+    counting = (f"count_if({test})" for test in tests.values())
+    n_rows, *found = rows.selectExpr("count(*)", *counting).first()
     counts = dict(zip(tests, found, strict=True))
     findings = [*check_structure(rows.schema, rules), *_value_findings(rows, rules, n_rows, counts)]
     for finding in findings:
@@ -145,7 +146,7 @@ def _offences(rows: DataFrame, rules: Rules) -> dict[tuple[str, str], str]:
 
 
 def with_reasons(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``reasons``, the sorted ``rule:column`` strings that a row breaks; empty if it is good."""
+    """Add ``reasons``, the sorted ``rule:column`` strings that a row breaks, if any."""
     tests = {":".join(broken): test for broken, test in _offences(rows, rules).items()}
     return rows.withColumn("reasons", names_where(tests))
 

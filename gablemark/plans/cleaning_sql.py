@@ -27,18 +27,22 @@ def _imputed(table: str, key: str, columns: tuple[str, ...], fill_value: str) ->
 
 CLEAN_HOMES = f"with {CLEANING} select * from cleaned"
 
-IMPUTE_MEDIAN = _imputed("listings", "revision_id", NUMBERS, "(select median(@::double) from source)")
+IMPUTE_MEDIAN = _imputed(
+    "listings", "revision_id", NUMBERS, "(select median(@::double) from source)"
+)
 
 IMPUTE_MEAN = _imputed("homes", "home_id", NUMBERS, "(select avg(@) from source)")
 
 IMPUTE_MODE = _imputed("homes", "home_id", HOME, _MODE)
 
-DROP_INCOMPLETE_ROWS = f"select revision_id, {HOME_LIST} from {finite('listings')} where {_COMPLETE}"
+DROP_INCOMPLETE_ROWS = f"""
+    select revision_id, {HOME_LIST} from {finite("listings")} where {_COMPLETE}"""
 
 COMPARE_IMPUTATION_STRATEGIES = f"""
     with cells as {stacked(finite("homes"), f"{_COMPLETE} as complete,")},
     fills as (
-        select 'median' as strategy, column_name, median(value) as fill_value from cells group by all
+        select 'median' as strategy, column_name, median(value) as fill_value
+            from cells group by all
         union all select 'mean', column_name, avg(value) from cells group by all
         union all select 'mode', column_name, first(value order by n desc, value)
             from (select column_name, value, count(value) as n from cells group by all) group by all

@@ -24,7 +24,8 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each numeric column per listing feed, to spot senders that stand out."""
-    values = profiling.column_values(load_table(spark, data_dir, "listings"), HOME_NUMBERS, ["feed"])
+    listings = load_table(spark, data_dir, "listings")
+    values = profiling.column_values(listings, HOME_NUMBERS, ["feed"])
     return profiling.describe(values, ["feed", "column_name"], "value")
 
 

@@ -26,9 +26,12 @@ _JUDGED_NUMBERS = " union all ".join(
 
 DATA_UNDERSTANDING_REPORT = f"""
     with sales as {finite("homes")},
-    cells as ({_JUDGED_NUMBERS} union all select 'location', 'str', null, {KNOWN_LOCATION} from sales)
-    select column_name, data_type, count(*) as n_rows, count(*) - count(allowed) as n_null, {SUMMARY},
-        count(*) - (select count(*) from (select distinct {HOME_LIST} from sales)) as duplicate_rows,
+    cells as (
+        {_JUDGED_NUMBERS} union all select 'location', 'str', null, {KNOWN_LOCATION} from sales)
+    select column_name, data_type, count(*) as n_rows, count(*) - count(allowed) as n_null,
+        {SUMMARY},
+        count(*) - (select count(*) from (select distinct {HOME_LIST} from sales))
+            as duplicate_rows,
         20 * n_null <= n_rows and coalesce(bool_and(allowed), true) as passed
     from cells group by column_name, data_type"""
 
@@ -59,4 +62,5 @@ LOCATION_FREQUENCIES = """
 NUMERIC_HISTOGRAMS = histograms(stacked(finite("homes")), "column_name", 40, "mean, median")
 
 CORRELATION_MATRIX = f"""
-    with sales as {finite("homes")} select * from {correlations("sales", product(NUMBERS, NUMBERS))}"""
+    with sales as {finite("homes")}
+    select * from {correlations("sales", product(NUMBERS, NUMBERS))}"""

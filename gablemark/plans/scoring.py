@@ -64,7 +64,9 @@ def score_home_files(spark: SparkSession, data_dir: str) -> Outcome:
     return score_files(spark, lines_path, model, run_folder(spark, "file_scoring"))
 
 
-@model_query("request_id bigint, status string, missing_fields array<string>, predicted_price double")
+@model_query(
+    "request_id bigint, status string, missing_fields array<string>, predicted_price double"
+)
 def score_price_requests(spark: SparkSession, data_dir: str) -> Outcome:
     """One answer per price request: a price, or the reason why there is none."""
     _, model = newest_model(load_table(spark, data_dir, "saved_models"))
@@ -87,7 +89,7 @@ def _on_market(spark: SparkSession, data_dir: str) -> DataFrame:
     "predicted_price double, discount double, rank_no int"
 )
 def undervalued_listings(spark: SparkSession, data_dir: str) -> Outcome:
-    """Per location, the 100 valid current listings that ask furthest below their predicted price."""
+    """Per location, the 100 valid current listings that ask furthest below their prediction."""
     _, model = newest_model(load_table(spark, data_dir, "saved_models"))
     valid, _ = separate_bad_rows(_on_market(spark, data_dir), HOME_RULES)
     return biggest_discounts(scoring.price_all(model, valid.dropna(subset="price")), "location")

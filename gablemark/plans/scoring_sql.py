@@ -27,7 +27,8 @@ SCORE_WITH_LATEST_MODEL = f"""
 SCORE_HOME_FILES = f"""
     with {FILE_CELLS},
     typed as (
-        select file_id, line_no, {each("max(as_float) filter (column_name = '@') as @", NUMBERS[:4])},
+        select file_id, line_no,
+            {each("max(as_float) filter (column_name = '@') as @", NUMBERS[:4])},
             max(text) filter (column_name = 'location') as location
         from file_cells group by all)
     select file_id, line_no, predicted_price, 'medium' as prediction_confidence
@@ -46,7 +47,8 @@ _IN_RANGE = " and ".join(f"{name} between {low} and {high}" for name, (low, high
 UNDERVALUED_LISTINGS = f"""
     select listing_id, revision_id, location, price, predicted_price,
         predicted_price - price as discount,
-        (row_number() over (partition by location order by discount desc, listing_id))::int as rank_no
+        (row_number() over (partition by location order by discount desc, listing_id))::int
+            as rank_no
     from {priced(CURRENT_LISTINGS)} where discount > 0 and {_IN_RANGE}
     qualify rank_no <= 100"""
 

@@ -104,8 +104,8 @@ def priced(table: str) -> str:
 
 CURRENT_LISTINGS = f"""(
     select * from {finite("listings")}
-    qualify row_number() over (partition by listing_id order by updated_at desc, revision_id desc) = 1
-        and not withdrawn)"""
+    qualify not withdrawn and row_number() over (
+        partition by listing_id order by updated_at desc, revision_id desc) = 1)"""
 
 VALUATION_ERRORS = """(
     select *, actual - predicted as residual, abs(actual - predicted) as abs_error,
@@ -191,7 +191,8 @@ def histograms(values: str, keys: str, bins: int, markers: str) -> str:
                 count(*) as n
             from points join extents using ({keys}) group by all)
         select {keys}, bin_no::int as bin_no, lo + bin_no * (hi - lo) / {bins} as bin_low,
-            lo + (bin_no + 1) * (hi - lo) / {bins} as bin_high, coalesce(n, 0) as n_values, {markers}
+            lo + (bin_no + 1) * (hi - lo) / {bins} as bin_high, coalesce(n, 0) as n_values,
+            {markers}
         from (select *, unnest(range({bins})) as bin_no from extents)
         left join counts using ({keys}, bin_no)"""
 

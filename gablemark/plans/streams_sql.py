@@ -20,7 +20,8 @@ STREAM_VALIDATION_MONITOR = listing_verdicts(
 )
 
 UPSERT_LISTING_SCORES = f"""
-    select listing_id, revision_id, location, price, predicted_price from {priced(CURRENT_LISTINGS)}"""
+    select listing_id, revision_id, location, price, predicted_price
+    from {priced(CURRENT_LISTINGS)}"""
 
 STREAM_REVIEW_QUEUE = f"""
     select *, price - predicted_price as deviation

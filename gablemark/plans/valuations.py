@@ -57,7 +57,8 @@ def bias_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def bias_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's bias and error by district, to find effects that location alone misses."""
     homes, districts = (load_table(spark, data_dir, name) for name in ("homes", "districts"))
-    bias = errors.bias_by_lookup(_errors(spark, data_dir), BY_MODEL, homes, "home_id", "district_id")
+    valuations = _errors(spark, data_dir)
+    bias = errors.bias_by_lookup(valuations, BY_MODEL, homes, "home_id", "district_id")
     return with_district_names(bias, districts)
 
 

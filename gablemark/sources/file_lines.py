@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from gablemark.operators.lookups import attach
 from gablemark.sources import storage
-from gablemark.sources.files import format_of, read_table
+from gablemark.sources.files import format_of, read_table, staged
 from gablemark.sources.tables import SCHEMAS
-from gablemark.sources.workspace import checkpointed
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -26,7 +25,7 @@ def _number_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     storage.require(spark, path)
     modified = F.col("_metadata.file_modification_time")
-    lines = checkpointed(
+    lines = staged(
         spark.read.text(path).select(
             F.xxhash64("_metadata.file_path", modified).alias("file_id"),
             F.col("value").alias("line_text"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from urllib.parse import unquote
@@ -13,6 +14,7 @@ from gablemark.functions.sql import quoted
 from gablemark.session import concurrently
 from gablemark.settings import Rules
 from gablemark.sources import storage
+from gablemark.sources.workspace import checkpointed, shared_folder
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 FORMATS = (*COLUMNAR_FORMATS, "json", "csv")
@@ -64,21 +66,33 @@ def read_declared(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
     )
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def count_files(rows: DataFrame) -> int:
+    """The number of input files. Unlike ``inputFiles``, this does not fetch each of their names."""
+    return len(rows._jdf.inputFiles())
+
+
+def spread(rows: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
     """Give every core a share of a small input ahead of costly per-row work.
 
     A file smaller than a row group is read by one task. An input with enough files or bytes to
-    keep the cores busy, as any large one has, is not shuffled.
+    keep the cores busy, as any large one has, is left alone. Shuffled rows that will be ``reused``
+    are checkpointed.
     """
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, n_files = rows.sparkSession, count_files(rows)
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores / 2:
+    if not 0 < n_files < cores / 2:
         return rows
-    n_bytes = sum(storage.size_in_bytes(spark, unquote(address)) for address in files)
+    n_bytes = sum(storage.size_in_bytes(spark, unquote(address)) for address in rows.inputFiles())
     n_tasks = min(cores, n_bytes // _SMALLEST_TASK_BYTES)
-    if n_tasks <= max(len(files), 2 * n_bytes / _ROW_GROUP_BYTES):
+    if n_tasks <= max(n_files, 2 * n_bytes / _ROW_GROUP_BYTES):
         return rows
-    return rows.repartition(n_tasks, *keys)
+    shuffled = rows.repartition(n_tasks, *keys)
+    return checkpointed(shuffled) if reused else shuffled
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute large rows once into the shared folder. Unlike a checkpoint, they stay columnar."""
+    return write_table(rows, f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

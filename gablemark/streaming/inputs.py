@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.sources import storage
+from gablemark.sources.files import count_files
 from gablemark.sources.tables import SCHEMAS, load_table, table_path
 
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files in and arriving in a folder, with the declared schema of the named table."""
+    """The Parquet files in and arriving in a folder, with the named table's declared schema."""
     storage.require(spark, folder)
     reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", "true")
     if files_per_batch:
@@ -31,13 +32,13 @@ def replay_table(
     unchanged, into one folder under ``work_dir`` per period of ``received_at``.
     """
     rows, folder = load_table(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if count_files(rows) < batches:
         folder = f"{work_dir}/{table}_by_arrival"
         if not storage.exists(spark, folder):
             with storage.committed_folder(spark, folder) as draft:
                 _write_by_arrival(rows, draft, batches)
         rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return read_stream(spark, folder, table, math.ceil(count_files(rows) / batches))
 
 
 def _write_by_arrival(rows: DataFrame, folder: str, periods: int) -> None:

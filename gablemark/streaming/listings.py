@@ -113,11 +113,13 @@ def track_review_queue(
     interval: str | None = None,
     limit: float = REVIEW_LIMIT,
 ) -> StreamJob:
-    """Keep ``output_dir/queue`` at the listings that ask over ``limit`` more or less than predicted."""
+    """Keep ``output_dir/queue`` at the listings priced over ``limit`` away from the prediction."""
     return _keep_current(review_changes(model, revisions, limit), output_dir, "queue", interval)
 
 
-def _keep_current(changes: DataFrame, output_dir: str, name: str, interval: str | None) -> StreamJob:
+def _keep_current(
+    changes: DataFrame, output_dir: str, name: str, interval: str | None
+) -> StreamJob:
     table = listing_table(changes.sparkSession, f"{output_dir}/{name}")
     query = start(changes, output_dir, lambda batch, number: table.merge(number, batch), interval)
     return StreamJob(query, table.read)

@@ -30,7 +30,9 @@ def monitor_feeds(
     return _store_updates(group_verdicts(monthly, keys, rules), keys, output_dir, interval)
 
 
-def monitor_errors(valuations: DataFrame, output_dir: str, interval: str | None = None) -> StreamJob:
+def monitor_errors(
+    valuations: DataFrame, output_dir: str, interval: str | None = None
+) -> StreamJob:
     """Keep each model's bias, errors and review count per location and week of ``valued_at``."""
     keys = ["model_name", "location", "week_start"]
     figures = (

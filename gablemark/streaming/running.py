@@ -35,7 +35,7 @@ def start(
     interval: str | None = None,
     state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's new or updated rows to ``store_batch``, resuming where a former run stopped.
+    """Hand each batch's new or updated rows to ``store_batch``, resuming after any former run.
 
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped; without, it ends
     once it has caught up. ``state_partitions`` sizes the state of an aggregation, for which the

@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All content, the corrupted text too, is made up for the tests."""
+"""Small tables of edge cases. All content, the corrupted text too, is made up for the tests."""
 
 import json
 import math
@@ -166,7 +166,7 @@ FILES = {
         '1500,3,2,10,"Rural"x,250000',
         "１５００,3,0,10,Rural,250000\r",
     ],
-    10: ["square_feet,bedrooms,bathrooms,age,location", "1500.5,2.5,1,4,Downtown", "900,2,0,4,Rural"],
+    10: [HEADER.removesuffix(",price"), "1500.5,2.5,1,4,Downtown", "900,2,0,4,Rural"],
     11: [HEADER + ",,NA, age", GOOD_LINE + ",a,b,c"],
     12: [HEADER + ",notes", GOOD_LINE + ',"' + 'long, ""text"" ' * 4000 + '"'],
 }
@@ -199,7 +199,7 @@ def price_requests():
         *(json.dumps({**home, key: value}) for key in home for value in wrong),
         *(None, "", " ", "{}", "[]", "null", "7", '"text"', "price please", good[:-1], good[:20]),
         *(f"[{good}]", good + "x", good + good, f"{good},{good}", good + "]", good + ","),
-        *(good.replace("1500", number) for number in ("NaN", "Infinity", "01500", "+1500", "1500.")),
+        *(good.replace("1500", size) for size in ("NaN", "Infinity", "01500", "+1500", "1500.")),
         good.replace('"', "'"),
         good.replace("}", ",}"),
         good.replace("Rural", "Ru\nral"),

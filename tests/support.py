@@ -106,7 +106,7 @@ def least_squares(train, rows, terms=TERMS):
 
 
 def ridge(train, alpha):
-    """A table of ``coefficient``, ``center`` and ``scale`` by term, solved on the rows themselves."""
+    """A table of ``coefficient``, ``center`` and ``scale`` by term, solved on the rows."""
     table = pd.DataFrame({"center": 0.0, "scale": 1.0}, index=[*TERMS, "intercept"])
     table.loc[TERMS[:8], "center"] = train[TERMS[:8]].mean()
     table.loc[TERMS[:8], "scale"] = train[TERMS[:8]].std(ddof=0).where(lambda s: s > 1e-9, 1.0)

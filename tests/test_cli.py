@@ -34,7 +34,8 @@ def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_pa
     assert printed("score", sales, models, output / "scores").strip().endswith("scored.csv")
     assert len(pd.concat(map(pd.read_csv, output.glob("scores/*/scored.csv/part-*")))) == 585
     home = json.loads(homes.iloc[1].to_json())
-    assert float(printed("price", json.dumps(home), models)) == pytest.approx(home["price"], rel=0.2)
+    price = float(printed("price", json.dumps(home), models))
+    assert price == pytest.approx(home["price"], rel=0.2)
 
 
 def test_a_named_query_can_be_written_to_a_file(small_dir, tmp_path):

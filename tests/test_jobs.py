@@ -84,7 +84,8 @@ def test_invalid_sales_stop_the_run_with_only_their_findings_written(spark, awkw
 
 def test_a_saved_model_is_evaluated_on_the_rows_it_never_saw(spark, small_dir, outputs):
     report = training.evaluate_saved_model(spark, small_dir).toPandas().set_index("dimension")
-    homes, overall, by_location = processed_homes(small_dir), report.loc["all"], report.loc["location"]
+    homes = processed_homes(small_dir)
+    overall, by_location = report.loc["all"], report.loc["location"]
     assert overall.n_rows == by_location.n_rows.sum() == math.ceil(len(homes) / 5)
     assert overall.mean_abs_error <= 1.05 * (homes.price - least_squares(homes, homes)).abs().mean()
 
@@ -110,7 +111,7 @@ def test_batch_scoring_prices_or_quarantines_every_listing(spark, small_dir, out
     assert len(written) + len(pd.read_parquet(*outputs.glob("*/quarantine"))) == len(listings)
 
 
-def test_preparing_again_replaces_the_processed_table(spark, small_dir, plain_dir, tmp_path, caplog):
+def test_preparing_again_replaces_the_table(spark, small_dir, plain_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "gablemark")
     path = str(tmp_path / "deep" / "processed")
     for data_dir in (plain_dir, small_dir):
@@ -139,7 +140,8 @@ def test_ingestion_resumes_after_a_stop_and_loads_no_file_twice(spark, tmp_path,
     files = {1: [HEADER, GOOD_LINE, GOOD_LINE], 2: [HEADER, GOOD_LINE.replace("Rural", "Moon")]}
     first, second, output = (str(tmp_path / name) for name in ("first", "second", "output"))
     for path, delivered in ((first, files), (second, files | {3: [HEADER, GOOD_LINE]})):
-        awkward_tables.write_rows(path, "home_file_lines", awkward_tables.home_file_lines(delivered))
+        lines = awkward_tables.home_file_lines(delivered)
+        awkward_tables.write_rows(path, "home_file_lines", lines)
 
     def stop_before_loading(batches, number, rows, append=BatchTable.append):
         if batches.path.endswith("sales"):

@@ -47,8 +47,8 @@ def test_a_constant_column_gets_a_histogram_and_an_empty_one_none(table):
 
 def test_a_sample_does_not_depend_on_row_order(spark):
     rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, null, 'a') as kind")
-    shuffled = rows.orderBy(rows.id.desc()).repartition(5)
-    first, second = (values(sample_per_group(it, ["kind"], "id", 9), "id") for it in (rows, shuffled))
+    orders = rows, rows.orderBy(rows.id.desc()).repartition(5)
+    first, second = (values(sample_per_group(it, ["kind"], "id", 9), "id") for it in orders)
     assert len(set(first)) == 18
     assert sorted(first) == sorted(second)
 
@@ -80,14 +80,16 @@ def test_estimated_column_summaries(spark, data_dir):
     for row in rows:
         column = homes[row.column_name].dropna()
         exact = column.agg(["size", "mean", "std", "min", "max"]).tolist()
-        assert [row.n_values, row.mean, row.std, row.min_value, row.max_value] == pytest.approx(exact)
+        found = [row.n_values, row.mean, row.std, row.min_value, row.max_value]
+        assert found == pytest.approx(exact)
         for name, fraction in QUARTILES.items():
             assert_close_quantile(row[name], column, fraction)
 
 
 def test_estimated_district_quartiles(spark, data_dir):
     rates = homes_with_rates(data_dir).dropna(subset="price_per_sqft").groupby("district_id")
-    assert len(rows := markets.approx_district_quartiles(spark, data_dir).collect()) == rates.ngroups
+    rows = markets.approx_district_quartiles(spark, data_dir).collect()
+    assert len(rows) == rates.ngroups
     for row in rows:
         group = rates.get_group(row.district_id).price_per_sqft
         assert (row.n_rows, row.min_value, row.max_value) == (len(group), group.min(), group.max())
@@ -97,7 +99,8 @@ def test_estimated_district_quartiles(spark, data_dir):
 
 def test_estimated_error_quantiles(spark, data_dir):
     groups = logged_errors(data_dir).groupby(["model_name", "location"])
-    assert len(rows := valuations.approx_error_quantiles(spark, data_dir).collect()) == groups.ngroups
+    rows = valuations.approx_error_quantiles(spark, data_dir).collect()
+    assert len(rows) == groups.ngroups
     for row in rows:
         misses = groups.get_group((row.model_name, row.location)).residual.abs()
         assert (row.n_rows, row.max_abs_error) == (len(misses), misses.max())

@@ -60,7 +60,7 @@ def test_a_missing_model_is_a_clear_error(spark, tmp_path):
 def test_a_model_can_use_any_columns(table):
     rents = table(
         "area int, floor string, rent double",
-        [(area, it, 10.0 * area + 50 * (it == "top")) for area in (30, 80) for it in ("low", "top")],
+        [(area, it, 9.0 * area + 50 * (it == "top")) for area in (30, 80) for it in ("low", "top")],
     )
     spec = FeatureSpec(["area"], [], {"floor": ["low", "top"]}, "rent")
     model = PriceModel.fit("LinearRegression", rents, Settings(features=spec))

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, values
 def test_tables_survive_a_round_trip(table, tmp_path, file_format):
     rows = [(1, 0.1 + 0.2, 'two\nlines, "quoted"'), (None, None, " NA "), (3, -1e300, None)]
     path = str(tmp_path / "new" / f"rows.{file_format}")
-    assert_same_rows(write_table(table("n bigint, x double, text string", rows), path).collect(), rows)
+    read_back = write_table(table("n bigint, x double, text string", rows), path)
+    assert_same_rows(read_back.collect(), rows)
 
 
 def test_a_missing_input_is_a_clear_error(spark, tmp_path):
@@ -48,7 +49,8 @@ def test_a_snapshot_table_shows_its_newest_version(spark, tmp_path):
 
 def test_a_failed_write_is_invisible_and_a_repeated_one_ignored(spark, tmp_path):
     batches = BatchTable(spark, str(tmp_path))
-    with pytest.raises(InterruptedError), storage.committed_folder(spark, batches.folder(0)) as draft:
+    attempt = storage.committed_folder(spark, batches.folder(0))
+    with pytest.raises(InterruptedError), attempt as draft:
         spark.range(9).write.parquet(draft)
         raise InterruptedError
     assert batches.numbers() == []

@@ -28,7 +28,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def interrupted(spark, tmp_path, monkeypatch):
-    """Run a job on half a table, crash it just after it has stored that, and resume with the rest."""
+    """Run a job on half a table, crash it once it has stored that, and resume with the rest."""
 
     def start_and_crash(stream, output_dir, store_batch, *options):
         def store_and_crash(batch, number):
@@ -92,7 +92,8 @@ def test_the_newest_refitted_model_has_seen_each_sale_once(spark, awkward_dir, i
     coefficients = interrupted("homes", lambda rows: refit.refit_ridge(rows, output))
     assert set(values(coefficients, "n_rows")) == {len(homes)}
     saved = PriceModel.load(spark, f"{output}/models").regressor
-    assert [*saved.coefficients, saved.intercept] == pytest.approx(list(ridge(homes, 1).coefficient))
+    expected = list(ridge(homes, 1).coefficient)
+    assert [*saved.coefficients, saved.intercept] == pytest.approx(expected)
 
 
 def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, output):

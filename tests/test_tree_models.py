@@ -1,7 +1,6 @@
 """Tree ensembles: against plain versions on the rows, and against least squares on unseen ones."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +40,8 @@ def plain_tree(bins, target, depth):
 def plain_boosting(bins, target, settings):
     predicted = np.full(len(target), target.mean())
     for _ in range(settings.n_trees):
-        predicted += settings.learning_rate * plain_tree(bins, target - predicted, settings.max_depth)
+        step = plain_tree(bins, target - predicted, settings.max_depth)
+        predicted += settings.learning_rate * step
     return predicted
 
 
@@ -176,7 +176,7 @@ def test_training_error_falls_with_every_tree(spark, small_dir):
     [(tuning.forest_grid_search, 12, 1.15), (tuning.boosting_grid_search, 16, 1.1)],
 )
 def test_every_setting_of_a_grid_is_sound(spark, small_dir, query, n_settings, best_ratio):
-    found: pd.DataFrame = query(spark, small_dir).toPandas()
+    found = query(spark, small_dir).toPandas()
     baseline = fold_errors(usable_homes(small_dir), least_squares).mean() ** 0.5
     assert len(found.drop(columns=["cv_rmse", "is_best"]).drop_duplicates()) == n_settings
     assert found.cv_rmse.between(0.5 * baseline, 1.4 * baseline).all()
