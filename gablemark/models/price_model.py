@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.logic import computed_once
 from gablemark.models.design import is_scorable, with_model_inputs
 from gablemark.models.linear import LinearFit, fit_linear
-from gablemark.models.trees import TreeFit, fit_trees
+from gablemark.models.trees.fitting import TreeFit, fit_trees
 from gablemark.session import small_table
 from gablemark.settings import DEFAULTS, FeatureSpec, Linear, Settings
 from gablemark.sources import storage

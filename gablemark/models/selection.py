@@ -12,15 +12,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from gablemark.models.cells import NO_FOLD, Cells
 from gablemark.models.design import require_folds, usable_rows
 from gablemark.models.linear import fold_moments, held_out_errors, solve
 from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
-from gablemark.models.trees import TreeFit, grow
-from gablemark.models.trials import Trial
+from gablemark.models.trees.cells import NO_FOLD, Cells
+from gablemark.models.trees.fitting import TreeFit, grow
+from gablemark.models.trees.trials import Trial
 from gablemark.operators.errors import accuracy, with_errors
 from gablemark.operators.splits import TEST, TRAIN, shuffled_folds, stratified_split
+from gablemark.session import concurrently
 from gablemark.settings import DEFAULTS, Linear, Settings
 from gablemark.sources.files import spread
 

@@ -2,7 +2,7 @@
 
 Boosting is sequential. Spark ML spends a job on every level of every tree, 600 for the standard
 model, and on few cells these cost many times as much as the arithmetic. Here a single job fits
-all trials side by side. ``trees.grow`` turns to Spark ML when there are too many cells for that.
+all trials side by side. ``fitting.grow`` turns to Spark ML when there are too many cells for that.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gablemark.models import boosting_steps
-from gablemark.models.cells import Binning, Cells
-from gablemark.models.trials import Grown, Trial
+from gablemark.models.trees import boosting_steps
+from gablemark.models.trees.cells import Binning, Cells
+from gablemark.models.trees.trials import Grown, Trial
 from gablemark.sources import storage
 
 # Applying a tree takes one bit of a machine word for each of its leaves.

@@ -21,8 +21,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemark.models import subtrees
-from gablemark.models.cells import Cells
+from gablemark.models.trees import subtrees
+from gablemark.models.trees.cells import Cells
 from gablemark.operators.lookups import attach, measure
 from gablemark.settings import SEED
 from gablemark.sources.workspace import checkpointed
@@ -30,7 +30,7 @@ from gablemark.sources.workspace import checkpointed
 BINS = 128
 
 # A branch with more cells than this is split further before any task receives it.
-BRANCH_CELLS = 8192
+BRANCH_CELLS = 32_768
 
 _BRANCH = ["fold", "branch"]
 
@@ -61,7 +61,7 @@ def fold_errors(
         return subtrees.branch_errors(branch, choices, seed)
 
     errors = (
-        points.repartition(2 * n_branches, *_BRANCH)
+        points.repartition(4 * n_branches, *_BRANCH)
         .groupBy(*_BRANCH)
         .applyInPandas(finish, "fold int, choice int, n_rows long, error double")
         .groupBy("choice", "fold")
@@ -78,11 +78,7 @@ def _points_per_fold(cells: Cells) -> DataFrame:
     return cells.holding_out(*cells.folds).selectExpr(
         "trial + 1 as fold",
         f"array({', '.join(cells.binning.columns)}) as bins",
-        "train_rows as n_train",
-        "train_total",
-        "test_rows as n_test",
-        "try_divide(test_total, test_rows) as test_mean",
-        "greatest(try_divide(test_squares, test_rows) - pow(test_mean, 2), 0) as test_variance",
+        *("train_rows", "train_total", "test_rows", "test_total", "test_squares"),
         "'' as branch",
         "cast(array() as array<double>) as trunk_means",
     )
@@ -95,7 +91,7 @@ def _trunk_splits(points: DataFrame) -> DataFrame:
         .groupBy(*_BRANCH, "feature", "bin")
         .agg(
             F.count("*").alias("points"),
-            F.sum("n_train").alias("n"),
+            F.sum("train_rows").alias("n"),
             F.sum("train_total").alias("total"),
         )
     )

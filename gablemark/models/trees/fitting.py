@@ -8,10 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models import boosting
-from gablemark.models.cells import Binning, Cells
-from gablemark.models.ml_ensembles import MlEnsemble, grow_with_spark_ml
-from gablemark.models.trials import Ensemble, Grown, Trial
+from gablemark.models.trees import boosting
+from gablemark.models.trees.cells import Binning, Cells
+from gablemark.models.trees.ml_ensembles import MlEnsemble, grow_with_spark_ml
+from gablemark.models.trees.trials import Ensemble, Grown, Trial
 from gablemark.settings import Boosting, FeatureSpec, Forest, Training
 
 _ENSEMBLES = {kind.__name__: kind for kind in (boosting.BoostedTrees, MlEnsemble)}

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.sql import literal
-from gablemark.models.cells import Binning, Cells
-from gablemark.models.trials import Grown, Trial
+from gablemark.models.trees.cells import Binning, Cells
+from gablemark.models.trees.trials import Grown, Trial
 from gablemark.session import concurrently
 from gablemark.settings import Boosting, Forest, Training
 from gablemark.sources import storage

@@ -1,0 +1,128 @@
+"""The work of one task of ``deep_forest``: finishing every tree in one branch of bounded size."""
+
+import zlib
+
+import numpy as np
+import pandas as pd
+
+# Trees are grown together in bundles of about this many points, which fit the processor's cache.
+_BUNDLE_POINTS = 30_000
+
+
+def branch_errors(cells: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFrame:
+    """The summed squared error of the branch's held-out rows under each forest setting."""
+    fold, path, trunk_means = cells.iloc[0][["fold", "branch", "trunk_means"]]
+    bins = np.stack(cells["bins"]).astype(np.int64)
+    order = np.lexsort(bins.T)
+    cells, bins = cells.iloc[order], bins[order]
+    is_train, is_test = (cells[rows].to_numpy() > 0 for rows in ("train_rows", "test_rows"))
+    counts = cells["train_rows"].to_numpy()[is_train]
+    prices = cells["train_total"].to_numpy()[is_train] / counts
+
+    stops = [(np.inf if depth is None else depth - len(path), rows) for _, depth, rows in grid]
+    distinct_stops = sorted(set(stops))
+    random = np.random.default_rng([seed, fold, zlib.crc32(path.encode())])
+    n_trees, bundle = max(trees for trees, _, _ in grid), _BUNDLE_POINTS // len(counts) + 1
+    sums = np.zeros((len(grid), is_test.sum()))
+    for first in range(0, n_trees, bundle):
+        draws = random.poisson(counts, (min(bundle, n_trees - first), len(counts)))
+        draws[~draws.any(axis=1)] = counts
+        leaves = _grow(bins[is_train], prices, counts, draws, bins[is_test], distinct_stops)
+        for choice, (trees, _, _) in enumerate(grid):
+            grown = leaves[distinct_stops.index(stops[choice])]
+            sums[choice] += grown[: max(trees - first, 0)].sum(axis=0)
+
+    rows, total, squares = (cells[f"test_{name}"][is_test] for name in ("rows", "total", "squares"))
+    errors = []
+    for (trees, depth, _), summed in zip(grid, sums, strict=True):
+        ends_in_trunk = depth is not None and depth < len(path)
+        price = trunk_means[depth] if ends_in_trunk else summed / trees
+        errors.append((squares - price * (2 * total - price * rows)).clip(0).sum())
+    return pd.DataFrame(
+        {"fold": fold, "choice": range(len(grid)), "n_rows": rows.sum(), "error": errors}
+    )
+
+
+class _Slots:
+    """The pairs of node and bin that one feature's points occupy, kept in order without sorting.
+
+    The order survives a split because all left children are numbered before all right ones.
+    """
+
+    def __init__(self, node: np.ndarray, bins: np.ndarray):
+        pairs, self.of_point = np.unique(node << 16 | bins, return_inverse=True)
+        self.node, self.bin = pairs >> 16, pairs & 0xFFFF
+
+    def splits(self, weight: np.ndarray, excess: np.ndarray, node_weight: np.ndarray):
+        """The node, gain and threshold of a split between each two neighbouring slots of a node."""
+        cuts = np.flatnonzero(self.node[:-1] == self.node[1:])
+        owner = self.node[cuts]
+        through, left_excess = (np.bincount(self.of_point, it).cumsum() for it in (weight, excess))
+        right = node_weight.cumsum()[owner] - through[cuts]
+        gain = left_excess[cuts] ** 2 / (right * (node_weight[owner] - right))
+        return owner, gain, (self.bin[cuts] + self.bin[cuts + 1]) / 2
+
+    def descend(self, staying: np.ndarray, side: np.ndarray, children: np.ndarray) -> None:
+        """Move the staying points to their ``side``; ``children`` numbers the new nodes by side."""
+        moved = side * len(self.node) + self.of_point[staying]
+        renumbered = np.zeros(2 * len(self.node), dtype=int)
+        renumbered[moved] = 1
+        occupied = np.flatnonzero(renumbered > 0)
+        renumbered[occupied] = np.arange(len(occupied))
+        self.of_point = renumbered[moved]
+        self.node = children.take(self.node, axis=1).take(occupied)
+        self.bin = self.bin.take(occupied, mode="wrap")
+
+
+def _grow(bins, prices, counts, draws, test_bins, stops) -> np.ndarray:
+    """Grow one tree per row of bootstrap ``draws``, level by level, taking the test cells along.
+
+    Returns their predictions by stop, tree and cell. A stop is a depth and a smallest node size.
+    """
+    node, cell = np.nonzero(draws)
+    weight = draws[node, cell].astype(float)
+    slots = {index: _Slots(node, it[cell]) for index, it in enumerate(bins.T) if np.ptp(it)}
+    visit = np.arange(len(draws) * len(test_bins))
+    test_node, test_cell = np.divmod(visit, max(len(test_bins), 1))
+    parent_rows = np.full(len(visit), np.inf)
+    predictions = np.zeros((len(stops), len(visit)))
+
+    depth = 0
+    while len(visit):
+        node_weight = np.bincount(node, weight)
+        mean = np.bincount(node, weight * prices[cell]) / node_weight
+        node_rows = np.bincount(node, np.minimum(weight, counts[cell]))
+        for reached, (max_depth, min_split_rows) in zip(predictions, stops, strict=True):
+            allowed = (parent_rows >= min_split_rows) & (depth <= max_depth)
+            reached[visit[allowed]] = mean[test_node[allowed]]
+
+        excess = weight * (prices[cell] - mean[node])
+        feature, threshold = _best_splits(slots, weight, excess, node_weight)
+        # A node that no test cell has reached cannot affect any prediction.
+        grows = (feature >= 0) & (np.bincount(test_node, minlength=len(mean)) > 0)
+        children = np.add.outer([0, grows.sum()], grows.cumsum() - 1)
+
+        staying = np.flatnonzero(grows[node])
+        node, cell, weight = node[staying], cell[staying], weight[staying]
+        side = (bins[cell, feature[node]] > threshold[node]).astype(int)
+        node = children[side, node]
+        for of_feature in slots.values():
+            of_feature.descend(staying, side, children)
+
+        visit, test_node = visit[grows[test_node]], test_node[grows[test_node]]
+        side = (test_bins[test_cell[visit], feature[test_node]] > threshold[test_node]).astype(int)
+        parent_rows, test_node = node_rows[test_node], children[side, test_node]
+        depth += 1
+    return predictions.reshape(len(stops), len(draws), len(test_bins))
+
+
+def _best_splits(slots: dict[int, _Slots], weight, excess, node_weight):
+    """Each node's feature and threshold that remove most squared error; feature -1 if none does."""
+    n_nodes = len(node_weight)
+    best, feature, threshold = np.full(n_nodes, 1e-9), np.full(n_nodes, -1), np.zeros(n_nodes)
+    for index, of_feature in slots.items():
+        owner, gain, cut = of_feature.splits(weight, excess, node_weight)
+        np.maximum.at(best, owner, gain)
+        wins = np.flatnonzero(gain == best[owner])
+        feature[owner[wins]], threshold[owner[wins]] = index, cut[wins]
+    return feature, threshold

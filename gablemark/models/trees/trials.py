@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models.cells import NO_FOLD, Binning
+from gablemark.models.trees.cells import NO_FOLD, Binning
 from gablemark.settings import Boosting, Forest
 
 

@@ -46,7 +46,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where outputs go without a given path: ``spark.gablemark.output.dir`` or the shared folder."""
+    """Where outputs go by default: ``spark.gablemark.output.dir``, or else the shared folder."""
     return spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
 
 

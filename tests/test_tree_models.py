@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gablemark.models import boosting_steps, deep_forest
-from gablemark.models.cells import Cells
-from gablemark.models.deep_forest import DeepForest
-from gablemark.models.ml_ensembles import MlEnsemble
-from gablemark.models.trees import TreeFit, fit_trees, grow
-from gablemark.models.trials import Trial
+from gablemark.models.trees import boosting_steps, deep_forest
+from gablemark.models.trees.cells import Cells
+from gablemark.models.trees.deep_forest import DeepForest
+from gablemark.models.trees.fitting import TreeFit, fit_trees, grow
+from gablemark.models.trees.ml_ensembles import MlEnsemble
+from gablemark.models.trees.trials import Trial
 from gablemark.plans import training, tuning
 from gablemark.settings import HOME_FEATURES, Boosting, Forest, Training
 from tests.support import (
