@@ -106,6 +106,8 @@ def solve(
     """
     terms = terms or spec.terms
     moments = moments.select([*terms, spec.target])
+    if not np.isfinite(moments.scatter).all():
+        raise ValueError("Some values are too large to be squared; remove outliers before fitting")
     means, scatter = moments.mean[:-1], moments.scatter[:-1, :-1]
     deviations = np.sqrt(np.diag(scatter).clip(0) / moments.n_rows)
     varies = deviations > _CONSTANT * np.abs(means)

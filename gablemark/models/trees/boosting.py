@@ -68,7 +68,7 @@ def boost(cells: Cells, trials: Sequence[Trial], seed: int) -> list[Grown]:
     columns, settings = cells.binning.columns, [asdict(trial.settings) for trial in trials]
 
     def fit_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in columns])
+        table = pa.Table.from_batches(batches)
         sums = {name: table[name].to_numpy() for name in table.column_names}
         trial, bins = int(sums["trial"][0]), np.array([sums[name] for name in columns])
         trees = boosting_steps.add_trees(bins, sums, settings[trial], seed)
@@ -76,8 +76,12 @@ def boost(cells: Cells, trials: Sequence[Trial], seed: int) -> list[Grown]:
             [{"trial": trial, "number": number, **tree} for number, tree in enumerate(trees)]
         )
 
-    copies = cells.holding_out(*(trial.held_out for trial in trials))
-    trees = copies.repartitionById(len(trials), "trial").mapInArrow(fit_one, _TREE_SCHEMA)
+    trees = (
+        cells.holding_out(*(trial.held_out for trial in trials))
+        .repartitionById(len(trials), "trial")
+        .sortWithinPartitions(F.xxhash64(*columns), *columns)
+        .mapInArrow(fit_one, _TREE_SCHEMA)
+    )
     return [
         Grown(
             BoostedTrees(*(np.stack(fit[name]) for name in ("features", "thresholds", "leaves"))),

@@ -69,14 +69,8 @@ def grow_with_spark_ml(cells: Cells, trials: Sequence[Trial], training: Training
 
 def _grow(cells: Cells, trial: Trial, n_tasks: int, seed: int) -> Grown:
     binning, settings = cells.binning, trial.settings
-    flags = binning.columns[len(binning.spec.numeric) :]
-    # Neighbours in this order reach the same nodes, which halves a forest's time.
-    ordered = (
-        cells.holding_out(trial.held_out)
-        .repartition(n_tasks, *binning.columns)
-        .sortWithinPartitions(*flags, *binning.columns)
-    )
-    table = checkpointed(_with_vector(ordered, binning))
+    dealt = cells.holding_out(trial.held_out).repartition(n_tasks, *binning.columns)
+    table = checkpointed(_with_vector(dealt, binning))
     train, test = _points(table, "train"), _points(table, "test")
 
     samples = isinstance(settings, Forest) or settings.subsample < 1
@@ -96,6 +90,10 @@ def _grow(cells: Cells, trial: Trial, n_tasks: int, seed: int) -> Grown:
 
 
 def _with_vector(binned: DataFrame, binning: Binning) -> DataFrame:
+    if not binned.isStreaming:
+        # Neighbours in this order reach the same nodes, which halves the time spent in the trees.
+        flags = binning.columns[len(binning.spec.numeric) :]
+        binned = binned.sortWithinPartitions(*flags, *binning.columns)
     return VectorAssembler(inputCols=binning.columns, outputCol=_FEATURES).transform(binned)
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gablemark.models.linear import fit_linear
 from gablemark.plans import markets, scoring, streams, training, tuning
 from tests import awkward_tables
 from tests.support import (
@@ -125,6 +126,13 @@ def test_fewer_sales_than_terms_are_fitted_but_not_cross_validated(spark, tmp_pa
     assert tuning.linear_cross_validation(spark, data_dir).isEmpty()
 
 
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+def test_values_that_overflow_are_a_clear_error(plain_sales):
+    absurd = plain_sales.withColumn("price", plain_sales.price * 1e200)
+    with pytest.raises(ValueError, match="too large to be squared"):
+        fit_linear(absurd)
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -59,7 +59,10 @@ def test_a_failed_write_is_invisible_and_a_repeated_one_ignored(spark, tmp_path)
     assert values(batches.read(), "id") == [0]
 
 
-def test_a_keyed_table_inserts_updates_and_removes(spark, table, tmp_path):
+@pytest.mark.parametrize("folding", [False, True])
+def test_a_keyed_table_inserts_updates_and_removes(spark, table, tmp_path, monkeypatch, folding):
+    if folding:
+        monkeypatch.setattr(KeyedTable, "MIN_PENDING_BATCHES", 2)
     keyed = KeyedTable(spark, str(tmp_path), ["key"], ["version"], removed="gone")
     batches = [
         [("kept", 1, False), ("changed", 1, False), ("dropped", 2, False)],
@@ -69,6 +72,7 @@ def test_a_keyed_table_inserts_updates_and_removes(spark, table, tmp_path):
     for number in (0, 1, 1, 2, 0):
         keyed.merge(number, table("key string, version int, gone boolean", batches[number]))
     assert dict(keyed.read().collect()) == {"kept": 1, "changed": 2, "new": 1}
+    assert (tmp_path / "folded").exists() == folding
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
