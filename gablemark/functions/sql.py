@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,7 @@ def literal(value: str | float | None) -> str:
     if value is None:
         return "null"
     if isinstance(value, str):
+        # Escaping the brace keeps Spark from reading "${...}" as a setting to substitute.
         return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
     return f"double('{float(value)!r}')" if isinstance(value, float) else str(value)
 
@@ -34,6 +35,11 @@ def is_one_of(name: str, values: Iterable[str | float]) -> str:
     return f"{quoted(name)} in ({', '.join(map(literal, values))})"
 
 
+def named(**formulas: str) -> list[Column]:
+    """A column for each ``name=SQL expression``, for use in ``select`` or ``agg``."""
+    return [F.expr(f"{formula} as {quoted(name)}") for name, formula in formulas.items()]
+
+
 def with_formulas(rows: DataFrame, formulas: Mapping[str, str]) -> DataFrame:
     """Add or replace a column for each ``name: SQL expression``."""
     return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})

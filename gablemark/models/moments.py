@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gablemark.functions.sql import array_of, named
 from gablemark.operators.centering import centered
 
 # Spark generates fast code only for aggregates of up to a hundred fields.
@@ -84,19 +85,24 @@ def moments_by_part(
 
 
 def _sums_by_part(values: DataFrame, summands: Sequence[str]) -> dict[Any, tuple[int, np.ndarray]]:
-    """Each part's row count and sums. Very many sums are dealt out among a few groups per part."""
-    n_hands = math.ceil(len(summands) / _SUMS_PER_GROUP)
-    sums = (
-        f"sum(case hand {' '.join(f'when {hand} then {it}' for hand, it in enumerate(deal))} end)"
-        for deal in batched(summands, n_hands)
-    )
-    dealt = (
-        values.selectExpr("*", f"explode(sequence(0, {n_hands - 1})) as hand")
-        .groupBy("part", "hand")
-        .agg(F.count("*"), F.expr(f"array({', '.join(sums)}) as sums"))
+    """Each part's row count and sums.
+
+    Too many sums for one group are spread over several lanes: each row enters once per lane, and
+    lane ``i`` of ``n`` takes every ``n``-th summand, beginning with number ``i``.
+    """
+    n_lanes = math.ceil(len(summands) / _SUMS_PER_GROUP)
+    sums = []
+    for abreast in batched(summands, n_lanes):
+        choices = " ".join(f"when {lane} then {summand}" for lane, summand in enumerate(abreast))
+        sums.append(f"sum(case lane {choices} end)")
+    by_lane = (
+        values.selectExpr("*", f"explode({array_of(range(n_lanes))}) as lane")
+        .groupBy("part", "lane")
+        .agg(*named(n_rows="count(*)", sums=f"array({', '.join(sums)})"))
     )
     found = {}
-    for key, hand, n_rows, figures in dealt.collect():
+    for key, lane, n_rows, figures in by_lane.collect():
         _, totals = found.setdefault(key, (n_rows, np.empty(len(summands))))
-        totals[hand::n_hands] = figures[: len(totals[hand::n_hands])]
+        places = range(lane, len(summands), n_lanes)
+        totals[places] = figures[: len(places)]
     return found

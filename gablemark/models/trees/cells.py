@@ -71,18 +71,19 @@ class Binning:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``columns``: each term's bin number or 0/1 flag. A missing value counts as 0."""
-        values = [f"_value_{index}" for index in range(len(self.spec.numeric))]
-        buckets = [f"_bucket_{index}" for index in range(len(values))]
-        known = [f"coalesce(nanvl({term}, 0), 0) + 0" for term in term_formulas(self.spec).values()]
+        terms = [f"coalesce(nanvl({term}, 0), 0) + 0" for term in term_formulas(self.spec).values()]
+        n_numbers = len(self.spec.numeric)
+        numbers = {f"_value_{index}": terms[index] for index in range(n_numbers)}
+        buckets = [f"_bucket_{index}" for index in range(n_numbers)]
         bucketizer = Bucketizer(
-            inputCols=values,
+            inputCols=list(numbers),
             outputCols=buckets,
             splitsArray=[[-math.inf, *inner, math.inf] for inner in self.thresholds],
         )
-        bucketed = bucketizer.transform(with_formulas(rows, dict(zip(values, known, strict=False))))
-        bins = (f"smallint({source})" for source in [*buckets, *known[len(values) :]])
-        binned = with_formulas(bucketed, dict(zip(self.columns, bins, strict=True)))
-        return binned.drop(*values, *buckets)
+        bins = zip([*buckets, *terms[n_numbers:]], self.columns, strict=True)
+        return bucketizer.transform(with_formulas(rows, numbers)).selectExpr(
+            *map(quoted, rows.columns), *(f"smallint({source}) as {name}" for source, name in bins)
+        )
 
     def pool(self, rows: DataFrame, fold: Column | None = None, n_folds: int = 1) -> Cells:
         """Pool usable rows by their bins, keeping the sums of the folds 1 to ``n_folds`` apart."""

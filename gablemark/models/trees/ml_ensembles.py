@@ -147,11 +147,7 @@ def _estimator(
     }
     if isinstance(settings, Forest):
         return RandomForestRegressor(
-            numTrees=settings.n_trees,
-            featureSubsetStrategy="all",
-            minInstancesPerNode=settings.min_leaf_cells,
-            maxMemoryInMB=64,
-            **shared,
+            numTrees=settings.n_trees, featureSubsetStrategy="all", maxMemoryInMB=64, **shared
         )
     # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
     return GBTRegressor(

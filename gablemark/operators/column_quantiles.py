@@ -11,10 +11,9 @@ import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from gablemark.functions.sql import array_of, literal
+from gablemark.functions.sql import array_of, literal, named
 from gablemark.operators.quantiles import first_slice
 
 # About 19,000 slices per power of ten that a column spans, whatever its number of rows.
@@ -43,12 +42,12 @@ def column_quantiles(
     usually saves all passes but the first. Nulls are ignored, or count as if they had been filled
     with the median. A column without values gives ``None``.
     """
-    places, marks = ["(n_values - 1) * mark"], set(map(float, fractions))
+    marks, ranks = set(map(float, fractions)), _ranks_around("(n_values - 1) * mark")
     if nulls_as_median:
-        places.append("(n_values + n_nulls - 1) * mark")
+        # After filling, a value has either kept its rank or moved up by the number of nulls.
+        once_filled = _ranks_around("(n_values + n_nulls - 1) * mark")
+        ranks += [*once_filled, *(f"{rank} - n_nulls" for rank in once_filled)]
         marks.add(0.5)
-    ranks = [f"{rounding}({place})" for place in places for rounding in ("floor", "ceil")]
-    ranks += [f"{rank} - n_nulls" for rank in ranks[2:]]
 
     doubles = {name: f"double({formula})" for name, formula in formulas.items()}
     found = column_order_statistics(rows, doubles, sorted(marks), ranks, tolerance)
@@ -62,6 +61,10 @@ def column_quantiles(
     return quantiles
 
 
+def _ranks_around(place: str) -> list[str]:
+    return [f"floor({place})", f"ceil({place})"]
+
+
 def _interpolate(value_at: Callable[[int], float], n: int, fraction: float) -> float:
     place = (n - 1) * fraction
     below, above = value_at(math.floor(place)), value_at(math.ceil(place))
@@ -126,25 +129,18 @@ def _locate(
     values: DataFrame, start: str, slice_no: str, marks: Iterable[float], ranks: Sequence[str]
 ) -> dict[tuple[int, int], Row]:
     """The slice that holds each column position's ranks. ``start`` is where a stretch begins."""
-    slices = values.groupBy("pos", F.expr(f"{start} as start"), F.expr(slice_no)).agg(
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        F.count("value").alias("size"),
-        F.count("*").alias("n_rows"),
-    )
-    stretch = Window.partitionBy("pos", "start").orderBy("low")
-    so_far = stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    n_values = F.sum("size").over(whole)
-    placed = slices.withColumns(
-        {
-            "start": F.col("start") + F.sum("size").over(so_far) - F.col("size"),
-            "n_values": n_values,
-            "n_nulls": F.sum("n_rows").over(whole) - n_values,
-        }
+    stretch = "partition by pos, origin order by low rows between unbounded preceding and"
+    so_far, whole = f"over ({stretch} current row)", f"over ({stretch} unbounded following)"
+    places = named(
+        start=f"origin + sum(size) {so_far} - size",
+        n_values=f"sum(size) {whole}",
+        n_nulls=f"sum(n_rows - size) {whole}",
     )
     holders = (
-        placed.selectExpr("*", f"explode({array_of(marks)}) as mark")
+        values.groupBy("pos", *named(origin=start, slice_no=slice_no))
+        .agg(*named(low="min(value)", high="max(value)", size="count(value)", n_rows="count(*)"))
+        .select("pos", "low", "high", "size", *places)
+        .selectExpr("*", f"explode({array_of(marks)}) as mark")
         .selectExpr("*", f"explode(array({', '.join(ranks)})) as rank")
         .where("rank >= start and rank < start + size")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions import csv_cells
 from gablemark.functions.logic import first_match_sql, names_where_sql
-from gablemark.functions.sql import array_of, is_one_of, literal
+from gablemark.functions.sql import array_of, is_one_of, literal, named
 from gablemark.operators.deliveries import HEADER_LINE, Deliveries, header_names_sql, place_sql
 from gablemark.settings import Rules
 
@@ -71,14 +71,14 @@ def file_verdicts(deliveries: Deliveries, rules: Rules) -> DataFrame:
         "domain": "array_contains(profile.broken_domains, column_name)",
     }
     errors = f"transform({names_where_sql(broken)}, rule -> rule || ':' || column_name)"
-    extra = "if(declared_type is null, column_name, null)"
+    findings = named(
+        errors=f"sort_array(flatten(collect_list({errors})))",
+        extra_columns="sort_array(collect_list(column_name) filter (where declared_type is null))",
+    )
     return (
         _column_profiles(deliveries, rules)
         .groupBy("file_id", "n_rows")
-        .agg(
-            F.expr(f"sort_array(flatten(collect_list({errors}))) as errors"),
-            F.expr(f"sort_array(collect_list({extra})) as extra_columns"),
-        )
+        .agg(*findings)
         .selectExpr("file_id", "n_rows", "errors", "size(errors) = 0 as is_valid", "extra_columns")
     )
 
@@ -95,14 +95,10 @@ def _by_column(files: DataFrame, expected: Sequence[str]) -> DataFrame:
 
 def _column_profiles(deliveries: Deliveries, rules: Rules) -> DataFrame:
     """What the cells hold, per file and declared or delivered column."""
-    files = (
-        _place_profiles(deliveries, rules)
-        .groupBy("file_id")
-        .agg(
-            F.expr("max(n_cells) as n_rows"),
-            F.expr("map_from_entries(collect_list(struct(place, profile))) as by_place"),
-        )
+    gathered = named(
+        n_rows="max(n_cells)", by_place="map_from_entries(collect_list(struct(place, profile)))"
     )
+    files = _place_profiles(deliveries, rules).groupBy("file_id").agg(*gathered)
     declared_type = first_match_sql((_is_column(rule.name), rule.kind) for rule in rules.columns)
     return (
         _by_column(deliveries.with_names(files), rules.names)
@@ -141,5 +137,5 @@ def _place_profiles(deliveries: Deliveries, rules: Rules) -> DataFrame:
         .selectExpr("*", f"{csv_cells.cell_text('cell')} as text")
         .selectExpr("*", f"{csv_cells.typed_value('text', 'float')} as number")
         .groupBy("file_id", "place")
-        .agg(F.expr("count_if(is_row) as n_cells"), F.expr(f"{profile} as profile"))
+        .agg(*named(n_cells="count_if(is_row)", profile=profile))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gablemark.functions.bands import AGE_CATEGORIES, SIZE_CATEGORIES
 from gablemark.functions.logic import all_known_sql
 from gablemark.functions.numeric import is_finite
+from gablemark.functions.sql import named
 from gablemark.operators.features import add_features, add_price_per_sqft
 from gablemark.operators.lookups import attach
 from gablemark.operators.profiling import group_medians, with_premium
@@ -75,7 +76,7 @@ def size_age_grid(sales: DataFrame, segment: str) -> DataFrame:
         "age_category": F.coalesce(AGE_CATEGORIES.label("age"), other),
     }
     cells, keys = priced_sales(sales, segment).withColumns(categories), [segment, *categories]
-    means = cells.groupBy(*keys).agg(F.expr("count(*) n_rows"), F.expr("avg(price) mean_price"))
+    means = cells.groupBy(*keys).agg(*named(n_rows="count(*)", mean_price="avg(price)"))
     medians = group_quantiles(cells, keys, "price", {"median_price": 0.5}).frame.drop("n_values")
     return means.join(medians, keys)
 
@@ -93,13 +94,11 @@ def new_home_premiums(sales: DataFrame, segment: str) -> DataFrame:
     """
     aged = add_features(sales_by_area(sales, segment).where(is_finite("age")))
     medians = group_quantiles(aged, [segment, "is_new"], "price_per_sqft", {"median": 0.5})
-    return (
-        medians.frame.groupBy(segment)
-        .agg(
-            F.expr("sum(n_values * is_new) as n_new"),
-            F.expr("sum(n_values * (1 - is_new)) as n_older"),
-            F.expr("max(median) filter (where is_new = 1) as new_median"),
-            F.expr("max(median) filter (where is_new = 0) as older_median"),
-        )
-        .selectExpr("*", "(try_divide(new_median, older_median) - 1) * 100 as premium_pct")
+    sides = named(
+        n_new="sum(n_values * is_new)",
+        n_older="sum(n_values * (1 - is_new))",
+        new_median="max(median) filter (where is_new = 1)",
+        older_median="max(median) filter (where is_new = 0)",
     )
+    premium = named(premium_pct="(try_divide(new_median, older_median) - 1) * 100")
+    return medians.frame.groupBy(segment).agg(*sides).select("*", *premium)

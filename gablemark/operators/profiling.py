@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.bands import Bands
 from gablemark.functions.numeric import finite, finite_sql
-from gablemark.functions.sql import array_of, literal, quoted
+from gablemark.functions.sql import array_of, literal, named, quoted
 from gablemark.operators.column_quantiles import column_quantiles
 from gablemark.operators.lookups import attach, join_on, measure
 from gablemark.operators.quantiles import QUARTILES, group_quantiles, sketched_quantiles
@@ -109,19 +109,19 @@ def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -
 
 def _extent(least: str, most: str) -> list[Column]:
     margin = f"if({least} = {most}, 0.5d, 0)"
-    return [F.expr(f"{least} - {margin} as _low"), F.expr(f"{most} + {margin} as _high")]
+    return named(_low=f"{least} - {margin}", _high=f"{most} + {margin}")
 
 
 def _count_bins(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Count each ``_value`` in its bin between its group's ``_low`` and ``_high``."""
     falls_in = f"int(least(floor(try_divide({bins} * (_value - _low), _high - _low)), {bins - 1}))"
-    extent = F.expr("min(_low) as _low"), F.expr("max(_high) as _high")
-    counts = F.expr("map_from_entries(collect_list(struct(bin_no, _size))) as _counts")
+    extent = named(_low="min(_low)", _high="max(_high)")
+    counts = "map_from_entries(collect_list(struct(bin_no, _size)))"
     return (
         values.groupBy(*keys, F.expr(f"{falls_in} as bin_no"))
-        .agg(*extent, F.expr("count(*) as _size"), F.expr("sum(_value) as _total"))
+        .agg(*extent, *named(_size="count(*)", _total="sum(_value)"))
         .groupBy(*keys)
-        .agg(*extent, counts, F.expr("sum(_total) / sum(_size) as mean"))
+        .agg(*extent, *named(_counts=counts, mean="sum(_total) / sum(_size)"))
         .selectExpr("*", f"explode(sequence(0, {bins - 1})) as bin_no")
         .selectExpr(
             *map(quoted, keys),
@@ -137,32 +137,26 @@ def _count_bins(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
 def _with_fences(
     rows: DataFrame, keys: Sequence[str], value: str, quartiles: Mapping[str, float]
 ) -> DataFrame:
-    reach = WHISKER_REACH * (F.col("q3") - F.col("q1"))
     boxes = group_quantiles(rows, keys, value, quartiles)
-    return attach(rows.where(F.isnotnull(value)), boxes, keys).withColumns(
-        {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
-    )
+    reach = f"{literal(WHISKER_REACH)} * (q3 - q1)"
+    fences = named(lower_fence=f"q1 - {reach}", upper_fence=f"q3 + {reach}")
+    return attach(rows.where(f"{quoted(value)} is not null"), boxes, keys).select("*", *fences)
 
 
 def box_statistics(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group: exact quartiles, whiskers that end on data, and the number of fliers beyond."""
-    number = F.col(value)
-    too_low, too_high = number < F.col("lower_fence"), number > F.col("upper_fence")
-    q1, median, q3 = (F.first(name).alias(name) for name in QUARTILES)
-    return (
-        _with_fences(rows.select(*keys, value), keys, value, QUARTILES)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_rows"),
-            q1,
-            median,
-            q3,
-            F.min(F.least(F.when(~too_low, number), "q1")).alias("whisker_low"),
-            F.max(F.greatest(F.when(~too_high, number), "q3")).alias("whisker_high"),
-            F.count_if(too_low).alias("n_low_fliers"),
-            F.count_if(too_high).alias("n_high_fliers"),
-        )
+    x = quoted(value)
+    figures = named(
+        n_rows="count(*)",
+        q1="first(q1)",
+        median="first(median)",
+        q3="first(q3)",
+        whisker_low=f"min(least(q1, if({x} >= lower_fence, {x}, null)))",
+        whisker_high=f"max(greatest(q3, if({x} <= upper_fence, {x}, null)))",
+        n_low_fliers=f"count_if({x} < lower_fence)",
+        n_high_fliers=f"count_if({x} > upper_fence)",
     )
+    return _with_fences(rows.select(*keys, x), keys, value, QUARTILES).groupBy(*keys).agg(*figures)
 
 
 def fliers(rows: DataFrame, keys: Sequence[str], value: str, margin: float = 1e-6) -> DataFrame:
@@ -170,12 +164,12 @@ def fliers(rows: DataFrame, keys: Sequence[str], value: str, margin: float = 1e-
 
     The margin keeps rounding from listing a value that lies on a fence.
     """
-    side = F.when(F.col(value) < F.col("lower_fence") - margin, "low").when(
-        F.col(value) > F.col("upper_fence") + margin, "high"
-    )
+    side = f"""case
+        when {quoted(value)} < lower_fence - {literal(margin)} then 'low'
+        when {quoted(value)} > upper_fence + {literal(margin)} then 'high' end as side"""
     fenced = _with_fences(rows, keys, value, {"q1": 0.25, "q3": 0.75})
-    listed = fenced.select(*rows.columns, "lower_fence", "upper_fence", side.alias("side"))
-    return listed.where(F.isnotnull("side"))
+    listed = fenced.selectExpr(*map(quoted, rows.columns), "lower_fence", "upper_fence", side)
+    return listed.where("side is not null")
 
 
 def group_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import literal, quoted
+from gablemark.functions.sql import literal, named, quoted
 from gablemark.operators.lookups import Measured, attach, measure
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,6 +22,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Sketches miss the wanted rank by at most one part in this many.
 SKETCH_ACCURACY = 5000
 
+# Slices start coarse, as groups may be many. One that holds a wanted rank is cut into pieces until
+# it has few enough rows for its distinct values to be sorted.
 FIRST_RESOLUTION = 64
 PIECES_PER_SLICE = 16_384
 SORTABLE_ROWS = 100_000
@@ -93,9 +95,8 @@ def group_order_statistics(
 
 
 def _count_slices(values: DataFrame, keys: Sequence[str], slice_no: str) -> DataFrame:
-    return values.groupBy(*keys, F.expr(f"{slice_no} as _slice")).agg(
-        F.expr("min(_value) as _low"), F.expr("max(_value) as _high"), F.expr("count(*) as _size")
-    )
+    slices = values.groupBy(*keys, *named(_slice=slice_no))
+    return slices.agg(*named(_low="min(_value)", _high="max(_value)", _size="count(*)"))
 
 
 def _slices_at_ranks(slices: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:

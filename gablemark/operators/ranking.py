@@ -62,8 +62,9 @@ def with_rank(table: Measured, order: Sequence[Column | str]) -> Measured:
     """
 
     def at_once(rows: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.orderBy(*order))
-        return rows.withColumn("rank_no", place.cast("bigint"))
+        # A top list as long as the table loses no row, and comes out in a single partition.
+        top = rows.orderBy(*order).limit(table.n_rows)
+        return top.withColumn("rank_no", F.monotonically_increasing_id() + 1)
 
     def in_ranges(rows: DataFrame) -> DataFrame:
         slot = F.col("_slot")

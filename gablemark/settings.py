@@ -122,7 +122,6 @@ class Forest:
 
     n_trees: int = 200
     max_depth: int = 8
-    min_leaf_cells: int = 5
     bins: int = 64
 
 

@@ -5,7 +5,12 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from gablemark.operators.splits import content_split, contiguous_folds, stratified_split
+from gablemark.operators.splits import (
+    content_split,
+    contiguous_folds,
+    held_out_rows,
+    stratified_split,
+)
 from gablemark.plans import features
 from gablemark.sources.tables import load_table
 from tests.support import HOME, assert_stratified_fifth, largest_share_gap, read_frame, values
@@ -38,6 +43,14 @@ def test_the_smallest_tables_can_be_split(spark, n_rows, expected):
     assert values(stratified_split(rows, "id", "stratum"), "split") == expected
 
 
+@pytest.mark.parametrize("seed", [42, 7])
+def test_held_out_rows_are_found_again_in_a_grown_table_under_any_seed(spark, seed):
+    split = stratified_split(spark.range(200).selectExpr("id", "id % 2 as kind"), "id", "kind")
+    keys = split.where("split = 'test'").select("id")
+    found = held_out_rows(spark.range(900), keys, seed)
+    assert sorted(values(found, "id")) == sorted(values(keys, "id"))
+
+
 def test_the_stable_split_has_the_right_shares(spark, medium_dir):
     split = features.stable_holdout_split(spark, medium_dir).toPandas()
     assert ((split.split == "test") == split.fold.isna()).all()
