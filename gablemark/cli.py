@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.jobs import evaluate, ingest, prepare, reports, score, train
+from gablemark.jobs import evaluate, ingest, prepare, reports, score, train, tune
 from gablemark.models.price_model import PriceModel
 from gablemark.models.scoring import price_one
 from gablemark.plans import named_queries
@@ -55,6 +55,10 @@ class Commands:
         """Compare the candidate models on the processed table and save the best."""
         return train.train_best_model(self.spark, processed, models, output, self.settings).metrics
 
+    def tune(self, processed: str, kind: str) -> DataFrame:
+        """Cross-validate a grid of linear, forest or boosting settings."""
+        return tune.tune(self.spark, processed, kind, self.settings)
+
     def evaluate(self, processed: str, model: str, output: str) -> DataFrame:
         """Report a saved model's errors on the rows that its training held out."""
         return evaluate.evaluate_model(self.spark, processed, model, output, self.settings)
@@ -169,7 +173,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         log.error("%s", problem)
         return 1
     if isinstance(result, DataFrame):
-        result.show(n_rows, truncate=60)
+        result.show(n_rows, truncate=100)
     else:
         print(result)
     return 0

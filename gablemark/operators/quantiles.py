@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.sql import literal, named, quoted
 from gablemark.operators.lookups import Measured, attach, measure
+from gablemark.settings import RANK_TOLERANCE
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Sketches miss the wanted rank by at most one part in this many.
-SKETCH_ACCURACY = 5000
-
 # Slices start coarse, as groups may be many. One that holds a wanted rank is cut into pieces until
 # it has few enough rows for its distinct values to be sorted.
 FIRST_RESOLUTION = 64
@@ -52,7 +50,7 @@ def group_quantiles(
 
 def sketched_quantiles(value: str, fractions: Mapping[str, float]) -> list[Column]:
     """Aggregates that estimate quantiles in a single pass with a mergeable sketch."""
-    sketch = F.percentile_approx(value, list(fractions.values()), SKETCH_ACCURACY)
+    sketch = F.percentile_approx(value, list(fractions.values()), round(1 / RANK_TOLERANCE))
     return [sketch[index].alias(name) for index, name in enumerate(fractions)]
 
 

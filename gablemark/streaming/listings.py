@@ -16,7 +16,7 @@ from gablemark.operators.missing import null_nans
 from gablemark.operators.validation import separate_bad_rows
 from gablemark.session import concurrently
 from gablemark.settings import HOME_RULES, REVIEW_LIMIT, Rules
-from gablemark.sources.stored_tables import BatchTable, KeyedTable
+from gablemark.sources.stored_tables import BatchNotes, BatchTable, KeyedTable
 from gablemark.streaming.running import StreamJob, start
 
 
@@ -26,23 +26,26 @@ def ingest_revisions(
     """Append each revision once: to ``output_dir/revisions``, or to ``quarantine`` with reasons.
 
     A copy may come any time later, so no watermark could ever release deduplication state. The
-    stored tables serve as the memory instead. Only the ids of stored rows from the batch's own span
-    of ``received_at`` are read, as a copy keeps the time of its first arrival.
+    stored tables serve as the memory instead. A copy keeps the ``received_at`` of its first
+    arrival, so only those earlier batches are consulted whose span of arrivals meets the new one's.
     """
     spark = revisions.sparkSession
     accepted = BatchTable(spark, f"{output_dir}/revisions")
     quarantine = BatchTable(spark, f"{output_dir}/quarantine")
+    notes = BatchNotes(spark, f"{output_dir}/arrival_spans")
+    spans = {number: notes.read(number) for number in notes.numbers()}
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        arrival = F.col("received_at")
-        span = batch.agg(F.min(arrival).cast("string"), F.max(arrival).cast("string")).first()
-        in_span = arrival.between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+        ends = (f"coalesce(string({end}(received_at)), '')" for end in ("min", "max"))
+        first, last = spans[number] = batch.selectExpr(*ends).first()
+        notes.write(number, [first, last])
+        earlier = [n for n, (a, b) in spans.items() if n < number and a <= last and first <= b]
 
         def append_unseen(table: BatchTable, rows: DataFrame) -> None:
             unseen = rows.dropDuplicates(["revision_id"])
-            if earlier := [other for other in table.numbers() if other < number]:
-                seen = table.read(earlier).where(in_span).select("revision_id")
-                unseen = unseen.join(seen, "revision_id", "left_anti")
+            if first and earlier:
+                seen = table.read(earlier).where(F.col("received_at").between(first, last))
+                unseen = unseen.join(seen.select("revision_id"), "revision_id", "left_anti")
             table.append(number, unseen)
 
         good, bad = separate_bad_rows(null_nans(batch), rules)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import json
 from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gablemark.models.design import NotEnoughRows, usable_rows
 from gablemark.models.linear import row_moments, solve
@@ -13,34 +12,10 @@ from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
 from gablemark.session import small_table
 from gablemark.settings import HOME_FEATURES, FeatureSpec
-from gablemark.sources import storage
-from gablemark.sources.stored_tables import NumberedFolders
+from gablemark.sources.stored_tables import BatchNotes
 from gablemark.streaming.running import StreamJob, start
 
 
-class MomentHistory(NumberedFolders):
-    """The moments of all usable rows up to and including each batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, label="through_batch")
-
-    def latest(self) -> Moments | None:
-        numbers = self.numbers()
-        if not numbers:
-            return None
-        text = storage.read_text(self.spark, f"{self.folder(numbers[-1])}/moments.json")
-        return Moments.from_dict(json.loads(text))
-
-    def add(self, number: int, batch: Moments) -> Moments:
-        """Count a batch in, unless it already is, and return the moments so far."""
-        if self.has(number):
-            return self.latest()
-        moments = total(filter(None, [self.latest(), batch]))
-        with storage.committed_folder(self.spark, self.folder(number)) as draft:
-            storage.write_text(self.spark, f"{draft}/moments.json", json.dumps(moments.to_dict()))
-        return moments
-
-
 def refit_ridge(
     sales: DataFrame,
     output_dir: str,
@@ -53,15 +28,21 @@ def refit_ridge(
     The job reads as the current ``term``, ``coefficient`` and ``n_rows``.
     """
     spark = sales.sparkSession
-    history = MomentHistory(spark, f"{output_dir}/moments")
+    history = BatchNotes(spark, f"{output_dir}/moments", label="through_batch")
+
+    def moments_so_far() -> Moments | None:
+        numbers = history.numbers()
+        return Moments.from_dict(history.read(numbers[-1])) if numbers else None
 
     def store_batch(batch: DataFrame, number: int) -> None:
         with suppress(NotEnoughRows):
-            fit = solve(history.add(number, row_moments(batch, spec)), spec, alpha)
+            parts = filter(None, [moments_so_far(), row_moments(batch, spec)])
+            history.write(number, total(parts).to_dict())
+            fit = solve(moments_so_far(), spec, alpha)
             PriceModel("Ridge", fit).save(spark, f"{output_dir}/models")
 
     def coefficients() -> DataFrame:
-        moments = history.latest()
+        moments = moments_so_far()
         terms = solve(moments, spec, alpha).table() if moments else []
         rows = [(term, coefficient, moments.n_rows) for term, coefficient, *_ in terms]
         return small_table(spark, rows, "term string, coefficient double, n_rows bigint")

@@ -6,6 +6,8 @@ import pandas as pd
 import pytest
 
 from gablemark.cli import main
+from gablemark.models.price_model import PriceModel
+from tests.awkward_tables import build, write_rows
 from tests.support import HOME, read_frame
 
 QUICK_SETTINGS = """
@@ -18,6 +20,12 @@ candidates.Trees = { kind = "boosting", n_trees = 40 }
 pytestmark = pytest.mark.usefixtures("spark")
 
 
+@pytest.fixture(scope="module")
+def boosted_model(spark, plain_sales, tmp_path_factory):
+    model = PriceModel.fit("GradientBoosting", plain_sales)
+    return model.save(spark, str(tmp_path_factory.mktemp("models")))
+
+
 def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_path, capsys):
     sales, settings, output = (tmp_path / name for name in ("sales.csv", "quick.toml", "output"))
     homes = read_frame(plain_dir, "homes")[HOME]
@@ -30,6 +38,7 @@ def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_pa
 
     models = output / "models"
     assert "Trees" in printed("run", sales, output)
+    assert "10.0|" in printed("tune", output / "processed", "linear")
     assert "price_range" in printed("evaluate", output / "processed", models, output / "reports")
     assert printed("score", sales, models, output / "scores").strip().endswith("scored.csv")
     assert len(pd.concat(map(pd.read_csv, output.glob("scores/*/scored.csv/part-*")))) == 585
@@ -38,6 +47,33 @@ def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_pa
     assert price == pytest.approx(home["price"], rel=0.2)
 
 
+@pytest.mark.parametrize(
+    ("command", "table_name", "column"),
+    [
+        ("stream-ingest INBOX OUTPUT", "listings", "remarks"),
+        ("stream-score INBOX MODEL OUTPUT", "listings", "prediction_confidence"),
+        ("stream-prices INBOX MODEL OUTPUT", "listings", "predicted_price"),
+        ("stream-review INBOX MODEL OUTPUT", "listings", "deviation"),
+        ("stream-feeds INBOX OUTPUT", "listings", "is_valid"),
+        ("stream-errors INBOX OUTPUT", "valuations", "n_review"),
+        ("stream-refit INBOX OUTPUT", "homes", "coefficient"),
+        ("first-look INBOX OUTPUT", "homes", "duplicate_rows"),
+        ("explore INBOX OUTPUT", "homes", "topic"),
+        ("prepare INBOX OUTPUT", "homes", "age_category"),
+        ("validate-files INBOX", "home_file_lines", "extra_columns"),
+        ("ingest-files INBOX OUTPUT", "home_file_lines", "line_no"),
+        ("score-files INBOX MODEL OUTPUT", "home_file_lines", "predicted_price"),
+    ],
+)
+def test_a_command_prints_its_result(boosted_model, tmp_path, capsys, command, table_name, column):
+    write_rows(tmp_path / "inbox" / "rows.parquet", table_name, build()[table_name])
+    paths = {"INBOX": tmp_path / "inbox", "MODEL": boosted_model, "OUTPUT": tmp_path / "output"}
+    assert main([str(paths.get(word, word)) for word in command.split()]) == 0
+    header, *rows = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert column in header
+    assert rows
+
+
 def test_a_named_query_can_be_written_to_a_file(small_dir, tmp_path):
     path = tmp_path / "counts.parquet"
     assert main(["query", "location_frequencies", small_dir, "--output", str(path)]) == 0

@@ -5,13 +5,24 @@ from pyspark.errors import StreamingQueryException
 
 from gablemark.models.catalog import newest_model
 from gablemark.models.price_model import PriceModel
+from gablemark.models.scoring import price_all
+from gablemark.operators.listings import current_listings
 from gablemark.plans import streams_sql
+from gablemark.settings import Forest, Settings, Training
 from gablemark.sources.stored_tables import BatchTable
 from gablemark.sources.tables import load_table
 from gablemark.streaming import listings, monitors, refit, running
 from gablemark.streaming.inputs import read_stream, replay_table
 from tests import awkward_tables
-from tests.support import HOME, assert_matches_sql, read_frame, ridge, usable_homes, values
+from tests.support import (
+    HOME,
+    assert_matches_sql,
+    assert_same_rows,
+    read_frame,
+    ridge,
+    usable_homes,
+    values,
+)
 
 PRICED = ["listing_id", "revision_id", "location", "price", "predicted_price"]
 
@@ -71,6 +82,16 @@ def test_current_prices(awkward_dir, interrupted, model, output):
     assert_matches_sql(prices.select(*PRICED), streams_sql.UPSERT_LISTING_SCORES, awkward_dir)
 
 
+def test_a_forest_prices_a_stream_as_it_does_a_table(spark, awkward_dir, plain_sales, output):
+    settings = Settings(training=Training(candidates={"Grove": Forest(3, max_depth=3)}))
+    forest = PriceModel.fit("Grove", plain_sales, settings)
+    stream = replay_table(spark, awkward_dir, "listings", output)
+    streamed = listings.track_prices(stream, forest, output).result()
+    at_once = price_all(forest, current_listings(load_table(spark, awkward_dir, "listings")))
+    prices = (rows.select("revision_id", "predicted_price") for rows in (streamed, at_once))
+    assert_same_rows(*(rows.collect() for rows in prices))
+
+
 def test_review_queue(awkward_dir, interrupted, model, output):
     queue = interrupted("listings", lambda rows: listings.track_review_queue(rows, model, output))
     entries = queue.select(*PRICED, "deviation")
