@@ -32,6 +32,7 @@ _FOLDERS = {RandomForestRegressionModel: "forest", GBTRegressionModel: "boosted"
 # Every task sends the statistics of all open nodes on each pass, so tasks grow with the root of
 # the cells: one for up to this many. A forest's pass serves all its trees, and so does far more.
 _CELLS_OF_ONE_TASK = {Boosting: 10_000, Forest: 1_600}
+_MOST_CELLS_PER_TASK = 200_000
 
 # Where trees sample their input, no drawn point stands for more than one in this many rows.
 _FEWEST_LOTS = 2048
@@ -60,10 +61,12 @@ class MlEnsemble:
 def grow_with_spark_ml(cells: Cells, trials: Sequence[Trial], training: Training) -> list[Grown]:
     """Fit all trials. The same rows give the same trees, however they were partitioned."""
     at_once = min(len(trials), training.parallel_fits)
-    fits = []
-    for trial in trials:
-        load = cells.n_cells / _CELLS_OF_ONE_TASK[type(trial.settings)] / at_once
-        fits.append(partial(_grow, cells, trial, math.ceil(math.sqrt(load)), training.seed))
+
+    def n_tasks(settings: Forest | Boosting) -> int:
+        for_all_fits = math.sqrt(cells.n_cells / _CELLS_OF_ONE_TASK[type(settings)])
+        return math.ceil(max(for_all_fits / at_once, cells.n_cells / _MOST_CELLS_PER_TASK))
+
+    fits = [partial(_grow, cells, it, n_tasks(it.settings), training.seed) for it in trials]
     return concurrently(cells.table.sparkSession, fits, at_once)
 
 
@@ -147,7 +150,11 @@ def _estimator(
     }
     if isinstance(settings, Forest):
         return RandomForestRegressor(
-            numTrees=settings.n_trees, featureSubsetStrategy="all", maxMemoryInMB=64, **shared
+            numTrees=settings.n_trees,
+            featureSubsetStrategy="all",
+            cacheNodeIds=True,
+            maxMemoryInMB=64,
+            **shared,
         )
     # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
     return GBTRegressor(

@@ -5,8 +5,8 @@ import zlib
 import numpy as np
 import pandas as pd
 
-# Trees are grown together in bundles of about this many points, which fit the processor's cache.
-_BUNDLE_POINTS = 30_000
+# Trees are grown together in bundles of about this many points, a point being a tree's cell.
+_BUNDLE_POINTS = 120_000
 
 
 def branch_errors(cells: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataFrame:
@@ -16,6 +16,7 @@ def branch_errors(cells: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataF
     order = np.lexsort(bins.T)
     cells, bins = cells.iloc[order], bins[order]
     is_train, is_test = (cells[rows].to_numpy() > 0 for rows in ("train_rows", "test_rows"))
+    train_bins, test_bins = bins[is_train], bins[is_test]
     counts = cells["train_rows"].to_numpy()[is_train]
     prices = cells["train_total"].to_numpy()[is_train] / counts
 
@@ -27,7 +28,7 @@ def branch_errors(cells: pd.DataFrame, grid: list[tuple], seed: int) -> pd.DataF
     for first in range(0, n_trees, bundle):
         draws = random.poisson(counts, (min(bundle, n_trees - first), len(counts)))
         draws[~draws.any(axis=1)] = counts
-        leaves = _grow(bins[is_train], prices, counts, draws, bins[is_test], distinct_stops)
+        leaves = grow_bundle(train_bins, prices, counts, draws, test_bins, distinct_stops)
         for choice, (trees, _, _) in enumerate(grid):
             grown = leaves[distinct_stops.index(stops[choice])]
             sums[choice] += grown[: max(trees - first, 0)].sum(axis=0)
@@ -54,13 +55,13 @@ class _Slots:
         self.node, self.bin = pairs >> 16, pairs & 0xFFFF
 
     def splits(self, weight: np.ndarray, excess: np.ndarray, node_weight: np.ndarray):
-        """The node, gain and threshold of a split between each two neighbouring slots of a node."""
+        """Each slot after which its node can be split, with that node and the split's gain."""
         cuts = np.flatnonzero(self.node[:-1] == self.node[1:])
         owner = self.node[cuts]
         through, left_excess = (np.bincount(self.of_point, it).cumsum() for it in (weight, excess))
         right = node_weight.cumsum()[owner] - through[cuts]
         gain = left_excess[cuts] ** 2 / (right * (node_weight[owner] - right))
-        return owner, gain, (self.bin[cuts] + self.bin[cuts + 1]) / 2
+        return cuts, owner, gain
 
     def descend(self, staying: np.ndarray, side: np.ndarray, children: np.ndarray) -> None:
         """Move the staying points to their ``side``; ``children`` numbers the new nodes by side."""
@@ -71,10 +72,10 @@ class _Slots:
         renumbered[occupied] = np.arange(len(occupied))
         self.of_point = renumbered[moved]
         self.node = children.take(self.node, axis=1).take(occupied)
-        self.bin = self.bin.take(occupied, mode="wrap")
+        self.bin = np.concatenate([self.bin, self.bin])[occupied]
 
 
-def _grow(bins, prices, counts, draws, test_bins, stops) -> np.ndarray:
+def grow_bundle(bins, prices, counts, draws, test_bins, stops) -> np.ndarray:
     """Grow one tree per row of bootstrap ``draws``, level by level, taking the test cells along.
 
     Returns their predictions by stop, tree and cell. A stop is a depth and a smallest node size.
@@ -121,8 +122,10 @@ def _best_splits(slots: dict[int, _Slots], weight, excess, node_weight):
     n_nodes = len(node_weight)
     best, feature, threshold = np.full(n_nodes, 1e-9), np.full(n_nodes, -1), np.zeros(n_nodes)
     for index, of_feature in slots.items():
-        owner, gain, cut = of_feature.splits(weight, excess, node_weight)
+        cuts, owner, gain = of_feature.splits(weight, excess, node_weight)
         np.maximum.at(best, owner, gain)
         wins = np.flatnonzero(gain == best[owner])
-        feature[owner[wins]], threshold[owner[wins]] = index, cut[wins]
+        cuts, owner = cuts[wins], owner[wins]
+        feature[owner] = index
+        threshold[owner] = (of_feature.bin[cuts] + of_feature.bin[cuts + 1]) / 2
     return feature, threshold

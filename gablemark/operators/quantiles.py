@@ -27,9 +27,9 @@ PIECES_PER_SLICE = 16_384
 SORTABLE_ROWS = 100_000
 
 
-def first_slice(name: str, resolution: int) -> str:
+def first_slice(value: str, resolution: int) -> str:
     """An order-preserving slice number; a slice spans about one part in ``resolution``."""
-    return f"floor(signum({name}) * ln(1 + abs(double({name}))) * {resolution})"
+    return f"floor(signum({value}) * ln(1 + abs(double({value}))) * {resolution})"
 
 
 def group_quantiles(
@@ -55,14 +55,16 @@ def sketched_quantiles(value: str, fractions: Mapping[str, float]) -> list[Colum
 
 
 def group_order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, str], near: float = 0.0
 ) -> Measured:
     """Per group: ``n_values`` and, for each ``name: rank``, the value at that place in sort order.
 
     Ranks count from 0 and are SQL expressions in ``n_values``. One outside the group gives null.
+    Slices are finest around ``near``, so a good guess of the values sought saves passes.
     """
     values = rows.select(*keys, rows[value].alias("_value")).where("_value is not null")
-    slices = _count_slices(values, keys, first_slice("_value", FIRST_RESOLUTION)).withColumns(
+    slice_no = first_slice(f"_value - {literal(near)}", FIRST_RESOLUTION)
+    slices = _count_slices(values, keys, slice_no).withColumns(
         {"n_values": F.sum("_size").over(Window.partitionBy(*keys)), "_start": F.lit(0)}
     )
     open_sizes = ", ".join(f"if({r}._low < {r}._high, {r}._size, 0)" for r in ranks)

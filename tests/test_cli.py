@@ -38,6 +38,7 @@ def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_pa
 
     models = output / "models"
     assert "Trees" in printed("run", sales, output)
+    assert "Line" in printed("train", output / "processed", models, output / "reports")
     assert "10.0|" in printed("tune", output / "processed", "linear")
     assert "price_range" in printed("evaluate", output / "processed", models, output / "reports")
     assert printed("score", sales, models, output / "scores").strip().endswith("scored.csv")

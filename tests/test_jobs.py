@@ -10,6 +10,7 @@ import pytest
 from gablemark.jobs import ingest, reports, score
 from gablemark.jobs.prepare import prepare, read_processed_table
 from gablemark.jobs.train import train_from_raw_sales
+from gablemark.models.price_model import PriceModel
 from gablemark.operators.validation import ValidationError
 from gablemark.plans import scoring, training
 from gablemark.sources.stored_tables import BatchTable
@@ -73,6 +74,21 @@ def test_the_whole_way_from_raw_sales_to_a_saved_model(spark, small_dir, outputs
     assert linear.test_r2 == pytest.approx(1 - (misses**2).mean() / test.price.var(ddof=0))
 
 
+def test_the_saved_winner_reproduces_its_test_predictions(spark, plain_dir, outputs):
+    found = training.train_and_save_best_model(spark, plain_dir).orderBy("home_id").toPandas()
+    homes = processed_homes(plain_dir)
+    is_test = homes.home_id.isin(found.home_id)
+    baseline = rmse(homes.price[is_test], least_squares(homes[~is_test], homes[is_test]))
+    assert_stratified_fifth(homes.location, is_test)
+    assert rmse(found.actual, found.predicted) <= 1.05 * baseline
+
+    (run,) = outputs.iterdir()
+    model = PriceModel.load(spark, f"{run}/models")
+    test_rows = read_processed_table(spark, f"{run}/processed").join(model.held_out, "home_id")
+    assert set(found.model) == {model.name}
+    assert values(model.predict(test_rows).orderBy("home_id"), "predicted") == list(found.predicted)
+
+
 def test_invalid_sales_stop_the_run_with_only_their_findings_written(spark, awkward_dir, tmp_path):
     folders = [str(tmp_path / name) for name in ("processed", "models", "reports")]
     with pytest.raises(ValidationError, match="below 500.*invalid values"):

@@ -9,6 +9,7 @@ from gablemark.operators.splits import (
     content_split,
     contiguous_folds,
     held_out_rows,
+    shuffled_folds,
     stratified_split,
 )
 from gablemark.plans import features
@@ -74,3 +75,10 @@ def test_contiguous_folds_put_the_larger_ones_first(table):
     rows = table("id bigint", zip(keys))
     folded = rows.withColumn("fold", contiguous_folds(rows, "id"))
     assert values(folded, "fold") == [1, 1, 2, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize(("n_rows", "slack"), [(5, 0), (1000, 0), (50_000, 400)])
+def test_shuffled_folds_are_even(spark, n_rows, slack):
+    rows = spark.range(n_rows)
+    sizes = dict(rows.groupBy(shuffled_folds(rows, "id")).count().collect())
+    assert sizes == pytest.approx(dict.fromkeys(range(1, 6), n_rows / 5), abs=slack)

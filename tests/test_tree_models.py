@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gablemark.models.trees import boosting_steps, deep_forest
+from gablemark.models.trees import boosting_steps, deep_forest, subtrees
 from gablemark.models.trees.cells import Cells
 from gablemark.models.trees.deep_forest import DeepForest
 from gablemark.models.trees.fitting import TreeFit, fit_trees, grow
@@ -123,6 +123,19 @@ def test_equal_prices_leave_nothing_to_split(plain_sales):
     np.testing.assert_allclose(values(fit.predict(flat, "predicted"), "predicted"), 333_333.33)
 
 
+def test_deep_trees_grown_together_equal_plain_ones_on_their_samples():
+    chance = np.random.default_rng(0)
+    bins = np.unique(chance.integers(9, size=(150, 3)), axis=0)
+    prices, draws = chance.normal(bins.sum(axis=1)), chance.poisson(1, (3, len(bins)))
+    stops = [(0, 2), (3, 2), (99, 2), (99, 1000)]
+    found = subtrees.grow_bundle(bins, prices, np.ones(len(bins)), draws, bins, stops)
+    for tree, copies in enumerate(draws):
+        sample = np.repeat(np.arange(len(bins)), copies)
+        for stop, depth in enumerate([0, 3, 99, 0]):
+            expected = plain_tree(bins[sample].T, prices[sample], depth)
+            np.testing.assert_allclose(found[stop, tree, sample], expected)
+
+
 def test_a_shared_trunk_barely_changes_a_deep_forests_errors(plain_sales, monkeypatch):
     cells = Cells.of(plain_sales, HOME_FEATURES, 32, F.expr(TWO_FOLDS), 2)
     grid = [DeepForest(30, 0), DeepForest(30, 2), DeepForest(30, None)]
