@@ -12,6 +12,7 @@ from gablemark.models.scoring import price_scorable
 from gablemark.operators.file_checks import files_lacking
 from gablemark.settings import HOME_RULES, Rules
 from gablemark.sources.files import read_declared, staged, write_tables
+from gablemark.sources.stored_tables import SnapshotTable
 
 
 def write_scores(
@@ -40,7 +41,8 @@ def score_table(
 ) -> DataFrame:
     """Price a stored table with a saved model. Input without a required column is refused."""
     model = PriceModel.load(spark, model_path)
-    scored = write_scores(model, read_declared(spark, input_path, rules), output_dir, file_format)
+    rows = read_declared(spark, SnapshotTable(spark, input_path).location(), rules)
+    scored = write_scores(model, rows, output_dir, file_format)
     preview("First scored rows", scored.select(*model.spec.required, "predicted_price"), 5)
     return scored
 

@@ -153,7 +153,7 @@ def _estimator(
             numTrees=settings.n_trees,
             featureSubsetStrategy="all",
             cacheNodeIds=True,
-            maxMemoryInMB=64,
+            maxMemoryInMB=16,
             **shared,
         )
     # Spark fits each tree to twice the residual, so this step gives the stated learning rate.

@@ -8,11 +8,11 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import FractionalType, StringType, StructField, StructType
 
-from gablemark.functions.sql import quoted
+from gablemark.functions.sql import literal, quoted, with_formulas
 from gablemark.session import concurrently
-from gablemark.settings import Rules
+from gablemark.settings import ColumnRule, Rules
 from gablemark.sources import storage
 from gablemark.sources.workspace import checkpointed, shared_folder
 
@@ -41,7 +41,8 @@ def read_table(
 ) -> DataFrame:
     """Read a table, as it is stored unless a schema is given. A missing path is an error.
 
-    Without a schema, the types of CSV and JSON are inferred, which costs a pass over the data.
+    Without a schema, the types of CSV and JSON are inferred, which costs a pass over the data. A
+    CSV cell may span lines only with ``multiLine="true"``, under which one task reads a whole file.
     """
     storage.require(spark, path)
     file_format = format_of(path)
@@ -53,17 +54,29 @@ def read_table(
 def read_declared(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
     """Read a table with the types that the rules declare, finding columns by name.
 
-    Columns that the table lacks stay absent, so that a later check can name them. A value that
-    does not fit its type fails the job; it never turns into null silently.
+    Columns that the table lacks stay absent, so that a later check can name them. No value is
+    silently changed: stored fractions stay as they are even where integers are declared, and text
+    that does not fit its type fails the job.
     """
     stored = read_table(spark, path, inferSchema="false")
-    return stored.withColumns(
-        {
-            name: stored[quoted(name)].cast(rules[name].sql_type)
-            for name, sql_type in stored.dtypes
-            if name in rules.names and sql_type != rules[name].sql_type
-        }
-    )
+    declared = [field for field in stored.schema if field.name in rules.names]
+    return with_formulas(stored, {it.name: _as_declared(it, rules[it.name]) for it in declared})
+
+
+def _as_declared(field: StructField, rule: ColumnRule) -> str:
+    value = quoted(field.name)
+    if rule.kind == "int" and isinstance(field.dataType, FractionalType):
+        return value
+    if not (rule.is_numeric and isinstance(field.dataType, StringType)):
+        return f"cast({value} as {rule.sql_type})"
+    # Spreadsheets and pandas write the integers of a column with gaps as 3.0, and gaps as NaN.
+    number = f"try_cast({value} as double)"
+    complaint = literal(f"Column {rule.name} is declared {rule.kind} but holds ")
+    return f"""case
+        when {value} is null or isnan({number}) then null
+        when try_cast({number} as {rule.sql_type}) = {number}
+            then coalesce(try_cast({value} as {rule.sql_type}), cast({number} as {rule.sql_type}))
+        else raise_error({complaint} || {value}) end"""
 
 
 def count_files(rows: DataFrame) -> int:

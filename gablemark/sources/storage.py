@@ -25,10 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches a path with wildcards."""
+    files, location = _locate(spark, pattern)
+    return bool(files.globStatus(location))
+
+
 def require(spark: SparkSession, path: str, what: str = "Input") -> None:
     """Raise ``FileNotFoundError`` unless something matches the path, which may hold wildcards."""
-    files, location = _locate(spark, path)
-    if not files.exists(location) and not files.globStatus(location):
+    if not exists(spark, path) and not matches(spark, path):
         raise FileNotFoundError(f"{what} not found: {path}")
 
 

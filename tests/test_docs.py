@@ -8,6 +8,7 @@ from pathlib import Path
 from gablemark.cli import Commands
 from gablemark.plans import named_queries
 from gablemark.settings import DEFAULTS, Settings
+from gablemark.sources.tables import load_table
 
 ROOT = Path(__file__).resolve().parent.parent
 
@@ -27,3 +28,10 @@ def test_every_command_is_in_the_readme():
 def test_the_example_settings_are_the_defaults():
     example = Settings.load(str(ROOT / "examples/settings.toml"))
     assert json.dumps(asdict(example)) == json.dumps(asdict(DEFAULTS))
+
+
+def test_the_readme_example_runs(spark, plain_dir, capsys):
+    (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
+    sales, listings = (load_table(spark, plain_dir, name) for name in ("homes", "listings"))
+    exec(example, {"sales": sales, "listings": listings})
+    assert "predicted_price" in capsys.readouterr().out

@@ -13,7 +13,7 @@ from gablemark.jobs.train import train_from_raw_sales
 from gablemark.models.price_model import PriceModel
 from gablemark.operators.validation import ValidationError
 from gablemark.plans import scoring, training
-from gablemark.sources.stored_tables import BatchTable
+from gablemark.sources.stored_tables import BatchTable, SnapshotTable
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import OUTPUT_SETTING
 from tests import awkward_tables
@@ -127,6 +127,16 @@ def test_batch_scoring_prices_or_quarantines_every_listing(spark, small_dir, out
     assert len(written) + len(pd.read_parquet(*outputs.glob("*/quarantine"))) == len(listings)
 
 
+def test_scoring_a_replaced_table_reads_only_its_newest_version(
+    spark, plain_sales, ridge_model, tmp_path
+):
+    processed, output = str(tmp_path / "processed"), str(tmp_path / "output")
+    for n_rows in (9, 4):
+        SnapshotTable(spark, processed).replace(plain_sales.limit(n_rows))
+    model_path = ridge_model.save(spark, str(tmp_path / "models"))
+    assert score.score_table(spark, processed, model_path, output).count() == 4
+
+
 def test_preparing_again_replaces_the_table(spark, small_dir, plain_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "gablemark")
     path = str(tmp_path / "deep" / "processed")

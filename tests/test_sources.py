@@ -1,6 +1,7 @@
 """Reading and writing tables and settings. The broken CSV text is made up for the tests."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gablemark.settings import HOME_RULES, Boosting, Settings
 from gablemark.sources import storage
@@ -32,6 +33,19 @@ def test_csv_columns_are_found_by_name_and_get_their_declared_types(spark, tmp_p
     assert rows.first().asDict() == {"price": 250_000, "notes": "12", "age": None, "bedrooms": 3}
 
 
+def test_declared_integers_are_never_silently_changed(spark, table, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text("bedrooms\n3.0\nNaN\n9007199254740993\n")
+    assert values(read_declared(spark, str(path), HOME_RULES), "bedrooms") == [3, None, 2**53 + 1]
+
+    path.write_text("bedrooms\n2.5\n")
+    with pytest.raises(SparkRuntimeException, match="bedrooms is declared int but holds 2.5"):
+        read_declared(spark, str(path), HOME_RULES).collect()
+
+    write_table(table("bedrooms double", [(2.5,)]), str(tmp_path / "filled"))
+    assert values(read_declared(spark, str(tmp_path / "filled"), HOME_RULES), "bedrooms") == [2.5]
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "300"})
     for name, n_lines in (("long", 400), ("short", 3)):
