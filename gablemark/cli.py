@@ -143,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gablemark", description="Home price modelling on Spark.")
     parser.add_argument("--settings", help="a .toml or .json file of rules, features and models")
     parser.add_argument("--master", help="where Spark runs, unless spark-submit has decided")
+    parser.add_argument("--memory", default="4g", help="the heap, unless spark-submit has decided")
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, method in vars(Commands).items():
@@ -163,12 +164,13 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if an input is missing or invalid."""
     given = vars(_parser().parse_args(arguments))
-    method, settings_path, master, n_rows = map(given.pop, ("method", "settings", "master", "show"))
+    method, settings_path, n_rows = map(given.pop, ("method", "settings", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gablemark").setLevel(logging.INFO)
     try:
         settings = Settings.load(settings_path) if settings_path else DEFAULTS
-        result = method(Commands(build_session(master), settings), **given)
+        spark = build_session(given.pop("master"), memory=given.pop("memory"))
+        result = method(Commands(spark, settings), **given)
     except (FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -29,12 +30,17 @@ SESSION_OPTIONS = {
 
 
 def build_session(
-    master: str | None = None, options: Mapping[str, str] | None = None
+    master: str | None = None, options: Mapping[str, str] | None = None, memory: str | None = None
 ) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    ``memory`` is the heap of the JVM, if that is started from here.
+    """
     builder = SparkSession.builder.appName("gablemark")
     if master:
         builder = builder.master(master)
+    if memory and "PYSPARK_GATEWAY_PORT" not in os.environ:
+        builder = builder.config("spark.driver.memory", memory)
     return builder.config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 

@@ -16,11 +16,10 @@ from tests import awkward_tables
 def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", options)
+    session = build_session("local[*]", options, memory="6g")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
