@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.jobs import evaluate, ingest, prepare, reports, score, train, tune
@@ -171,7 +172,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         settings = Settings.load(settings_path) if settings_path else DEFAULTS
         spark = build_session(given.pop("master"), memory=given.pop("memory"))
         result = method(Commands(spark, settings), **given)
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         log.error("%s", problem)
         return 1
     if isinstance(result, DataFrame):

@@ -1 +1,4 @@
-"""Column expressions: each works on one row at a time, inside the JVM."""
+"""Column expressions: each works on one row at a time, inside the JVM.
+
+A name that ends in ``_sql`` gives SQL text, to be built into longer formulas.
+"""

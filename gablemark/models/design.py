@@ -54,6 +54,7 @@ def is_scorable(spec: FeatureSpec = HOME_FEATURES) -> Column:
 
 
 def scorable_rows(rows: DataFrame, spec: FeatureSpec = HOME_FEATURES) -> DataFrame:
+    """The rows that a model can price, with their features."""
     return with_model_inputs(rows, spec).where(is_scorable(spec))
 
 

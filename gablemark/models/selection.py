@@ -115,7 +115,8 @@ def compare_models(
     spec, training = settings.features, settings.training
     spark, train = holdout.rows.sparkSession, holdout.train
     fold = shuffled_folds(train, training.key, training.folds, training.seed)
-    bin_counts = {it.bins for it in training.candidates.values() if not isinstance(it, Linear)}
+    ensembles = [kind for kind in training.candidates.values() if not isinstance(kind, Linear)]
+    bin_counts = {ensemble.bins for ensemble in ensembles}
     pooling = (partial(Cells.of, train, spec, n, fold, training.folds) for n in bin_counts)
     moments, *pooled = concurrently(spark, [partial(fold_moments, train, fold, spec), *pooling])
     cells = dict(zip(bin_counts, pooled, strict=True))

@@ -71,7 +71,8 @@ def add_trees(
             seen = 1.0 * random.binomial(sums["train_rows"], settings["subsample"])
         excess = seen * (train_mean - predicted)
         splits, gains, leaf = _grow(candidates, bins, seen, excess, settings["max_depth"], rounding)
-        leaf_rows, leaf_excess = (np.bincount(leaf, it, len(splits) + 1) for it in (seen, excess))
+        leaf_rows = np.bincount(leaf, seen, len(splits) + 1)
+        leaf_excess = np.bincount(leaf, excess, len(splits) + 1)
         steps = settings["learning_rate"] * leaf_excess / leaf_rows.clip(1)
         predicted += steps[leaf]
         yield {

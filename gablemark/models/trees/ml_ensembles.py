@@ -62,11 +62,12 @@ def grow_with_spark_ml(cells: Cells, trials: Sequence[Trial], training: Training
     """Fit all trials. The same rows give the same trees, however they were partitioned."""
     at_once = min(len(trials), training.parallel_fits)
 
-    def n_tasks(settings: Forest | Boosting) -> int:
-        for_all_fits = math.sqrt(cells.n_cells / _CELLS_OF_ONE_TASK[type(settings)])
-        return math.ceil(max(for_all_fits / at_once, cells.n_cells / _MOST_CELLS_PER_TASK))
+    def fit(trial: Trial) -> Grown:
+        for_all_fits = math.sqrt(cells.n_cells / _CELLS_OF_ONE_TASK[type(trial.settings)])
+        n_tasks = math.ceil(max(for_all_fits / at_once, cells.n_cells / _MOST_CELLS_PER_TASK))
+        return _grow(cells, trial, n_tasks, training.seed)
 
-    fits = [partial(_grow, cells, it, n_tasks(it.settings), training.seed) for it in trials]
+    fits = [partial(fit, trial) for trial in trials]
     return concurrently(cells.table.sparkSession, fits, at_once)
 
 

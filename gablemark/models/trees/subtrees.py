@@ -58,9 +58,10 @@ class _Slots:
         """Each slot after which its node can be split, with that node and the split's gain."""
         cuts = np.flatnonzero(self.node[:-1] == self.node[1:])
         owner = self.node[cuts]
-        through, left_excess = (np.bincount(self.of_point, it).cumsum() for it in (weight, excess))
-        right = node_weight.cumsum()[owner] - through[cuts]
-        gain = left_excess[cuts] ** 2 / (right * (node_weight[owner] - right))
+        right = node_weight.cumsum()[owner] - np.bincount(self.of_point, weight).cumsum()[cuts]
+        # The excess of each node sums to zero, so the running sum starts afresh by itself.
+        left_excess = np.bincount(self.of_point, excess).cumsum()[cuts]
+        gain = left_excess**2 / (right * (node_weight[owner] - right))
         return cuts, owner, gain
 
     def descend(self, staying: np.ndarray, side: np.ndarray, children: np.ndarray) -> None:
@@ -82,7 +83,8 @@ def grow_bundle(bins, prices, counts, draws, test_bins, stops) -> np.ndarray:
     """
     node, cell = np.nonzero(draws)
     weight = draws[node, cell].astype(float)
-    slots = {index: _Slots(node, it[cell]) for index, it in enumerate(bins.T) if np.ptp(it)}
+    varying = np.flatnonzero(np.ptp(bins, axis=0))
+    slots = {feature: _Slots(node, bins[cell, feature]) for feature in varying}
     visit = np.arange(len(draws) * len(test_bins))
     test_node, test_cell = np.divmod(visit, max(len(test_bins), 1))
     parent_rows = np.full(len(visit), np.inf)

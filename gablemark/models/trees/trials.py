@@ -20,6 +20,8 @@ class Trial(NamedTuple):
 
 
 class Ensemble(Protocol):
+    """Finished trees over bin numbers."""
+
     def predict(self, binned: DataFrame, binning: Binning, output: str) -> DataFrame:
         """Add the column ``output`` to rows that have the binning's columns."""
 

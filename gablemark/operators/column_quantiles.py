@@ -116,7 +116,8 @@ def column_order_statistics(
 def _cut(values: DataFrame, holders: Sequence[Row]) -> dict[tuple[int, int], Row]:
     """Cut the slices that hold some ranks into equal pieces, and locate the ranks among those."""
     starts, shares = "", ""
-    for pos, start, low, high in sorted({(it.pos, it.start, it.low, it.high) for it in holders}):
+    slices = {(held.pos, held.start, held.low, held.high) for held in holders}
+    for pos, start, low, high in sorted(slices):
         inside = f" when pos = {pos} and value >= {literal(low)} and value <= {literal(high)} then "
         starts += f"{inside}{start}"
         shares += f"{inside}(value - {literal(low)}) / {literal(high - low)}"

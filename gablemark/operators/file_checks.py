@@ -60,7 +60,8 @@ def column_types(deliveries: Deliveries, rules: Rules) -> DataFrame:
 def file_verdicts(deliveries: Deliveries, rules: Rules) -> DataFrame:
     """Per file: ``n_rows``, all ``errors``, ``is_valid``, and its ``extra_columns``."""
     limits = {_is_column(rule.name): rule.limits for rule in rules.columns if rule.limits}
-    lower, upper = (first_match_sql((it, limits[it][end]) for it in limits) for end in (0, 1))
+    lower = first_match_sql((is_column, low) for is_column, (low, _) in limits.items())
+    upper = first_match_sql((is_column, high) for is_column, (_, high) in limits.items())
     broken = {
         "missing": "place < 0",
         "type": """declared_type in ('int', 'float')

@@ -95,8 +95,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str, bins: int) -> Da
 def column_histograms(rows: DataFrame, columns: Sequence[str], bins: int = 40) -> DataFrame:
     """The ``histogram`` of each column that has values, with its ``median`` as a further marker."""
     values = {name: f"double({finite_sql(name)})" for name in columns}
-    lows, medians, highs = zip(*column_quantiles(rows, values, (0, 0.5, 1)).values(), strict=True)
-    low, median, high = (f"double({array_of(it)}[_pos])" for it in (lows, medians, highs))
+    quantiles = zip(*column_quantiles(rows, values, (0, 0.5, 1)).values(), strict=True)
+    low, median, high = (f"double({array_of(by_column)}[_pos])" for by_column in quantiles)
     placed = (
         rows.selectExpr(f"posexplode(array({', '.join(values.values())})) as (_pos, _value)")
         .where("_value is not null")

@@ -29,6 +29,8 @@ _EXAMPLES_PER_MESSAGE = 20
 
 
 class Finding(NamedTuple):
+    """A rule that a column breaks. Only errors make a table invalid; warnings do not."""
+
     rule: str
     column_name: str
     message: str
@@ -81,7 +83,8 @@ def validate_table(rows: DataFrame, rules: Rules) -> ValidationReport:
     findings = [*check_structure(rows.schema, rules), *_value_findings(rows, rules, n_rows, counts)]
     for finding in findings:
         log.log(logging.ERROR if finding.severity == ERROR else logging.WARNING, finding.message)
-    return ValidationReport(findings, n_rows, {it: counts["nulls", it] for it in rows.columns})
+    n_missing = {name: counts["nulls", name] for name in rows.columns}
+    return ValidationReport(findings, n_rows, n_missing)
 
 
 def check_structure(schema: StructType, rules: Rules) -> Iterator[Finding]:

@@ -70,8 +70,9 @@ def score_home_files(spark: SparkSession, data_dir: str) -> Outcome:
 def score_price_requests(spark: SparkSession, data_dir: str) -> Outcome:
     """One answer per price request: a price, or the reason why there is none."""
     _, model = newest_model(load_table(spark, data_dir, "saved_models"))
-    requests = spread(load_table(spark, data_dir, "price_requests"), "request_id")
-    return scoring.answer_requests(model, requests, "request_id", "payload").distinct()
+    requests = load_table(spark, data_dir, "price_requests").select("request_id", "payload")
+    once_each = spread(requests.distinct(), "request_id")
+    return scoring.answer_requests(model, once_each, "request_id", "payload")
 
 
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import FractionalType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, FractionalType, StringType, StructField, StructType
 
 from gablemark.functions.sql import literal, quoted, with_formulas
 from gablemark.session import concurrently
@@ -60,7 +60,8 @@ def read_declared(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
     """
     stored = read_table(spark, path, inferSchema="false")
     declared = [field for field in stored.schema if field.name in rules.names]
-    return with_formulas(stored, {it.name: _as_declared(it, rules[it.name]) for it in declared})
+    casts = {field.name: _as_declared(field, rules[field.name]) for field in declared}
+    return with_formulas(stored, casts)
 
 
 def _as_declared(field: StructField, rule: ColumnRule) -> str:
@@ -111,9 +112,13 @@ def staged(rows: DataFrame) -> DataFrame:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table, creating its folder, and return it as read back from there.
 
-    An existing table is an error; see ``SnapshotTable`` for one that is replaced.
+    An existing table is an error; see ``SnapshotTable`` for one that is replaced. CSV holds arrays
+    as JSON text.
     """
     file_format = format_of(path)
+    arrays = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    if file_format == "csv" and arrays:
+        rows = with_formulas(rows, {name: f"to_json({quoted(name)})" for name in arrays})
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
     options = {"multiLine": "true", "nullValue": ""} if file_format == "csv" else {}
     return read_table(rows.sparkSession, path, rows.schema, **options)

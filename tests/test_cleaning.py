@@ -14,8 +14,9 @@ from tests.support import NUMBERS, assert_close_quantile, read_frame, sweep_outl
 
 @pytest.mark.parametrize(("strategy", "filler"), [("median", 6.0), ("mean", 8.0), ("mode", 2.0)])
 def test_numbers_are_filled_by_strategy(table, strategy, filler):
-    ages = table("age double", zip([2.0, 2.0, None, 10.0, 18.0, math.nan, -math.inf]))
-    assert values(handle_missing(ages, strategy), "age") == [2, 2, filler, 10, 18, filler, filler]
+    ages = table("`age.in years` double", zip([2.0, 2.0, None, 10.0, 18.0, math.nan, -math.inf]))
+    filled = values(handle_missing(ages, strategy), "age.in years")
+    assert filled == [2, 2, filler, 10, 18, filler, filler]
 
 
 def test_only_the_mode_fills_text_and_ties_go_to_the_smallest(table):

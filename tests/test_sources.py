@@ -20,6 +20,11 @@ def test_tables_survive_a_round_trip(table, tmp_path, file_format):
     assert_same_rows(read_back.collect(), rows)
 
 
+def test_csv_holds_arrays_as_json(table, tmp_path):
+    written = write_table(table("errors array<string>", [(["a", "b"],)]), f"{tmp_path}/rows.csv")
+    assert values(written, "errors") == ['["a","b"]']
+
+
 def test_a_missing_input_is_a_clear_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Input not found: .*sales.csv"):
         read_table(spark, str(tmp_path / "sales.csv"))
