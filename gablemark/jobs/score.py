@@ -11,7 +11,7 @@ from gablemark.models.price_model import PriceModel
 from gablemark.models.scoring import price_scorable
 from gablemark.operators.file_checks import files_lacking
 from gablemark.settings import HOME_RULES, Rules
-from gablemark.sources.files import read_declared, staged, write_tables
+from gablemark.sources.files import COLUMNAR_FORMATS, FORMATS, read_declared, staged, write_tables
 from gablemark.sources.stored_tables import SnapshotTable
 
 
@@ -20,15 +20,16 @@ def write_scores(
 ) -> DataFrame:
     """Write ``output_dir/scored.<format>`` and ``output_dir/quarantine``; return the scored rows.
 
-    They hold all input columns, the derived features and the predictions.
+    They hold all input columns, the derived features and the predictions. Text formats are not
+    read back for the result, as parsing them costs more than scoring does.
     """
-    scored = price_scorable(model, rows)
-    tables = {
-        f"scored.{file_format}": lambda: scored,
-        "quarantine": lambda: unscorable_rows(rows, model.spec),
-    }
-    write_tables(rows.sparkSession, output_dir, tables)
-    return scored
+    if file_format not in FORMATS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
+    scored, name = price_scorable(model, rows), f"scored.{file_format}"
+    tables = {name: lambda: scored, "quarantine": lambda: unscorable_rows(rows, model.spec)}
+    written = write_tables(rows.sparkSession, output_dir, tables)[name]
+    preview("First scored rows", written.select(*model.spec.required, "predicted_price"), 5)
+    return written if file_format in COLUMNAR_FORMATS else scored
 
 
 def score_table(
@@ -42,9 +43,7 @@ def score_table(
     """Price a stored table with a saved model. Input without a required column is refused."""
     model = PriceModel.load(spark, model_path)
     rows = read_declared(spark, SnapshotTable(spark, input_path).location(), rules)
-    scored = write_scores(model, rows, output_dir, file_format)
-    preview("First scored rows", scored.select(*model.spec.required, "predicted_price"), 5)
-    return scored
+    return write_scores(model, rows, output_dir, file_format)
 
 
 def score_files(

@@ -18,20 +18,29 @@ from gablemark.settings import HOME_RULES, Rules
 from gablemark.sources.stored_tables import KeyedTable
 from gablemark.streaming.running import StreamJob, start
 
+# Enough for millions of groups. A job keeps the number that it was first started with.
 STATE_PARTITIONS = 8
 
 
 def monitor_feeds(
-    revisions: DataFrame, output_dir: str, rules: Rules = HOME_RULES, interval: str | None = None
+    revisions: DataFrame,
+    output_dir: str,
+    rules: Rules = HOME_RULES,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamJob:
     """Keep a validation verdict for each feed and month of ``updated_at``."""
     keys = ["feed", "month_start"]
     monthly = revisions.withColumn("month_start", _period_start("updated_at", "month"))
-    return _store_updates(group_verdicts(monthly, keys, rules), keys, output_dir, interval)
+    verdicts = group_verdicts(monthly, keys, rules)
+    return _store_updates(verdicts, keys, output_dir, interval, state_partitions)
 
 
 def monitor_errors(
-    valuations: DataFrame, output_dir: str, interval: str | None = None
+    valuations: DataFrame,
+    output_dir: str,
+    interval: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamJob:
     """Keep each model's bias, errors and review count per location and week of ``valued_at``."""
     keys = ["model_name", "location", "week_start"]
@@ -41,7 +50,7 @@ def monitor_errors(
         .groupBy(*keys)
         .agg(*error_figures("n_rows", "mean_residual", "mae", "rmse", "n_review"))
     )
-    return _store_updates(figures, keys, output_dir, interval)
+    return _store_updates(figures, keys, output_dir, interval, state_partitions)
 
 
 def _period_start(time: str, period: str) -> Column:
@@ -49,7 +58,7 @@ def _period_start(time: str, period: str) -> Column:
 
 
 def _store_updates(
-    groups: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None
+    groups: DataFrame, keys: Sequence[str], output_dir: str, interval: str | None, partitions: int
 ) -> StreamJob:
     # A group's row count only ever grows, so it tells which of its updates is the latest.
     table = KeyedTable(groups.sparkSession, f"{output_dir}/figures", keys, order=["n_rows"])
@@ -61,4 +70,4 @@ def _store_updates(
         else:
             table.merge(number, updates)
 
-    return StreamJob(start(groups, output_dir, store_batch, interval, STATE_PARTITIONS), table.read)
+    return StreamJob(start(groups, output_dir, store_batch, interval, partitions), table.read)
