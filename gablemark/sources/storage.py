@@ -69,6 +69,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    files, location = _locate(spark, path)
+    if not files.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {path} to {target}")
+
+
 @contextmanager
 def committed_folder(spark: SparkSession, target: str) -> Iterator[str]:
     """Yield a hidden folder to fill, and give it the name ``target`` once that has succeeded.
@@ -81,5 +87,4 @@ def committed_folder(spark: SparkSession, target: str) -> Iterator[str]:
     yield draft
     if files.exists(location):
         raise FileExistsError(f"Another writer has already committed {target}")
-    if not files.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"Could not commit {draft} as {target}")
+    rename(spark, draft, target)
