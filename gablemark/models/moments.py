@@ -7,22 +7,18 @@ date from new rows alone.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import array_of, named
-from gablemark.operators.centering import centered
-
-# Spark generates fast code only for aggregates of up to a hundred fields.
-_SUMS_PER_GROUP = 90
+from gablemark.functions.sql import named
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,41 +64,18 @@ def moments_by_part(
     rows: DataFrame, formulas: Mapping[str, str], part: Column
 ) -> dict[Any, Moments]:
     """The moments of complete ``name: SQL expression`` columns for each of a few parts."""
-    names, size = list(formulas), len(formulas)
-    slots = [f"x{index}" for index in range(size)]
+    slots = [f"x{index}" for index in range(len(formulas))]
     values = rows.select(part, *map(F.expr, formulas.values())).toDF("part", *slots)
-    values, origin = centered(values, slots)
-    upper = np.triu_indices(size)
-    products = (f"x{row} * x{column}" for row, column in zip(*upper, strict=True))
-
-    found = {}
-    for key, (n_rows, sums) in _sums_by_part(values, [*slots, *products]).items():
-        offset, squares = sums[:size] / n_rows, np.empty((size, size))
-        squares[upper] = squares.T[upper] = sums[size:]
-        scatter = squares - n_rows * np.outer(offset, offset)
-        found[key] = Moments(names, n_rows, origin + offset, scatter)
-    return found
-
-
-def _sums_by_part(values: DataFrame, summands: Sequence[str]) -> dict[Any, tuple[int, np.ndarray]]:
-    """Each part's row count and sums.
-
-    Too many sums for one group are spread over several lanes: each row enters once per lane, and
-    lane ``i`` of ``n`` takes every ``n``-th summand, beginning with number ``i``.
-    """
-    n_lanes = math.ceil(len(summands) / _SUMS_PER_GROUP)
-    sums = []
-    for abreast in batched(summands, n_lanes):
-        choices = " ".join(f"when {lane} then {summand}" for lane, summand in enumerate(abreast))
-        sums.append(f"sum(case lane {choices} end)")
-    by_lane = (
-        values.selectExpr("*", f"explode({array_of(range(n_lanes))}) as lane")
-        .groupBy("part", "lane")
-        .agg(*named(n_rows="count(*)", sums=f"array({', '.join(sums)})"))
+    covariances = ", ".join(f"covar_pop(x, {other})" for other in slots)
+    # One group per row of the matrix keeps the aggregate narrow enough for generated code.
+    lines = (
+        values.selectExpr("*", f"posexplode(array({', '.join(slots)})) as (place, x)")
+        .groupBy("part", "place")
+        .agg(*named(n_rows="count(*)", mean="avg(x)", covariances=f"array({covariances})"))
+        .collect()
     )
     found = {}
-    for key, lane, n_rows, figures in by_lane.collect():
-        _, totals = found.setdefault(key, (n_rows, np.empty(len(summands))))
-        places = range(lane, len(summands), n_lanes)
-        totals[places] = figures[: len(places)]
+    for key, own in groupby(sorted(lines), itemgetter("part")):
+        _, _, (n_rows, *_), means, matrix = zip(*own, strict=True)
+        found[key] = Moments(list(formulas), n_rows, np.array(means), n_rows * np.array(matrix))
     return found

@@ -37,6 +37,14 @@ def test_correlations_are_pairwise_and_survive_large_offsets(spark):
     np.testing.assert_allclose(matrix, frame.corr(), atol=1e-6)
 
 
+def test_correlations_ignore_row_order_and_values_without_a_partner(table):
+    pairs = [(float(n), n + 40.0 * (n % 3)) for n in range(200)]
+    rows, expected = [(1e13, None)] * 300 + pairs, np.corrcoef(np.transpose(pairs))[0, 1]
+    for ordered in (rows, rows[::-1]):
+        found = correlation_matrix(table("a double, b double", ordered), ["a", "b"])
+        assert found.where("column_a < column_b").first().correlation == pytest.approx(expected)
+
+
 def test_a_constant_column_gets_a_histogram_and_an_empty_one_none(table):
     rows = table("flat int, void double", [(4, None)] * 3)
     assert list(map(tuple, column_histograms(rows, rows.columns, bins=2).collect())) == [

@@ -1,6 +1,7 @@
 """Test sets and folds."""
 
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,8 +78,9 @@ def test_contiguous_folds_put_the_larger_ones_first(table):
     assert values(folded, "fold") == [1, 1, 2, 2, 3, 4, 5]
 
 
-@pytest.mark.parametrize(("n_rows", "slack"), [(5, 0), (1000, 0), (50_000, 400)])
-def test_shuffled_folds_are_even(spark, n_rows, slack):
-    rows = spark.range(n_rows)
-    sizes = dict(rows.groupBy(shuffled_folds(rows, "id")).count().collect())
-    assert sizes == pytest.approx(dict.fromkeys(range(1, 6), n_rows / 5), abs=slack)
+@pytest.mark.parametrize("n_rows", [5, 1000, 10_000, 50_000])
+def test_shuffled_folds_are_even_and_one_more_row_barely_moves_them(spark, n_rows):
+    tables = spark.range(n_rows - 1), spark.range(n_rows)
+    before, after = (dict(it.select("id", shuffled_folds(it, "id")).collect()) for it in tables)
+    assert Counter(after.values()) == dict.fromkeys(range(1, 6), n_rows // 5)
+    assert len(before.items() - after.items()) <= 4
