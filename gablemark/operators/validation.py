@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from gablemark.functions.logic import all_of_sql, names_where
 from gablemark.functions.sql import literal, quoted
+from gablemark.operators.lookups import measure
 from gablemark.operators.missing import floating_columns
 from gablemark.session import small_table
 from gablemark.settings import ColumnRule, Rules
@@ -78,9 +79,15 @@ def validate_table(rows: DataFrame, rules: Rules) -> ValidationReport:
     tests = {("nulls", name): _is_missing(rows, name) for name in rows.columns}
     tests |= _offences(rows, rules)
     counting = (f"count_if({test})" for test in tests.values())
-    n_rows, *found = rows.selectExpr("count(*)", *counting).first()
+    ranges = ", ".join(
+        f"{literal(name)}, array(min({_number(name)}), max({_number(name)}))"
+        for rule, name in tests
+        if rule == "below"
+    )
+    n_rows, extremes, *found = rows.selectExpr("count(*)", f"map({ranges})", *counting).first()
     counts = dict(zip(tests, found, strict=True))
-    findings = [*check_structure(rows.schema, rules), *_value_findings(rows, rules, n_rows, counts)]
+    findings = list(check_structure(rows.schema, rules))
+    findings += _value_findings(rows, rules, n_rows, counts, extremes)
     for finding in findings:
         log.log(logging.ERROR if finding.severity == ERROR else logging.WARNING, finding.message)
     n_missing = {name: counts["nulls", name] for name in rows.columns}
@@ -104,7 +111,11 @@ def check_structure(schema: StructType, rules: Rules) -> Iterator[Finding]:
 
 
 def _value_findings(
-    rows: DataFrame, rules: Rules, n_rows: int, counts: Mapping[tuple[str, str], int]
+    rows: DataFrame,
+    rules: Rules,
+    n_rows: int,
+    counts: Mapping[tuple[str, str], int],
+    extremes: Mapping[str, Sequence[float]],
 ) -> Iterator[Finding]:
     for (rule, name), n in counts.items():
         if not n or (rule == "nulls" and n / n_rows <= rules.max_null_share):
@@ -112,12 +123,14 @@ def _value_findings(
         if rule == "nulls":
             problem = f"missing values, over the limit of {rules.max_null_share:.1%}"
         elif rule == "domain":
-            commonest = invalid_values(rows, rules[name]).orderBy(F.desc("n_rows"), quoted(name))
+            distinct = measure(invalid_values(rows, rules[name]))
+            commonest = distinct.frame.orderBy(F.desc("n_rows"), quoted(name))
             examples = [value for value, _ in commonest.take(_EXAMPLES_PER_MESSAGE)]
-            problem = f"invalid values, such as {examples}"
+            problem = f"invalid values, {distinct.n_rows} distinct, such as {examples}"
+        elif rule == "below":
+            problem = f"values below {rules[name].limits[0]}, down to {extremes[name][0]}"
         else:
-            lower, upper = rules[name].limits
-            problem = f"values {rule} {lower if rule == 'below' else upper}"
+            problem = f"values above {rules[name].limits[1]}, up to {extremes[name][1]}"
         yield Finding(rule, name, f"{name}: {n} of {n_rows} rows have {problem}")
 
 

@@ -74,6 +74,12 @@ def test_any_spark_type_can_be_declared(table):
 
 
 def test_the_gate_names_all_problems_with_examples(homes):
-    report = validate_table(homes({"location": "Lakeside", "price": 1.0}), HOME_RULES)
+    changes = [{"location": "Lakeside", "price": price} for price in (1.0, 7.0, 3e6)]
+    report = validate_table(homes(*changes, {"location": "Hills"}), HOME_RULES)
+    assert [finding.message for finding in report.errors] == [
+        "location: 4 of 20 rows have invalid values, 2 distinct, such as ['Lakeside', 'Hills']",
+        "price: 2 of 20 rows have values below 50000, down to 1.0",
+        "price: 1 of 20 rows have values above 2000000, up to 3000000.0",
+    ]
     with pytest.raises(ValidationError, match=r"invalid values.*Lakeside.*below 50000"):
         report.raise_if_invalid()
