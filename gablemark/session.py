@@ -60,6 +60,15 @@ def concurrently(
         pool.shutdown(cancel_futures=True)
 
 
+def heap_bytes(spark: SparkSession) -> int:
+    """The smallest heap that a model must fit in: this process's, or an executor's."""
+    context = spark.sparkContext
+    own = context._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    if context._jsc.isLocal():
+        return own
+    return min(own, context._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") * 2**20)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few finished figures. Going through Arrow spares it any Python worker."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

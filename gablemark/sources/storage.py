@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,6 +70,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files of a folder modification times that rise with their names."""
+    now = int(time.time() * 1000)
+    for age, name in enumerate(reversed(children(spark, folder))):
+        files, location = _locate(spark, f"{folder}/{name}")
+        files.setTimes(location, now - age, -1)
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy a small file or folder to a new path."""
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    options = spark._jsc.hadoopConfiguration()
+    tools.copy(*_locate(spark, path), *_locate(spark, target), False, False, options)
+
+
 def rename(spark: SparkSession, path: str, target: str) -> None:
     files, location = _locate(spark, path)
     if not files.rename(location, _locate(spark, target)[1]):
