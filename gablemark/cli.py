@@ -48,9 +48,10 @@ class Commands:
         """Write the tables behind the exploratory charts of raw sales."""
         return reports.explore(self.spark, sales, output, self.settings)
 
-    def prepare(self, sales: str, processed: str) -> DataFrame:
-        """Clean raw sales, add the features and replace the processed table."""
-        return prepare.prepare(self.spark, sales, processed, self.settings)
+    def prepare(self, sales: str, processed: str, export: str | None = None) -> DataFrame:
+        """Replace the processed table by the cleaned, featured sales, and export it if asked."""
+        table = prepare.prepare(self.spark, sales, processed, self.settings)
+        return write_table(table, export) if export else table
 
     def train(self, processed: str, models: str, output: str) -> DataFrame:
         """Compare the candidate models on the processed table and save the best."""

@@ -8,6 +8,7 @@ from gablemark.jobs import ingest
 from gablemark.operators.deliveries import Deliveries
 from gablemark.operators.file_checks import column_types, header_report
 from gablemark.settings import HOME_COLUMNS, HOME_RULES
+from gablemark.sources.files import read_table, write_table
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import run_folder
 
@@ -30,6 +31,16 @@ def load_home_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_rows(spark, table_path(data_dir, LINES), quarantine)
 
 
+def export_listings_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all listing rows as headed CSV files, and return what a later job reads from them."""
+    listings = load_table(spark, data_dir, "listings")
+    path = f"{run_folder(spark, 'listing_export')}/listings.csv"
+    write_table(listings, path)
+    return read_table(spark, path, listings.schema).select(
+        "revision_id", "listing_id", "feed", *HOME_COLUMNS, "remarks", "withdrawn"
+    )
+
+
 def file_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The present, missing and extra columns of each file's header."""
     return header_report(load_table(spark, data_dir, LINES), HOME_COLUMNS)

@@ -69,3 +69,8 @@ FILE_COLUMN_TYPES = f"""
         from expected join header_columns using (file_id, column_name)
         left join file_cells using (file_id, column_name)
         group by all)"""
+
+EXPORT_LISTINGS_CSV = """
+    select revision_id, listing_id, nullif(feed, 'NA') as feed, square_feet, bedrooms, bathrooms,
+        age, nullif(location, 'NA') as location, price, nullif(remarks, 'NA') as remarks, withdrawn
+    from listings"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 from urllib.parse import unquote
@@ -11,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, FractionalType, StringType, StructField, StructType
 
 from gablemark.functions.sql import literal, quoted, with_formulas
+from gablemark.operators.validation import check_structure
 from gablemark.session import concurrently
 from gablemark.settings import ColumnRule, Rules
 from gablemark.sources import storage
-from gablemark.sources.workspace import checkpointed, shared_folder
+from gablemark.sources.csv_files import DIALECT, number_in, read_csv, with_inferred_numbers
+from gablemark.sources.workspace import checkpointed, scratch_folder
 
 COLUMNAR_FORMATS = ("parquet", "orc")
 FORMATS = (*COLUMNAR_FORMATS, "json", "csv")
@@ -22,10 +23,8 @@ FORMATS = (*COLUMNAR_FORMATS, "json", "csv")
 _ROW_GROUP_BYTES = 128 * 2**20
 _SMALLEST_TASK_BYTES = 64 * 2**10
 
-_CSV = {"header": "true", "escape": '"'}
-_READ_OPTIONS = {"csv": {**_CSV, "nullValue": "NA"}}
 _WRITE_OPTIONS = {
-    "csv": {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
+    "csv": {**DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"},
     "json": {"ignoreNullFields": "false"},
 }
 
@@ -36,48 +35,58 @@ def format_of(path: str) -> str:
     return extension if extension in FORMATS else "parquet"
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, **options: str
-) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table, as it is stored unless a schema is given. A missing path is an error.
 
-    Without a schema, the types of CSV and JSON are inferred, which costs a pass over the data. A
-    CSV cell may span lines only with ``multiLine="true"``, under which one task reads a whole file.
+    Without a schema, the types of CSV and JSON are inferred, which costs a pass over the data.
     """
-    storage.require(spark, path)
-    file_format = format_of(path)
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS.get(file_format, {}))
-    reader = reader.schema(schema) if schema else reader.option("inferSchema", "true")
-    return reader.options(**options).load(path)
+    if format_of(path) != "csv":
+        return _read_stored(spark, path, schema)
+    texts = _read_stored(spark, path)
+    if schema is None:
+        return with_inferred_numbers(texts, texts.columns)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return texts.select(*(texts[quoted(field.name)].cast(field.dataType) for field in fields))
 
 
-def read_declared(spark: SparkSession, path: str, rules: Rules) -> DataFrame:
+def read_declared(
+    spark: SparkSession, path: str, rules: Rules, keep_misfits: bool = False
+) -> DataFrame:
     """Read a table with the types that the rules declare, finding columns by name.
 
     Columns that the table lacks stay absent, so that a later check can name them. No value is
     silently changed: stored fractions stay as they are even where integers are declared, and text
-    that does not fit its type fails the job.
+    that does not fit its type fails the job. With ``keep_misfits``, a column that does not fit
+    keeps the type it has instead, for validation to report.
     """
-    stored = read_table(spark, path, inferSchema="false")
-    declared = [field for field in stored.schema if field.name in rules.names]
+    stored = _read_stored(spark, path)
+    if keep_misfits and format_of(path) == "csv":
+        numbers = [name for name in rules.numeric_names if name in stored.columns]
+        stored = with_inferred_numbers(stored, numbers)
+    misfits = {it.column_name for it in check_structure(stored.schema, rules) if keep_misfits}
+    declared = [field for field in stored.schema if field.name in set(rules.names) - misfits]
     casts = {field.name: _as_declared(field, rules[field.name]) for field in declared}
     return with_formulas(stored, casts)
 
 
+def _read_stored(
+    spark: SparkSession, path: str, schema: StructType | str | None = None
+) -> DataFrame:
+    storage.require(spark, path)
+    if format_of(path) == "csv":
+        return read_csv(spark, path)
+    return spark.read.load(path, format_of(path), schema)
+
+
 def _as_declared(field: StructField, rule: ColumnRule) -> str:
     value = quoted(field.name)
     if rule.kind == "int" and isinstance(field.dataType, FractionalType):
         return value
     if not (rule.is_numeric and isinstance(field.dataType, StringType)):
         return f"cast({value} as {rule.sql_type})"
-    # Spreadsheets and pandas write the integers of a column with gaps as 3.0, and gaps as NaN.
-    number = f"try_cast({value} as double)"
+    fits, number = number_in(field.name, rule.sql_type)
     complaint = literal(f"Column {rule.name} is declared {rule.kind} but holds ")
-    return f"""case
-        when {value} is null or isnan({number}) then null
-        when try_cast({number} as {rule.sql_type}) = {number}
-            then coalesce(try_cast({value} as {rule.sql_type}), cast({number} as {rule.sql_type}))
-        else raise_error({complaint} || {value}) end"""
+    return f"if({fits}, {number}, raise_error({complaint} || {value}))"
 
 
 def count_files(rows: DataFrame) -> int:
@@ -106,7 +115,7 @@ def spread(rows: DataFrame, *keys: str, reused: bool = False) -> DataFrame:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute large rows once into the shared folder. Unlike a checkpoint, they stay columnar."""
-    return write_table(rows, f"{shared_folder(rows.sparkSession)}/staged-{uuid.uuid4().hex}")
+    return write_table(rows, scratch_folder(rows.sparkSession, "staged"))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -120,8 +129,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     if file_format == "csv" and arrays:
         rows = with_formulas(rows, {name: f"to_json({quoted(name)})" for name in arrays})
     rows.write.format(file_format).options(**_WRITE_OPTIONS.get(file_format, {})).save(path)
-    options = {"multiLine": "true", "nullValue": ""} if file_format == "csv" else {}
-    return read_table(rows.sparkSession, path, rows.schema, **options)
+    options = {**DIALECT, "multiLine": "true"} if file_format == "csv" else {}
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)
 
 
 def write_tables(

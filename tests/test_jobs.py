@@ -13,12 +13,14 @@ from gablemark.jobs.train import train_from_raw_sales
 from gablemark.models.price_model import PriceModel
 from gablemark.operators.validation import ValidationError
 from gablemark.plans import scoring, training
+from gablemark.settings import Linear, Settings, Training
 from gablemark.sources.stored_tables import BatchTable, SnapshotTable
 from gablemark.sources.tables import load_table, table_path
 from gablemark.sources.workspace import OUTPUT_SETTING
 from tests import awkward_tables
 from tests.awkward_tables import GOOD_LINE, HEADER
 from tests.support import (
+    HOME,
     assert_stratified_fifth,
     least_squares,
     processed_homes,
@@ -98,6 +100,21 @@ def test_invalid_sales_stop_the_run_with_only_their_findings_written(spark, awkw
     assert training.full_training_run(spark, awkward_dir).isEmpty()
 
 
+def test_csv_files_in_any_column_order_are_validated_and_trained_on(spark, plain_dir, tmp_path):
+    homes = read_frame(plain_dir, "homes")[HOME]
+    homes[:300].to_csv(tmp_path / "a.csv", index=False)
+    homes[300:][HOME[::-1]].to_csv(tmp_path / "b.csv", index=False)
+    folders = [str(tmp_path / name) for name in ("processed", "models", "reports")]
+    settings = Settings(training=Training(candidates={"Line": Linear()}))
+    metrics = train_from_raw_sales(spark, f"{tmp_path}/*.csv", *folders, settings).metrics.first()
+    assert metrics.n_train + metrics.n_test == len(processed_homes(plain_dir))
+    assert metrics.test_r2 > 0.9
+
+    homes[:1].assign(age="old").to_csv(tmp_path / "c.csv", index=False)
+    with pytest.raises(ValidationError, match="age is stored as string"):
+        train_from_raw_sales(spark, f"{tmp_path}/*.csv", *folders, settings)
+
+
 def test_a_saved_model_is_evaluated_on_the_rows_it_never_saw(spark, small_dir, outputs):
     report = training.evaluate_saved_model(spark, small_dir).toPandas().set_index("dimension")
     homes = processed_homes(small_dir)
