@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 from gablemark.functions.logic import computed_once
 from gablemark.models.design import is_scorable, with_model_inputs
 from gablemark.models.linear import LinearFit, fit_linear
-from gablemark.models.trees.fitting import TreeFit, fit_trees
+from gablemark.models.trees.boosted import BoostedFit, fit_boosted
+from gablemark.models.trees.forest import ForestFit, fit_forest
 from gablemark.session import small_table
-from gablemark.settings import DEFAULTS, FeatureSpec, Linear, Settings
+from gablemark.settings import DEFAULTS, FeatureSpec, Forest, Linear, Settings
 from gablemark.sources import storage
 from gablemark.sources.workspace import STAMP_FORMAT
 
 log = logging.getLogger(__name__)
 
 _SAVED_NAME = re.compile(r"(?P<name>[^_].*)_(?P<stamp>\d{8}_\d{6})")
-_FITS = {kind.__name__: kind for kind in (LinearFit, TreeFit)}
+_FITS = {kind.__name__: kind for kind in (LinearFit, ForestFit, BoostedFit)}
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class PriceModel:
     """
 
     name: str
-    regressor: LinearFit | TreeFit
+    regressor: LinearFit | ForestFit | BoostedFit
     held_out: DataFrame | None = None
 
     @classmethod
@@ -43,7 +44,8 @@ class PriceModel:
         spec, candidate = settings.features, settings.training.candidates[name]
         if isinstance(candidate, Linear):
             return cls(name, fit_linear(rows, spec, candidate.alpha))
-        return cls(name, fit_trees(rows, spec, candidate, settings.training))
+        fit_trees = fit_forest if isinstance(candidate, Forest) else fit_boosted
+        return cls(name, fit_trees(rows, candidate, settings))
 
     @property
     def spec(self) -> FeatureSpec:
@@ -52,7 +54,7 @@ class PriceModel:
     @property
     def importances(self) -> dict[str, float]:
         """Each term's share of the squared error that the splits remove; none without trees."""
-        return dict(self.regressor.importances) if isinstance(self.regressor, TreeFit) else {}
+        return {} if isinstance(self.regressor, LinearFit) else dict(self.regressor.importances)
 
     def predict(self, rows: DataFrame, output: str = "predicted") -> DataFrame:
         """All rows with their features and a prediction, which is null for unscorable ones."""

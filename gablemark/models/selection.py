@@ -16,13 +16,10 @@ from gablemark.models.design import require_folds, usable_rows
 from gablemark.models.linear import fold_moments, held_out_errors, solve
 from gablemark.models.moments import Moments, total
 from gablemark.models.price_model import PriceModel
-from gablemark.models.trees.cells import NO_FOLD, Cells
-from gablemark.models.trees.fitting import TreeFit, grow
-from gablemark.models.trees.trials import Trial
 from gablemark.operators.errors import accuracy, with_errors
 from gablemark.operators.splits import TEST, TRAIN, shuffled_folds, stratified_split
 from gablemark.session import concurrently
-from gablemark.settings import DEFAULTS, Linear, Settings
+from gablemark.settings import DEFAULTS, Forest, Linear, Settings
 from gablemark.sources.files import spread
 
 METRICS_SCHEMA = (
@@ -49,8 +46,6 @@ class Metrics(NamedTuple):
 class _Contender(NamedTuple):
     model: PriceModel
     fold_errors: Sequence[float]
-    train_mse: float
-    n_train: int
 
 
 @dataclass(frozen=True)
@@ -109,71 +104,73 @@ def compare_models(
     """Cross-validate and refit every candidate; return the winner and everyone's metrics.
 
     The lowest cross-validated error wins, the earlier candidate on ties. Test rows take no part in
-    any fit or in the choice. The training rows are summed up once for all linear models and once
-    for all trees, so further candidates and folds cost no further pass over them.
+    any fit or in the choice. One pass serves all linear models and their folds. Of a tree model's
+    folds, only the errors are kept.
     """
     spec, training = settings.features, settings.training
-    spark, train = holdout.rows.sparkSession, holdout.train
-    fold = shuffled_folds(train, training.key, training.folds, training.seed)
-    ensembles = [kind for kind in training.candidates.values() if not isinstance(kind, Linear)]
-    bin_counts = {ensemble.bins for ensemble in ensembles}
-    pooling = (partial(Cells.of, train, spec, n, fold, training.folds) for n in bin_counts)
-    moments, *pooled = concurrently(spark, [partial(fold_moments, train, fold, spec), *pooling])
-    cells = dict(zip(bin_counts, pooled, strict=True))
-
-    def attempt(name: str) -> _Contender:
-        candidate = training.candidates[name]
-        if isinstance(candidate, Linear):
-            return _try_linear(name, moments, settings)
-        return _try_trees(name, cells[candidate.bins], settings)
-
-    contenders = concurrently(spark, [partial(attempt, name) for name in training.candidates])
+    fold = shuffled_folds(holdout.train, training.key, training.folds, training.seed)
+    train = holdout.train.withColumn("fold", fold)
+    moments = fold_moments(train, F.col("fold"), spec)
+    require_folds(moments, training.folds)
+    contenders = [
+        _try_linear(name, moments, settings)
+        if isinstance(candidate, Linear)
+        else _try_trees(name, train, settings)
+        for name, candidate in training.candidates.items()
+    ]
     best = min(contenders, key=lambda contender: cv_rmse(contender.fold_errors))
-    on_test = _accuracies([contender.model for contender in contenders], holdout.test, spec.target)
+    found = _accuracies([contender.model for contender in contenders], holdout.rows, spec.target)
     metrics = [
         Metrics(
             model=contender.model.name,
             cv_rmse_mean=cv_rmse(contender.fold_errors),
             cv_rmse_std=cv_spread(contender.fold_errors),
-            train_rmse=math.sqrt(contender.train_mse),
-            test_rmse=tested.rmse,
-            test_mae=tested.mae,
-            test_r2=tested.r2,
-            n_train=contender.n_train,
-            n_test=tested.n_rows,
+            train_rmse=found[place, TRAIN].rmse,
+            test_rmse=found[place, TEST].rmse,
+            test_mae=found[place, TEST].mae,
+            test_r2=found[place, TEST].r2,
+            n_train=found[place, TRAIN].n_rows,
+            n_test=found[place, TEST].n_rows,
             is_best=contender is best,
         )
-        for contender, tested in zip(contenders, on_test, strict=True)
+        for place, contender in enumerate(contenders)
     ]
     return holdout.recorded_in(best.model), metrics
 
 
 def _try_linear(name: str, folds: Mapping[int, Moments], settings: Settings) -> _Contender:
-    require_folds(folds, settings.training.folds)
     spec, alpha = settings.features, settings.training.candidates[name].alpha
-    whole = total(folds.values())
-    fit = solve(whole, spec, alpha)
-    errors = held_out_errors(folds, spec, alpha)
-    return _Contender(PriceModel(name, fit), errors, fit.mse(whole), whole.n_rows)
+    fit = solve(total(folds.values()), spec, alpha)
+    return _Contender(PriceModel(name, fit), held_out_errors(folds, spec, alpha))
 
 
-def _try_trees(name: str, cells: Cells, settings: Settings) -> _Contender:
+def _try_trees(name: str, train: DataFrame, settings: Settings) -> _Contender:
     training = settings.training
-    require_folds(cells.folds, training.folds)
-    trials = [Trial(training.candidates[name], fold) for fold in (NO_FOLD, *cells.folds)]
-    whole, *folds = grow(cells, trials, training)
-    model = PriceModel(name, TreeFit.of(cells.binning, whole))
-    errors = [grown.test_errors[-1] for grown in folds]
-    return _Contender(model, errors, whole.train_errors[-1], cells.n_rows)
+
+    def error_without(fold: int) -> float:
+        model = PriceModel.fit(name, train.where(F.col("fold") != fold), settings)
+        errors = prediction_errors(model, train.where(F.col("fold") == fold))
+        return errors.selectExpr("avg(residual * residual)").first()[0]
+
+    fits = [partial(PriceModel.fit, name, train, settings)]
+    fits += [partial(error_without, fold) for fold in range(1, training.folds + 1)]
+    # A forest already grows its own trees side by side.
+    at_once = 1 if isinstance(training.candidates[name], Forest) else training.parallel_fits
+    model, *errors = concurrently(train.sparkSession, fits, at_once)
+    return _Contender(model, errors)
 
 
-def _accuracies(models: Sequence[PriceModel], rows: DataFrame, target: str) -> list[Row]:
-    """Each model's ``accuracy``, from a single pass over the rows."""
+def _accuracies(
+    models: Sequence[PriceModel], rows: DataFrame, target: str
+) -> dict[tuple[int, str], Row]:
+    """Each model's ``accuracy`` by its place and the split, all from the same pass."""
     outputs = [f"_predicted_{index}" for index in range(len(models))]
     for model, output in zip(models, outputs, strict=True):
         rows = model.predict(rows, output)
     stacked = rows.select(
+        "split",
         F.col(target).cast("double").alias("actual"),
         F.posexplode(F.array(*outputs)).alias("place", "predicted"),
     )
-    return sorted(accuracy(with_errors(stacked), ["place"]).collect())
+    figures = accuracy(with_errors(stacked), ["place", "split"]).collect()
+    return {(row.place, row["split"]): row for row in figures}

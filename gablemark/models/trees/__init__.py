@@ -1 +1 @@
-"""Tree ensembles, all of which learn from rows that ``cells`` has pooled."""
+"""Random forests and boosted trees, grown on the rows by Spark ML at every size."""

@@ -6,6 +6,7 @@ import json
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
+from itertools import product
 from pathlib import Path
 
 SEED = 42
@@ -115,14 +116,16 @@ class Linear:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. The depth limit bounds its size however many rows it learns from.
+    """A random forest. Nodes of fewer than ``min_split_rows`` drawn rows are not split.
 
-    Trees see each number in ``bins`` ranges; homes that agree in all of them form a cell.
+    The depth limit bounds its size however many rows it learns from. Splits are sought between
+    ``bins`` quantiles of each number.
     """
 
     n_trees: int = 200
-    max_depth: int = 8
-    bins: int = 64
+    max_depth: int = 15
+    min_split_rows: int = 2
+    bins: int = 128
 
 
 @dataclass(frozen=True)
@@ -133,7 +136,7 @@ class Boosting:
     learning_rate: float = 0.1
     max_depth: int = 3
     subsample: float = 1.0
-    bins: int = 64
+    bins: int = 256
 
 
 Regressor = Linear | Forest | Boosting
@@ -147,13 +150,32 @@ CANDIDATES = {
     "GradientBoosting": Boosting(),
 }
 
+# The deepest tree that Spark ML can grow, which stands in for no limit.
+DEEPEST_TREE = 30
+
+# The values that are worth trying for each kind of model, in every combination.
+GRIDS = {
+    "linear": {"alpha": (0.1, 1.0, 10.0)},
+    "forest": {
+        "n_trees": (100, 200),
+        "max_depth": (10, 20, DEEPEST_TREE),
+        "min_split_rows": (2, 5),
+    },
+    "boosting": {
+        "n_trees": (100, 200),
+        "learning_rate": (0.05, 0.1),
+        "max_depth": (3, 5),
+        "subsample": (0.8, 1.0),
+    },
+}
+
 
 @dataclass(frozen=True)
 class Training:
     """How rows are split and which models compete. ``key`` must identify a row.
 
-    A boosted model is fitted by one task if the rows pool into at most ``max_task_cells`` cells, of
-    some 70 bytes each. Other ensembles are fitted by Spark ML, ``parallel_fits`` at a time.
+    Spark ML runs up to ``parallel_fits`` fits side by side. ``grids`` are the values that tuning
+    tries for each kind of model.
     """
 
     key: str = "home_id"
@@ -161,9 +183,20 @@ class Training:
     test_share: float = 0.2
     folds: int = 5
     seed: int = SEED
-    max_task_cells: int = 1_000_000
-    parallel_fits: int = 6
+    parallel_fits: int = 8
     candidates: Mapping[str, Regressor] = field(default_factory=CANDIDATES.copy)
+    grids: Mapping[str, Mapping[str, Sequence]] = field(default_factory=GRIDS.copy)
+
+    def __post_init__(self):
+        for kind in self.grids:
+            if not self.grid(kind):
+                raise ValueError(f"The {kind} grid has a setting without values")
+
+    def grid(self, kind: str) -> list[Regressor]:
+        """A model of that kind for every combination of the grid's values."""
+        values = self.grids.get(kind, {})
+        choices = (dict(zip(values, one, strict=True)) for one in product(*values.values()))
+        return [_regressor(kind, **options) for options in choices]
 
 
 @dataclass(frozen=True)
@@ -185,6 +218,7 @@ class Settings:
             training["candidates"] = {
                 name: _regressor(**options) for name, options in training["candidates"].items()
             }
+        training["grids"] = GRIDS | training.get("grids", {})
         sections = {
             "rules": _build(Rules, rules),
             "features": _build(FeatureSpec, given.get("features", {})),

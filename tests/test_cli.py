@@ -1,12 +1,14 @@
 """The command line, from a plain CSV file of sales to the price of a home."""
 
 import json
+import tomllib
 
 import pandas as pd
 import pytest
 
 from gablemark.cli import main
 from gablemark.models.price_model import PriceModel
+from gablemark.settings import Settings
 from tests.awkward_tables import build, write_rows
 from tests.support import HOME, read_frame
 
@@ -15,6 +17,7 @@ QUICK_SETTINGS = """
 folds = 3
 candidates.Line = { kind = "linear" }
 candidates.Trees = { kind = "boosting", n_trees = 40 }
+grids.linear.alpha = [0.5, 25.0]
 """
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -22,7 +25,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture(scope="module")
 def boosted_model(spark, plain_sales, tmp_path_factory):
-    model = PriceModel.fit("GradientBoosting", plain_sales)
+    model = PriceModel.fit("Trees", plain_sales, Settings.from_dict(tomllib.loads(QUICK_SETTINGS)))
     return model.save(spark, str(tmp_path_factory.mktemp("models")))
 
 
@@ -39,7 +42,7 @@ def test_train_evaluate_and_score_from_a_csv_file_without_keys(plain_dir, tmp_pa
     models = output / "models"
     assert "Trees" in printed("run", sales, output)
     assert "Line" in printed("train", output / "processed", models, output / "reports")
-    assert "10.0|" in printed("tune", output / "processed", "linear")
+    assert "alpha=25.0" in printed("tune", output / "processed", "linear")
     assert "price_range" in printed("evaluate", output / "processed", models, output / "reports")
     assert printed("score", sales, models, output / "scores").strip().endswith("scored.csv")
     assert len(pd.concat(map(pd.read_csv, output.glob("scores/*/scored.csv/part-*")))) == 585
@@ -75,6 +78,14 @@ def test_a_command_prints_its_result(boosted_model, tmp_path, capsys, command, t
     assert rows
 
 
+def test_the_processed_table_can_be_exported_as_headed_csv(plain_dir, tmp_path):
+    arguments = [f"{plain_dir}/homes.parquet", f"{tmp_path}/processed"]
+    assert main(["prepare", *arguments, "--export", f"{tmp_path}/sales.csv"]) == 0
+    exported = pd.concat(map(pd.read_csv, tmp_path.glob("sales.csv/part-*")))
+    stored = pd.read_parquet(tmp_path / "processed" / "snapshot=0")
+    pd.testing.assert_frame_equal(exported, stored.fillna(float("nan")), check_dtype=False)
+
+
 def test_a_named_query_can_be_written_to_a_file(small_dir, tmp_path):
     path = tmp_path / "counts.parquet"
     assert main(["query", "location_frequencies", small_dir, "--output", str(path)]) == 0

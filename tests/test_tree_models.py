@@ -1,163 +1,146 @@
 """Tree ensembles: against plain versions on the rows, and against least squares on unseen ones."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gablemark.models.trees import boosting_steps, deep_forest, subtrees
-from gablemark.models.trees.cells import Cells
-from gablemark.models.trees.deep_forest import DeepForest
-from gablemark.models.trees.fitting import TreeFit, fit_trees, grow
-from gablemark.models.trees.ml_ensembles import MlEnsemble
-from gablemark.models.trees.trials import Trial
+from gablemark.models import tuning as searches
+from gablemark.models.price_model import PriceModel
+from gablemark.models.selection import cv_rmse
+from gablemark.models.trees import forest
 from gablemark.plans import training, tuning
-from gablemark.settings import HOME_FEATURES, Boosting, Forest, Training
+from gablemark.session import concurrently
+from gablemark.settings import Boosting, Forest, Settings, Training
 from tests.support import (
     TERMS,
     assert_stratified_fifth,
     fold_errors,
     least_squares,
+    physical_plan,
     rmse,
     usable_homes,
-    values,
+    with_terms,
 )
 
-TWO_FOLDS = "pmod(home_id, 2) + 1"
-ONLY_SPARK_ML = Training(max_task_cells=0)
+SMALL_MODELS = [Boosting(8, 0.5, subsample=0.8), Forest(30, max_depth=6, min_split_rows=9)]
+
+
+def fitted(candidate, rows):
+    return PriceModel.fit(
+        "Trees", rows, Settings(training=Training(candidates={"Trees": candidate}))
+    )
+
 
+def predictions(model, rows):
+    return model.predict(rows).orderBy("home_id").toPandas()
 
-def plain_tree(bins, target, depth):
+
+def plain_tree(columns, target, depth):
     """Each row's leaf mean in a tree that tries every split on the rows themselves."""
-    sides = [column <= cut for column in bins for cut in np.unique(column)[:-1]]
-    fitted = np.full(len(target), target.mean())
+    sides = [column <= cut for column in columns for cut in np.unique(column)[:-1]]
+    means = np.full(len(target), target.mean())
     if depth and sides:
         left = min(sides, key=lambda it: sum(target[s].var() * s.sum() for s in (it, ~it)))
         for side in (left, ~left):
-            fitted[side] = plain_tree(bins[:, side], target[side], depth - 1)
-    return fitted
-
+            means[side] = plain_tree(columns[:, side], target[side], depth - 1)
+    return means
 
-def plain_boosting(bins, target, settings):
-    predicted = np.full(len(target), target.mean())
-    for _ in range(settings.n_trees):
-        step = plain_tree(bins, target - predicted, settings.max_depth)
-        predicted += settings.learning_rate * step
-    return predicted
 
+@pytest.mark.parametrize("depth", [1, 3])
+def test_boosting_equals_plain_boosting_after_a_first_tree_in_full(plain_sales, depth):
+    sales = plain_sales.where("home_id % 3 = 0")
+    found = with_terms(predictions(fitted(Boosting(6, 0.3, depth), sales), sales))
+    expected = np.zeros(len(found))
+    for rate in [1, *[0.3] * 5]:
+        expected += rate * plain_tree(found[TERMS].values.T, found.price.values - expected, depth)
+    np.testing.assert_allclose(found.predicted, expected)
 
-@pytest.fixture(scope="module")
-def cells(plain_sales):
-    return Cells.of(plain_sales, HOME_FEATURES, 8, F.expr(TWO_FOLDS), 2)
 
-
-def predictions(cells, grown, sales):
-    """The sales of both folds in pandas, with their bins and predictions."""
-    binned = cells.binning.transform(sales.withColumn("fold", F.expr(TWO_FOLDS)))
-    rows = grown.ensemble.predict(binned, cells.binning, "predicted").toPandas()
-    return rows[rows.fold == 1], rows[rows.fold == 2]
+def test_each_tree_draws_its_own_sample_of_single_homes(plain_sales, monkeypatch):
+    monkeypatch.setattr(forest, "_MOST_TREES_PER_GROVE", 10)
+    alike = plain_sales.limit(1).drop("home_id").withColumn(
+        "home_id", F.expr("explode(sequence(1, 400))")
+    )
+    fit = fitted(Forest(60), alike.withColumn("price", F.col("home_id") * 1.0)).regressor
+    nodes = forest.node_table(plain_sales.sparkSession, *fit.groves)
+    means = nodes.select("nodeData.prediction").toPandas().prediction
+    assert means.nunique() == 60
+    assert means.std() == pytest.approx(np.arange(400).std() / 400**0.5, rel=0.3)
 
 
-@pytest.mark.parametrize("depth", [1, 3, 6])
-def test_boosting_on_cells_equals_boosting_on_rows(cells, plain_sales, depth):
-    settings = Boosting(n_trees=6, learning_rate=0.3, max_depth=depth)
-    (grown,) = grow(cells, [Trial(settings, held_out=2)], Training())
-    train, _ = predictions(cells, grown, plain_sales)
-    bins = train[cells.binning.columns].to_numpy().T
-    assert cells.n_cells < cells.n_rows
-    np.testing.assert_allclose(train.predicted, plain_boosting(bins, train.price.values, settings))
+@pytest.mark.parametrize("candidate", SMALL_MODELS)
+def test_a_fit_ignores_row_order_survives_saving_and_scores_in_the_jvm(
+    spark, plain_sales, tmp_path, candidate
+):
+    first = fitted(candidate, plain_sales)
+    path = fitted(candidate, plain_sales.repartition(7)).save(spark, str(tmp_path))
+    second = PriceModel.load(spark, path)
+    assert predictions(first, plain_sales).equals(predictions(second, plain_sales))
+    assert max(second.importances, key=second.importances.get) == "square_feet"
+    assert "Python" not in physical_plan(second.predict(plain_sales))
 
 
-@pytest.mark.parametrize("depth", range(1, 7))
-def test_applying_trees_equals_walking_them(depth):
-    chance = np.random.default_rng(depth)
-    features, thresholds = (chance.integers(high, size=(5, 2**depth - 1)) for high in (4, 12))
-    leaves, bins = chance.random((5, 2**depth)), chance.integers(10, size=(4, 50))
+def test_a_forest_beyond_the_heap_gives_the_same_prices_in_turns(plain_sales, monkeypatch):
+    model = fitted(Forest(60, max_depth=3), plain_sales)
+    at_once = predictions(model, plain_sales)
+    monkeypatch.setattr(forest, "heap_bytes", lambda spark: 0)
+    assert "staged" in physical_plan(model.predict(plain_sales))
+    assert predictions(model, plain_sales).equals(at_once)
 
-    def walk(tree, row):
-        node = 0
-        for _ in range(depth):
-            node = 2 * node + 1 + (row[features[tree, node]] > thresholds[tree, node])
-        return leaves[tree, node - features.shape[1]]
 
-    reachable = boosting_steps.reachable_leaves(features, thresholds, 4, 10)
-    expected = [sum(walk(tree, row) for tree in range(5)) for row in bins.T]
-    np.testing.assert_allclose(boosting_steps.predict(reachable, leaves, list(bins)), expected)
+@pytest.mark.parametrize("candidate", [Boosting(3), Forest(3, max_depth=3)])
+def test_equal_prices_leave_nothing_to_split(plain_sales, candidate):
+    flat = plain_sales.withColumn("price", F.lit(333_333.33))
+    model = fitted(candidate, flat)
+    assert set(model.importances.values()) == {0.0}
+    np.testing.assert_allclose(predictions(model, flat).predicted, 333_333.33)
 
 
 @pytest.mark.parametrize(
-    ("settings", "how", "by_spark_ml"),
+    ("search", "grids"),
     [
-        (Boosting(n_trees=8, learning_rate=0.5, subsample=0.8), Training(), False),
-        (Boosting(n_trees=4, learning_rate=0.5, subsample=0.8), ONLY_SPARK_ML, True),
-        (Forest(n_trees=5, max_depth=4), Training(), True),
+        (searches.search_boosting, {"boosting": {"n_trees": [2, 5], "subsample": [0.8, 1.0]}}),
+        (
+            searches.search_forests,
+            {"forest": {"n_trees": [2, 4], "max_depth": [2, 9], "min_split_rows": [2, 12]}},
+        ),
     ],
 )
-def test_errors_taken_from_cells_are_those_of_the_rows(
-    cells, plain_sales, settings, how, by_spark_ml
-):
-    grown, on_all = grow(cells, [Trial(settings, held_out=2), Trial(settings)], how)
-    train, test = predictions(cells, grown, plain_sales)
-    assert isinstance(grown.ensemble, MlEnsemble) == by_spark_ml
-    assert grown.train_errors[-1] ** 0.5 == pytest.approx(rmse(train.price, train.predicted))
-    assert grown.test_errors[-1] ** 0.5 == pytest.approx(rmse(test.price, test.predicted))
-    assert rmse(test.price, test.predicted) < 0.5 * test.price.std()
-    importances = TreeFit.of(cells.binning, on_all).importances
-    assert max(importances, key=importances.get) == "square_feet"
-
-
-@pytest.mark.parametrize("settings", [Boosting(8, subsample=0.8), Forest(3, max_depth=3)])
-def test_neither_row_order_nor_held_out_prices_affect_a_fit(cells, plain_sales, settings):
-    altered = plain_sales.withColumn("price", F.expr(f"if({TWO_FOLDS} = 2, 1e9, price)"))
-    other_cells = Cells.of(altered.repartition(7), HOME_FEATURES, 8, F.expr(TWO_FOLDS), 2)
-    first, second = (
-        predictions(it, *grow(it, [Trial(settings, held_out=2)], Training()), plain_sales)[1]
-        for it in (cells, other_cells)
-    )
-    assert list(first.predicted) == list(second.predicted)
+def test_choices_that_share_a_fit_score_as_if_fitted_apart(plain_sales, monkeypatch, search, grids):
+    monkeypatch.setattr(forest, "_MOST_TREES_PER_GROVE", 2)
+    monkeypatch.setattr("gablemark.models.trees.nested_forests._NODES_AT_ONCE", 1)
+    sales = plain_sales.withColumn("fold", F.expr("int(pmod(home_id, 2)) + 1"))
+    scores = search(sales, Settings(training=Training(folds=2, grids=grids)))
 
+    def error(choice, fold):
+        model = fitted(choice, sales.where(f"fold != {fold}"))
+        found = predictions(model, sales.where(f"fold = {fold}"))
+        return rmse(found.price, found.predicted) ** 2
 
-def test_equal_prices_leave_nothing_to_split(plain_sales):
-    flat = plain_sales.withColumn("price", F.lit(333_333.33))
-    fit = fit_trees(flat, HOME_FEATURES, Boosting(n_trees=5), Training())
-    assert set(fit.importances.values()) == {0.0}
-    np.testing.assert_allclose(values(fit.predict(flat, "predicted"), "predicted"), 333_333.33)
-
-
-def test_deep_trees_grown_together_equal_plain_ones_on_their_samples():
-    chance = np.random.default_rng(0)
-    bins = np.unique(chance.integers(9, size=(150, 3)), axis=0)
-    prices, draws = chance.normal(bins.sum(axis=1)), chance.poisson(1, (3, len(bins)))
-    stops = [(0, 2), (3, 2), (99, 2), (99, 1000)]
-    found = subtrees.grow_bundle(bins, prices, np.ones(len(bins)), draws, bins, stops)
-    for tree, copies in enumerate(draws):
-        sample = np.repeat(np.arange(len(bins)), copies)
-        for stop, depth in enumerate([0, 3, 99, 0]):
-            expected = plain_tree(bins[sample].T, prices[sample], depth)
-            np.testing.assert_allclose(found[stop, tree, sample], expected)
-
-
-def test_a_shared_trunk_barely_changes_a_deep_forests_errors(plain_sales, monkeypatch):
-    cells = Cells.of(plain_sales, HOME_FEATURES, 32, F.expr(TWO_FOLDS), 2)
-    grid = [DeepForest(30, 0), DeepForest(30, 2), DeepForest(30, None)]
-    whole = deep_forest.fold_errors(cells, grid)
-    monkeypatch.setattr(deep_forest, "BRANCH_CELLS", 400)
-    branched = deep_forest.fold_errors(cells, grid)
-
-    sales = plain_sales.selectExpr("price", f"{TWO_FOLDS} as fold").toPandas()
-    one, two = (sales.price[sales.fold == fold] for fold in (1, 2))
-    unsplit = [rmse(one, two.mean()) ** 2, rmse(two, one.mean()) ** 2]
-    for errors in (whole, branched):
-        assert errors[grid[0]] == pytest.approx(unsplit, rel=0.01)
-        assert sum(errors[grid[0]]) > sum(errors[grid[1]]) > sum(errors[grid[2]])
-    assert sum(branched[grid[2]]) ** 0.5 == pytest.approx(sum(whole[grid[2]]) ** 0.5, rel=0.25)
+    fits = [partial(error, choice, fold) for choice in scores for fold in (1, 2)]
+    apart = np.reshape(concurrently(sales.sparkSession, fits), (-1, 2))
+    assert list(scores.values()) == pytest.approx(list(map(cv_rmse, apart)))
 
 
-@pytest.mark.parametrize(
-    "query", [training.random_forest_predictions, training.gradient_boosting_predictions]
-)
-def test_trees_keep_up_with_least_squares_on_unseen_sales(spark, small_dir, query):
+@pytest.fixture(scope="module")
+def results(spark, small_dir):
+    """The queries that fit one full ensemble, run side by side."""
+    names = [
+        "random_forest_predictions",
+        "gradient_boosting_predictions",
+        "boosting_feature_importance",
+        "boosting_error_by_round",
+    ]
+    runs = [partial(getattr(training, name), spark, small_dir) for name in names]
+    return dict(zip(names, concurrently(spark, runs), strict=True))
+
+
+@pytest.mark.parametrize("name", ["random_forest_predictions", "gradient_boosting_predictions"])
+def test_trees_keep_up_with_least_squares_on_unseen_sales(results, small_dir, name):
     homes = usable_homes(small_dir)
-    found = homes.merge(query(spark, small_dir).toPandas(), how="outer", validate="1:1")
+    found = homes.merge(results[name].toPandas(), how="outer", validate="1:1")
     train, test = found[found.split == "train"], found[found.split == "test"]
     assert len(train) + len(test) == len(homes)
     assert_stratified_fifth(found.location, found.split == "test")
@@ -166,17 +149,23 @@ def test_trees_keep_up_with_least_squares_on_unseen_sales(spark, small_dir, quer
     assert (test.actual - test.predicted).abs().mean() <= 1.1 * baseline
 
 
-def test_size_is_the_most_important_feature(spark, small_dir):
-    found = training.boosting_feature_importance(spark, small_dir).orderBy("rank_no").toPandas()
+def test_a_forest_stays_within_the_training_prices(results):
+    found = results["random_forest_predictions"].toPandas()
+    seen = found.actual[found.split == "train"]
+    assert found.predicted.between(seen.min(), seen.max()).all()
+
+
+def test_size_is_the_most_important_feature(results):
+    found = results["boosting_feature_importance"].orderBy("rank_no").toPandas()
     assert sorted(found.feature) == sorted(TERMS)
     assert found.feature[0] == "square_feet"
     assert found.importance.is_monotonic_decreasing
     assert found.importance.sum() == pytest.approx(1)
 
 
-def test_training_error_falls_with_every_tree(spark, small_dir):
+def test_training_error_falls_with_every_tree(results, small_dir):
     homes = usable_homes(small_dir)
-    curve = training.boosting_error_by_round(spark, small_dir).orderBy("n_trees").toPandas()
+    curve = results["boosting_error_by_round"].orderBy("n_trees").toPandas()
     assert list(curve.n_trees) == list(range(1, 201))
     assert curve.train_rmse.is_monotonic_decreasing
     assert curve.train_rmse.min() <= rmse(homes.price, least_squares(homes, homes))
