@@ -5,12 +5,12 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gablemark.sources import storage
-from gablemark.sources.files import count_files
 from gablemark.sources.tables import SCHEMAS, load_table, table_path
 
+_FILE_BYTES = 128 * 2**20
+
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -24,28 +24,27 @@ def read_stream(
 
 
 def replay_table(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    work_dir: str,
+    min_batches: int = 3,
+    batch_bytes: int = 2**36,
 ) -> DataFrame:
-    """Stream a stored table in about that many batches, to backfill a job from history.
+    """Stream a stored table in the order of ``received_at``, to backfill a job from history.
 
-    A table of enough files is streamed where it lies. Otherwise its rows are first copied,
-    unchanged, into one folder under ``work_dir`` per period of ``received_at``.
+    Its rows are copied, unchanged, into files of consecutive arrivals under ``work_dir``. They come
+    in ``min_batches`` batches, or in as many more as keep each to about ``batch_bytes``.
     """
-    rows, folder = load_table(spark, data_dir, table), table_path(data_dir, table)
-    if count_files(rows) < batches:
-        folder = f"{work_dir}/{table}_by_arrival"
-        if not storage.exists(spark, folder):
-            with storage.committed_folder(spark, folder) as draft:
-                _write_by_arrival(rows, draft, batches)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_stream(spark, folder, table, math.ceil(count_files(rows) / batches))
-
-
-def _write_by_arrival(rows: DataFrame, folder: str, periods: int) -> None:
-    arrival = F.unix_seconds(F.col("received_at").cast("timestamp"))
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
-        rows.write.parquet(folder)
-    else:
-        period = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), periods)
-        rows.withColumn("period", period).write.partitionBy("period").parquet(folder)
+    rows, folder = load_table(spark, data_dir, table), f"{work_dir}/{table}_by_arrival"
+    n_bytes = storage.size_in_bytes(spark, table_path(data_dir, table))
+    n_batches = max(min_batches, math.ceil(n_bytes / batch_bytes))
+    files_per_batch = max(1, math.ceil(n_bytes / n_batches / _FILE_BYTES))
+    if not storage.exists(spark, folder):
+        with storage.committed_folder(spark, folder) as draft:
+            # The row's id splits a moment at which very many rows arrived.
+            in_order = rows.repartitionByRange(n_batches * files_per_batch, "received_at", rows[0])
+            in_order.write.parquet(draft)
+            # A stream takes files by their age.
+            storage.date_in_name_order(spark, draft)
+    return read_stream(spark, folder, table, files_per_batch)

@@ -16,7 +16,8 @@ from gablemark.operators.missing import null_nans
 from gablemark.operators.validation import separate_bad_rows
 from gablemark.session import concurrently
 from gablemark.settings import HOME_RULES, REVIEW_LIMIT, Rules
-from gablemark.sources.stored_tables import BatchNotes, BatchTable, KeyedTable
+from gablemark.sources.files import staged
+from gablemark.sources.stored_tables import BatchTable, KeyedTable, SeenKeys
 from gablemark.streaming.running import StreamJob, start
 
 
@@ -25,33 +26,21 @@ def ingest_revisions(
 ) -> StreamJob:
     """Append each revision once: to ``output_dir/revisions``, or to ``quarantine`` with reasons.
 
-    A copy may come any time later, so no watermark could ever release deduplication state. The
-    stored tables serve as the memory instead. A copy keeps the ``received_at`` of its first
-    arrival, so only those earlier batches are consulted whose span of arrivals meets the new one's.
+    A copy may come any time later, so no watermark could ever release deduplication state. The ids
+    are stored instead, by the week of ``received_at``. A copy keeps the time of its first arrival,
+    so a batch reads only the weeks that it has rows from.
     """
     spark = revisions.sparkSession
     accepted = BatchTable(spark, f"{output_dir}/revisions")
     quarantine = BatchTable(spark, f"{output_dir}/quarantine")
-    notes = BatchNotes(spark, f"{output_dir}/arrival_spans")
-    spans = {number: notes.read(number) for number in notes.numbers()}
+    week = F.trunc(F.col("received_at").cast("date"), "week")
+    seen = SeenKeys(spark, f"{output_dir}/seen", "revision_id", week)
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        ends = (f"coalesce(string({end}(received_at)), '')" for end in ("min", "max"))
-        first, last = spans[number] = batch.selectExpr(*ends).first()
-        notes.write(number, [first, last])
-        earlier = [n for n, (a, b) in spans.items() if n < number and a <= last and first <= b]
-
-        def append_unseen(table: BatchTable, rows: DataFrame) -> None:
-            unseen = rows.dropDuplicates(["revision_id"])
-            if first and earlier:
-                seen = table.read(earlier).where(F.col("received_at").between(first, last))
-                unseen = unseen.join(seen.select("revision_id"), "revision_id", "left_anti")
-            table.append(number, unseen)
-
-        good, bad = separate_bad_rows(null_nans(batch), rules)
-        concurrently(
-            spark, [partial(append_unseen, accepted, good), partial(append_unseen, quarantine, bad)]
-        )
+        unseen = staged(seen.unseen(batch, number).dropDuplicates(["revision_id"]))
+        good, bad = separate_bad_rows(null_nans(unseen), rules)
+        writes = zip((accepted, quarantine, seen), (good, bad, unseen), strict=True)
+        concurrently(spark, [partial(table.append, number, rows) for table, rows in writes])
 
     return StreamJob(start(revisions, output_dir, store_batch, interval), accepted.read)
 

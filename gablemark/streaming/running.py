@@ -6,6 +6,7 @@ same rows. The stored tables ignore a number that they already have, so nothing
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -42,19 +43,26 @@ def start(
     session's shuffle partitions, sized for whole tables, would be far too many.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
+    if state_partitions:
+        stream = _with_at_most_partitions(stream, state_partitions)
+    return (
         stream.writeStream.outputMode("update")
         .foreachBatch(store_batch)
         .option("checkpointLocation", f"{output_dir}/progress")
         .trigger(**trigger)
+        .start()
     )
-    conf = stream.sparkSession.conf
-    usual = conf.get(_SHUFFLE_PARTITIONS)
-    if state_partitions is None or state_partitions >= int(usual):
-        return writer.start()
-    # A query copies the session's settings as it starts, so they can be restored right away.
-    conf.set(_SHUFFLE_PARTITIONS, state_partitions)
+
+
+def _with_at_most_partitions(stream: DataFrame, n_partitions: int) -> DataFrame:
+    """The stream in a session of its own, so that no other query sees the changed setting."""
+    shared = stream.sparkSession
+    own, view = shared.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(_SHUFFLE_PARTITIONS, min(n_partitions, int(shared.conf.get(_SHUFFLE_PARTITIONS))))
+    stream.createGlobalTempView(view)
     try:
-        return writer.start()
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        conf.set(_SHUFFLE_PARTITIONS, usual)
+        shared.catalog.dropGlobalTempView(view)

@@ -2,14 +2,15 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
-from gablemark.settings import HOME_RULES, Boosting, Settings
+from gablemark.settings import HOME_RULES, Boosting, Forest, Settings
 from gablemark.sources import storage
 from gablemark.sources.file_lines import read_file_lines
 from gablemark.sources.files import FORMATS, read_declared, read_table, write_table
 from gablemark.sources.stored_tables import BatchTable, KeyedTable, SnapshotTable
 from gablemark.sources.workspace import shared_folder
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, physical_plan, values
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -38,6 +39,38 @@ def test_csv_columns_are_found_by_name_and_get_their_declared_types(spark, tmp_p
     assert rows.first().asDict() == {"price": 250_000, "notes": "12", "age": None, "bedrooms": 3}
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    (tmp_path / "a.csv").write_text("bedrooms,bathrooms\n" + "4,2\n" * 200)
+    (tmp_path / "b [1] 5%.csv").write_text("\N{BOM}bathrooms,age,bedrooms\r\n2,7,4\r\n")
+    (tmp_path / "empty.csv").touch()
+    rows = read_declared(spark, f"{tmp_path}/*.csv", HOME_RULES)
+    assert_same_rows(rows.collect(), [(4, 2.0, None)] * 200 + [(4, 2.0, 7.0)])
+    assert rows.rdd.getNumPartitions() > 3
+
+
+def test_quoted_line_breaks_quoted_gaps_and_short_records_are_read(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text('age,notes,bedrooms\n"","two\nlines, ""quoted""",3\n5,"a\nb"\n6\n')
+    expected = [(None, 'two\nlines, "quoted"', 3), (5.0, "a\nb", None), (6.0, None, None)]
+    assert_same_rows(read_declared(spark, str(path), HOME_RULES).collect(), expected)
+
+
+@pytest.mark.parametrize("record", ["1,2,3", "1,2,,4", '1,"a\nb",3'])
+def test_surplus_cells_fail_the_job_whichever_columns_are_used(spark, tmp_path, record):
+    path = tmp_path / "sales.csv"
+    path.write_text(f"age,notes\n7,fine\n{record}\n")
+    with pytest.raises(SparkRuntimeException, match="sales.csv has a broken record: 1,"):
+        read_declared(spark, str(path), HOME_RULES).select("age").collect()
+
+
+def test_columns_that_do_not_fit_can_keep_their_type_for_validation(spark, tmp_path):
+    path = tmp_path / "sales.csv"
+    path.write_text("square_feet,bedrooms,age,price\n900.0,2.5,old,250000\n")
+    rows = read_declared(spark, str(path), HOME_RULES, keep_misfits=True)
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "double", "string", "double"]
+
+
 def test_declared_integers_are_never_silently_changed(spark, table, tmp_path):
     path = tmp_path / "sales.csv"
     path.write_text("bedrooms\n3.0\nNaN\n9007199254740993\n")
@@ -81,7 +114,7 @@ def test_a_failed_write_is_invisible_and_a_repeated_one_ignored(spark, tmp_path)
 @pytest.mark.parametrize("folding", [False, True])
 def test_a_keyed_table_inserts_updates_and_removes(spark, table, tmp_path, monkeypatch, folding):
     if folding:
-        monkeypatch.setattr(KeyedTable, "MIN_PENDING_BATCHES", 2)
+        monkeypatch.setattr(KeyedTable, "RUNS_PER_FOLD", 2)
     keyed = KeyedTable(spark, str(tmp_path), ["key"], ["version"], removed="gone")
     batches = [
         [("kept", 1, False), ("changed", 1, False), ("dropped", 2, False)],
@@ -91,7 +124,22 @@ def test_a_keyed_table_inserts_updates_and_removes(spark, table, tmp_path, monke
     for number in (0, 1, 1, 2, 0):
         keyed.merge(number, table("key string, version int, gone boolean", batches[number]))
     assert dict(keyed.read().collect()) == {"kept": 1, "changed": 2, "new": 1}
-    assert (tmp_path / "folded").exists() == folding
+    assert (len(list(tmp_path.glob("runs/run=*"))) > 3) == folding
+
+
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_table(
+    spark, request, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(KeyedTable, "RUNS_PER_FOLD", 3)
+    keyed = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    for number in range(9):
+        rows = spark.range(number, number + 2) if number else spark.range(50_000)
+        keyed.merge(number, rows.withColumn("version", F.lit(number)))
+    assert spark.read.parquet(f"{tmp_path}/runs").count() < 50_100
+    assert "BroadcastHashJoin LeftAnti" in physical_plan(keyed.read())
+    totals = keyed.read().selectExpr("count(*)", "sum(version)").first()
+    request.getfixturevalue("as_if_huge")
+    assert keyed.read().selectExpr("count(*)", "sum(version)").first() == totals == (50_000, 44)
 
 
 def test_working_files_go_to_the_folder_that_the_session_names(spark):
@@ -104,11 +152,14 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
         """
         rules.columns.rent = { kind = "float", limits = [1, 9] }
         training.candidates.Quick = { kind = "boosting", n_trees = 7 }
+        training.grids.forest = { n_trees = [5, 9], max_depth = [4] }
         """
     )
     settings = Settings.load(str(path))
     assert (settings.rules["rent"].limits, settings.rules.max_null_share) == ([1, 9], 0.05)
     assert (settings.training.candidates, settings.training.folds) == ({"Quick": Boosting(7)}, 5)
+    assert settings.training.grid("forest") == [Forest(5, 4), Forest(9, 4)]
+    assert len(settings.training.grid("boosting")) == 16
 
 
 @pytest.mark.parametrize(
@@ -117,8 +168,9 @@ def test_a_settings_file_changes_only_what_it_names(tmp_path):
         {"rule": {}},
         {"training": {"fold": 3}},
         {"training": {"candidates": {"Net": {"kind": "neural"}}}},
+        {"training": {"grids": {"forest": {"leaves": [3]}}}},
     ],
 )
 def test_mistyped_settings_are_refused(given):
-    with pytest.raises(ValueError, match="rule|fold|neural"):
+    with pytest.raises(ValueError, match="rule|fold|neural|leaves"):
         Settings.from_dict(given)

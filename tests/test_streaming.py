@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gablemark.models.catalog import newest_model
 from gablemark.models.price_model import PriceModel
@@ -9,7 +10,7 @@ from gablemark.models.scoring import price_all
 from gablemark.operators.listings import current_listings
 from gablemark.plans import streams_sql
 from gablemark.settings import Forest, Settings, Training
-from gablemark.sources.stored_tables import BatchTable
+from gablemark.sources.stored_tables import BatchTable, SeenKeys
 from gablemark.sources.tables import load_table
 from gablemark.streaming import listings, monitors, refit, running
 from gablemark.streaming.inputs import read_stream, replay_table
@@ -117,9 +118,37 @@ def test_the_newest_refitted_model_has_seen_each_sale_once(spark, awkward_dir, i
     assert [*saved.coefficients, saved.intercept] == pytest.approx(expected)
 
 
-def test_a_stored_table_is_replayed_whole_in_several_batches(spark, awkward_dir, output):
-    sizes = []
-    stream = replay_table(spark, awkward_dir, "listings", output)
-    running.start(stream, output, lambda batch, _: sizes.append(batch.count())).awaitTermination()
-    assert len(sizes) == 3
-    assert sum(sizes) == len(read_frame(awkward_dir, "listings"))
+@pytest.mark.parametrize(("n_files", "batch_bytes"), [(1, 2**30), (4, 2**30), (4, 12_000)])
+def test_a_stored_table_is_replayed_whole_by_arrival(
+    spark, awkward_dir, tmp_path, output, n_files, batch_bytes
+):
+    rows, batches = load_table(spark, awkward_dir, "listings"), []
+    rows.repartition(n_files).write.parquet(f"{tmp_path}/listings.parquet")
+    stream = replay_table(spark, str(tmp_path), "listings", output, batch_bytes=batch_bytes)
+
+    def note_arrivals(batch, number):
+        batches.append(sorted(values(batch, "received_at")))
+
+    running.start(stream, output, note_arrivals).awaitTermination()
+    assert sum(batches, []) == sorted(values(rows, "received_at"))
+    assert len(batches) == 3 if batch_bytes == 2**30 else len(batches) > 3
+
+
+def test_a_very_late_copy_reads_only_its_own_period_of_history(spark, table, output):
+    schema = "key long, day long"
+    seen = SeenKeys(spark, output, "key", F.col("day"))
+    seen.append(0, table(schema, [(day, day) for day in range(20)] + [(77, None)]))
+    batch = table(schema, [(0, 0), (77, None), (98, 19), (99, 20)])
+    seen.append(1, batch)
+    unseen = seen.unseen(batch, 1)
+    assert sorted(values(unseen, "key")) == [98, 99]
+    periods = {address.split("/")[-2] for address in unseen.inputFiles()}
+    assert periods == {"period=0", "period=19", "period=20", "period=none"}
+
+
+def test_sizing_a_jobs_state_leaves_the_session_alone(spark, awkward_dir, output, monkeypatch):
+    stream = replay_table(spark, awkward_dir, "valuations", output)
+    monkeypatch.setattr(spark.conf, "set", None)
+    job = monitors.monitor_errors(stream, output, state_partitions=2)
+    assert job.result().sparkSession is spark
+    assert job.query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 2
