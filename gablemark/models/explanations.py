@@ -7,14 +7,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.functions.sql import literal, with_formulas
-from gablemark.models.design import scorable_rows, term_formulas
-from gablemark.models.linear import LinearFit
+from gablemark.functions.sql import literal, quoted, with_formulas
+from gablemark.models.design import NotEnoughRows, scorable_rows, term_formulas
+from gablemark.models.linear import LinearFit, fold_moments, solve
 from gablemark.models.moments import Moments
+from gablemark.operators.features import add_features
+from gablemark.settings import HOME_FEATURES, FeatureSpec
 
-# Terms that move together get one share between them, since their single weights are arbitrary.
+SIZE = "square_feet"
+
+# The terms that each kind of input sets in a home of given size.
 VALUE_FACTORS = {
-    "size": ("square_feet",),
     "rooms": ("bedrooms", "bathrooms", "total_rooms", "bed_bath_ratio", "sqft_per_room"),
     "age": ("age", "is_new"),
     "location": ("location_Rural", "location_Suburbs"),
@@ -27,10 +30,11 @@ def with_value_factors(
     sales: Moments,
     factors: Mapping[str, Sequence[str]] = VALUE_FACTORS,
 ) -> DataFrame:
-    """The scorable homes with the dollars by which each factor sets them off from the mean sale.
+    """The scorable homes with the dollars by which each input sets them off from the mean sale.
 
-    ``typical_price`` and all ``<factor>_value`` add up to the fit's prediction, provided that it
-    was fitted on these sales and the factors cover its terms.
+    The factors are valued as if the home had the mean size. ``size_value`` is all that changes when
+    it gets its own size back, derived features included. With ``typical_price`` they add up to the
+    fit's prediction, provided that it was fitted on these sales and the factors cover its terms.
     """
     values, means = term_formulas(fit.spec), dict(zip(sales.names, sales.mean, strict=True))
     effects = {
@@ -41,22 +45,37 @@ def with_value_factors(
         f"{factor}_value": " + ".join(effects[term] for term in terms)
         for factor, terms in factors.items()
     }
-    typical = {"typical_price": literal(means[fit.spec.target])}
-    return with_formulas(scorable_rows(homes, fit.spec), typical | shares)
+    shares |= {"typical_price": literal(means[fit.spec.target]), "_at_mean_size": fit.formula}
+    resized = {"_size": SIZE, SIZE: literal(means[SIZE])}
+    of_mean_size = add_features(with_formulas(scorable_rows(homes, fit.spec), resized))
+    restored = add_features(with_formulas(of_mean_size, shares | {SIZE: "_size"}))
+    sized = with_formulas(restored, {"size_value": f"{fit.formula} - _at_mean_size"})
+    return sized.drop("_size", "_at_mean_size")
 
 
-def price_index(errors: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per group and month, what homes sold for against what one timeless model expects of them.
+def price_index(
+    sales: DataFrame, market: str, time: str, spec: FeatureSpec = HOME_FEATURES
+) -> DataFrame:
+    """Per market and month, what usable sales fetched against what such homes usually do there.
 
-    Unlike the mean price, the ``price_index`` does not move just because larger homes were sold.
+    ``market`` is one of the model's categories. Each market has its own least-squares model, since
+    a square foot is not worth the same everywhere, so selling larger homes does not move the
+    ``price_index``. Its base is the whole period: all of a market's sales together stand at 1.
     """
+    markets = fold_moments(sales, F.col(quoted(market)), spec)
+    if not markets:
+        raise NotEnoughRows("There are no usable sales to build an index from")
+    cases = (
+        f"when {literal(name)} then {solve(own, spec).formula}" for name, own in markets.items()
+    )
+    price, usual = quoted(spec.target), F.expr(f"case {quoted(market)} {' '.join(cases)} end")
     month = F.trunc(F.col(time).cast("date"), "month").alias("month_start")
     return (
-        errors.where(F.isnotnull(time))
-        .groupBy(*keys, month)
+        sales.where(F.isnotnull(time))
+        .groupBy(market, month)
         .agg(
             F.count("*").alias("n_rows"),
-            F.avg("actual").alias("mean_price"),
-            F.try_divide(F.sum("actual"), F.sum("predicted")).alias("price_index"),
+            F.avg(price).alias("mean_price"),
+            F.try_divide(F.sum(price), F.sum(usual)).alias("price_index"),
         )
     )

@@ -53,13 +53,17 @@ class LinearFit:
         figures = self.coefficients.tolist(), self.centers.tolist(), self.scales.tolist()
         return [*zip(self.terms, *figures, strict=True), ("intercept", self.intercept, 0.0, 1.0)]
 
-    def predict(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add the prediction. It is one formula, so scoring stays in generated code."""
+    @property
+    def formula(self) -> str:
+        """The prediction as SQL, so that scoring stays in generated code."""
         values, summands = term_formulas(self.spec), [literal(self.intercept)]
         for term, coefficient, center, scale in self.table()[:-1]:
             value = f"({values[term]} - {literal(center)})" if center else values[term]
             summands.append(f"{value} * {literal(coefficient / scale)}")
-        return with_formulas(rows, {output: " + ".join(summands)})
+        return " + ".join(summands)
+
+    def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        return with_formulas(rows, {output: self.formula})
 
     def save(self, spark: SparkSession, folder: str) -> dict[str, Any]:
         """Return the whole fit as plain values for ``load``; it needs no files of its own."""

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gablemark.functions.bands import AGE_BANDS
 from gablemark.models.design import usable_rows
 from gablemark.models.explanations import price_index
-from gablemark.models.price_model import PriceModel
-from gablemark.models.selection import prediction_errors
 from gablemark.operators import market, profiling
 from gablemark.operators.correlation import fit_lines
 from gablemark.plans.results import Outcome, model_query
@@ -90,6 +88,4 @@ def new_home_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def monthly_price_index(spark: SparkSession, data_dir: str) -> Outcome:
     """Each location's monthly price level, free of changes in the kind of homes sold."""
-    sales = usable_rows(load_table(spark, data_dir, "homes"))
-    errors = prediction_errors(PriceModel.fit("LinearRegression", sales), sales)
-    return price_index(errors, ["location"], "sold_at")
+    return price_index(usable_rows(load_table(spark, data_dir, "homes")), "location", "sold_at")

@@ -114,9 +114,13 @@ def prediction_intervals(spark: SparkSession, data_dir: str) -> Outcome:
     "predicted_price double, price_low double, price_high double, verdict string"
 )
 def asking_price_verdicts(spark: SparkSession, data_dir: str) -> Outcome:
-    """For buyers: whether each current listing asks a low, fair or high price for what it is."""
+    """For buyers: whether each valid current listing asks a low, fair or high price.
+
+    A listing that breaks a declared limit, or that the model values at nothing, gets no verdict.
+    """
     _, model = newest_model(load_table(spark, data_dir, "saved_models"))
-    priced = scoring.price_scorable(model, _on_market(spark, data_dir).where(is_finite("price")))
+    valid, _ = separate_bad_rows(_on_market(spark, data_dir).where(is_finite("price")), HOME_RULES)
+    priced = scoring.price_scorable(model, valid).where("predicted_price > 0")
     sales = load_table(spark, data_dir, "homes")
     return scoring.with_price_verdict(scoring.with_price_range(model, priced, sales, "location"))
 

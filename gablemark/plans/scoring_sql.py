@@ -67,4 +67,4 @@ ASKING_PRICE_VERDICTS = f"""
         case when price between price_low and price_high then 'fair'
             when price < price_low then 'low' when price > price_high then 'high' end as verdict
     from {priced(CURRENT_LISTINGS)} left join {_OFFSETS} using (location)
-    where scorable and price is not null"""
+    where scorable and predicted_price > 0 and {_IN_RANGE}"""

@@ -1,7 +1,9 @@
 """Linear models from moments agree with solving on the rows themselves."""
 
+import random
+from datetime import datetime
+
 import numpy as np
-import pandas as pd
 import pytest
 
 from gablemark.models.linear import fit_linear
@@ -102,19 +104,50 @@ def test_value_factors_add_up_to_the_price(spark, awkward_dir):
     assert_close(found.typical_price, homes.price.mean())
     assert_close(found.predicted_price, ridge_prices(fit, found))
     assert_close(found.filter(regex="_value|typical").sum(axis=1), found.predicted_price)
-    of_mean_size = ridge_prices(fit, found.assign(square_feet=homes.square_feet.mean()))
-    assert_close(found.size_value, found.predicted_price - of_mean_size)
-
-
-def test_the_price_index_compares_sales_with_their_fitted_prices(spark, data_dir):
-    homes = usable_homes(data_dir)
-    months = homes.assign(fitted=least_squares(homes, homes)).groupby(
-        ["location", homes.sold_at.dt.to_period("M")]
-    )
-    index = months.price.sum() / months.fitted.sum()
-    found = markets.monthly_price_index(spark, data_dir).orderBy("location", "month_start")
-    expected = pd.concat([months.size(), months.price.mean(), index], axis=1)
-    assert_close(found.toPandas()[["n_rows", "mean_price", "price_index"]], expected)
+    of_mean_size = with_terms(found.assign(square_feet=homes.square_feet.mean()))
+    assert_close(found.size_value, found.predicted_price - ridge_prices(fit, of_mean_size))
+
+
+def with_listings(folder, changes):
+    """Plain sales, and one current listing for each change to the same home."""
+    home = {**awkward_tables.listings()[0], **awkward_tables.plain_home(random.Random(0))}
+    listings = [
+        {**home, "revision_id": n, "listing_id": n, "withdrawn": False, **change}
+        for n, change in enumerate(changes)
+    ]
+    sales = awkward_tables.homes(600, awkward_tables.plain_home)
+    models = awkward_tables.saved_models()
+    return awkward_tables.write_tables(folder, homes=sales, listings=listings, saved_models=models)
+
+
+def test_changing_size_age_or_location_moves_only_that_factor(spark, tmp_path):
+    changes = [{}, {"square_feet": 3999}, {"age": 0.0}, {"location": "Downtown"}]
+    found = scoring.listing_value_factors(spark, with_listings(tmp_path, changes))
+    factors = found.orderBy("listing_id").toPandas().filter(regex="_value")
+    moved = [
+        list(row.index[row]) for _, row in ((factors - factors.iloc[0]).abs() > 1e-4).iterrows()
+    ]
+    assert moved == [[], ["size_value"], ["age_value"], ["location_value"]]
+
+
+def test_an_impossible_listing_gets_no_price_verdict(spark, tmp_path):
+    changes = [{"price": 50_000.0}, {"price": 2e6}, {"price": 0.0}, {"square_feet": -900}]
+    found = scoring.asking_price_verdicts(spark, with_listings(tmp_path, changes))
+    assert dict(found.select("listing_id", "verdict").collect()) == {0: "low", 1: "high"}
+
+
+def test_the_price_index_follows_prices_but_not_the_mix_of_homes(spark, tmp_path):
+    def sold(sale, month, factor=1.0):
+        return {**sale, "sold_at": datetime(2024, month, 9), "price": factor * sale["price"]}
+
+    chance = random.Random(5)
+    homes = [awkward_tables.plain_home(chance) for _ in range(3000)]
+    sales = [sold(home, 1 if home["square_feet"] < 1500 else 2) for home in homes]
+    sales += [sold(home, 3, factor=1.5) for home in homes]
+    found = markets.monthly_price_index(spark, awkward_tables.write_tables(tmp_path, homes=sales))
+    months = found.orderBy("location", "month_start").toPandas()
+    assert (months.mean_price[1::3].values > 1.5 * months.mean_price[::3].values).all()
+    assert list(months.price_index) == pytest.approx([0.8, 0.8, 1.2] * 3, rel=0.005)
 
 
 def test_fewer_sales_than_terms_are_fitted_but_not_cross_validated(spark, tmp_path):
