@@ -20,16 +20,19 @@ def write_scores(
 ) -> DataFrame:
     """Write ``output_dir/scored.<format>`` and ``output_dir/quarantine``; return the scored rows.
 
-    They hold all input columns, the derived features and the predictions. Text formats are not
-    read back for the result, as parsing them costs more than scoring does.
+    They hold all input columns, the derived features and the predictions. Rows are scored once,
+    into Parquet, and a text format is made from that.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(FORMATS)}")
     scored, name = price_scorable(model, rows), f"scored.{file_format}"
-    tables = {name: lambda: scored, "quarantine": lambda: unscorable_rows(rows, model.spec)}
+    is_columnar = file_format in COLUMNAR_FORMATS
+    stored = scored if is_columnar else staged(scored)
+    tables = {name: lambda: stored, "quarantine": lambda: unscorable_rows(rows, model.spec)}
     written = write_tables(rows.sparkSession, output_dir, tables)[name]
-    preview("First scored rows", written.select(*model.spec.required, "predicted_price"), 5)
-    return written if file_format in COLUMNAR_FORMATS else scored
+    result = written if is_columnar else stored
+    preview("First scored rows", result.select(*model.spec.required, "predicted_price"), 5)
+    return result
 
 
 def score_table(
