@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.sql import quoted
 from gablemark.llm.arrays import runs_within
-from gablemark.sources.workspace import shared_folder
 
 
 def column(name: str) -> Column:
@@ -21,18 +20,6 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet in the shared folder, and return them as read back.
-
-    Like a checkpoint this survives lost executors. Unlike one it is compressed, and later steps
-    read only the columns that they need.
-    """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/staged-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
 def over_texts(
     compute: Callable[[pa.Array], pa.Array], texts: Column, returns: str, batch_bytes: int = 2**22
 ) -> Column:
