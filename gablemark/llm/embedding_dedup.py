@@ -65,15 +65,13 @@ class PigeonholeJoin:
 
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Add each vector's rotated ``grid`` point, and the ``routes`` to its cells."""
-        spaces: dict[int, Subspaces] = {}
         for batch in batches:
             for rows, vectors in _by_dimension(batch):
                 n, dimension = vectors.shape
-                if dimension not in spaces:
-                    spaces[dimension] = self.subspaces(dimension)
-                grid = spaces[dimension].project(vectors)
+                spaces = self.subspaces(dimension)
+                grid = spaces.project(vectors)
                 rows = rows.append_column("grid", as_lists(grid.ravel(), np.full(n, dimension)))
-                yield rows.append_column("routes", self._routes(grid, spaces[dimension]))
+                yield rows.append_column("routes", self._routes(grid, spaces))
 
     def _routes(self, grid: np.ndarray, spaces: Subspaces) -> pa.Array:
         trees = self._cells.get(grid.shape[1]) or [Cells(grid[:0], 0)] * len(spaces.blocks)

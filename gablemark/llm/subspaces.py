@@ -23,8 +23,7 @@ class Subspaces:
     """The rotation and the blocks for vectors of one dimension and one cosine threshold."""
 
     def __init__(self, dimension: int, threshold: float, block_size: int, seed: int):
-        gaussian = np.random.default_rng([seed, dimension]).standard_normal((dimension, dimension))
-        self._rotation = np.linalg.qr(gaussian).Q
+        self._signs = np.random.default_rng([seed, dimension]).choice([-1.0, 1.0], (3, dimension))
         edges = np.linspace(0, dimension, math.ceil(dimension / block_size) + 1).round().astype(int)
         self.blocks = [slice(start, stop) for start, stop in pairwise(edges)]
         # Rounding moves a difference by at most one step in each dimension.
@@ -32,8 +31,12 @@ class Subspaces:
         self.budgets = np.floor(np.diff(edges) * reach**2)
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
+        """Rotate by rounds of random signs and Hartley transforms, which need no matrix."""
         units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.rint(GRID * (units @ self._rotation)).astype(np.int16)
+        for signs in self._signs:
+            spectrum = np.fft.fft(units * signs, norm="ortho")
+            units = spectrum.real - spectrum.imag
+        return np.rint(GRID * units).astype(np.int16)
 
 
 class Cells:
