@@ -32,6 +32,8 @@ from gablemark.sources.files import staged
 
 # What a document costs a tile besides its shingles. It bounds the number of documents in one.
 _DOCUMENT_LOAD = 384
+# A group of more slices than this is worth a first round that settles its closest copies.
+_CROWDED_SLICES = 8
 
 
 @dataclass(frozen=True)
@@ -60,12 +62,13 @@ class MinHash:
         """The threshold as a fraction, so that a pair exactly on it is linked."""
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
-    def tolerance(self, n_sampled: int) -> int:
-        """How many of so many values from a similar pair's union may belong to only one of them."""
-        chances = np.ones(1)
-        for _ in range(n_sampled):
+    def tolerances(self) -> np.ndarray:
+        """By the size of a sample from a similar pair's union, how much of it may be unshared."""
+        chances, allowed = np.ones(1), [0]
+        for _ in range(2 * self.sketch_size):
             chances = np.convolve(chances, [self.threshold, 1 - self.threshold])
-        return int((np.cumsum(chances[::-1]) > self.miss_chance).sum()) - 1
+            allowed.append((np.cumsum(chances[::-1]) > self.miss_chance).sum() - 1)
+        return np.array(allowed)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         sets = shingle_sets(texts, self.shingle_words)
@@ -106,10 +109,7 @@ class MinHash:
         keys, end = owners(sizes) * stride + ranks, np.minimum(ends[i], ends[j])
         held = sum(np.searchsorted(keys, at * stride + end, "right") - offsets[at] for at in (i, j))
         n_sampled = held - shared
-        tolerances = np.zeros(2 * self.sketch_size + 1, np.int64)
-        for n in np.flatnonzero(np.bincount(n_sampled)):
-            tolerances[n] = self.tolerance(n)
-        return n_sampled - shared <= tolerances[n_sampled]
+        return n_sampled - shared <= self.tolerances()[n_sampled]
 
     def _are_similar(self, left: Sets, right: Sets, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         rows, row_of = np.unique(i, return_inverse=True)
@@ -184,7 +184,7 @@ def _least_overlap(minhash: MinHash) -> Column:
     # A similar set lacks at most 1 - t of this one. If it is too large to be sketched whole, its
     # own values, at most (1 - t) / t as many, may push common ones out of its sketch.
     divisor = f"if(n_shingles * {whole} <= {k * part}, {whole}, {part})"
-    unshared = f"least(n_shingles * {whole - part} div {divisor}, {minhash.tolerance(k)})"
+    unshared = f"least(n_shingles * {whole - part} div {divisor}, {minhash.tolerances()[k]})"
     return F.expr(f"int(size(sketch) - {unshared})")
 
 
@@ -230,7 +230,8 @@ def _members(texts: DataFrame, indexed: DataFrame, minhash: MinHash) -> DataFram
     routed = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(routes.hinted, "id")
     sets = routed.select("id", "home", "hosts", shingles.alias("shingles"))
     sets = staged(sets.withColumn("load", F.size("shingles") + _DOCUMENT_LOAD))
-    n_groups = math.ceil(8 * _DOCUMENT_LOAD * (routes.n_rows + 1) / minhash.tile_load)
+    # Groups are half full on average, so that chance alone splits few of them.
+    n_groups = math.ceil(2 * (sets.agg(F.sum("load")).first()[0] or 1) / minhash.tile_load)
 
     def group_of(home: Column) -> Column:
         return F.pmod(home, F.lit(n_groups))
@@ -243,9 +244,9 @@ def _members(texts: DataFrame, indexed: DataFrame, minhash: MinHash) -> DataFram
 def _confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
     """Links that connect every member of a group with each similar one who lives there.
 
-    A group too large for one tile is first compared with a tile's worth of its own members. Those
-    whom this joins into the group's largest class are settled, and need not meet each other. So a
-    huge group of close copies costs work in proportion to its size.
+    A crowded group is first compared with one slice of its own members. Those whom this joins into
+    the group's largest class are settled, and need not meet each other. So a huge group of close
+    copies costs work in proportion to its size.
     """
 
     def links(rows: DataFrame, is_probe: Column, is_target: Column) -> DataFrame:
@@ -255,7 +256,7 @@ def _confirmed_links(members: DataFrame, minhash: MinHash) -> DataFrame:
 
     everyone, lives_there = F.lit(True), F.col("lives_there")
     loads = members.where(lives_there).groupBy("group").agg(F.sum("load").alias("group_load"))
-    crowded = measure(loads.where(F.col("group_load") > 8 * minhash.tile_load))
+    crowded = measure(loads.where(F.col("group_load") > _CROWDED_SLICES * minhash.tile_load))
     if not crowded.n_rows:
         return links(members, everyone, lives_there)
 
