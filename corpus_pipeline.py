@@ -37,16 +37,20 @@ from gablemark.session import build_session
 from gablemark.sources import storage
 from gablemark.sources.workspace import run_folder
 
-MIN_LANGUAGE_SCORE = 0.25
+MIN_LANGUAGE_SCORE = 0.5
 MIN_SIMILARITY = 0.8
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters, and those in none of the languages that ``lang`` teaches.
 
-    Null and empty texts go; a null ``lang`` does not. If no document has one, all of them go.
+    Null and empty texts go; a null ``lang`` does not. If no document has one, there is nothing to
+    judge by, and every text with a letter stays.
     """
-    judged = identify_languages(_packed(docs, "text"), fit_language_model(docs))
+    model = fit_language_model(docs)
+    if not model.trees:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(_packed(docs, "text"), model)
     return judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("document.*")
 
 
