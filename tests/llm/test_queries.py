@@ -1,5 +1,8 @@
 """The queries over the sample tables, against brute-force SQL."""
 
+import re
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -22,3 +25,11 @@ def test_a_query_equals_its_sql(spark, medium_dir, name):
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Table pages"):
         queries.page_texts(spark, str(tmp_path))
+
+
+def test_the_guides_example_runs(spark, small_dir, capsys):
+    guide = Path(queries.__file__).with_name("README.md").read_text()
+    (example,) = re.findall(r"```python\n(.*?)```", guide, re.DOTALL)
+    tables = {name: queries.read_table(spark, small_dir, name) for name in ("pages", "documents")}
+    exec(example, tables)
+    assert "only showing top 20 rows" in capsys.readouterr().out
