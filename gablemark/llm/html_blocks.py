@@ -16,10 +16,10 @@ FEATURES = (
     "link_density_before",
     "words_after",
     "link_density_after",
-    "is_heading",
+    "heading_rank",
     "zone",
-    "zones_below_best",
     "placement",
+    "remoteness",
 )
 
 # Elements that flow within a line of text. Every other tag ends a block.
@@ -31,7 +31,7 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source svg track wbr".split())
 # Elements that hold part of a text, rather than a text as a whole.
 _PARTS = set("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_HEADING_RANKS = {"h1": 2, "h2": 1, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
 # Start tags, and the open elements whose end tags they imply.
 _CLOSES = {
     "li": ("li",),
@@ -47,7 +47,7 @@ _ADVERT_WORDS = set("ad ads adsense advert adverts advertisement promo sponsor s
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "alert aside banner breadcrumb breadcrumbs byline comment comments complementary consent "
     "contentinfo cookie cookies copyright dialog disclaimer discussion foot footer gdpr "
-    "header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "header legal login masthead menu meta modal nav navbar navigation newsletter notice pager "
     "pagination popup recommended related replies reply respond search share sharing side "
     "sidebar signup social subscribe teaser toolbar topbar widget".split()
 )
@@ -57,6 +57,13 @@ _MAIN_WORDS = set("content main".split())
 # Words that make a class describe a state or a topic, as in "has-sidebar" or "tag-cookies".
 _QUALIFIERS = set("category has is layout no tag template with without".split())
 
+# Headings with which reader comments begin.
+_COMMENTS_HEADING = re.compile(
+    r"[\d ]*(?:(?:reader )?comments|leave a (?:comment|reply)|kommentare|commentaires|comentarios)"
+    r"[\d ():]*",
+    re.IGNORECASE,
+)
+
 _MARKUP = re.compile(
     r"""<(?:
         !--(?:-?>|.*?(?:--!?>|\Z))
@@ -85,11 +92,16 @@ class Zone(IntEnum):
 
 
 class Placement(IntEnum):
-    """Where a block lies relative to the element that holds the most running text."""
+    """Where a block lies relative to the element that holds the most running text.
+
+    A twin has the same parent, tag and classes, as the sections of one article do. Furniture is
+    always outside.
+    """
 
     OUTSIDE = 0
-    UNDIVIDED_PAGE = 1
-    INSIDE = 2
+    IN_A_TWIN = 1
+    UNDIVIDED_PAGE = 2
+    INSIDE = 3
 
 
 @dataclass(slots=True)
@@ -97,8 +109,9 @@ class Block:
     text: str
     words: int
     link_density: float
-    is_heading: bool
+    heading_rank: int
     zone: Zone
+    kind_of_holder: tuple
     placement: Placement = Placement.OUTSIDE
 
 
@@ -107,8 +120,25 @@ class _Element:
     tag: str
     zone: Zone
     first_block: int
+    kind: tuple = ()
+    headline_words: int = 0
+    comments_began: bool = False
     words: float = 0
     words_further_in: float = 0
+    # Of the words further in, those of paragraphs that have an element to themselves.
+    boxed_words: float = 0
+
+    @property
+    def zone_from_here(self) -> Zone:
+        return Zone.FURNITURE if self.comments_began else self.zone
+
+    @property
+    def fullness(self) -> float:
+        """Its running words, with more weight under a headline or in markup for the main part."""
+        words = self.words + self.words_further_in / 2
+        if self.headline_words:
+            words += 2 * max(self.words + self.boxed_words - self.headline_words, 0)
+        return words * 2 ** (self.zone - Zone.UNMARKED)
 
 
 def page_blocks(page: str | None) -> list[Block]:
@@ -117,13 +147,19 @@ def page_blocks(page: str | None) -> list[Block]:
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """The ``FEATURES`` of each block. Beyond either end of the page lies a block without words."""
+    """The ``FEATURES`` of each block. Beyond either end of the page lies a block without words.
+
+    ``remoteness`` counts the zones by which a block ranks below the fullest element, and one more
+    if it lies outside that.
+    """
     sizes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     best = max((block.zone for block in blocks if block.placement), default=Zone.UNMARKED)
-    return [
-        (*own, *before, *after, block.is_heading, block.zone, best - block.zone, block.placement)
-        for block, before, own, after in zip(blocks, sizes, sizes[1:], sizes[2:])
-    ]
+    features = []
+    for block, before, own, after in zip(blocks, sizes, sizes[1:], sizes[2:]):
+        remoteness = max(best - block.zone, 0) + (block.placement == Placement.OUTSIDE)
+        markup = block.heading_rank, block.zone, block.placement, remoteness
+        features.append((*own, *before, *after, *markup))
+    return features
 
 
 class _Reader:
@@ -136,7 +172,7 @@ class _Reader:
         self._pieces: list[str] = []
         self._linked_words = 0
         self._link_depth: int | None = None
-        self._fullest, self._fullest_words = slice(0, 0), 0.0
+        self._fullest, self._fullest_words, self._fullest_kind = slice(0, 0), 0.0, None
 
     def read(self, page: str) -> list[Block]:
         parts = _MARKUP.split(page.removeprefix("\ufeff"))
@@ -151,13 +187,22 @@ class _Reader:
         self._end_block()
         while len(self._open) > 1:
             self._close()
-        fullest = self._blocks[self._fullest]
-        is_everything = len(fullest) == len(self._blocks)
-        for block in fullest:
-            is_undivided = is_everything and block.zone <= Zone.UNMARKED
-            block.placement = Placement.UNDIVIDED_PAGE if is_undivided else Placement.INSIDE
+        self._place_blocks()
         return self._blocks
 
+    def _place_blocks(self) -> None:
+        fullest = range(len(self._blocks))[self._fullest]
+        is_everything = len(fullest) == len(self._blocks)
+        for number, block in enumerate(self._blocks):
+            if block.zone == Zone.FURNITURE:
+                continue
+            if is_everything and block.zone <= Zone.UNMARKED:
+                block.placement = Placement.UNDIVIDED_PAGE
+            elif number in fullest:
+                block.placement = Placement.INSIDE
+            elif block.kind_of_holder == self._fullest_kind:
+                block.placement = Placement.IN_A_TWIN
+
     def _text(self, text: str) -> None:
         if "&#" in text:
             # Python refuses to convert numbers of thousands of digits.
@@ -178,8 +223,12 @@ class _Reader:
             return
         while tag not in _INLINE and self._open[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._close()
-        zone = _zone(tag, attributes, self._open[-1].zone)
-        self._open.append(_Element(tag, zone, len(self._blocks)))
+        outer, (labels, is_hidden) = self._open[-1], _hints(attributes)
+        zone = Zone.FURNITURE if is_hidden else _zone(tag, _words_in(labels), outer.zone_from_here)
+        # A bare division or cell says nothing about its likeness to the next one.
+        likeness = labels if labels or tag == "section" else [len(self._blocks)]
+        kind = outer.kind if tag in _PARTS else (len(self._open), outer.first_block, tag, *likeness)
+        self._open.append(_Element(tag, zone, len(self._blocks), kind))
         self._n_open[tag] += 1
 
     def _end(self, tag: str) -> None:
@@ -203,35 +252,41 @@ class _Reader:
             self._open[-1].words += element.words
             return element.tag
         self._open[-1].words_further_in += element.words
-        # Markup that calls an element the main part counts in its favour.
-        words = (element.words + element.words_further_in / 2) * 2 ** (element.zone - Zone.UNMARKED)
+        if len(self._blocks) == element.first_block + 1:
+            self._open[-1].boxed_words += element.words
+        words = element.fullness
         holds_fullest = self._fullest_words and self._fullest.start >= element.first_block
         if words > self._fullest_words or (holds_fullest and element.zone == Zone.ARTICLE):
             self._fullest = slice(element.first_block, len(self._blocks))
-            self._fullest_words = max(words, self._fullest_words)
+            self._fullest_words, self._fullest_kind = max(words, self._fullest_words), element.kind
         return element.tag
 
     def _end_block(self) -> None:
         if self._pieces and (words := "".join(self._pieces).split()):
-            inner, linked = self._open[-1], min(self._linked_words, len(words))
-            is_heading = inner.tag in _HEADINGS
-            self._blocks.append(
-                Block(" ".join(words), len(words), linked / len(words), is_heading, inner.zone)
-            )
-            if inner.zone != Zone.FURNITURE:
-                inner.words += len(words) - linked
+            self._add_block(" ".join(words), len(words), min(self._linked_words, len(words)))
         self._pieces, self._linked_words = [], 0
 
+    def _add_block(self, text: str, n_words: int, n_linked: int) -> None:
+        outer, inner = self._open[-2:]
+        rank = _HEADING_RANKS.get(inner.tag, 0)
+        if inner.tag == "h1":
+            outer.headline_words += n_words
+        elif rank and _COMMENTS_HEADING.fullmatch(text):
+            outer.comments_began = inner.comments_began = True
+        zone = inner.zone_from_here
+        self._blocks.append(Block(text, n_words, n_linked / n_words, rank, zone, inner.kind))
+        if zone != Zone.FURNITURE:
+            inner.words += n_words - n_linked
 
-def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
-    words, is_hidden = _hints(attributes)
+
+def _zone(tag: str, words: set[str], outer: Zone) -> Zone:
     names = words | {tag}
     # An article's own header holds its headline.
     spared = {"header"} if outer == Zone.ARTICLE or names & _ARTICLE_WORDS else set()
-    if tag == "main" and not is_hidden:
+    if tag == "main":
         return Zone.MAIN
     marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if outer == Zone.FURNITURE or is_hidden or marks - spared:
+    if outer == Zone.FURNITURE or marks - spared:
         return Zone.FURNITURE
     if tag == "form":
         return Zone.FORM
@@ -242,22 +297,29 @@ def _zone(tag: str, attributes: str, outer: Zone) -> Zone:
 
 def _is_set_apart(attributes: str) -> bool:
     """Whether an inline element is hidden or an advert, and so no part of the text around it."""
-    words, is_hidden = _hints(attributes)
-    return is_hidden or bool(words & _ADVERT_WORDS)
+    labels, is_hidden = _hints(attributes)
+    return is_hidden or bool(_words_in(labels) & _ADVERT_WORDS)
 
 
-def _hints(attributes: str) -> tuple[set[str], bool]:
-    """The words in an element's classes, id and role, and whether it is hidden."""
-    words, is_hidden = set(), False
+def _hints(attributes: str) -> tuple[list[str], bool]:
+    """An element's classes, id and role, and whether it is hidden."""
+    labels, is_hidden = [], False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
         if name in ("class", "id", "role", "itemprop"):
-            for label in value.split():
-                parts = {part.lower() for part in _NAME_WORD.findall(label)}
-                if not (parts & _QUALIFIERS or _GENERATED_NAME.search(label)):
-                    words |= parts
+            labels += value.split()
         elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
             is_hidden = True
         elif name == "style" and _INVISIBLE.search(value):
             is_hidden = True
-    return words, is_hidden
+    return labels, is_hidden
+
+
+def _words_in(labels: list[str]) -> set[str]:
+    """The words of those labels that say what an element is."""
+    words = set()
+    for label in labels:
+        parts = {part.lower() for part in _NAME_WORD.findall(label)}
+        if not (parts & _QUALIFIERS or _GENERATED_NAME.search(label)):
+            words |= parts
+    return words

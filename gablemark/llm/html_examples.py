@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Callable, Mapping
 from itertools import count
 
 from gablemark.settings import SEED
@@ -39,82 +40,91 @@ class _Page:
     def __init__(self, style: str, draws: random.Random):
         self._style, self._draws, self._serial = style, draws, count()
         self._is_marked = style in ("semantic", "classes")
+        # Even sites that mark their article may leave some or all of the rest unmarked.
+        self._neglect = draws.choice([0, 0.3, 1])
+        self._is_tidy = self._is_marked and not self._neglect
 
     def html(self) -> str:
-        comments = self._some(1, 4, lambda: f"<div>{self._link()}{self._other(3, 40)}</div>")
-        column = self._article() + self._maybe(0.4, self._part("comments", comments))
-        sidebar = self._heading("other") + self._links() + self._maybe(0.4, self._other(5, 30))
+        comments = self._part("comments", self._some(1, 4, self._comment))
+        column = self._article() + self._maybe(0.6, comments)
+        sidebar = self._heading("other") + self._links() + self._maybe(0.5, self._other(5, 40))
         teasers = self._some(2, 3, lambda: self._part("article", self._link() + self._other(4, 14)))
-        form = f"<form>{self._other(2, 16)}<input><button>Send</button></form>"
-        footer = self._maybe(0.5, self._links()) + self._other(3, 20)
+        footer = self._maybe(0.5, self._links()) + self._other(3, 25)
+        logo = self._maybe(0.6 * self._is_tidy, f"<h1>{self._words('other', 1, 14)}</h1>")
         parts = [
-            self._maybe(0.4, self._part("notice", self._other(8, 35, linked=2))),
-            self._maybe(0.7, self._part("header", self._other(1, 8))),
+            self._maybe(0.5, self._part("notice", self._other(8, 40, linked=2))),
+            self._maybe(0.7, self._part("header", logo + self._other(1, 8))),
             self._maybe(0.7, self._part("menu", self._links())),
-            self._maybe(0.5, self._part("advert", self._other(2, 18))),
+            self._maybe(0.5, self._part("advert", self._other(2, 20))),
             self._part("column", column) if self._draws.random() < 0.4 else column,
-            self._maybe(0.2, teasers),
-            self._maybe(0.3, form),
+            self._maybe(0.2, self._part("sidebar", teasers)),
+            self._maybe(0.3, self._form()),
             self._maybe(0.5, self._part("sidebar", sidebar)),
             self._maybe(0.8, self._part("footer", footer)),
         ]
-        return f"<html><body>{''.join(parts)}</body></html>"
+        # Some frameworks put a whole page into one form.
+        return self._one_of({"<body>{}</body>": 9, "<form>{}</form>": 1}).format("".join(parts))
 
     def _article(self) -> str:
         # Only markup can tell an article of a few words from its surroundings.
-        most_words = 8 if self._is_marked and self._draws.random() < 0.3 else 110
-        fewest_words = 1 if self._is_marked else 20
-
-        def passage() -> str:
-            items = self._some(2, 4, lambda: f"<li>{self._words('main', 1, 12)}</li>")
-            linked = f"<a href=/>{self._words('main', 1, 4)}</a>"
-            advert = self._other(2, 18) if self._is_marked else self._link()
-            choices = {
-                f"<p>{self._words('main', fewest_words, most_words)}</p>": 10,
-                f"<p>{self._words('main', 1, 8)}</p>": 3,
-                f"<p>{self._words('main', 1, most_words)} {linked}</p>": 3,
-                self._heading("main") + f"<p>{self._words('main', 6, most_words)}</p>": 2,
-                f"<ul>{items}</ul>": 1,
-                f"<p>{linked}</p>": 0.5 * self._is_marked,
-                self._part("advert", advert): 1,
-                self._links(): 0.5,
-            }
-            return self._draws.choices(list(choices), list(choices.values()))[0]
-
-        lead = f"<p>{self._words('main', min(2 * fewest_words, most_words), most_words)}</p>"
-        headline, body = self._maybe(0.9, self._heading("main")), lead + self._some(0, 9, passage)
-        sequel = f"<p>{self._words('main', 30, 110)}</p>" + self._some(0, 3, passage)
+        is_brief = self._is_tidy and self._draws.random() < 0.5
+        most_words = 8 if is_brief else 110
+        headline = self._maybe(0.9, f"<h1>{self._words('main', 1, 14)}</h1>")
+        first, second = (
+            f"<p>{self._words('main', most_words // 3, most_words)}</p>"
+            + self._some(0, n_passages, lambda: self._passage(most_words))
+            for n_passages in (9, 5)
+        )
         name = self._draws.choice(["article", "article", "column"])
         layouts = {
-            self._part(name, headline + body): 4,
-            self._part(name, f"{headline}<div>{body}</div>"): 2,
-            self._part(name, f"{headline}<div>{body}</div><div>{sequel}</div>"): 1,
-            headline + self._part(name, body): 1,
+            self._part(name, headline + first): 4,
+            self._part(name, f"{headline}<div>{first}</div>"): 2,
+            self._part(name, f"{headline}<section>{first}</section><section>{second}</section>"): 2,
+            headline + self._part(name, first): 1,
         }
-        return self._draws.choices(list(layouts), list(layouts.values()))[0]
+        return self._one_of(layouts)
+
+    def _passage(self, most_words: int) -> str:
+        text, link = self._words("main", 1, most_words), self._words("main", 1, 4)
+        items = self._some(2, 4, lambda: f"<li>{self._words('main', 1, 12)}</li>")
+        advert = f"<div class=advert>{self._other(2, 20)}</div>"
+        passages = {
+            f"<p>{text}</p>": 10,
+            f"<p>{self._words('main', 1, 8)}</p>": 4,
+            f"<p>{text} <a href=/>{link}</a></p>": 3,
+            f"{self._heading('main')}<p>{text}</p>": 2,
+            f"<ul>{items}</ul>": 1,
+            advert if self._is_marked else self._link(): 1.5,
+            self._links(): 0.3,
+            self._form(): 0.5,
+        }
+        return self._one_of(passages)
+
+    def _form(self) -> str:
+        return f"<form>{self._other(2, 30)}<input><button>Send</button></form>"
+
+    def _comment(self) -> str:
+        author = self._draws.choice([self._link(), self._other(1, 4)])
+        return f"<div>{author}{self._other(3, 60)}{self._maybe(0.4, self._link())}</div>"
 
     def _part(self, name: str, inner: str) -> str:
         tag, class_name = _MARKUP[name]
-        # Even careful sites leave some parts unmarked.
-        is_unmarked = name in ("notice", "comments", "sidebar") and self._draws.random() < 0.3
+        is_neglected = name not in ("article", "column") and self._draws.random() < self._neglect
         if self._style == "flat":
             return inner
-        if self._style == "boxes" or is_unmarked:
-            return f"<div>{inner}</div>"
+        if self._style == "boxes" or is_neglected:
+            return f"<div class=box{next(self._serial)}>{inner}</div>"
         if self._style == "classes":
-            return f'<div class="{class_name}">{inner}</div>'
+            return f"<div class={class_name}>{inner}</div>"
         return f"<{tag}>{inner}</{tag}>"
 
     def _words(self, stem: str, fewest: int, most: int) -> str:
         return " ".join([f"{stem}{next(self._serial)}"] * self._draws.randint(fewest, most))
 
     def _heading(self, stem: str) -> str:
-        return f"<h2>{self._words(stem, 1, 12 if stem == 'main' else 3)}</h2>"
+        return f"<h2>{self._words(stem, 1, 6)}</h2>"
 
     def _other(self, fewest: int, most: int, linked: int = 0) -> str:
-        # Where markup tells them apart, the surroundings may be as long as any paragraph.
-        if self._is_marked and self._draws.random() < 0.25:
-            most = 110
         link = f" <a href=/>{self._words('other', 0, linked)}</a>"
         return f"<p>{self._words('other', fewest, most)}{link}</p>"
 
@@ -122,10 +132,13 @@ class _Page:
         return f"<p><a href=/>{self._words('other', 1, 7)}</a></p>"
 
     def _links(self) -> str:
-        return self._some(2, 6, self._link)
+        return self._some(2, 5, self._link)
 
-    def _some(self, fewest: int, most: int, make) -> str:
+    def _some(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._draws.randint(fewest, most)))
 
     def _maybe(self, chance: float, markup: str) -> str:
         return markup if self._draws.random() < chance else ""
+
+    def _one_of(self, weights: Mapping[str, float]) -> str:
+        return self._draws.choices(list(weights), list(weights.values()))[0]

@@ -36,6 +36,8 @@ LAYOUTS = {
     "one form": f"<form action=/><nav>{LINKS}</nav><article>{STORY}</article><p>{NOTICE}</form>",
     "misnamed wrapper": f"""<div class="layout-sidebar-right"><main>{STORY}</main>
         <div class=sidebar>{LONG}</div></div><footer>{NOTICE}</footer>""",
+    "long comments": f"<div>{STORY}</div><div><p>{LONG}<p>{LONG}<p>{LONG}<p>{LONG}</div>",
+    "headed comments": f"<article>{STORY}<h3>2 Comments</h3><p>{LONG}</p>{LONG}</article>",
     "unmarked comments": f"<article>{STORY}</article><div><div>{COMMENT}</div></div><p>{NOTICE}",
 }
 
