@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.operators.lookups import measure
-from gablemark.operators.ranking import top_per_group
+from gablemark.operators.ranking import sample_per_group
+from gablemark.sources.workspace import checkpointed
 
 
 def labelled_sample(
@@ -22,16 +23,17 @@ def labelled_sample(
     texts = docs.withColumns({"draw": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
     index = texts.drop("text") if labels is None else texts.drop("text").join(labels, "id")
     usable = index.where(F.col("label").isNotNull() & F.col("n_bytes").between(1, max_bytes))
-    distinct = usable.select("label", "draw", "n_bytes").distinct()
+    distinct = checkpointed(usable.select("label", "draw", "n_bytes").distinct())
+    in_order = Window.partitionBy("label").orderBy("draw")
+    drawn = sample_per_group(distinct, ["label"], "draw", rows_per_label)
     leaders = measure(
-        top_per_group(distinct, ["label"], ["draw", "n_bytes"], rows_per_label),
-        n_labels=F.count_if(F.col("rank_no") == 1),
+        drawn.withColumn("place", F.row_number().over(in_order)),
+        n_labels=F.count_if(F.col("place") == 1),
     )
     share = max_bytes // max(leaders.figures["n_labels"], 1)
-    bytes_through = F.sum("n_bytes").over(Window.partitionBy("label").orderBy("rank_no"))
     chosen = leaders.derive(
         lambda rows: rows.where(F.col("n_bytes") <= share)
-        .withColumn("bytes_through", bytes_through)
+        .withColumn("bytes_through", F.sum("n_bytes").over(in_order))
         .where(F.col("bytes_through") <= share)
     )
     found = texts.select("draw", "n_bytes", "text").join(chosen.hinted, ["draw", "n_bytes"])
