@@ -29,6 +29,7 @@ from gablemark.sources.files import staged
 _ROUTES = "grid array<short>, routes array<struct<block: long, cell: long, is_home: boolean>>"
 # Candidates are verified by matrix product once they are more than one in this many pairs.
 _DENSE_LEAF = 24
+_SAMPLED_PER_CELL = 256
 
 
 @dataclass(frozen=True)
@@ -193,6 +194,7 @@ def embedding_classes(
 def _fit_cells(distinct: DataFrame, join: PigeonholeJoin) -> PigeonholeJoin:
     (n_components,) = distinct.agg(F.sum(F.size("vector"))).first()
     one_in = math.ceil((n_components or 1) / join.sample_components)
+    one_in = max(one_in, join.cell_rows // _SAMPLED_PER_CELL)
     sample = distinct.where(F.pmod("fingerprint.a", F.lit(one_in)) == 0).select("vector")
     return join.with_cells(sample.toArrow(), one_in)
 
