@@ -11,7 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gablemark.llm.arrays import as_lists, flat_lists, offsets_of, owners, runs_within, spans
+from gablemark.llm.arrays import (
+    as_lists,
+    flat_bytes,
+    flat_lists,
+    offsets_of,
+    owners,
+    runs_within,
+    spans,
+)
 
 _PAIRS_AT_ONCE = 2**20
 _LISTS_AT_ONCE = 1024
@@ -57,22 +65,37 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     spaced[spans(starts[:-1], n_words)] = words
     hashes = np.zeros(len(spaced) - width, np.uint64)
     for place in range(width):
-        hashes += spaced[place : place - width]
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
+        hashes = _mixed(hashes + spaced[place : place - width])
     counts = np.where(n_words > 0, np.maximum(n_words - width + 1, 1), 0)
     return _distinct(hashes[spans(starts[:-1], counts)].view(np.int64), counts)
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    coded = pieces.flatten().dictionary_encode()
-    vocabulary = coded.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    codes = np.asarray(coded.indices)
-    is_word = np.asarray(pc.binary_length(coded.dictionary))[codes] > 0
-    rows = np.asarray(pc.list_parent_indices(pieces))[is_word]
-    return hashes[codes[is_word]], np.bincount(rows, minlength=len(texts))
+    """A hash of every word, read in pieces of eight bytes, and the number of words in each text."""
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
+    # A space before each text keeps it apart from the last, and eight more pad the final piece.
+    data = np.insert(data, np.append(offsets, [len(data)] * 7), ord(" "))
+    is_gap = (data == ord(" ")) | ((data >= 0x09) & (data <= 0x0D))
+    edges = np.flatnonzero(is_gap[1:] != is_gap[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+
+    n_pieces = (lengths + 7) // 8
+    skipped = 8 * spans(0, n_pieces)
+    remaining = (np.repeat(lengths, n_pieces) - skipped).view(np.uint64)
+    eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    pieces = eight_from[np.repeat(starts, n_pieces) + skipped]
+    pieces <<= 64 - 8 * np.minimum(remaining, 8)
+    hashes = np.add.reduceat(_mixed(_mixed(pieces) + remaining), offsets_of(n_pieces)[:-1])
+    return hashes, np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit values in place, one to one, by the finalizer of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= factor
+    values ^= values >> 31
+    return values
 
 
 def _distinct(values: np.ndarray, counts: np.ndarray) -> Sets:
