@@ -21,7 +21,6 @@ from gablemark.llm.bpe_words import BYTE_CHARACTERS, WordSplitter, phrases_of
 from gablemark.llm.frames import column, over_texts, with_fields
 
 _NO_MERGE = np.iinfo(np.int32).max
-_BATCH_BYTES = 6 * 2**20
 
 
 class BpeTokenizer:
@@ -144,7 +143,7 @@ def encode_documents(
         return as_structs(token_ids=ids, **decoded)
 
     returns = "token_ids array<int>" + (", decoded_text string" if and_decode else "")
-    return with_fields(docs, over_texts(encode, column(text_col), returns, _BATCH_BYTES))
+    return with_fields(docs, over_texts(docs, text_col, encode, returns))
 
 
 def decode_documents(

@@ -8,25 +8,43 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gablemark.functions.sql import quoted
 from gablemark.llm.arrays import runs_within
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4_000_000
+
 
 def column(name: str) -> Column:
     """The column of that name, whatever dots or spaces the name holds."""
     return F.col(quoted(name))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the session a small limit for batches sent to Python, unless it has set its own.
+
+    Spark builds each batch twice outside the heap, and at its default of 64 MiB a few tasks over
+    long texts use up an executor's memory overhead. The limit changes no result.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array], texts: Column, returns: str, batch_bytes: int = 2**22
+    rows: DataFrame,
+    text_col: str,
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    batch_bytes: int = 2**22,
 ) -> Column:
     """Apply an Arrow function to texts, in batches of bounded size that never split a text.
 
     Bytes that are not valid UTF-8 reach the function as U+FFFD.
     """
+    limit_arrow_batches(rows.sparkSession)
 
     def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -36,7 +54,7 @@ def over_texts(
 
     # Catalyst would otherwise copy the call into every filter on its result, and run it twice.
     once = F.arrow_udf(in_batches, returns).asNondeterministic()
-    return once(F.make_valid_utf8(texts.cast("string")))
+    return once(F.make_valid_utf8(column(text_col).cast("string")))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.llm.frames import column, over_texts
+from gablemark.llm.frames import over_texts
 from gablemark.llm.html_blocks import block_features, page_blocks
 from gablemark.llm.html_examples import example_pages
 from gablemark.session import small_table
@@ -92,7 +92,7 @@ def extract_main_text(
     def extract(batch: pa.Array) -> pa.Array:
         return pa.array(map(tree.main_text, batch.to_pylist()), pa.string())
 
-    return pages.withColumn("text", over_texts(extract, column(html_col), "string"))
+    return pages.withColumn("text", over_texts(pages, html_col, extract, "string"))
 
 
 def _labelled_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

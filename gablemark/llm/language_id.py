@@ -157,7 +157,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     Repeated rows get equal results, and columns with the added names are replaced.
     """
     returns = "lang_pred string, lang_score double"
-    return with_fields(docs, over_texts(model.predict, column(text_col), returns, _WINDOW_BYTES))
+    return with_fields(docs, over_texts(docs, text_col, model.predict, returns, _WINDOW_BYTES))
 
 
 def letter_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

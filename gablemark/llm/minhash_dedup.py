@@ -135,7 +135,7 @@ def near_duplicate_classes(
     of them. Other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(column(id_col).cast("long").alias("id"), column(text_col).alias("text"))
-    sketch = over_texts(minhash.sketch, F.col("text"), _SKETCH, _BATCH_BYTES)
+    sketch = over_texts(texts, "text", minhash.sketch, _SKETCH, _BATCH_BYTES)
     sketches = staged(with_fields(texts, sketch).drop("text"))
     linkable = sketches.where("id is not null and n_shingles > 0")
     distinct = staged(
@@ -226,7 +226,7 @@ def _members(texts: DataFrame, indexed: DataFrame, minhash: MinHash) -> DataFram
         .groupBy("id", F.col("home.value").alias("home"))
         .agg(F.collect_set("host.value").alias("hosts"))
     )
-    shingles = over_texts(minhash.shingle, F.col("text"), "array<long>", _BATCH_BYTES)
+    shingles = over_texts(texts, "text", minhash.shingle, "array<long>", _BATCH_BYTES)
     routed = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).join(routes.hinted, "id")
     sets = routed.select("id", "home", "hosts", shingles.alias("shingles"))
     sets = staged(sets.withColumn("load", F.size("shingles") + _DOCUMENT_LOAD))

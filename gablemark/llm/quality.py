@@ -47,5 +47,5 @@ def score_quality(docs: DataFrame, network: QualityNetwork, text_col: str = "tex
     Every byte of a text counts, however long it is. A null or empty text scores 0. Repeated rows
     are each scored, and a column with the added name is replaced.
     """
-    score = over_texts(network.probabilities, column(text_col), "double")
+    score = over_texts(docs, text_col, network.probabilities, "double")
     return docs.withColumn("quality_score", score)
