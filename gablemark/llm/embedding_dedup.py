@@ -4,13 +4,16 @@ Equal vectors are counted and one stands for all. In each block of the rotated s
 in one cell and visits the later cells within that block's budget. Tiles of bounded size range-join
 a cell's vectors with its visitors, and verify the candidates on the original components. A link is
 counted in the first block that finds it, and a tile returns counts and a forest, never its pairs.
+
+A large crowd of close copies would make that work quadratic. Vectors within half the threshold's
+angle of one centre are all linked, so a crowd's members are only counted, and join only outsiders.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +24,17 @@ from pyspark.sql import functions as F
 from gablemark.llm.arrays import as_lists, as_structs, flat_lists
 from gablemark.llm.components import connected_components, unite
 from gablemark.llm.frames import column
-from gablemark.llm.subspaces import Cells, Subspaces, range_join
+from gablemark.llm.subspaces import Cells, Crowds, Subspaces, range_join
 from gablemark.llm.tiles import compare_in_tiles
+from gablemark.operators.lookups import attach
 from gablemark.settings import SEED
 from gablemark.sources.files import staged
 
-_ROUTES = "grid array<short>, routes array<struct<block: long, cell: long, is_home: boolean>>"
+_ROUTED = (
+    "grid array<short>, own_crowd long,"
+    " routes array<struct<block: long, cell: long, crowd: long, is_home: boolean>>"
+)
+_FOUND = "node long, n_links long, id long, other long"
 # Candidates are verified by matrix product once they are more than one in this many pairs.
 _DENSE_LEAF = 24
 _SAMPLED_PER_CELL = 256
@@ -46,7 +54,6 @@ class PigeonholeJoin:
     tile_rows: int = 2**16
     sample_components: int = 2**22
     seed: int = SEED
-    _cells: Mapping[int, Sequence[Cells]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
         if not -1 <= self.threshold <= 1:
@@ -55,39 +62,10 @@ class PigeonholeJoin:
     def subspaces(self, dimension: int) -> Subspaces:
         return Subspaces(dimension, self.threshold, self.block_size, self.seed)
 
-    def with_cells(self, sample: pa.Table, rows_per_sampled: float) -> PigeonholeJoin:
-        cells = {}
-        for rows, vectors in _by_dimension(sample):
-            spaces = self.subspaces(vectors.shape[1])
-            n_cells = min(len(rows) * rows_per_sampled / self.cell_rows, len(rows))
-            depth, grid = math.ceil(math.log2(max(n_cells, 1))), spaces.project(vectors)
-            cells[vectors.shape[1]] = [Cells(grid[:, block], depth) for block in spaces.blocks]
-        return replace(self, _cells=cells)
-
-    def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's rotated ``grid`` point, and the ``routes`` to its cells."""
-        for batch in batches:
-            for rows, vectors in _by_dimension(batch):
-                n, dimension = vectors.shape
-                spaces = self.subspaces(dimension)
-                grid = spaces.project(vectors)
-                rows = rows.append_column("grid", as_lists(grid.ravel(), np.full(n, dimension)))
-                yield rows.append_column("routes", self._routes(grid, spaces))
-
-    def _routes(self, grid: np.ndarray, spaces: Subspaces) -> pa.Array:
-        trees = self._cells.get(grid.shape[1]) or [Cells(grid[:0], 0)] * len(spaces.blocks)
-        routes = []
-        for number, (block, budget, tree) in enumerate(zip(spaces.blocks, spaces.budgets, trees)):
-            rows, cells = tree.within(grid[:, block], budget)
-            ahead = cells - tree.home(grid[:, block])[rows]
-            routes.append(np.stack([rows, np.full(len(rows), number), cells, ahead])[:, ahead >= 0])
-        routes = np.concatenate(routes, axis=1)
-        rows, blocks, cells, ahead = routes.take(routes[0].argsort(kind="stable"), axis=1)
-        return as_lists(as_structs(block=blocks, cell=cells, is_home=ahead == 0), np.bincount(rows))
-
     def link(self, probes: pa.Table, targets: pa.Table) -> pa.Table:
         """For each linked vector of a tile: its links here, and the first id that they reach."""
-        dimension, number, _ = targets["group"][0].as_py().values()
+        group = targets["group"][0].as_py()
+        dimension, number = group["dimension"], group["block"]
         spaces = self.subspaces(dimension)
         both = pa.concat_tables([probes, targets])
         nodes, ids, copies, is_home = (np.asarray(both[c]) for c in ("node", "id", "n", "is_home"))
@@ -116,6 +94,39 @@ class PigeonholeJoin:
         return found.filter(n_links > 0)
 
 
+class _Layout:
+    """The cells and the crowds that a sample suggests for the vectors of its dimension."""
+
+    def __init__(self, join: PigeonholeJoin, sample: np.ndarray, rows_per_sampled: int = 1):
+        self._spaces, self._crowds = join.subspaces(sample.shape[1]), Crowds(sample, join.threshold)
+        n_cells = min(len(sample) * rows_per_sampled / join.cell_rows, len(sample))
+        depth, grid = math.ceil(math.log2(max(n_cells, 1))), self._spaces.project(sample)
+        self._cells = [Cells(grid[:, block], depth) for block in self._spaces.blocks]
+
+    def route(self, vectors: np.ndarray) -> dict[str, pa.Array]:
+        """Each vector's rotated ``grid`` point, its crowd, and the ``routes`` to its groups."""
+        grid, (crowds, in_reach) = self._spaces.project(vectors), self._crowds.locate(vectors)
+        reached = []
+        for number, (block, tree) in enumerate(zip(self._spaces.blocks, self._cells)):
+            rows, cells = tree.within(grid[:, block], self._spaces.budgets[number])
+            ahead = cells - tree.home(grid[:, block])[rows]
+            reached.append([rows, np.full(len(rows), number), cells, ahead])
+        rows, blocks, cells, ahead = np.concatenate(reached, axis=1)
+
+        among_own = np.flatnonzero((ahead == 0) | ((ahead > 0) & (crowds[rows] == 0)))
+        as_guest, hosts = np.nonzero(in_reach[rows])
+        at, crowd = np.append(among_own, as_guest), np.append(crowds[rows[among_own]], hosts + 1)
+        order = rows[at].argsort(kind="stable")
+        at, crowd = at[order], crowd[order]
+        is_home = (ahead[at] == 0) & (crowd == crowds[rows[at]])
+        routes = as_structs(block=blocks[at], cell=cells[at], crowd=crowd, is_home=is_home)
+        return {
+            "grid": as_lists(grid.ravel(), np.full(len(grid), grid.shape[1])),
+            "own_crowd": pa.array(crowds),
+            "routes": as_lists(routes, np.bincount(rows[at])),
+        }
+
+
 class _Pairs:
     """The pairs that a mask marks among some rows and columns, to be narrowed step by step."""
 
@@ -175,7 +186,8 @@ def embedding_classes(
     )
     distinct = staged(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    found = staged(_links_by_tile(distinct, _fit_cells(distinct, join)))
+    routed = staged(_routed(distinct, join))
+    found = staged(_links_by_tile(routed, join).union(_links_within_crowds(routed)))
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = distinct.join(degrees, "node", "left").where("n > 1 or n_links > 0")
     n_links = (F.coalesce("n_links", F.lit(0)) + F.col("n") - 1).alias("n_links")
@@ -191,28 +203,40 @@ def embedding_classes(
     )
 
 
-def _fit_cells(distinct: DataFrame, join: PigeonholeJoin) -> PigeonholeJoin:
+def _routed(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     (n_components,) = distinct.agg(F.sum(F.size("vector"))).first()
     one_in = math.ceil((n_components or 1) / join.sample_components)
     one_in = max(one_in, join.cell_rows // _SAMPLED_PER_CELL)
-    sample = distinct.where(F.pmod("fingerprint.a", F.lit(one_in)) == 0).select("vector")
-    return join.with_cells(sample.toArrow(), one_in)
+    sample = distinct.where(F.pmod("fingerprint.a", F.lit(one_in)) == 0).select("vector").toArrow()
+    layouts = {some.shape[1]: _Layout(join, some, one_in) for _, some in _by_dimension(sample)}
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, vectors in _by_dimension(batch):
+                layout = layouts.get(vectors.shape[1]) or _Layout(join, vectors[:0])
+                columns = dict(zip(rows.column_names, rows.columns))
+                yield pa.record_batch(columns | layout.route(vectors))
 
-def _links_by_tile(distinct: DataFrame, join: PigeonholeJoin) -> DataFrame:
     points = distinct.drop("fingerprint")
-    routed = staged(points.mapInArrow(join.route, f"{points.schema.toDDL()}, {_ROUTES}"))
+    return points.mapInArrow(route, f"{points.schema.toDDL()}, {_ROUTED}")
+
+
+def _links_by_tile(routed: DataFrame, join: PigeonholeJoin) -> DataFrame:
     visits = routed.select("*", F.inline("routes")).select(
-        F.struct(F.size("grid").alias("dimension"), "block", "cell").alias("group"),
-        *points.columns,
-        "grid",
-        "is_home",
+        F.struct(F.size("grid").alias("dimension"), "block", "cell", "crowd").alias("group"),
+        *("id", "node", "n", "vector", "grid", "is_home"),
         F.lit(1).alias("load"),
-        F.lit(True).alias("is_probe"),
+        F.expr("crowd = 0 or not is_home").alias("is_probe"),
         F.col("is_home").alias("is_target"),
     )
-    schema = "node long, n_links long, id long, other long"
-    return compare_in_tiles(visits, join.link, schema, join.tile_rows)
+    return compare_in_tiles(visits, join.link, _FOUND, join.tile_rows)
+
+
+def _links_within_crowds(routed: DataFrame) -> DataFrame:
+    keys = ["dimension", "own_crowd"]
+    members = routed.where("own_crowd > 0").withColumn("dimension", F.size("grid"))
+    crowds = members.groupBy(*keys).agg(F.sum("n").alias("size"), F.min("id").alias("other"))
+    return attach(members, crowds, keys).selectExpr("node", "size - n as n_links", "id", "other")
 
 
 def _by_dimension(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[pa.Table, np.ndarray]]:

@@ -17,6 +17,10 @@ import numpy as np
 # whole numbers below 2**24, exact in single precision, so all tasks agree on every comparison.
 GRID = 1024
 _LEAF_POINTS = 128
+# Crowds are looked for among so many sampled vectors, and must hold at least this share of them.
+_CROWD_SAMPLE = 2048
+_CROWD_SHARE = 0.005
+_ROUNDING = 1e-9
 
 
 class Subspaces:
@@ -32,7 +36,7 @@ class Subspaces:
 
     def project(self, vectors: np.ndarray) -> np.ndarray:
         """Rotate by rounds of random signs and Hartley transforms, which need no matrix."""
-        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        units = _units(vectors)
         for signs in self._signs:
             spectrum = np.fft.fft(units * signs, norm="ortho")
             units = spectrum.real - spectrum.imag
@@ -78,6 +82,27 @@ class Cells:
         return rows, nodes
 
 
+class Crowds:
+    """Balls around the densest spots of a sample, so narrow that all vectors in one are linked."""
+
+    def __init__(self, sample: np.ndarray, threshold: float):
+        angle, units = math.acos(threshold), _units(sample[:_CROWD_SAMPLE])
+        self._inside = math.cos(angle / 2) + _ROUNDING
+        self._in_reach = math.cos(min(1.5 * angle, math.pi)) - _ROUNDING
+        are_close, centres = units @ units.T >= self._inside, [units[:0]]
+        while are_close.sum(axis=1).max(initial=0) >= max(4, _CROWD_SHARE * len(units)):
+            members = np.flatnonzero(are_close[are_close.sum(axis=1).argmax()])
+            centres.append(_units(units[members].sum(axis=0, keepdims=True)))
+            are_close[members] = are_close[:, members] = False
+        self._centres = np.concatenate(centres)
+
+    def locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's crowd, from 1 or else 0, and a mask of the later ones in its reach."""
+        cosines, numbers = _units(vectors) @ self._centres.T, np.arange(1, len(self._centres) + 1)
+        crowds = (numbers * (cosines >= self._inside)).max(axis=1, initial=0)
+        return crowds, (cosines >= self._in_reach) & (numbers > crowds[:, None])
+
+
 def range_join(
     left: np.ndarray, right: np.ndarray, budget: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -105,5 +130,9 @@ def range_join(
             pending += [(rows, half) for half in np.split(columns[order], [len(box) // 2])]
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _squares(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)

@@ -2,6 +2,10 @@
 
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
+from gablemark.llm.tiles import compare_in_tiles
+
 
 def tuples(frame, *columns):
     """The rows as tuples in a fixed order, nulls included."""
@@ -29,5 +33,18 @@ def smallest_reachable(links):
     return smallest
 
 
+def count_compared_pairs(module, monkeypatch):
+    """A list that fills with how many pairs each of the module's rounds of tiles compares."""
+    counts = []
+
+    def counting(rows, *more):
+        sides = rows.groupBy("group").agg(F.count_if("is_probe"), F.count_if("is_target"))
+        counts.append(sum(probes * targets for _, probes, targets in sides.collect()))
+        return compare_in_tiles(rows, *more)
+
+    monkeypatch.setattr(module, "compare_in_tiles", counting)
+    return counts
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()

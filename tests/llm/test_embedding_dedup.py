@@ -5,9 +5,10 @@ import math
 import numpy as np
 import pytest
 
+from gablemark.llm import embedding_dedup
 from gablemark.llm.embedding_dedup import PigeonholeJoin, embedding_classes
 from gablemark.llm.subspaces import Cells, Subspaces, range_join
-from tests.llm.support import smallest_reachable, tuples
+from tests.llm.support import count_compared_pairs, smallest_reachable, tuples
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -47,6 +48,16 @@ def test_links_and_classes_equal_those_of_all_pairs(table, dimension, join):
     assert tuples(found) == brute_force(vectors, join.threshold)
 
 
+def test_a_huge_crowd_is_counted_without_comparing_its_pairs(table, monkeypatch):
+    compared = count_compared_pairs(embedding_dedup, monkeypatch)
+    random = np.random.default_rng(1)
+    centre, spreads = random.standard_normal(16), np.repeat([0.02, 0.4], [2000, 40])
+    vectors = (centre + spreads[:, None] * random.standard_normal((2040, 16))).astype(np.float32)
+    found = embedding_classes(table(VECTORS, enumerate(vectors.tolist())))
+    assert tuples(found) == brute_force(vectors, 0.9)
+    assert sum(compared) <= 2 * 40 * 2040
+
+
 def test_odd_vectors_repeated_ids_and_clashing_columns(table):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = list(enumerate(unusable + unusable))

@@ -12,7 +12,7 @@ import pytest
 from gablemark.llm import minhash_dedup
 from gablemark.llm.minhash_dedup import MinHash, drop_near_duplicates, near_duplicate_classes
 from gablemark.llm.shingles import overlaps, shingle_sets
-from tests.llm.support import in_order, smallest_reachable, tuples
+from tests.llm.support import count_compared_pairs, in_order, smallest_reachable, tuples
 
 DOCS = "doc_id long, text string"
 STRICT = MinHash(threshold=0.85)
@@ -76,18 +76,7 @@ def test_crowded_groups_in_tiny_tiles_lose_no_link(table, as_if_huge):
 
 @pytest.fixture
 def compared_pairs(monkeypatch):
-    """How many pairs of documents each round of tiles brings together."""
-    counts, compare = [], minhash_dedup.compare_in_tiles
-
-    def counting(rows, *more):
-        sides = rows.selectExpr("group", "int(is_probe) as probes", "int(is_target) as targets")
-        counts.append(
-            sum(a * b for _, a, b in sides.groupBy("group").sum("probes", "targets").collect())
-        )
-        return compare(rows, *more)
-
-    monkeypatch.setattr(minhash_dedup, "compare_in_tiles", counting)
-    return counts
+    return count_compared_pairs(minhash_dedup, monkeypatch)
 
 
 def test_a_huge_group_of_close_copies_is_not_compared_pair_by_pair(table, compared_pairs):
