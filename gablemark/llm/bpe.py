@@ -5,19 +5,17 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Mapping, Sequence
-from itertools import chain
 from pathlib import Path
 from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.llm.arrays import as_lists, as_structs, find, offsets_of, owners, spans
-from gablemark.llm.bpe_words import BYTE_CHARACTERS, WordSplitter, phrases_of
+from gablemark.llm.arrays import as_lists, as_structs, find, flat_bytes, offsets_of, owners, spans
+from gablemark.llm.bpe_words import ADDED_MARK, BYTE_CHARACTERS, WordSplitter, phrases_of
 from gablemark.llm.frames import column, over_texts, with_fields
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -67,9 +65,10 @@ class BpeTokenizer:
         """The token ids of each text; none for null."""
         phrases, phrases_per_text = phrases_of(texts)
         coded = phrases.dictionary_encode()
-        split = list(map(self._splitter.words, coded.dictionary.to_numpy(zero_copy_only=False)))
-        codes, words = pd.factorize(np.array(list(chain.from_iterable(split)), object))
-        by_phrase = _joined(*self._encode_words(words), codes, list(map(len, split)))
+        words, words_per_phrase = self._splitter.words(coded.dictionary)
+        words = words.dictionary_encode()
+        by_word = self._encode_words(words.dictionary)
+        by_phrase = _joined(*by_word, np.asarray(words.indices), words_per_phrase)
         return as_lists(*_joined(*by_phrase, np.asarray(coded.indices), phrases_per_text))
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
@@ -87,15 +86,15 @@ class BpeTokenizer:
         texts = pc.binary_join(lists, b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and their number in each word."""
-        is_added = np.array([isinstance(word, int) for word in words], bool)
-        spelled = np.where(is_added, b"?", words).tolist()
-        lengths = np.fromiter(map(len, spelled), np.int64, len(spelled))
-        data, last = np.frombuffer(b"".join(spelled), np.uint8), offsets_of(lengths)[1:] - 1
+        is_added = pc.starts_with(words, ADDED_MARK)
+        added = (marked[1:].decode() for marked in words.filter(is_added).to_pylist())
+        data, offsets = flat_bytes(pc.if_else(is_added, ADDED_MARK, words))
+        lengths, last = np.diff(offsets), offsets[1:] - 1
         symbols = self._inner_ids[data]
         symbols[last] = self._final_ids[data[last]]
-        symbols[last[is_added]] = words[is_added]
+        symbols[last[np.asarray(is_added)]] = [self._splitter.added[name] for name in added]
         symbols, word = self._merge(symbols, owners(lengths).astype(np.int32))
         return symbols, np.bincount(word, minlength=len(words))
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -25,7 +27,11 @@ BYTE_CHARACTERS = "".join(
 )
 _BYTE_OF_CHARACTER = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
 
-_BEYOND_LATIN = re.compile("[^\x00-\u024f]")
+# Stands before an added token among the words. UTF-8 never uses this byte.
+ADDED_MARK = b"\xff"
+
+_BEYOND_LATIN = r"[^\x00-\x{24F}]"
+_SPACE_TO_COLLAPSE = r"  |[\t-\r\x{85}\x{A0}]"
 _COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 
 
@@ -69,25 +75,30 @@ class WordSplitter:
         no_tokens = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
         self._library = Tokenizer.from_str(json.dumps({**spec, **no_tokens}))
 
-    def words(self, phrase: str) -> list[bytes | int]:
-        """The UTF-8 bytes of each word, or the id of an added token."""
-        if not self._added_pattern.search(phrase):
-            return self._plain_words(phrase)
-        words: list[bytes | int] = []
+    def words(self, phrases: pa.Array) -> tuple[pa.Array, list[int]]:
+        """The UTF-8 bytes of all words and marked added tokens, and their number in each phrase."""
+        unusual = [_BEYOND_LATIN, *map(re.escape, self.added)]
+        if self._collapses:
+            phrases = pc.replace_substring(phrases, "\n", " ")
+            unusual.append(_SPACE_TO_COLLAPSE)
+        is_unusual = pc.match_substring_regex(phrases, "|".join(unusual))
+        plain = pc.if_else(is_unusual, "", phrases).to_numpy(zero_copy_only=False)
+        found = list(map(self._pattern.findall, map(str.lower, plain) if self._lowers else plain))
+        for place, phrase in zip(
+            np.flatnonzero(is_unusual), phrases.filter(is_unusual).to_pylist()
+        ):
+            found[place] = list(self._words_of_unusual(phrase))
+        return pa.array(list(chain.from_iterable(found)), pa.binary()), list(map(len, found))
+
+    def _words_of_unusual(self, phrase: str) -> Iterator[bytes]:
         for place, part in enumerate(self._added_pattern.split(phrase)):
-            words += [self.added[part]] if place % 2 else self._plain_words(part)
-        return words
-
-    def _plain_words(self, text: str) -> list[bytes]:
-        if _BEYOND_LATIN.search(text):
+            if place % 2:
+                yield ADDED_MARK + part.encode()
+                continue
             if self._library.normalizer is not None:
-                text = self._library.normalizer.normalize_str(text)
-            words = self._library.pre_tokenizer.pre_tokenize_str(text)
-            return [word.translate(_BYTE_OF_CHARACTER).encode("latin-1") for word, _ in words]
-        # The only printable white space is the space, so most phrases have nothing to collapse.
-        if self._collapses and ("  " in text or not text.isprintable()):
-            text = regex.sub(r"\s+", " ", text)
-        return list(map(str.encode, self._pattern.findall(text.lower() if self._lowers else text)))
+                part = self._library.normalizer.normalize_str(part)
+            for word, _ in self._library.pre_tokenizer.pre_tokenize_str(part):
+                yield word.translate(_BYTE_OF_CHARACTER).encode("latin-1")
 
 
 def _steps(part: Mapping[str, Any] | None, members: str) -> list[Mapping[str, Any]]:
