@@ -144,7 +144,7 @@ def near_duplicate_classes(
         )
     )
     originals = distinct.where("id < last_id").select("fingerprint", F.col("id").alias("other"))
-    copies = linkable.join(originals, "fingerprint").select("id", "other")
+    copies = attach(linkable, originals, ["fingerprint"]).select("id", "other")
     members = _members(texts, _index_entries(distinct, minhash), minhash)
     classes = connected_components(copies.unionByName(_confirmed_links(members, minhash)))
     component_id = F.coalesce("component_id", "id")
