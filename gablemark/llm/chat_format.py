@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import permutations
 
@@ -22,7 +22,7 @@ from gablemark.llm.arrays import (
     runs_within,
     spans,
 )
-from gablemark.llm.frames import column, with_fields
+from gablemark.llm.frames import column, limit_arrow_batches, with_fields
 from gablemark.operators.lookups import attach
 
 _BATCH_BYTES = 2**22
@@ -159,13 +159,10 @@ def format_conversations(
     def text_of(name: str):
         return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
-    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            lengths = np.asarray(pc.binary_length(batch.flatten().field("text")))
-            first_turns = offsets_of(np.asarray(pc.list_value_length(batch)))
-            for rows in runs_within(np.diff(offsets_of(lengths)[first_turns]), _BATCH_BYTES):
-                yield template.assemble(batch[rows])
+    def assemble(conversations: pa.Array) -> pa.Array:
+        return template.assemble(conversations)
 
+    limit_arrow_batches(turns.sparkSession)
     number = column(turn_col).cast("long")
     rows = turns.select(
         column(id_col).alias("id"),

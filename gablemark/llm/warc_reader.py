@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gablemark.llm.frames import column
+from gablemark.llm.frames import column, limit_arrow_batches
 from gablemark.llm.warc_format import (
     BrokenRecord,
     Record,
@@ -58,6 +58,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     record has an ``error`` and no payload, and an archive that breaks off adds one such row.
     """
     storage.require(spark, path, "Archive")
+    limit_arrow_batches(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     schema = from_arrow_schema(_RECORDS)
     segments = files.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))

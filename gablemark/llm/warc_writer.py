@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gablemark.llm.frames import column
+from gablemark.llm.frames import column, limit_arrow_batches
 from gablemark.llm.warc_format import Record, chunked, segments_of
 from gablemark.operators.lookups import attach, measure
 from gablemark.sources import storage
@@ -97,6 +97,7 @@ def write_warc(
     table gives a folder without records.
     """
     layout, spark = layout or ArchiveLayout(), pages.sparkSession
+    limit_arrow_batches(spark)
     payload = F.coalesce(column(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(
         column(id_col).cast("long").alias("id"),
