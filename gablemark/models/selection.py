@@ -112,12 +112,14 @@ def compare_models(
     train = holdout.train.withColumn("fold", fold)
     moments = fold_moments(train, F.col("fold"), spec)
     require_folds(moments, training.folds)
-    contenders = [
-        _try_linear(name, moments, settings)
-        if isinstance(candidate, Linear)
-        else _try_trees(name, train, settings)
-        for name, candidate in training.candidates.items()
-    ]
+
+    def attempt(name: str) -> _Contender:
+        if isinstance(training.candidates[name], Linear):
+            return _try_linear(name, moments, settings)
+        return _try_trees(name, train, settings)
+
+    attempts = [partial(attempt, name) for name in training.candidates]
+    contenders = concurrently(train.sparkSession, attempts)
     best = min(contenders, key=lambda contender: cv_rmse(contender.fold_errors))
     found = _accuracies([contender.model for contender in contenders], holdout.rows, spec.target)
     metrics = [

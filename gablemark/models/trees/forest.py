@@ -29,7 +29,8 @@ from gablemark.sources.workspace import scratch_folder
 
 _ROWS_OF_ONE_TASK = 250_000
 _NODES_PER_GROVE = 2**17
-_MOST_TREES_PER_GROVE = 25
+# The number of groves is a multiple of this, so that those growing side by side end together.
+_GROVES_ABREAST = 8
 _STATISTICS_MB = 24
 # The heap to allow for one node while its tree grows, and while it predicts.
 _GROWING_NODE_BYTES = 1200
@@ -93,12 +94,13 @@ def fit_forest(rows: DataFrame, forest: Forest, settings: Settings) -> ForestFit
     train = points.training_points(rows, settings, _ROWS_OF_ONE_TASK)
     # A bootstrap sample holds under two thirds of the rows, and each makes at most two nodes.
     nodes_per_tree = min(2 ** (forest.max_depth + 1), math.ceil(4 * train.n_rows / 3))
-    per_grove = min(max(_NODES_PER_GROVE // nodes_per_tree, 1), _MOST_TREES_PER_GROVE)
-    sizes = [len(trees) for trees in batched(range(forest.n_trees), per_grove)]
+    n_rounds = math.ceil(forest.n_trees * nodes_per_tree / _NODES_PER_GROVE / _GROVES_ABREAST)
+    n_groves = min(n_rounds * _GROVES_ABREAST, forest.n_trees)
+    sizes = [len(trees) for trees in np.array_split(range(forest.n_trees), n_groves)]
     # Spark adds a partition's number to the seed, so the groves' seeds must lie far apart.
     seeds = np.random.default_rng(training.seed).integers(2**62, size=len(sizes)).tolist()
     fits = [partial(_grow, train, forest, *grove) for grove in zip(sizes, seeds, strict=True)]
-    room_for = heap_bytes(spark) // (per_grove * nodes_per_tree * _GROWING_NODE_BYTES)
+    room_for = heap_bytes(spark) // (sizes[0] * nodes_per_tree * _GROWING_NODE_BYTES)
     groves, gains = zip(*concurrently(spark, fits, min(max(room_for, 1), training.parallel_fits)))
     gains = sum(gains) * (train.figures["variance"] > 0)
     return ForestFit(settings.features, groves, points.as_shares(settings.features, gains))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from gablemark.cli import Commands
 from gablemark.plans import named_queries
-from gablemark.settings import DEFAULTS, Settings
+from gablemark.settings import DEFAULTS, Boosting, Forest, Settings
 from gablemark.sources.tables import load_table
 
 ROOT = Path(__file__).resolve().parent.parent
@@ -30,7 +30,9 @@ def test_the_example_settings_are_the_defaults():
     assert json.dumps(asdict(example)) == json.dumps(asdict(DEFAULTS))
 
 
-def test_the_readme_example_runs(spark, plain_dir, capsys):
+def test_the_readme_example_runs(spark, plain_dir, capsys, monkeypatch):
+    monkeypatch.setitem(DEFAULTS.training.candidates, "RandomForest", Forest(2, max_depth=4))
+    monkeypatch.setitem(DEFAULTS.training.candidates, "GradientBoosting", Boosting(10))
     (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
     sales, listings = (load_table(spark, plain_dir, name) for name in ("homes", "listings"))
     exec(example, {"sales": sales, "listings": listings})

@@ -58,8 +58,7 @@ def test_boosting_equals_plain_boosting_after_a_first_tree_in_full(plain_sales,
     np.testing.assert_allclose(found.predicted, expected)
 
 
-def test_each_tree_draws_its_own_sample_of_single_homes(plain_sales, monkeypatch):
-    monkeypatch.setattr(forest, "_MOST_TREES_PER_GROVE", 10)
+def test_each_tree_draws_its_own_sample_of_single_homes(plain_sales):
     alike = plain_sales.limit(1).drop("home_id").withColumn(
         "home_id", F.expr("explode(sequence(1, 400))")
     )
@@ -109,7 +108,6 @@ def test_equal_prices_leave_nothing_to_split(plain_sales, candidate):
     ],
 )
 def test_choices_that_share_a_fit_score_as_if_fitted_apart(plain_sales, monkeypatch, search, grids):
-    monkeypatch.setattr(forest, "_MOST_TREES_PER_GROVE", 2)
     monkeypatch.setattr("gablemark.models.trees.nested_forests._NODES_AT_ONCE", 1)
     sales = plain_sales.withColumn("fold", F.expr("int(pmod(home_id, 2)) + 1"))
     scores = search(sales, Settings(training=Training(folds=2, grids=grids)))
