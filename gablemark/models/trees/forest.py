@@ -33,7 +33,7 @@ _NODES_PER_GROVE = 2**17
 _GROVES_ABREAST = 8
 _STATISTICS_MB = 24
 # The heap to allow for one node while its tree grows, and while it predicts.
-_GROWING_NODE_BYTES = 1200
+_GROWING_NODE_BYTES = 2000
 _PREDICTING_NODE_BYTES = 800
 
 

@@ -123,9 +123,9 @@ class Forest:
     """
 
     n_trees: int = 200
-    max_depth: int = 15
+    max_depth: int = 14
     min_split_rows: int = 2
-    bins: int = 128
+    bins: int = 96
 
 
 @dataclass(frozen=True)
