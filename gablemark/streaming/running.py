@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -59,7 +61,9 @@ def _with_at_most_partitions(stream: DataFrame, n_partitions: int) -> DataFrame:
     shared = stream.sparkSession
     own, view = shared.newSession(), f"stream_{uuid.uuid4().hex}"
     for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        # A session may list settings of its context, which apply anyway and cannot be set.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     own.conf.set(_SHUFFLE_PARTITIONS, min(n_partitions, int(shared.conf.get(_SHUFFLE_PARTITIONS))))
     stream.createGlobalTempView(view)
     try:

@@ -9,6 +9,7 @@ from gablemark.models.price_model import PriceModel
 from gablemark.models.scoring import price_all
 from gablemark.operators.listings import current_listings
 from gablemark.plans import streams_sql
+from gablemark.session import build_session
 from gablemark.settings import Forest, Settings, Training
 from gablemark.sources.stored_tables import BatchTable, SeenKeys
 from gablemark.sources.tables import load_table
@@ -148,6 +149,7 @@ def test_a_very_late_copy_reads_only_its_own_period_of_history(spark, table, out
 
 def test_sizing_a_jobs_state_leaves_the_session_alone(spark, awkward_dir, output, monkeypatch):
     stream = replay_table(spark, awkward_dir, "valuations", output)
+    build_session(options={"spark.executor.memory": "3g"})
     monkeypatch.setattr(spark.conf, "set", None)
     job = monitors.monitor_errors(stream, output, state_partitions=2)
     assert job.result().sparkSession is spark
