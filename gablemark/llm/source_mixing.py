@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.functions.hashing import uniform_draw
+from gablemark.functions.sql import named
 from gablemark.llm.frames import column
 from gablemark.operators.lookups import Measured, attach, join_on, measure
 from gablemark.operators.ranking import with_rank
@@ -60,8 +61,8 @@ def mix_sources(
     quality, and taken while that brings the sum nearer. So a source misses its target by at most
     half a document, and reruns agree whatever the partitioning.
 
-    No source is sorted whole. Sizes are summed per narrow range of keys, and only the documents of
-    the one range in which a budget runs out are shuffled and sorted.
+    No source is sorted whole. Sizes are summed per narrow range of keys, and only the keys of the
+    one range in which a budget runs out are sorted. The documents themselves stay where they are.
 
     Null is a source like any other; one without a positive weight gets nothing. A null or negative
     size counts as 0. A quality that is not a finite positive number counts as ``LEAST_QUALITY``.
@@ -76,20 +77,19 @@ def mix_sources(
     # This balances the number of ranges against the documents in one; it never changes the result.
     ranges_per_unit = max(16, math.isqrt(sources.figures["most_docs"] or 0) // 4)
     key_range = F.floor(F.col("key") * ranges_per_unit)
-    targets = _targets(sources, total_share, max_epochs)
-    plans = measure(_plans(targets, tickets.withColumn("range", key_range)))
+    tickets = tickets.withColumn("range", key_range)
+    plans = _with_last_keys(_plans(_targets(sources, total_share, max_epochs), tickets), tickets)
 
     placed = attach(rows.withColumn("range", key_range), plans, ["source"])
-    is_undecided = F.col("range").eqNullSafe(F.col("last_range"))
-    in_order = Window.partitionBy("source").orderBy("key", "id", "size")
-    through = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    by_range = placed.where(~is_undecided).withColumn("drawn", F.expr("range < last_range"))
-    by_row = placed.where(is_undecided).withColumn(
-        "drawn", through - F.col("size") / 2 < F.col("last_budget")
-    )
+    decided = placed.withColumn("drawn", F.expr("range < last_range or key <= last_key"))
+    if plans.figures["n_tied"]:
+        # A budget runs out among repeated rows. No key tells them apart, so they take turns.
+        is_open = F.expr("is_tied and range <=> last_range")
+        in_turn = placed.where(is_open).withColumn("drawn", _is_within_budget())
+        decided = decided.where(~is_open).unionByName(in_turn)
     copies = F.col("epochs") + F.when(F.col("drawn"), 1).otherwise(0)
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
-    return by_range.unionByName(by_row).withColumn("copies", copies).select(*own, *_ADDED)
+    return decided.withColumn("copies", copies).select(*own, *_ADDED)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -166,3 +166,24 @@ def _plans(targets: DataFrame, tickets: DataFrame) -> DataFrame:
             F.max(F.when(runs_out, left)).alias("last_budget"),
         )
     )
+
+
+def _with_last_keys(plans: DataFrame, tickets: DataFrame) -> Measured:
+    """Add the last key drawn in each source's last range, and whether the next one equals it."""
+    plans = measure(plans)
+    last_range = attach(tickets, plans, ["source"]).where("range = last_range")
+    ends = (
+        last_range.withColumn("drawn", _is_within_budget())
+        .groupBy("source")
+        .agg(*named(last_key="max(if(drawn, key, null))", next_key="min(if(drawn, null, key))"))
+    )
+    cut = join_on(plans.frame, ends, ["source"], "left")
+    is_tied = F.expr("(last_key = next_key) is true")
+    return measure(cut.withColumn("is_tied", is_tied), n_tied=F.count_if("is_tied"))
+
+
+def _is_within_budget() -> Column:
+    """For the documents of a last range: whether over half of one fits what is left."""
+    in_order = Window.partitionBy("source").orderBy("key", "size")
+    through = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return through - F.col("size") / 2 < F.col("last_budget")
