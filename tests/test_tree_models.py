@@ -12,7 +12,7 @@ from gablemark.models.selection import cv_rmse
 from gablemark.models.trees import forest
 from gablemark.plans import training, tuning
 from gablemark.session import concurrently
-from gablemark.settings import Boosting, Forest, Settings, Training
+from gablemark.settings import DEFAULTS, GRIDS, Boosting, Forest, Settings, Training
 from tests.support import (
     TERMS,
     assert_stratified_fifth,
@@ -25,6 +25,7 @@ from tests.support import (
 )
 
 SMALL_MODELS = [Boosting(8, 0.5, subsample=0.8), Forest(30, max_depth=6, min_split_rows=9)]
+WEAKEST_BOOSTING = {"learning_rate": [0.05], "max_depth": [3], "subsample": [0.8]}
 
 
 def fitted(candidate, rows):
@@ -172,10 +173,17 @@ def test_training_error_falls_with_every_tree(results, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "n_settings", "best_ratio"),
-    [(tuning.forest_grid_search, 12, 1.15), (tuning.boosting_grid_search, 16, 1.1)],
+    ("query", "narrowed", "n_settings", "best_ratio"),
+    [
+        (tuning.forest_grid_search, {}, 12, 1.15),
+        (tuning.boosting_grid_search, WEAKEST_BOOSTING, 2, 1.1),
+        pytest.param(tuning.boosting_grid_search, {}, 16, 1.1, marks=pytest.mark.slow),
+    ],
 )
-def test_every_setting_of_a_grid_is_sound(spark, small_dir, query, n_settings, best_ratio):
+def test_every_setting_of_a_grid_is_sound(
+    spark, small_dir, monkeypatch, query, narrowed, n_settings, best_ratio
+):
+    monkeypatch.setitem(DEFAULTS.training.grids, "boosting", GRIDS["boosting"] | narrowed)
     found = query(spark, small_dir).toPandas()
     baseline = fold_errors(usable_homes(small_dir), least_squares).mean() ** 0.5
     assert len(found.drop(columns=["cv_rmse", "is_best"]).drop_duplicates()) == n_settings
