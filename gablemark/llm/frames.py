@@ -15,7 +15,7 @@ from gablemark.functions.sql import quoted
 from gablemark.llm.arrays import runs_within
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_ARROW_BATCH_BYTES = 4_000_000
+_ARROW_BATCH_BYTES = 2_000_000
 
 
 def column(name: str) -> Column:
@@ -38,7 +38,7 @@ def over_texts(
     text_col: str,
     compute: Callable[[pa.Array], pa.Array],
     returns: str,
-    batch_bytes: int = 2**22,
+    batch_bytes: int = 2**21,
 ) -> Column:
     """Apply an Arrow function to texts, in batches of bounded size that never split a text.
 
@@ -51,6 +51,8 @@ def over_texts(
             sizes = np.asarray(pc.binary_length(batch).fill_null(0))
             for rows in runs_within(sizes, batch_bytes):
                 yield compute(batch[rows])
+            # Workers outlive their tasks, and Arrow would keep all that it ever needed.
+            pa.default_memory_pool().release_unused()
 
     # Catalyst would otherwise copy the call into every filter on its result, and run it twice.
     once = F.arrow_udf(in_batches, returns).asNondeterministic()

@@ -22,7 +22,7 @@ from gablemark.llm.labelled_sample import labelled_sample
 
 UNDETERMINED = "und"
 
-_WINDOW_BYTES = 2**22
+_WINDOW_BYTES = 2**19
 # Code lengths are summed as whole multiples of this, so batching cannot change a sum.
 _BIT_FRACTION = 2.0**-24
 _SPACE = ord(" ")
