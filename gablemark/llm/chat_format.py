@@ -23,7 +23,8 @@ from gablemark.llm.arrays import (
     spans,
 )
 from gablemark.llm.frames import column, limit_arrow_batches, with_fields
-from gablemark.operators.lookups import attach
+from gablemark.operators.lookups import attach, measure
+from gablemark.operators.ranking import with_rank
 
 _BATCH_BYTES = 2**22
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -139,6 +140,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     turns_per_part: int = 1024,
+    bytes_per_part: int = 2**23,
     id_col: str = "conv_id",
     turn_col: str = "turn",
     role_col: str = "role",
@@ -147,14 +149,17 @@ def format_conversations(
     """Rows of turns as ``(id, part, n_parts, text, loss_spans)``.
 
     ``loss_spans`` are the ranges of code points in ``text``, from 0 and without ``stop``, that hold
-    the escaped texts of the template's loss roles. A conversation is one row unless its turn
-    numbers reach ``turns_per_part``. It then goes on in further parts, formatted by different
-    tasks, whose texts in order of ``part`` make up the whole.
-
-    A null role or text is empty, and null ids form one conversation. A turn without a number comes
-    last in part 0. Turns with the same number are all kept, in order of role and text. Other
-    columns are ignored, and an empty table gives no rows.
+    the escaped texts of the template's loss roles. A conversation is one row unless it has more
+    than ``turns_per_part`` turns or ``bytes_per_part`` of text. It then goes on in further parts,
+    formatted by different tasks, whose texts in order of ``part`` make up the whole. A turn is
+    never cut, however long it is.
+
+    A null role or text is empty, and null ids form one conversation. Turns without a number come
+    last. Turns with the same number are all kept, in order of role and text. Other columns are
+    ignored, and an empty table gives no rows.
     """
+    if min(turns_per_part, bytes_per_part) < 1:
+        raise ValueError("turns_per_part and bytes_per_part must be at least 1")
 
     def text_of(name: str):
         return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
@@ -166,7 +171,6 @@ def format_conversations(
     number = column(turn_col).cast("long")
     rows = turns.select(
         column(id_col).alias("id"),
-        F.coalesce(F.floor(number / turns_per_part), F.lit(0)).alias("part"),
         F.struct(
             number.isNull().alias("lacks_number"),
             number.alias("number"),
@@ -174,10 +178,36 @@ def format_conversations(
             text_of(text_col).alias("text"),
         ).alias("turn"),
     )
-    parts = rows.groupBy("id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    formatter = F.arrow_udf(assemble, _FORMATTED)
-    lengths = rows.groupBy("id").agg(F.count_distinct("part").alias("n_parts"))
-    counted = attach(parts, lengths.where("n_parts > 1"), ["id"], "left").fillna({"n_parts": 1})
-    return with_fields(counted, formatter("turns")).select(
+    parts = (
+        _in_parts(rows, turns_per_part, bytes_per_part)
+        .groupBy("id", "part", "n_parts")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+    return with_fields(parts, F.arrow_udf(assemble, _FORMATTED)("turns")).select(
         F.col("id").alias(id_col), "part", "n_parts", "text", "loss_spans"
     )
+
+
+def _in_parts(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    """Add ``part`` and ``n_parts`` to rows ``(id, turn)``.
+
+    Turn numbers may repeat or be missing, so they cannot bound a part. The turns of the long
+    conversations are counted off in a sort that is spread over all tasks.
+    """
+    n_bytes = F.octet_length("turn.text")
+    fitting = F.when(F.sum(n_bytes) > max_bytes, F.floor(max_bytes / F.max(n_bytes)))
+    per_part = F.greatest(F.least(fitting, F.lit(max_turns)), F.lit(1))
+    sizes = rows.groupBy("id").agg(F.count("*").alias("n_turns"), per_part.alias("per_part"))
+    long = measure(sizes.where("n_turns > per_part"))
+    undivided = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    if not long.n_rows:
+        return rows.withColumns(undivided)
+
+    marked = attach(rows, long, ["id"], "left")
+    # The serial number lets the sort spread even identical rows.
+    to_cut = marked.dropna(subset="n_turns").withColumn("serial", F.monotonically_increasing_id())
+    ranked = with_rank(measure(to_cut), ["id", "turn", "serial"]).frame
+    starts = ranked.groupBy("id").agg(F.min("rank_no").alias("start"))
+    numbers = "(rank_no - start) div per_part as part", "ceil(n_turns / per_part) as n_parts"
+    cut = attach(ranked, starts, ["id"]).selectExpr("id", "turn", *numbers)
+    return marked.where("n_turns is null").select("id", "turn").withColumns(undivided).union(cut)

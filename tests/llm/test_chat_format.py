@@ -62,6 +62,26 @@ def test_a_long_conversation_is_split_and_reads_back_whole(table):
     )
 
 
+@pytest.mark.parametrize("number", [None, 3])
+def test_turns_that_no_number_tells_apart_are_cut_into_bounded_parts(table, as_if_huge, number):
+    said = [f"line {n:02}" for n in range(30)] + ["same"] * 70
+    rows = [(None, number, "user", text) for text in reversed(said)] + [(None, 0, "user", "first")]
+    formatted = format_conversations(table(TURNS, rows).repartition(4), turns_per_part=16)
+    parts = [ChatTemplate().parse(text) for _, text in tuples(formatted, "part", "text")]
+    assert list(map(len, parts)) == [*[16] * 6, 5]
+    assert [text for part in parts for _, text in part] == ["first", *said]
+
+
+def test_parts_are_bounded_in_bytes_and_gaps_in_the_numbers_cut_nothing(table):
+    rows = [(1, n, "user", "x" * 40) for n in range(5)]
+    rows += [(2, n * 10**9, "user", "hi") for n in range(-2, 3)]
+    rows += [(3, 0, "user", "x" * 500), (4, 0, "user", ""), (4, 1, "user", None)]
+    found = tuples(format_conversations(table(TURNS, rows), bytes_per_part=100))
+    assert [(*row[:3], len(ChatTemplate().parse(row[3]))) for row in found] == [
+        (1, 0, 3, 2), (1, 1, 3, 2), (1, 2, 3, 1), (2, 0, 1, 5), (3, 0, 1, 1), (4, 0, 1, 2)
+    ]
+
+
 def test_an_empty_table_gives_no_rows(table):
     assert tuples(conversation_digests(format_conversations(table(TURNS, [])))) == []
 
