@@ -20,6 +20,7 @@ from gablemark.llm.warc_format import (
     reassemble,
     sha1_base32,
 )
+from gablemark.operators.lookups import attach, measure
 from gablemark.sources import storage
 
 _FIELDS = pa.map_(pa.string(), pa.string())
@@ -76,15 +77,22 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add or replace ``original``: these columns of the response that a revisit refers to.
 
-    It is null for other records and where that response is absent. Only ``record_id``,
-    ``record_type``, ``refers_to`` and the columns are needed; ``records`` is read three times.
+    It is null for other records and where that response is absent. A response that was archived
+    twice counts once, and the revisits of a popular one are spread over many tasks. Only
+    ``record_id``, ``record_type``, ``refers_to`` and the columns are needed; ``records`` is read
+    several times.
     """
     records = records.drop("original")
     is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = records.where(is_revisit)
     responses = records.where("record_type = 'response'").select(
         F.col("record_id").alias("refers_to"), F.struct(*map(column, columns)).alias("original")
     )
-    resolved = records.where(is_revisit).join(responses.distinct(), "refers_to", "left")
+    wanted = measure(revisits.select("refers_to").distinct())
+    # Maps have no order, but their text has.
+    one_copy = F.min_by("original", F.col("original").cast("string")).alias("original")
+    revisited = responses.join(wanted.hinted, "refers_to", "semi")
+    resolved = attach(revisits, revisited.groupBy("refers_to").agg(one_copy), ["refers_to"], "left")
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 

@@ -127,6 +127,17 @@ def test_small_payloads_are_not_revisited_and_huge_binary_ones_survive(spark, ta
     assert [digest(row[4]) for row in found] == [digest(row[2]) for row in rows]
 
 
+def test_a_revisit_has_one_original_however_often_that_was_archived(table, as_if_huge):
+    rows = [("a", "response", None, {"file": name}) for name in ("2", "1")]
+    rows += [(None, "response", None, {"file": "3"})]
+    rows += [(f"r{n}", "revisit", target, {}) for n, target in enumerate(["a", "a", "gone", None])]
+    schema = "record_id string, record_type string, refers_to string, fields map<string, string>"
+    resolved = resolve_revisits(table(schema, rows), ["fields"])
+    assert tuples(resolved, "record_id", "original.fields.file") == [
+        ("a", None), ("a", None), ("r0", "1"), ("r1", "1"), ("r2", None), ("r3", None), (None, None)
+    ]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, table, tmp_path):
     write_warc(table(PAGES, []), str(tmp_path / "archives"))
     assert read_back(spark, str(tmp_path / "archives")) == []
