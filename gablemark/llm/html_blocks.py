@@ -5,9 +5,10 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from enum import IntEnum
-from itertools import batched
+from itertools import accumulate, batched, count, takewhile
 
 FEATURES = (
     "words",
@@ -79,6 +80,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"\d[a-zA-Z]")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+(\d{0,8})\d*+")
+_MENU_LINK_DENSITY = 0.5
 
 
 class Zone(IntEnum):
@@ -121,6 +123,11 @@ class _Element:
     zone: Zone
     first_block: int
     kind: tuple = ()
+    serial: int = 0
+    parent: _Element | None = None
+    # How many elements down to this one are named as furniture.
+    n_marks: int = 0
+    is_article: bool = False
     headline_words: int = 0
     comments_began: bool = False
     words: float = 0
@@ -142,8 +149,15 @@ class _Element:
 
 
 def page_blocks(page: str | None) -> list[Block]:
-    """The visible text blocks of a page in order. Any markup is accepted, however broken."""
-    return _Reader().read(page or "")
+    """The visible text blocks of a page in order. Any markup is accepted, however broken.
+
+    A page's only article may seem to be furniture, as inside ``<div class="sidebar-right">`` or a
+    menu that was never closed. The page is then read again without trusting those names.
+    """
+    reader = _Reader()
+    blocks = reader.read(page or "")
+    misnamed = reader.misnamed_wrappers()
+    return _Reader(misnamed).read(page) if misnamed else blocks
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
@@ -165,7 +179,8 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
 class _Reader:
     """One pass over the tags of a page, which remembers only the elements that are open."""
 
-    def __init__(self):
+    def __init__(self, misnamed: Collection[int] = ()):
+        self._misnamed, self._serials = misnamed, count(1)
         self._blocks: list[Block] = []
         self._open = [_Element("", Zone.UNMARKED, 0), _Element("", Zone.UNMARKED, 0)]
         self._n_open: Counter[str] = Counter()
@@ -173,6 +188,9 @@ class _Reader:
         self._linked_words = 0
         self._link_depth: int | None = None
         self._fullest, self._fullest_words, self._fullest_kind = slice(0, 0), 0.0, None
+        self._article_began = False
+        # Articles inside furniture, each with the number of blocks read at its end.
+        self._buried: list[tuple[_Element, int]] = []
 
     def read(self, page: str) -> list[Block]:
         parts = _MARKUP.split(page.removeprefix("\ufeff"))
@@ -190,18 +208,49 @@ class _Reader:
         self._place_blocks()
         return self._blocks
 
+    def misnamed_wrappers(self) -> set[int]:
+        """The elements around the best headed article inside furniture, if no other was found."""
+        placed = [block for block in self._blocks if block.placement]
+        if not self._buried or self._article_began or any(block.heading_rank for block in placed):
+            return set()
+        words = [0, *accumulate(block.words * (1 - block.link_density) for block in self._blocks)]
+        headings = [0, *accumulate(block.heading_rank for block in self._blocks)]
+        to_beat = sum(block.words for block in placed)
+        rivals = [
+            (-element.n_marks, n_words, -element.serial, element)
+            for element, end in self._buried
+            if headings[end] > headings[element.first_block]
+            and (n_words := words[end] - words[element.first_block]) > to_beat
+        ]
+        serials, element = set(), max(rivals)[-1] if rivals else None
+        while element:
+            serials.add(element.serial)
+            element = element.parent
+        return serials
+
     def _place_blocks(self) -> None:
-        fullest = range(len(self._blocks))[self._fullest]
-        is_everything = len(fullest) == len(self._blocks)
-        for number, block in enumerate(self._blocks):
-            if block.zone == Zone.FURNITURE:
-                continue
-            if is_everything and block.zone <= Zone.UNMARKED:
-                block.placement = Placement.UNDIVIDED_PAGE
-            elif number in fullest:
-                block.placement = Placement.INSIDE
-            elif block.kind_of_holder == self._fullest_kind:
-                block.placement = Placement.IN_A_TWIN
+        blocks = self._blocks
+        if not (fullest := range(len(blocks))[self._fullest]):
+            return
+        is_framed = blocks[0].zone == blocks[-1].zone == Zone.FURNITURE
+        is_undivided = len(fullest) == len(blocks) and not is_framed
+        for block in blocks[self._fullest]:
+            if block.zone != Zone.FURNITURE:
+                is_loose = is_undivided and block.zone <= Zone.UNMARKED
+                block.placement = Placement.UNDIVIDED_PAGE if is_loose else Placement.INSIDE
+        before, after = blocks[: fullest.start], blocks[fullest.stop :]
+        if opening_rank := blocks[fullest.start].heading_rank:
+            _demote_site_name(before)
+
+        def is_twin(block: Block) -> bool:
+            return block.kind_of_holder == self._fullest_kind
+
+        # What opens with the headline can go on only in the twins that follow it directly.
+        is_headed = opening_rank == _HEADING_RANKS["h1"]
+        around = after if is_headed else before + after
+        others = (block for block in around if block.zone != Zone.FURNITURE)
+        for block in takewhile(is_twin, others) if is_headed else filter(is_twin, others):
+            block.placement = Placement.IN_A_TWIN
 
     def _text(self, text: str) -> None:
         if "&#" in text:
@@ -223,14 +272,46 @@ class _Reader:
             return
         while tag not in _INLINE and self._open[-1].tag in ("p", *_CLOSES.get(tag, ())):
             self._close()
-        outer, (labels, is_hidden) = self._open[-1], _hints(attributes)
-        zone = Zone.FURNITURE if is_hidden else _zone(tag, _words_in(labels), outer.zone_from_here)
-        # A bare division or cell says nothing about its likeness to the next one.
-        likeness = labels if labels or tag == "section" else [len(self._blocks)]
-        kind = outer.kind if tag in _PARTS else (len(self._open), outer.first_block, tag, *likeness)
-        self._open.append(_Element(tag, zone, len(self._blocks), kind))
+        self._open.append(self._element(tag, attributes))
         self._n_open[tag] += 1
 
+    def _element(self, tag: str, attributes: str) -> _Element:
+        outer, serial = self._open[-1], next(self._serials)
+        # A heading's id only repeats its words, for links to point at.
+        labels, is_hidden = _hints(attributes, with_id=tag not in _HEADING_RANKS)
+        words = _words_in(labels)
+        is_article = not is_hidden and (tag == "article" or bool(words & _ARTICLE_WORDS))
+        marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
+        if is_article or outer.zone == Zone.ARTICLE or self._n_open["main"]:
+            # The header of an article holds its headline.
+            marks.discard("header")
+        # By the HTML standard, articles within an article are the comments on it.
+        is_comment = tag == "article" and self._n_open[tag] and self._article_began
+        is_marked = bool(marks or is_comment) and serial not in self._misnamed
+
+        if tag == "main" and not is_hidden:
+            zone = Zone.MAIN
+        elif is_hidden or is_marked or outer.zone_from_here == Zone.FURNITURE:
+            zone = Zone.FURNITURE
+        elif tag == "form":
+            zone = Zone.FORM
+        elif is_article:
+            zone = Zone.ARTICLE
+        else:
+            zone = max(outer.zone, Zone.MAIN) if words & _MAIN_WORDS else outer.zone
+        kind, n_marks = self._kind(tag, labels), outer.n_marks + is_marked
+        return _Element(tag, zone, len(self._blocks), kind, serial, outer, n_marks, is_article)
+
+    def _kind(self, tag: str, labels: list[str]) -> tuple:
+        """What a new element has in common with its twins."""
+        outer = self._open[-1]
+        if tag in _PARTS:
+            return outer.kind
+        # Bare divisions are alike only under one headline, which must not head the whole page.
+        share_headline = outer.headline_words and (outer.first_block or outer.zone >= Zone.MAIN)
+        has_twins = labels or tag == "section" or (tag == "div" and share_headline)
+        return outer.serial, tag, *(labels if has_twins else [len(self._blocks)])
+
     def _end(self, tag: str) -> None:
         if tag == "br":
             self._pieces.append(" ")
@@ -251,6 +332,8 @@ class _Reader:
         if element.tag in _PARTS:
             self._open[-1].words += element.words
             return element.tag
+        if element.is_article and element.zone == Zone.FURNITURE:
+            self._buried.append((element, len(self._blocks)))
         self._open[-1].words_further_in += element.words
         if len(self._blocks) == element.first_block + 1:
             self._open[-1].boxed_words += element.words
@@ -277,22 +360,16 @@ class _Reader:
         self._blocks.append(Block(text, n_words, n_linked / n_words, rank, zone, inner.kind))
         if zone != Zone.FURNITURE:
             inner.words += n_words - n_linked
+        self._article_began |= zone == Zone.ARTICLE and not rank
 
 
-def _zone(tag: str, words: set[str], outer: Zone) -> Zone:
-    names = words | {tag}
-    # An article's own header holds its headline.
-    spared = {"header"} if outer == Zone.ARTICLE or names & _ARTICLE_WORDS else set()
-    if tag == "main":
-        return Zone.MAIN
-    marks = (words & _FURNITURE_WORDS) | ({tag} & _FURNITURE_TAGS)
-    if outer == Zone.FURNITURE or marks - spared:
-        return Zone.FURNITURE
-    if tag == "form":
-        return Zone.FORM
-    if names & _ARTICLE_WORDS:
-        return Zone.ARTICLE
-    return max(outer, Zone.MAIN) if names & _MAIN_WORDS else outer
+def _demote_site_name(above_article: list[Block]) -> None:
+    """A heading that a menu parts from a headed article is no heading of that article."""
+    is_parted = False
+    for block in reversed(above_article):
+        if is_parted:
+            block.heading_rank = 0
+        is_parted |= block.link_density >= _MENU_LINK_DENSITY
 
 
 def _is_set_apart(attributes: str) -> bool:
@@ -301,12 +378,12 @@ def _is_set_apart(attributes: str) -> bool:
     return is_hidden or bool(_words_in(labels) & _ADVERT_WORDS)
 
 
-def _hints(attributes: str) -> tuple[list[str], bool]:
+def _hints(attributes: str, with_id: bool = True) -> tuple[list[str], bool]:
     """An element's classes, id and role, and whether it is hidden."""
     labels, is_hidden = [], False
     for name, value in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role", "itemprop"):
+        if name in ("class", "role", "itemprop") or (name == "id" and with_id):
             labels += value.split()
         elif name == "hidden" or (name, value) == ("aria-hidden", "true"):
             is_hidden = True

@@ -69,7 +69,8 @@ class _Page:
         # Only markup can tell an article of a few words from its surroundings.
         is_brief = self._is_tidy and self._draws.random() < 0.5
         most_words = 8 if is_brief else 110
-        headline = self._maybe(0.9, f"<h1>{self._words('main', 1, 14)}</h1>")
+        h1 = self._one_of({"<h1>{}</h1>": 4, "<h1><a href=/>{}</a></h1>": 1})
+        headline = self._maybe(0.9, h1.format(self._words("main", 1, 14)))
         first, second = (
             f"<p>{self._words('main', most_words // 3, most_words)}</p>"
             + self._some(0, n_passages, lambda: self._passage(most_words))

@@ -13,7 +13,9 @@ from tests.llm.support import tuples
 
 TITLE = "Rivers rise in the north"
 LONG = " ".join(["The water kept rising through the night, and the town prepared."] * 4)
-STORY = f"<h1>{TITLE}</h1><p>{LONG}</p><p>It held.</p><p>See <a href=/m>the map</a>. {LONG}</p>"
+OPENING, ENDING = f"<p>{LONG}</p><p>It held.</p>", f"<p>See <a href=/m>the map</a>. {LONG}</p>"
+BODY = OPENING + ENDING
+STORY = f"<h1>{TITLE}</h1>{BODY}"
 MAIN_TEXT = f"{TITLE} {LONG} It held. See the map. {LONG}"
 LINKS = "<ul>" + "<li><a href=/x>Other news</a>" * 4 + "</ul>"
 NOTICE = "We use cookies to improve this site, and by staying here you agree to all of them."
@@ -39,6 +41,26 @@ LAYOUTS = {
     "long comments": f"<div>{STORY}</div><div><p>{LONG}<p>{LONG}<p>{LONG}<p>{LONG}</div>",
     "headed comments": f"<article>{STORY}<h3>2 Comments</h3><p>{LONG}</p>{LONG}</article>",
     "unmarked comments": f"<article>{STORY}</article><div><div>{COMMENT}</div></div><p>{NOTICE}",
+    "nested comments": f"<article>{STORY}<section><article>{COMMENT}</article></section></article>",
+    "comments as articles": f"""<div>{STORY}</div>
+        <div id=comments><article><h3>A reader</h3><p>{LONG * 5}</article></div>""",
+    "wrapper named after the sidebar": f"""<div class=content-sidebar-wrap>
+        <div class=sidebar><article><h3>Also</h3><p>{LONG * 5}</article></div>
+        <article>{STORY}</article></div><footer>{NOTICE}</footer>""",
+    "article in a widget": f"""<div class=main><div class="widget Blog"><div class=post>
+        <h3>{TITLE}</h3><div class=post-body>{BODY}</div></div></div></div>
+        <div class=widget>{NOTICE}</div>""",
+    "article open for comments": f"<article class=comments-open>{STORY}</article><nav>{LINKS}",
+    "unclosed menu": f"<div class=menu>{LINKS}<article>{STORY}</article><footer>{NOTICE}</footer>",
+    "site name as h1": f"<div><h1>The Daily</h1>{LINKS}</div><div><h2>{TITLE}</h2>{BODY}</div>",
+    "linked headline": f"<nav>{LINKS}</nav><article><h1><a href=/>{TITLE}</a></h1>{BODY}</article>",
+    "headline with an anchor": f"<article><h1 id=social-news>{TITLE}</h1>{BODY}</article>",
+    "header of the main part": f"<nav>{LINKS}</nav><main><header><h1>{TITLE}</h1></header>{BODY}",
+    "bare halves": f"""<nav>{LINKS}</nav><div><h1>{TITLE}</h1><div>{OPENING}</div>
+        <div class=ad>{NOTICE}</div><div>{ENDING}</div></div><div>{NOTICE}</div>""",
+    "grid rows": f"""<div class=row>{NOTICE}</div><div class=row>{STORY}</div>
+        <div class=row><div>{COMMENT}</div></div><div class=row>{NOTICE}</div>""",
+    "marked frame": f"<div class=menu>{LINKS}</div>{STORY}<div class=footer>{NOTICE}</div>",
 }
 
 
@@ -93,7 +115,9 @@ def test_the_tree_relies_on_neighbours_and_holds_on_unseen_pages(tree):
         assert 2 * right / (2 * right + wrong) > (0.8 if style == "flat" else 0.95), style
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", "<a b='", "<div>", "</b>", "<!--", "<svg ", "&#"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", "<a b='", "<div>", "<article>a", "</b>", "<!--", "<svg ", "&#"]
+)
 def test_hostile_markup_takes_linear_time(tree, piece):
     assert tree.main_text(f"<article>{STORY}</article><nav>{piece * 100_000}") == MAIN_TEXT
 
