@@ -110,7 +110,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """What WARC archives of all pages hold when they are read back."""
     archives = run_folder(spark, "archives")
     write_warc(read_table(spark, data_dir, "pages"), archives, min_revisit_bytes=0)
-    records = read_warc(spark, archives).select(
+    records = read_warc(spark, archives, streamed=True).select(
         F.col("fields")[PAGE_FIELD.lower()].cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),
         "payload_digest",

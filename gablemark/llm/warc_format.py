@@ -8,7 +8,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Buffer, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?(\r?\n)")
@@ -32,10 +32,29 @@ class Record(NamedTuple):
         return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), self.block)
 
 
-def read_records(archive: bytes | memoryview) -> Iterator[Record]:
-    """The records of a plain or gzipped archive. Reaching damage raises ``BrokenRecord``."""
-    stream = io.BytesIO(archive)
-    if bytes(archive[:2]) == b"\x1f\x8b":
+class _Pieces(io.RawIOBase):
+    """Consecutive buffers as one stream, which holds only the current one."""
+
+    def __init__(self, pieces: Iterable[Buffer]):
+        self._pieces, self._rest = filter(len, pieces), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._pieces, b"")).cast("B")
+        size = min(len(target), len(rest))
+        target[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def read_records(archive: Buffer | Iterable[Buffer]) -> Iterator[Record]:
+    """The records of a plain or gzipped archive, given whole or in consecutive pieces.
+
+    Reaching damage raises ``BrokenRecord``.
+    """
+    stream = io.BufferedReader(_Pieces([archive] if isinstance(archive, Buffer) else archive))
+    if stream.peek().startswith(b"\x1f\x8b"):
         stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
@@ -98,14 +117,35 @@ def reassemble(segments: Iterable[Record]) -> Record:
     return Record(by_number[1].fields, block)
 
 
-def http_response(block: bytes, has_body: bool = True) -> tuple[int, dict[str, str], bytes]:
-    """The status, the headers and the payload, freed of chunked transfer framing."""
+def http_response(block: bytes) -> tuple[int, dict[str, str], bytes]:
+    """The status, the headers and the body, which still has any transfer framing."""
     if not (status := _STATUS_LINE.match(block)):
         raise BrokenRecord("not an HTTP response")
     head, *rest = _BLANK_LINE.split(block, maxsplit=1)
-    headers, body = _named_fields(head.splitlines(keepends=True)[1:]), b"".join(rest)
-    is_chunked = has_body and headers.get("transfer-encoding", "").lower().endswith("chunked")
-    return int(status[1]), headers, dechunked(body) if is_chunked else body
+    return int(status[1]), _named_fields(head.splitlines(keepends=True)[1:]), b"".join(rest)
+
+
+def verified_payload(body: bytes, is_chunked: bool, declared: str = "") -> tuple[bytes, str]:
+    """A body without its framing, and the digest of that, held to a ``declared`` "sha1:..." one.
+
+    Some crawlers take the digest with the framing still on. Others take the framing off and keep
+    the header that announces it. Either way, the declared digest is that of the body as archived.
+    """
+    method, _, wanted = declared.upper().partition(":")
+
+    def is_declared(digest: str) -> bool:
+        return wanted == digest or wanted == base64.b32decode(digest).hex().upper()
+
+    try:
+        payload = dechunked(body) if is_chunked else body
+    except BrokenRecord:
+        if _CHUNK_HEAD.match(body) or not is_declared(sha1_base32(body)):
+            raise
+        payload = body
+    digest = sha1_base32(payload)
+    if method == "SHA1" and not (is_declared(digest) or is_declared(sha1_base32(body))):
+        raise BrokenRecord("the payload does not match its digest")
+    return payload, digest
 
 
 def chunked(payload: bytes, chunk_bytes: int) -> bytes:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from gablemark.llm.warc_format import (
     origin_of,
     read_records,
     reassemble,
-    sha1_base32,
+    verified_payload,
 )
 from gablemark.operators.lookups import attach, measure
 from gablemark.sources import storage
@@ -42,25 +43,30 @@ _RECORDS = pa.schema(
 _SEGMENTS = pa.schema(
     {"origin": pa.string(), "file": pa.string(), "fields": _FIELDS, "payload": pa.binary()}
 )
+_BETWEEN_RECORDS = b"\r\n\r\nWARC/"
 _BATCH_BYTES = 2**22
 _ROW_BYTES = 2**11
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """One row per logical record of the plain or gzipped archives at ``path``.
 
     Whole records are decoded where their file is read. Only segments are shuffled: they are grouped
     by the record that they continue, put in order and held to its total length, in whichever files
-    they lie. A task holds one archive, of at most 2 GB, and unpacks it a record at a time.
+    they lie.
+
+    A task holds one archive, of at most 2 GB, and unpacks it a record at a time. If ``streamed``,
+    it holds only a few records, so archives may have any size. They must then be named ``*.gz``,
+    and damage to their compression fails the job.
 
     ``payload`` is free of HTTP headers and chunked framing, and ``payload_digest`` is its SHA-1 in
     base 32, verified against any declared one. Revisits have neither; see ``resolve_revisits``.
-    ``fields`` holds all WARC fields by lower-case name. Damage does not fail the job. A broken
-    record has an ``error`` and no payload, and an archive that breaks off adds one such row.
+    ``fields`` holds all WARC fields by lower-case name. A broken record has an ``error`` and no
+    payload, and an archive that breaks off adds one such row.
     """
     storage.require(spark, path, "Archive")
     limit_arrow_batches(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = _pieces(spark, path, streamed)
     schema = from_arrow_schema(_RECORDS)
     segments = files.mapInArrow(_segments, from_arrow_schema(_SEGMENTS))
     # Dropping repeats first keeps a group as small as the one record that it makes.
@@ -96,14 +102,27 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 
+def _pieces(spark: SparkSession, path: str, streamed: bool) -> DataFrame:
+    """Rows ``(path, content)``. Those of one archive follow each other in one task."""
+    if not streamed:
+        return spark.read.format("binaryFile").load(path).select("path", "content")
+    # Spark unpacks a gzipped text as it reads it, and never divides one among tasks.
+    lines = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode())
+    if other := next((name for name in lines.inputFiles() if not name.endswith(".gz")), None):
+        raise ValueError(f"Only *.gz archives can be streamed, not {other}")
+    return lines.selectExpr("_metadata.file_path as path", "binary(value) as content")
+
+
 def _archived(files: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Record | BrokenRecord]]:
-    for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            try:
-                for record in read_records(memoryview(content.as_buffer())):
-                    yield path, record
-            except BrokenRecord as damage:
-                yield path, damage
+    rows = (row for batch in files for row in zip(batch["path"].to_pylist(), batch["content"]))
+    for path, own in groupby(rows, itemgetter(0)):
+        # A payload may look like the gap between two records, so only their lengths can part them.
+        pieces = (piece for _, content in own for piece in (_BETWEEN_RECORDS, content.as_buffer()))
+        try:
+            for record in read_records(islice(pieces, 1, None)):
+                yield path, record
+        except BrokenRecord as damage:
+            yield path, damage
 
 
 def _whole_records(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,23 +181,21 @@ def _described(file: str, fields: Mapping[str, str], **more: object) -> dict:
 
 
 def _decoded(file: str, record: Record) -> dict:
-    fields, payload = record
-    row = _described(file, fields)
-    is_revisit = row["record_type"] == "revisit"
+    fields, body = record
+    row, headers = _described(file, fields), {}
+    kind = row["record_type"]
     is_http = fields.get("content-type", "").lower().startswith("application/http")
     try:
-        if is_http and payload and (is_revisit or row["record_type"] == "response"):
-            status, headers, payload = http_response(payload, has_body=not is_revisit)
+        if is_http and body and kind in ("response", "revisit"):
+            status, headers, body = http_response(body)
             row |= {"http_status": status, "http_headers": headers}
+        if kind == "revisit":
+            return row
+        is_chunked = headers.get("transfer-encoding", "").lower().endswith("chunked")
+        declared = "" if kind == "request" else fields.get("warc-payload-digest", "")
+        payload, digest = verified_payload(body, is_chunked, declared)
     except BrokenRecord as damage:
         return {**row, "error": str(damage)}
-    if is_revisit:
-        return row
-    digest = sha1_base32(payload)
-    method, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
-    if method == "SHA1" and row["record_type"] != "request" and declared != digest:
-        if declared != base64.b32decode(digest).hex().upper():
-            return {**row, "error": "the payload does not match its digest"}
     return {**row, "payload": payload, "payload_digest": digest}
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gablemark.llm.queries import archive_round_trip, read_table
-from gablemark.llm.warc_format import BrokenRecord, dechunked, read_records
+from gablemark.llm.warc_format import BrokenRecord, dechunked, read_records, verified_payload
 from gablemark.llm.warc_reader import read_warc, resolve_revisits
 from gablemark.llm.warc_writer import ArchiveLayout, write_warc
 from tests.llm.support import in_order, tuples
@@ -41,8 +41,9 @@ def segments(name, total=len(CHUNKED)):
     ]
 
 
-def read_back(spark, path):
-    records = read_warc(spark, path).withColumn("page_id", F.col("fields")["page-id"].cast("long"))
+def read_back(spark, path, streamed=False):
+    page_id = F.col("fields")["page-id"].cast("long")
+    records = read_warc(spark, path, streamed).withColumn("page_id", page_id).checkpoint()
     resolved = resolve_revisits(records, ["page_id", "payload"])
     payload = F.coalesce("payload", "original.payload")
     return tuples(resolved, "page_id", "target_uri", "record_type", "original.page_id", payload)
@@ -86,6 +87,39 @@ def test_bad_chunk_framing_is_refused(body):
         dechunked(body)
 
 
+def test_a_digest_of_the_body_as_archived_vouches_for_it():
+    framed, plain = CHUNKED.removeprefix(HEAD), b"ab\r\ncd"
+    assert verified_payload(framed, True, f"sha1:{digest(framed)}") == (plain, digest(plain))
+    assert verified_payload(b"<p>", True, f"sha1:{hashlib.sha1(b'<p>').hexdigest()}")[0] == b"<p>"
+    for body, declared in [(b"<p>", ""), (framed[:9], f"sha1:{digest(framed[:9])}")]:
+        with pytest.raises(BrokenRecord, match="framing"):
+            verified_payload(body, True, declared)
+
+
+def test_streamed_archives_give_the_same_records(spark, tmp_path):
+    # This payload is made up to hold the gap between two records, and every byte there is.
+    tricky = b"\r\n\r\nWARC/" * 3 + bytes(range(256)) * 20_000 + b"\r\n\r\n"
+    good = segments("good")
+    files = {
+        "1": [good[2], record("resource", "tricky", tricky), record("resource", "void", b"")],
+        "2": [good[1], good[0], record("response", "lost", CHUNKED)[:-30]],
+        "3": [],
+    }
+    for name, records in files.items():
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    for streamed in (False, True):
+        found = read_warc(spark, str(tmp_path), streamed)
+        assert tuples(found, "record_id", "payload_digest", "error") == [
+            ("<good>", digest(b"ab\r\ncd"), None),
+            ("<tricky>", digest(tricky), None),
+            ("<void>", digest(b""), None),
+            (None, None, "the archive ends inside a record"),
+        ]
+    (tmp_path / "4.warc").write_bytes(good[0])
+    with pytest.raises(ValueError, match="4.warc"):
+        read_warc(spark, str(tmp_path), streamed=True)
+
+
 def test_records_before_a_break_in_the_compression_are_read():
     archive = b"".join(gzip.compress(record("resource", name, b"x" * 99)) for name in "ab")
     records = read_records(archive[:-25])
@@ -122,9 +156,10 @@ def test_small_payloads_are_not_revisited_and_huge_binary_ones_survive(spark, ta
     rows = [(1, "u", b"ab"), (2, "u", b"ab"), (3, "u", b"abc"), (4, "u", b"abc"), (5, "u", huge)]
     pages, path = table("page_id long, url string, html binary", rows), str(tmp_path / "archives")
     write_warc(pages, path, min_revisit_bytes=3, layout=ArchiveLayout(segment_bytes=2**25))
-    found = read_back(spark, path)
-    assert [row[3] for row in found] == [None, None, None, 3, None]
-    assert [digest(row[4]) for row in found] == [digest(row[2]) for row in rows]
+    for streamed in (False, True):
+        found = read_back(spark, path, streamed)
+        assert [row[3] for row in found] == [None, None, None, 3, None]
+        assert [digest(row[4]) for row in found] == [digest(row[2]) for row in rows]
 
 
 def test_a_revisit_has_one_original_however_often_that_was_archived(table, as_if_huge):
