@@ -7,6 +7,7 @@ exclusion). The statistics are frozen, and the language with the shortest code f
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -14,11 +15,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gablemark.llm.arrays import as_structs, find, flat_bytes
 from gablemark.llm.frames import column, over_texts, with_fields
 from gablemark.llm.labelled_sample import labelled_sample
+from gablemark.sources import storage
 
 UNDETERMINED = "und"
 
@@ -45,6 +47,7 @@ class ContextTree:
     """One language's frozen statistics, from the counts of its longest grams."""
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+        self.counted = np.array([grams, counts], np.int64)
         self._levels: list[_Level] = []
         # Below the empty context, all 256 bytes are equally likely.
         shorter_grams, shorter_chances = np.zeros(1, np.int64), np.array([1 / 256])
@@ -79,6 +82,20 @@ class LanguageModel:
     trees: Mapping[str, ContextTree]
     order: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the counts as a new JSON file, so that later corpora are judged alike."""
+        counted = {language: tree.counted.tolist() for language, tree in self.trees.items()}
+        storage.write_text(spark, path, json.dumps({"order": self.order, "languages": counted}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        saved = json.loads(storage.read_text(spark, path))
+        trees = {
+            language: ContextTree(*np.array(counted, np.int64), saved["order"])
+            for language, counted in saved["languages"].items()
+        }
+        return cls(trees, saved["order"])
+
     def code_lengths(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The bits that each language needs for each text, as a matrix of texts by languages."""
         sums = np.zeros((len(offsets) - 1, len(self.trees)), np.int64)

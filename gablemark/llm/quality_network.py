@@ -7,13 +7,16 @@ The mean logit of its chunks gives the text's probability.
 
 from __future__ import annotations
 
+import json
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import SparkSession
 
 from gablemark.llm.arrays import flat_bytes, offsets_of, owners, spans
+from gablemark.sources import storage
 
 CHUNK_BYTES = 128
 CHUNK_OVERLAP = 8
@@ -77,6 +80,16 @@ class QualityNetwork(NamedTuple):
             output_bias=drawn(0, 1),
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights as a new JSON file, so that later corpora are scored alike."""
+        layers = {name: weights.tolist() for name, weights in self._asdict().items()}
+        storage.write_text(spark, path, json.dumps(layers))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityNetwork:
+        layers = json.loads(storage.read_text(spark, path))
+        return cls(**{name: np.array(weights, np.float32) for name, weights in layers.items()})
+
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """The probability of label 1 for each text; 0 for one that is null or empty."""
         chunks = Chunks(texts)
