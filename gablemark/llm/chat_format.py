@@ -22,9 +22,8 @@ from gablemark.llm.arrays import (
     runs_within,
     spans,
 )
-from gablemark.llm.frames import column, limit_arrow_batches, with_fields
+from gablemark.llm.frames import column, counted_off, limit_arrow_batches, with_fields
 from gablemark.operators.lookups import attach, measure
-from gablemark.operators.ranking import with_rank
 
 _BATCH_BYTES = 2**22
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
@@ -192,7 +191,7 @@ def _in_parts(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
     """Add ``part`` and ``n_parts`` to rows ``(id, turn)``.
 
     Turn numbers may repeat or be missing, so they cannot bound a part. The turns of the long
-    conversations are counted off in a sort that is spread over all tasks.
+    conversations are therefore counted off anew.
     """
     n_bytes = F.octet_length("turn.text")
     fitting = F.when(F.sum(n_bytes) > max_bytes, F.floor(max_bytes / F.max(n_bytes)))
@@ -204,10 +203,6 @@ def _in_parts(rows: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
         return rows.withColumns(undivided)
 
     marked = attach(rows, long, ["id"], "left")
-    # The serial number lets the sort spread even identical rows.
-    to_cut = marked.dropna(subset="n_turns").withColumn("serial", F.monotonically_increasing_id())
-    ranked = with_rank(measure(to_cut), ["id", "turn", "serial"]).frame
-    starts = ranked.groupBy("id").agg(F.min("rank_no").alias("start"))
-    numbers = "(rank_no - start) div per_part as part", "ceil(n_turns / per_part) as n_parts"
-    cut = attach(ranked, starts, ["id"]).selectExpr("id", "turn", *numbers)
+    numbers = "place div per_part as part", "ceil(n_turns / per_part) as n_parts"
+    cut = counted_off(marked.where("n_turns > 0"), "id", "turn").selectExpr("id", "turn", *numbers)
     return marked.where("n_turns is null").select("id", "turn").withColumns(undivided).union(cut)

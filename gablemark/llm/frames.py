@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from gablemark.functions.sql import quoted
 from gablemark.llm.arrays import runs_within
+from gablemark.operators.lookups import attach, measure
+from gablemark.operators.ranking import with_rank
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 2_000_000
@@ -65,3 +67,13 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     rows = rows.withColumn(name, fields)
     unpacked = {field: F.col(name)[field] for field in rows.schema[name].dataType.names}
     return rows.withColumns(unpacked).drop(name)
+
+
+def counted_off(rows: DataFrame, group: str, order: Column | str) -> DataFrame:
+    """Number each group's rows from 0 in ``place``, by a sort that is spread over all tasks."""
+    # The serial number lets the sort spread even identical rows.
+    table = measure(rows.withColumn("_serial", F.monotonically_increasing_id()))
+    ranked = with_rank(table, [group, order, "_serial"]).frame
+    starts = ranked.groupBy(group).agg(F.min("rank_no").alias("_start"))
+    placed = attach(ranked, starts, [group]).withColumn("place", F.expr("rank_no - _start"))
+    return placed.select(*rows.columns, "place")

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gablemark.functions.hashing import uniform_draw
-from gablemark.functions.sql import named
-from gablemark.llm.frames import column
+from gablemark.llm.frames import column, counted_off
 from gablemark.operators.lookups import Measured, attach, join_on, measure
 from gablemark.operators.ranking import with_rank
 from gablemark.settings import SEED
@@ -81,11 +80,13 @@ def mix_sources(
     plans = _with_last_keys(_plans(_targets(sources, total_share, max_epochs), tickets), tickets)
 
     placed = attach(rows.withColumn("range", key_range), plans, ["source"])
-    decided = placed.withColumn("drawn", F.expr("range < last_range or key <= last_key"))
+    is_reached = "range < last_range or key < last.key or (key = last.key and size <= last.size)"
+    decided = placed.withColumn("drawn", F.expr(is_reached))
     if plans.figures["n_tied"]:
         # A budget runs out among repeated rows. No key tells them apart, so they take turns.
-        is_open = F.expr("is_tied and range <=> last_range")
-        in_turn = placed.where(is_open).withColumn("drawn", _is_within_budget())
+        is_open = F.expr("last.is_split is true and key = last.key and size = last.size")
+        in_turn = counted_off(placed.where(is_open), "source", F.expr("xxhash64(string(row))"))
+        in_turn = in_turn.withColumn("drawn", F.expr("place < last.n_drawn")).drop("place")
         decided = decided.where(~is_open).unionByName(in_turn)
     copies = F.col("epochs") + F.when(F.col("drawn"), 1).otherwise(0)
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in _ADDED]
@@ -169,21 +170,25 @@ def _plans(targets: DataFrame, tickets: DataFrame) -> DataFrame:
 
 
 def _with_last_keys(plans: DataFrame, tickets: DataFrame) -> Measured:
-    """Add the last key drawn in each source's last range, and whether the next one equals it."""
+    """Add ``last``: the key and size of a source's last draw, and how many such rows are drawn.
+
+    A document is drawn if over half of it fits what is left. Rows of equal key and size are counted
+    first, so that no number of them can crowd the task that sorts their range.
+    """
     plans = measure(plans)
     last_range = attach(tickets, plans, ["source"]).where("range = last_range")
+    size, n_rows = F.col("size"), F.col("count")
+    through = F.sum(size * n_rows).over(Window.partitionBy("source").orderBy("key", "size"))
+    left = F.col("last_budget") - (through - size * n_rows)
+    fitting = F.least(n_rows, F.ceil(F.try_divide(left, size) - 0.5))
+    draw = F.struct("key", "size", "n_drawn", (F.col("n_drawn") < n_rows).alias("is_split"))
     ends = (
-        last_range.withColumn("drawn", _is_within_budget())
+        last_range.groupBy("source", "last_budget", "key", "size")
+        .count()
+        .withColumn("n_drawn", F.when(left > 0, fitting))
+        .where("n_drawn > 0")
         .groupBy("source")
-        .agg(*named(last_key="max(if(drawn, key, null))", next_key="min(if(drawn, null, key))"))
+        .agg(F.max(draw).alias("last"))
     )
     cut = join_on(plans.frame, ends, ["source"], "left")
-    is_tied = F.expr("(last_key = next_key) is true")
-    return measure(cut.withColumn("is_tied", is_tied), n_tied=F.count_if("is_tied"))
-
-
-def _is_within_budget() -> Column:
-    """For the documents of a last range: whether over half of one fits what is left."""
-    in_order = Window.partitionBy("source").orderBy("key", "size")
-    through = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return through - F.col("size") / 2 < F.col("last_budget")
+    return measure(cut, n_tied=F.count_if("last.is_split"))

@@ -17,7 +17,7 @@ from gablemark.llm.source_mixing import (
     word_count,
 )
 from gablemark.settings import SEED
-from tests.llm.support import tuples
+from tests.llm.support import plan_of, tuples
 
 DOCS = "doc_id long, source string, size long, quality double"
 WEIGHTS = "source string, weight double"
@@ -116,3 +116,13 @@ def test_the_corpus_mix_meets_its_targets_and_repeats(spark, medium_dir):
     assert all(abs(a - b) <= size / 2 for a, b, size in zip(targets, taken, largest))
     assert mixed.where("taken > 2 * size").count() == 0
     assert tuples(mixed) == tuples(source_mix(spark, medium_dir))
+
+
+def test_a_budget_that_ends_among_rows_of_one_key_needs_no_window(table, as_if_huge):
+    rows = [(None, "web", 10, f"text {n}") for n in range(300)]
+    docs = table("doc_id long, source string, size long, text string", rows)
+    weights = table("source string, weight double", [("web", 1.0)])
+    mixed, again = (mix_sources(docs.repartition(n), weights, 1.25) for n in (2, 5))
+    assert tuples(mixed.groupBy("copies").count()) == [(1, 225), (2, 75)]
+    assert tuples(mixed) == tuples(again)
+    assert "windowspecdefinition(source" not in plan_of(mixed)
