@@ -6,7 +6,8 @@ from the mean. Early errors are therefore lower here, and later ones alike.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -14,11 +15,29 @@ import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models.trees import points
-from gablemark.operators.lookups import Measured
+from gablemark.models.trees import cells, points
 from gablemark.settings import Boosting, FeatureSpec, Settings
+from gablemark.sources import storage
+from gablemark.sources.workspace import scratch_folder
 
 _ROWS_OF_ONE_TASK = 20_000
+# Up to here a fit's time goes into starting its jobs, so pooling would only add to it.
+_MOST_UNPOOLED_ROWS = 2**16
+
+
+@dataclass(frozen=True)
+class BoostingPoints:
+    """What trees learn ``n_rows`` rows from: those rows, or their cells in the bins ``tops``.
+
+    ``within`` is the part of the prices' ``variance`` inside the cells, which no tree can remove.
+    """
+
+    frame: DataFrame
+    n_points: int
+    n_rows: int
+    variance: float
+    within: float = 0.0
+    tops: Sequence[np.ndarray] | None = None
 
 
 @dataclass(frozen=True)
@@ -45,24 +64,35 @@ class BoostedFit:
 
 def fit_boosted(rows: DataFrame, boosting: Boosting, settings: Settings) -> BoostedFit:
     """Fit on usable rows."""
-    train = boosting_points(rows, settings)
+    train = boosting_points(rows, settings, pooling_bins(boosting))
     model = grow(train, boosting, settings.training.seed)
     # The model's own importances ignore that only its first tree is applied in full. Here each
     # tree counts by the error that it really removes.
-    variance = train.figures["variance"]
-    errors = np.minimum([variance, *errors_by_tree(model, train.frame)], variance)
+    errors = np.minimum([train.variance, *training_errors(model, train)], train.variance)
     shares = np.array([tree.featureImportances.toArray() for tree in model.trees])
     gains = (-np.diff(errors)).clip(0) @ shares
     return BoostedFit(settings.features, model, points.as_shares(settings.features, gains))
 
 
-def boosting_points(rows: DataFrame, settings: Settings) -> Measured:
-    return points.training_points(rows, settings, _ROWS_OF_ONE_TASK)
+def pooling_bins(boosting: Boosting) -> int | None:
+    """The number of bins by which a fit's rows may be pooled; none if its trees sample rows."""
+    return boosting.bins if boosting.subsample == 1 else None
+
+
+def boosting_points(rows: DataFrame, settings: Settings, bins: int | None = None) -> BoostingPoints:
+    """Usable rows made ready for ``grow``. Many rows are pooled, if ``bins`` are given."""
+    if bins is None or (n_rows := rows.count()) <= _MOST_UNPOOLED_ROWS:
+        train = points.training_points(rows, settings, _ROWS_OF_ONE_TASK)
+        return BoostingPoints(train.frame, train.n_rows, train.n_rows, train.figures["variance"])
+    tops = cells.bin_tops(rows, n_rows, bins, settings)
+    train = cells.pooled(rows, tops, settings.features, _ROWS_OF_ONE_TASK)
+    variance, within = cells.variance(train), train.figures["within"]
+    return BoostingPoints(train.frame, train.n_rows, n_rows, variance, within, tops)
 
 
-def grow(train: Measured, boosting: Boosting, seed: int) -> GBTRegressionModel:
+def grow(train: BoostingPoints, boosting: Boosting, seed: int) -> GBTRegressionModel:
     # Spark fits each tree to twice the residual, so this step gives the stated learning rate.
-    return GBTRegressor(
+    learner = GBTRegressor(
         maxIter=boosting.n_trees,
         stepSize=boosting.learning_rate / 2,
         maxDepth=boosting.max_depth,
@@ -70,7 +100,33 @@ def grow(train: Measured, boosting: Boosting, seed: int) -> GBTRegressionModel:
         maxBins=boosting.bins,
         seed=seed,
         **points.COLUMNS,
-    ).fit(train.frame)
+    )
+    if train.tops is None:
+        return learner.fit(train.frame)
+    # Spark looks for the values of a term in maxBins squared points. Cells are binned already, so
+    # this adds no bin, but keeps a rare one from being overlooked.
+    learner.setMaxBins(max(boosting.bins, math.isqrt(train.n_points) + 1))
+    return _for_rows(learner.setWeightCol(points.WEIGHT).fit(train.frame), train)
+
+
+def _for_rows(model: GBTRegressionModel, train: BoostingPoints) -> GBTRegressionModel:
+    """A copy of a model of cells that takes rows as they are, without bins or weights."""
+    spark = train.frame.sparkSession
+    grown, moved = scratch_folder(spark, "boosted"), scratch_folder(spark, "boosted")
+    model.clear(model.weightCol)
+    model.write().session(spark).save(grown)
+    nodes = spark.read.parquet(f"{grown}/data")
+    cells.split_at_edges(nodes, train.tops).write.parquet(f"{moved}/data")
+    for part in ("metadata", "treesMetadata"):
+        storage.copy(spark, f"{grown}/{part}", f"{moved}/{part}")
+    return GBTRegressionModel.load(moved)
+
+
+def training_errors(model: GBTRegressionModel, train: BoostingPoints) -> list[float]:
+    """The mean squared error on the training rows after each tree."""
+    if train.tops is not None:
+        model = model.copy({model.weightCol: points.WEIGHT})
+    return [error + train.within for error in errors_by_tree(model, train.frame)]
 
 
 def errors_by_tree(model: GBTRegressionModel, labelled: DataFrame) -> list[float]:

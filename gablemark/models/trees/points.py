@@ -14,7 +14,7 @@ from gablemark.models.design import NotEnoughRows, term_formulas
 from gablemark.operators.lookups import Measured, measure
 from gablemark.settings import FeatureSpec, Settings
 
-FEATURES, LABEL, PREDICTION = "_features", "_label", "_prediction"
+FEATURES, LABEL, PREDICTION, WEIGHT = "_features", "_label", "_prediction", "_weight"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTION}
 
 _MOST_ROWS_PER_TASK = 2_000_000
@@ -35,18 +35,27 @@ def labelled(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def training_points(rows: DataFrame, settings: Settings, rows_of_one_task: int) -> Measured:
-    """Usable rows checkpointed in a fixed order, so that their partitioning changes no tree.
+    """Usable rows checkpointed in a fixed order, so that their partitioning changes no tree."""
+    if not (n_rows := rows.count()):
+        raise NotEnoughRows("There are no usable rows to grow trees on")
+    ordered = dealt(rows, n_rows, rows_of_one_task, identity(rows, settings))
+    return measure(labelled(ordered, settings.features), variance=F.var_pop(LABEL))
+
+
+def identity(rows: DataFrame, settings: Settings) -> list[str]:
+    """The columns that tell training rows apart."""
+    spec, key = settings.features, settings.training.key
+    return [quoted(name) for name in (*spec.required, spec.target, key) if name in rows.columns]
+
+
+def dealt(rows: DataFrame, n_rows: int, rows_of_one_task: int, keys: list[str]) -> DataFrame:
+    """The rows divided among tasks, and sorted there, by their keys.
 
     On each pass, every task sends the statistics of all open nodes. Tasks therefore grow only with
     the root of the rows, from one for ``rows_of_one_task``, until they are full.
     """
-    spec, key = settings.features, settings.training.key
-    if not (n_rows := rows.count()):
-        raise NotEnoughRows("There are no usable rows to grow trees on")
     n_tasks = math.ceil(max(math.sqrt(n_rows / rows_of_one_task), n_rows / _MOST_ROWS_PER_TASK))
-    identity = [quoted(name) for name in (*spec.required, spec.target, key) if name in rows.columns]
-    dealt = rows.repartition(n_tasks, *identity).sortWithinPartitions(*identity)
-    return measure(labelled(dealt, spec), variance=F.var_pop(LABEL))
+    return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
 
 
 def as_shares(spec: FeatureSpec, gains: np.ndarray) -> dict[str, float]:
