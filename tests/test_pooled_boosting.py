@@ -1,12 +1,14 @@
 """Boosting on many rows passes over their cells, and learns what it would from the rows."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
 
 from gablemark.models.design import usable_rows
 from gablemark.models.trees import boosted
-from gablemark.settings import Boosting
+from gablemark.plans import named_queries
+from gablemark.settings import CANDIDATES, DEFAULTS, Boosting
 from tests.test_tree_models import fitted, predictions
 
 N_SALES = 100_000
@@ -61,3 +63,27 @@ def test_cells_give_the_prices_and_importances_of_rows(plain_sales, monkeypatch,
 def test_cells_of_one_price_leave_nothing_to_split(many_sales):
     flat = many_sales.drop("price").selectExpr("*", "333333.33d as price")
     assert set(fitted(COARSE, flat).importances.values()) == {0.0}
+
+
+@pytest.fixture
+def points_pooled(spark, plain_dir, points_learned, monkeypatch):
+    """Hold a query's pooled result to that on rows; give the share of points left in each fit."""
+    for candidates in (CANDIDATES, DEFAULTS.training.candidates):
+        monkeypatch.setitem(candidates, "GradientBoosting", Boosting(3, 0.3, 2, bins=4))
+
+    def compare(name):
+        query = named_queries()[name]
+        expected = query(spark, plain_dir).toPandas()
+        monkeypatch.setattr(boosted, "_MOST_UNPOOLED_ROWS", 0)
+        found = query(spark, plain_dir).toPandas()
+        tables = (it.sort_values(list(it), ignore_index=True) for it in (found, expected))
+        pd.testing.assert_frame_equal(*tables, rtol=1e-9)
+        assert len(found)
+        n_rows, n_cells = np.sort(np.reshape(points_learned, (2, -1)))
+        return n_cells / n_rows
+
+    return compare
+
+
+def test_a_reloaded_model_of_cells_prices_listings_as_one_of_rows(points_pooled):
+    assert points_pooled("score_listings_batch").item() < 1
