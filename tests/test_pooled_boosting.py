@@ -87,3 +87,7 @@ def points_pooled(spark, plain_dir, points_learned, monkeypatch):
 
 def test_a_reloaded_model_of_cells_prices_listings_as_one_of_rows(points_pooled):
     assert points_pooled("score_listings_batch").item() < 1
+
+
+def test_a_model_of_cells_prices_both_sides_of_a_split_as_one_of_rows(points_pooled):
+    assert points_pooled("gradient_boosting_predictions").item() < 1
