@@ -91,3 +91,7 @@ def test_a_reloaded_model_of_cells_prices_listings_as_one_of_rows(points_pooled)
 
 def test_a_model_of_cells_prices_both_sides_of_a_split_as_one_of_rows(points_pooled):
     assert points_pooled("gradient_boosting_predictions").item() < 1
+
+
+def test_a_saved_model_of_cells_has_the_test_errors_of_one_of_rows(points_pooled):
+    assert points_pooled("evaluate_saved_model").item() < 1
