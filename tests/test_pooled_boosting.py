@@ -95,3 +95,7 @@ def test_a_model_of_cells_prices_both_sides_of_a_split_as_one_of_rows(points_poo
 
 def test_a_saved_model_of_cells_has_the_test_errors_of_one_of_rows(points_pooled):
     assert points_pooled("evaluate_saved_model").item() < 1
+
+
+def test_errors_by_round_are_those_of_the_rows_inside_the_cells(points_pooled):
+    assert points_pooled("boosting_error_by_round").item() < 1
