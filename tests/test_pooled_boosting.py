@@ -99,3 +99,9 @@ def test_a_saved_model_of_cells_has_the_test_errors_of_one_of_rows(points_pooled
 
 def test_errors_by_round_are_those_of_the_rows_inside_the_cells(points_pooled):
     assert points_pooled("boosting_error_by_round").item() < 1
+
+
+def test_a_grid_pools_only_for_trees_that_see_all_rows(points_pooled, monkeypatch):
+    grid = {"n_trees": [2], "max_depth": [2], "subsample": [0.8, 1.0], "bins": [4]}
+    monkeypatch.setitem(DEFAULTS.training.grids, "boosting", grid)
+    assert list(points_pooled("boosting_grid_search") < 1) == [True] * 5 + [False] * 5
