@@ -1 +1 @@
-"""Random forests and boosted trees, grown from all rows by Spark ML at every size."""
+"""Random forests and boosted trees, grown from all rows and kept as Spark ML models."""

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models.trees import cells, points
+from gablemark.models.trees import cells, histograms, points, saved_trees
 from gablemark.settings import Boosting, FeatureSpec, Settings
 from gablemark.sources import storage
 from gablemark.sources.workspace import scratch_folder
@@ -23,6 +23,9 @@ from gablemark.sources.workspace import scratch_folder
 _ROWS_OF_ONE_TASK = 20_000
 # Up to here a fit's time goes into starting its jobs, so pooling would only add to it.
 _MOST_UNPOOLED_ROWS = 2**16
+# Cells packed into arrays cost far less each, but their jobs take longer to start.
+_MOST_UNPACKED_CELLS = 2**18
+_PACKED_CELLS_OF_ONE_TASK = 2**16
 
 
 @dataclass(frozen=True)
@@ -103,12 +106,26 @@ def grow(train: BoostingPoints, boosting: Boosting, seed: int) -> GBTRegressionM
     )
     if train.tops is None:
         return learner.fit(train.frame)
+    if train.n_points > _MOST_UNPACKED_CELLS and boosting.max_depth <= histograms.MAX_DEPTH:
+        return _from_histograms(train, boosting, learner)
     # Spark looks for the values of a term in maxBins squared points. Cells are binned already, so
     # this adds no bin, but keeps a rare one from being overlooked.
     learner.setMaxBins(max(boosting.bins, math.isqrt(train.n_points) + 1))
     return _for_rows(learner.setWeightCol(points.WEIGHT).fit(train.frame), train)
 
 
+def _from_histograms(
+    train: BoostingPoints, boosting: Boosting, learner: GBTRegressor
+) -> GBTRegressionModel:
+    """The model that the learner would grow on the cells, for far less work per cell."""
+    bins = cells.bin_columns(train.tops)
+    narrow = train.frame.select(*bins, points.WEIGHT, points.LABEL)
+    dealt = points.dealt(narrow, train.n_points, _PACKED_CELLS_OF_ONE_TASK, [*bins])
+    rates = [1.0, *[boosting.learning_rate] * (boosting.n_trees - 1)]
+    trees = histograms.boost(dealt, [*map(len, train.tops)], rates, boosting.max_depth)
+    return saved_trees.as_model(train.frame.sparkSession, learner, trees, train.tops)
+
+
 def _for_rows(model: GBTRegressionModel, train: BoostingPoints) -> GBTRegressionModel:
     """A copy of a model of cells that takes rows as they are, without bins or weights."""
     spark = train.frame.sparkSession

@@ -51,6 +51,11 @@ def _tops(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     return np.unique([*edges, values[-1]])
 
 
+def bin_columns(tops: Sequence[np.ndarray]) -> dict[str, np.ndarray]:
+    """The columns that number a cell's bin in each term, with the tops of those bins."""
+    return {f"bin_{place}": edges for place, edges in enumerate(tops)}
+
+
 def pooled(
     rows: DataFrame, tops: Sequence[np.ndarray], spec: FeatureSpec, cells_of_one_task: int
 ) -> Measured:
@@ -59,7 +64,7 @@ def pooled(
     The figure ``within`` is the part of the rows' price variance that lies inside the cells.
     """
     values = {f"value_{place}": it for place, it in enumerate(term_formulas(spec).values())}
-    bins = {f"bin_{place}": edges for place, edges in enumerate(tops)}
+    bins = bin_columns(tops)
     terms = rows.selectExpr(
         *(f"double({formula}) as {name}" for name, formula in values.items()),
         f"double({quoted(spec.target)}) as {LABEL}",
@@ -81,7 +86,7 @@ def pooled(
     dealt = points.dealt(cells.frame, cells.n_rows, cells_of_one_task, [*bins])
     vector = array_to_vector(F.array(*(_constant(it)[F.col(name)] for name, it in bins.items())))
     return measure(
-        dealt.select(vector.alias(FEATURES), LABEL, WEIGHT, "within", "lowest", "highest"),
+        dealt.withColumn(FEATURES, vector),
         mean=F.expr(f"sum({WEIGHT} * {LABEL}) / sum({WEIGHT})"),
         is_flat=F.expr("min(lowest) = max(highest)"),
         within=F.expr(f"sum({WEIGHT} * within) / sum({WEIGHT})"),
