@@ -90,3 +90,7 @@ def assert_same_when_packed(spark, plain_dir, monkeypatch):
 
 def test_a_reloaded_model_of_packed_cells_prices_listings_alike(assert_same_when_packed):
     assert_same_when_packed("score_listings_batch")
+
+
+def test_a_model_of_packed_cells_prices_both_sides_of_a_split_alike(assert_same_when_packed):
+    assert_same_when_packed("gradient_boosting_predictions")
