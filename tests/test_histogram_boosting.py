@@ -94,3 +94,7 @@ def test_a_reloaded_model_of_packed_cells_prices_listings_alike(assert_same_when
 
 def test_a_model_of_packed_cells_prices_both_sides_of_a_split_alike(assert_same_when_packed):
     assert_same_when_packed("gradient_boosting_predictions")
+
+
+def test_a_saved_model_of_packed_cells_has_the_same_test_errors(assert_same_when_packed):
+    assert_same_when_packed("evaluate_saved_model")
