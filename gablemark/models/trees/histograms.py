@@ -26,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_DEPTH = 7
 # Residuals are stored anew after so many trees. Until then, each pass applies the latest ones.
 _TREES_PER_STORE = 10
+# The arrays of so many cells stay in a processor's cache while they are summed.
+_CELLS_PER_BLOCK = 2**15
 
 
 class Tree(NamedTuple):
@@ -40,7 +42,7 @@ class Tree(NamedTuple):
     sums: dict[int, np.ndarray]
 
 
-# A task's cells: their bins by term, their numbers of rows, and their residuals.
+# Some of a task's cells: their bins by term, their numbers of rows, and their residuals.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # What tasks need of a tree: its splits, and what it adds to the price in each node.
 Step = tuple[dict[int, tuple[int, int]], np.ndarray]
@@ -60,9 +62,18 @@ def boost(cells: DataFrame, n_bins: list[int], rates: Sequence[float], depth: in
         for some_rates in batched(rates, _TREES_PER_STORE):
             stored = start.map(partial(_after, [*map(_step, trees)]))
             trees += _next_trees(stored, n_bins, some_rates, depth)
+        squares = start.map(partial(_leaf_squares, [*map(_step, trees)], depth)).reduce(np.add)
     finally:
         start.unpersist()
-    return trees
+    return [*map(_with_squares, trees, squares)]
+
+
+def _with_squares(tree: Tree, squares: np.ndarray) -> Tree:
+    """No split depends on the squares, so they are summed last, and only once for each leaf."""
+    for node in reversed(tree.splits):
+        squares[node] = squares[2 * node] + squares[2 * node + 1]
+    sums = {node: np.append(it, squares[node]) for node, it in tree.sums.items()}
+    return tree._replace(sums=sums)
 
 
 def _next_trees(stored: RDD, n_bins: list[int], rates: Sequence[float], depth: int) -> list[Tree]:
@@ -112,14 +123,16 @@ def gain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _step(tree: Tree) -> Step:
     added = np.zeros(max(tree.sums) + 1)
-    for node, (n_rows, total, _) in tree.sums.items():
+    for node, (n_rows, total) in tree.sums.items():
         added[node] = tree.rate * total / n_rows
     return tree.splits, added
 
 
 def _pack(bin_type: np.dtype, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if batches := list(batches):
-        *bins, rows, prices = map(np.asarray, pa.Table.from_batches(batches).columns)
+    if not (batches := list(batches)):
+        return
+    for block in pa.Table.from_batches(batches).combine_chunks().to_batches(_CELLS_PER_BLOCK):
+        *bins, rows, prices = map(np.asarray, block.columns)
         arrays = {"bins": np.array(bins, bin_type), "rows": rows.astype(float), "prices": prices}
         yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
 
@@ -143,15 +156,28 @@ def _after(steps: Sequence[Step], block: Block) -> Block:
     return bins, rows, residuals
 
 
+def _leaf_squares(steps: Sequence[Step], depth: int, block: Block) -> np.ndarray:
+    """For each tree, the summed squares of the residuals that it met in each leaf."""
+    bins, rows, residuals = block
+    squares = []
+    for splits, added in steps:
+        at = _leaves(bins, splits)
+        squares.append(np.bincount(at, rows * residuals**2, 2 ** (depth + 1)))
+        residuals = residuals - added.take(at)
+    return np.array(squares)
+
+
 def _histograms(
     n_bins: list[int], splits: dict[int, tuple[int, int]], nodes: list[int], block: Block
 ) -> np.ndarray:
-    """For each of the nodes and each bin of one term after another, the three sums."""
+    """For each of the nodes and each bin of one term after another, the rows and residuals."""
     bins, rows, residuals = block
-    amounts = rows, rows * residuals, rows * residuals**2
-    at, n_nodes, by_term = _leaves(bins, splits).astype(np.intp), nodes[-1] + 1, []
+    # As one complex number, both amounts are added in a single pass.
+    amounts = np.stack([rows, rows * residuals], axis=1).view(complex).ravel()
+    width, n_nodes, by_term = max(n_bins), nodes[-1] + 1, []
+    firsts = _leaves(bins, splits).astype(np.intp) * width
     for column, size in zip(bins, n_bins, strict=True):
-        slots = at * size + column
-        sums = np.stack([np.bincount(slots, it, n_nodes * size) for it in amounts], axis=1)
-        by_term.append(sums.reshape(n_nodes, size, -1)[nodes])
+        sums = np.zeros(n_nodes * width, complex)
+        np.add.at(sums, firsts + column, amounts)
+        by_term.append(sums.view(float).reshape(n_nodes, width, 2)[nodes, :size])
     return np.concatenate(by_term, axis=1)

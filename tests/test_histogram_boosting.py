@@ -2,13 +2,16 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import Row
 
 from gablemark.models.design import usable_rows
-from gablemark.models.trees import boosted, points
+from gablemark.models.trees import boosted, histograms, points
 from gablemark.plans import named_queries
 from gablemark.settings import CANDIDATES, DEFAULTS, Boosting
+from gablemark.sources.workspace import shared_folder
 from tests.support import physical_plan
 from tests.test_tree_models import fitted, predictions
 
@@ -98,3 +101,22 @@ def test_a_model_of_packed_cells_prices_both_sides_of_a_split_alike(assert_same_
 
 def test_a_saved_model_of_packed_cells_has_the_same_test_errors(assert_same_when_packed):
     assert_same_when_packed("evaluate_saved_model")
+
+
+def test_cells_are_summed_in_small_blocks_and_without_their_squares():
+    # These cells are made up for the test: all lie in one bin.
+    n_cells = 100_000
+    batch = pa.record_batch({"bin": [1] * n_cells, "rows": [2] * n_cells, "price": [3.0] * n_cells})
+    packed = pa.Table.from_batches(histograms._pack(np.uint8, [batch])).to_pylist()
+    blocks = [histograms._unpack(np.uint8, Row(**it)) for it in packed]
+    assert max(len(rows) for _, rows, _ in blocks) < n_cells / 2
+    sums = sum(histograms._histograms([2], {}, [1], block) for block in blocks)
+    assert sums.tolist() == [[[0, 0], [2 * n_cells, 6 * n_cells]]]
+
+
+def test_every_node_still_gets_the_squares_of_its_residuals(spark, table):
+    shared_folder(spark)
+    cells = table("bin int, rows long, price double", [(0, 1, 2.0), (1, 3, 6.0), (2, 2, 20.0)])
+    first, second = histograms.boost(cells, [3], [1.0, 0.5], 1)
+    assert [it.tolist() for it in first.sums.values()] == [[6, 60, 912], [4, 20, 112], [2, 40, 800]]
+    assert [it.tolist() for it in second.sums.values()] == [[6, 0, 12], [1, -3, 9], [5, 3, 3]]
