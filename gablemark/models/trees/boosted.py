@@ -9,13 +9,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 import numpy as np
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from gablemark.models.trees import cells, histograms, points, saved_trees
+from gablemark.functions.sql import with_formulas
+from gablemark.models.trees import cells, formulas, histograms, points, saved_trees
 from gablemark.settings import Boosting, FeatureSpec, Settings
 from gablemark.sources import storage
 from gablemark.sources.workspace import scratch_folder
@@ -49,7 +51,21 @@ class BoostedFit:
     model: GBTRegressionModel
     importances: Mapping[str, float]
 
+    @property
+    def _terms(self) -> dict[str, str]:
+        return {f"_term_{place}": it for place, it in enumerate(points.term_values(self.spec))}
+
+    @cached_property
+    def _formula(self) -> str | None:
+        model = self.model
+        if model.totalNumNodes > formulas.MAX_NODES or model.getMaxDepth() > formulas.MAX_DEPTH:
+            return None
+        return formulas.price_formula(model, [*self._terms])
+
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
+        if self._formula:
+            priced = with_formulas(with_formulas(rows, self._terms), {output: self._formula})
+            return priced.drop(*self._terms)
         predicted = self.model.transform(points.with_vector(rows, self.spec))
         return predicted.drop(points.FEATURES).withColumnRenamed(points.PREDICTION, output)
 

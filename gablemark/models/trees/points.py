@@ -20,10 +20,13 @@ COLUMNS = {"featuresCol": FEATURES, "labelCol": LABEL, "predictionCol": PREDICTI
 _MOST_ROWS_PER_TASK = 2_000_000
 
 
+def term_values(spec: FeatureSpec) -> list[str]:
+    """The unscaled terms as SQL, which is all that trees need. A missing one is NaN."""
+    return [f"coalesce(double({term}), double('nan'))" for term in term_formulas(spec).values()]
+
+
 def term_array(spec: FeatureSpec) -> Column:
-    """The unscaled terms, which is all that trees need. A missing one is NaN."""
-    terms = term_formulas(spec).values()
-    return F.array(*(F.expr(f"coalesce(double({term}), double('nan'))") for term in terms))
+    return F.array(*map(F.expr, term_values(spec)))
 
 
 def with_vector(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
